@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from orderwake.functions import json
 from orderwake.functions.columns import case_of
 from orderwake.functions.dates import written_day
+from orderwake.functions.rows import id_in
 from orderwake.functions.times import MINUTE_MS, floor_div
-from orderwake.operators.envelopes import LINE_METADATA, decode, is_sound, lake_line, with_payload
+from orderwake.operators.envelopes import (
+    LINE_METADATA,
+    decode,
+    has_date,
+    image_text,
+    is_sound,
+    lake_line,
+)
 from orderwake.operators.events import (
     EVENT_IDENTITY,
     EVENT_ORDER,
@@ -26,13 +34,13 @@ from orderwake.schemas import ENTITIES, LOG_POSITION, Entity
 
 def date_shifts(records: DataFrame) -> DataFrame:
     """For each row image with a `date`, its business date and whether that is another day."""
-    text = F.col("date_field.value")
+    text = F.col("payload.date")
     # Only a string can be a valid date, so the type is looked up just for the invalid ones.
-    kind = json.find(json.members(F.col("payload.after")), "date")["kind"]
+    kind = json.find(json.members(image_text()), "date")["kind"]
     is_string = F.col("business_date").isNotNull() | (kind == "string")
     return (
         decode(records)
-        .where("date_field IS NOT NULL")
+        .where(has_date())
         .select(
             *LOG_POSITION,
             F.when(is_string, text).alias("raw_date"),
@@ -61,7 +69,7 @@ def flat_records(records: DataFrame, ingest_date: date) -> DataFrame:
         *[values[place].alias(name) for place, name in enumerate(names)],
         F.array_join("line.key", ",").alias("field_names"),
         (F.size(values) - F.size(F.array_compact(values))).alias("null_fields"),
-        F.size(F.array_intersect("fields.key", F.lit(list(LINE_METADATA)))).alias("overridden"),
+        F.size(F.array_intersect("payload.keys", F.lit(list(LINE_METADATA)))).alias("overridden"),
     )
 
 
@@ -82,11 +90,10 @@ def schema_drift(records: DataFrame) -> DataFrame:
     def observation(name: Column, kind: Column) -> Column:
         return F.struct(name.alias("field_name"), kind.alias("json_type"))
 
-    after = F.col("payload.after")
     outlines = (
-        with_payload(records)
-        .where(after != "{}")
-        .groupBy(topic_entity().alias("entity"), json.outline(after).alias("outline"))
+        decode(records)
+        .where(F.size("payload.columns") > 0)
+        .groupBy(topic_entity().alias("entity"), json.outline(image_text()).alias("outline"))
         .agg(*seen(F.count("*"), "record_ts", "record_ts"))
         .withColumn("members", json.without_repeats(json.members(F.col("outline"))))
     )
@@ -119,6 +126,7 @@ def field_edits(records: DataFrame) -> DataFrame:
     return (
         with_images(records, ENTITIES, after=columns, before=columns)
         .where("op = 'u' AND before IS NOT NULL AND after IS NOT NULL")
+        .withColumn("row_id", id_in(F.col("after"), F.col("entity")))
         .select(*ROW_KEY, "ts_ms", "lsn", F.inline(found))
         .distinct()
     )

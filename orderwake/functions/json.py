@@ -7,7 +7,7 @@ once; only one that looks suspicious pays for a second look.
 A *shape* names the fields to read: a mapping from field name to a Spark type or a nested shape.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from orderwake.functions.columns import case_of, let
 
 Shape = Mapping[str, "str | Shape"]
 
+TEXT_MAP = "map<string,string>"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,6 +26,7 @@ _STRICT = {
 _END_MARK = "__end_of_document__"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_OTHER_THAN_STRING = r"\A(?:[\[{]|(?:-?\d++(?:\.[\dE-]++)?|true|false)\z)"
 _PRINTED_DOUBLE = r"\A-?\d+\.\d+(E-?\d+)?\z"
 _UP_TO_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*)'
 _KEY_STRING_OR_NUMBER = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*'
@@ -100,14 +103,26 @@ def read_object(text: Column, shape: Shape) -> Column:
     return let(let(_parse_framed(text, shape), checked), with_written_numbers)
 
 
-def string_only(variant: Column) -> Column:
-    """The text of a `variant` field that holds a JSON string; null for any other JSON value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def string_only(field: Column, text: Column, path: Sequence[Column | str]) -> Column:
+    """`field`, which was read as text from `path` in the document `text`, if it is a JSON string."""
+
+    def step(parent: Column, key: Column) -> Column:
+        return find(members(parent["value"]), key)
+
+    root = F.struct(F.lit("").alias("key"), text.alias("value"), F.lit("object").alias("kind"))
+    member = F.aggregate(F.array(*map(F.lit, path)), root, step)
+    return F.when(field.rlike(_OTHER_THAN_STRING), F.when(member["kind"] == "string", field)).otherwise(field)
+
+
+def last_value(parsed: Column, key: str) -> Column:
+    """The value of `key` in a parsed `TEXT_MAP`. Of repeated keys, Spark's lookup takes the first."""
+    from_end = F.array_position(F.reverse(F.map_keys(parsed)), key).cast("int")
+    return F.get(F.map_values(parsed), F.size(parsed) - from_end)
 
 
 def entries(text: Column) -> Column:
     """An object's top-level `(key, value)` pairs as text, in written order, repeats included."""
-    return F.map_entries(F.from_json(text, "map<string,string>"))
+    return F.map_entries(F.from_json(text, TEXT_MAP))
 
 
 def outline(text: Column) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.columns import case_of
 from orderwake.functions.dates import business_day, parse_day, parse_timestamp
-from orderwake.functions.json import Shape, string_only
+from orderwake.functions.json import Shape
 from orderwake.functions.money import parse_amount, parse_quantity
 from orderwake.functions.times import epoch_micros, from_epoch_days, from_epoch_micros
-from orderwake.schemas import Entity
+from orderwake.schemas import ENTITIES, Entity
 
 NUMBER_PARSERS: dict[str, Callable[[Column], Column]] = {
     "quantity": parse_quantity,
@@ -48,8 +48,8 @@ def unreadable(name: str) -> Column:
 
 def row_hash(entity: Entity) -> Column:
     """The shop's row checksum: SHA-256 of the business values joined by `|`, null as `None`."""
-    values = F.array(*entity.business_columns)
-    return F.sha2(F.array_join(values, "|", null_replacement="None"), 256)
+    values = [F.coalesce(name, F.lit("None")) for name in entity.business_columns]
+    return F.sha2(F.concat_ws("|", *values), 256)
 
 
 def to_image(entity: Entity) -> Column:
@@ -71,19 +71,15 @@ def from_image(image: Column, entity: Entity) -> list[Column]:
 
 
 def image_shape(entities: Iterable[Entity], columns: Iterable[str]) -> Shape:
-    """How to parse `columns` and the ids of `entities`. Ids keep their JSON type for `image_id`."""
-    shape = {name: _IMAGE_TYPES.get(name, "string") for name in columns}
-    return shape | {entity.id_column: "variant" for entity in entities}
+    """How to parse `columns` and the ids of `entities` from a row image."""
+    names = [*(entity.id_column for entity in entities), *columns]
+    return {name: _IMAGE_TYPES.get(name, "string") for name in names}
 
 
-def image_id(image: Column, entity_name: Column, entities: Iterable[Entity]) -> Column:
-    """The id in a parsed image of the named entity; null unless it is a JSON string."""
-    return string_only(case_of(entity_name, {e.name: image[e.id_column] for e in entities}))
+def id_in(image: Column, entity_name: Column, entities: Iterable[Entity] = ENTITIES) -> Column:
+    """The text in the named entity's id column of a parsed image."""
+    return case_of(entity_name, {entity.name: image[entity.id_column] for entity in entities})
 
 
-def with_text_ids(image: Column, entities: Iterable[Entity]) -> Column:
-    """A parsed image whose ids are text like its other fields."""
-    result = image
-    for entity in entities:
-        result = result.withField(entity.id_column, image[entity.id_column].cast("string"))
-    return result
+def id_column_of(entity_name: Column, entities: Iterable[Entity]) -> Column:
+    return case_of(entity_name, {entity.name: entity.id_column for entity in entities})

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest
-from orderwake.operators.envelopes import KEPT, decode, is_bare_payload, lake_line, wrapped
-from orderwake.operators.frames import with_parsed
+from orderwake.operators.envelopes import KEPT, decode, lake_line, with_wrappers
 from orderwake.operators.versions import latest
 from orderwake.schemas import LOG_POSITION
 from orderwake.session import checkpoint
@@ -39,19 +38,14 @@ def replay_dead_letters(lake: Lake, letters: DataFrame, ingest_date: date) -> Da
     A value is recovered once per topic, over all replays: its line and the note that it was
     recovered are committed together. The other letters are listed in `STILL_DEAD`.
     """
-    value = F.col("value")
-    rewrapped = with_parsed(
-        letters.withColumnsRenamed({"value": "original", "outcome": "first_outcome"}),
-        value=F.when(is_bare_payload(F.col("original")), wrapped(F.col("original"))),
-    )
     repaired = F.col("outcome") == KEPT
     retried = checkpoint(
-        decode(rewrapped).select(
+        decode(with_wrappers(letters.withColumn("original", F.col("value")))).select(
             *LOG_POSITION,
             "record_ts",
             "record_key",
             F.col("original").alias("value"),
-            F.when(value.isNull(), F.col("first_outcome")).otherwise(F.col("outcome")).alias("outcome"),
+            "outcome",
             "payload.op",
             "folder",
             F.when(repaired, lake_line(ingest_date)).alias("line"),
@@ -59,7 +53,7 @@ def replay_dead_letters(lake: Lake, letters: DataFrame, ingest_date: date) -> Da
     )
     found = retried.where(repaired).select(
         *LOG_POSITION,
-        digest(value).alias("digest"),
+        digest(F.col("value")).alias("digest"),
         "op",
         "line",
         "folder",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderwake.functions import json
 from orderwake.functions.columns import is_true, sum_or_zero
 from orderwake.functions.dates import parse_day
-from orderwake.functions.rows import from_image, image_id, image_shape, with_text_ids
+from orderwake.functions.rows import from_image, id_column_of, id_in, image_shape
 from orderwake.functions.times import (
     HOUR_US,
     epoch_micros,
@@ -46,11 +46,10 @@ def committed(lines: DataFrame) -> DataFrame:
 
 def with_records(lines: DataFrame, entities: Sequence[Entity], columns: Sequence[str]) -> DataFrame:
     """Add `record`, the parsed `columns` or null for a corrupt line, and its `row_id`."""
-    record = F.col("record")
-    shape = image_shape(entities, columns)
-    parsed = with_parsed(lines, record=json.read_object(F.col("line"), shape))
-    identified = with_parsed(parsed, row_id=image_id(record, F.col("folder"), entities))
-    return identified.withColumn("record", with_text_ids(record, entities))
+    line, folder = F.col("line"), F.col("folder")
+    parsed = with_parsed(lines, record=json.read_object(line, image_shape(entities, columns)))
+    id_text = id_in(F.col("record"), folder, entities)
+    return with_parsed(parsed, row_id=json.string_only(id_text, line, [id_column_of(folder, entities)]))
 
 
 def read_folder(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:

@@ -6,6 +6,7 @@ functions are row-wise and work on batch and streaming frames alike.
 """
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,89 +39,103 @@ DROP_REASONS = (
 )
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_SOURCE = {"db": "variant", "schema": "variant", "table": "variant"}
-_PAYLOAD = {"op": "string", "ts_ms": "bigint", "after": "string", "source": _SOURCE}
-
-
-def _sound_payload(value: Column) -> Column:
-    """The payload of a well-formed envelope, from a single parse; null for anything else."""
-    # Read as text, an object looks like a string that spells one. Such a string needs escapes.
-    may_be_quoted = value.contains("{\\") | value.contains("\\u007")
-    return let(
-        json.read_conforming(value, {"payload": _PAYLOAD})["payload"],
-        lambda payload: F.when(
-            payload["after"].startswith('{"') & ~may_be_quoted,
-            payload.withField("fault", F.lit(None).cast("string")),
-        ),
+_SOURCE = {"db": "string", "schema": "string", "table": "string"}
+_PAYLOAD = {"op": "string", "ts_ms": "bigint", "source": _SOURCE, "after": json.TEXT_MAP}
+
+
+def _summary(op: Column, ts_ms: Column, source: Column, after: Column, fault: Column) -> Column:
+    return F.struct(
+        op.alias("op"),
+        ts_ms.alias("ts_ms"),
+        source.alias("source"),
+        F.map_keys(after).alias("columns"),
+        json.last_value(after, "date").alias("date"),
+        fault.alias("fault"),
     )
 
 
+def _usual_payload(value: Column) -> Column:
+    """The summary of a well-formed envelope, from a single parse; null for anything else."""
+
+    def summarize(payload: Column) -> Column:
+        fault = F.when(~is_true(F.size(payload["after"]) > 0), "no_after")
+        summary = _summary(*[payload[name] for name in _PAYLOAD], fault)
+        return F.when(payload["op"].isNotNull(), summary)
+
+    return let(json.read_conforming(value, {"payload": _PAYLOAD})["payload"], summarize)
+
+
 def _inspected_payload(value: Column) -> Column:
-    """The same struct for any value, found member by member, with the `fault` if there is one."""
+    """The summary of any value, found member by member."""
 
     def of_kind(member: Column, kind: str) -> Column:
         return F.when(member["kind"] == kind, member["value"])
 
-    def describe(root: Column, payload: Column, fields: Column) -> Column:
-        after = json.find(fields, "after")
-        source = of_kind(json.find(fields, "source"), "object")
+    def summarize(payload: Column, fields: Column) -> Column:
+        op, ts_ms, source, after = (json.find(fields, name) for name in _PAYLOAD)
         fault = (
-            F.when(root.isNull(), "bad_json")
+            F.when(payload.isNull() & ~json.is_object(value), "bad_json")
             .when(json.is_empty(payload), "no_payload")
             .when(fields.isNull(), "bad_payload")
             .when(json.is_empty(after), "no_after")
         )
-        return F.struct(
-            json.find(fields, "op")["value"].alias("op"),
-            of_kind(json.find(fields, "ts_ms"), "number").try_cast("bigint").alias("ts_ms"),
-            of_kind(after, "object").alias("after"),
-            F.from_json(source, json.struct_type(_SOURCE)).alias("source"),
-            fault.alias("fault"),
+        return let(
+            F.from_json(of_kind(after, "object"), json.TEXT_MAP),
+            lambda image: _summary(
+                op["value"],
+                of_kind(ts_ms, "number").try_cast("bigint"),
+                F.from_json(of_kind(source, "object"), json.struct_type(_SOURCE)),
+                image,
+                fault,
+            ),
         )
 
-    def unwrap(root: Column) -> Column:
-        payload = json.find(root, "payload")
-        fields = json.members(of_kind(payload, "object"))
-        return let(fields, lambda found: describe(root, payload, found))
+    def unwrap(payload: Column) -> Column:
+        return let(json.members(of_kind(payload, "object")), lambda it: summarize(payload, it))
 
-    return let(F.when(json.is_object(value), json.members(value)), unwrap)
+    return let(F.when(json.is_object(value), json.find(json.members(value), "payload")), unwrap)
 
 
-def with_payload(records: DataFrame) -> DataFrame:
-    """Add `payload`: `op`, `ts_ms`, `source`, and `after` as JSON text if it is an object."""
+@cache
+def _payload() -> Column:
     value = F.col("value")
-    payload = F.coalesce(_sound_payload(value), _inspected_payload(value))
-    return with_parsed(records, payload=payload)
+    return F.coalesce(_usual_payload(value), _inspected_payload(value))
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Decide what becomes of each log record. No record is left out and none can raise.
 
-    Adds `payload` (see `with_payload`); `fields`, the entries of the row image; `date_field`, its
-    entry for `date`; `business_date`; `source_table`; `folder`; and `outcome`, which is `KEPT`,
+    Adds `payload` (its `op`, `ts_ms` and `source`, and the new row's `columns` and written
+    `date`), `business_date`, `source_table`, `folder` and `outcome`. The outcome is `KEPT`,
     `UNROUTED` for a sound record of an unknown table, or the first of `DROP_REASONS` that applies.
     """
     payload = F.col("payload")
-    source_table = payload["source"]["table"].cast("string")
-    rows = with_parsed(
-        with_payload(records), fields=json.entries(payload["after"]), source_table=source_table
-    )
-    rows = with_parsed(rows, date_field=json.find(F.col("fields"), "date"))
-    rows = with_parsed(
-        rows,
-        business_date=business_day(F.col("date_field.value")),
-        folder=case_of(F.col("source_table"), {e.table: e.name for e in ENTITIES}),
-    )
+    source_table = payload["source"]["table"]
     outcome = (
         F.when(payload["fault"].isNotNull(), payload["fault"])
         .when(~is_true(payload["op"].isin(*LAKE_OPS)), "op_filtered")
-        .when(payload["after"].isNull(), "bad_after")
-        .when(F.col("date_field").isNotNull() & F.col("business_date").isNull(), "bad_date")
+        .when(payload["columns"].isNull(), "bad_after")
+        .when(has_date() & F.col("business_date").isNull(), "bad_date")
         .when(payload["source"].isNull(), "no_source")
         .when(F.col("folder").isNull(), UNROUTED)
         .otherwise(KEPT)
     )
-    return rows.withColumn("outcome", outcome)
+    routed = with_parsed(
+        with_parsed(records, payload=_payload()),
+        business_date=business_day(payload["date"]),
+        folder=case_of(source_table, {entity.table: entity.name for entity in ENTITIES}),
+    )
+    return routed.withColumns({"source_table": source_table, "outcome": outcome})
+
+
+def has_date() -> Column:
+    """Whether a decoded record's row has a `date` column, even a null one."""
+    return F.array_contains("payload.columns", "date")
+
+
+def image_text() -> Column:
+    """The new row of a record that has one, as compact JSON text."""
+    return F.from_json("value", "payload struct<after:string>")["payload"]["after"]
 
 
 def is_sound() -> Column:
@@ -128,52 +143,43 @@ def is_sound() -> Column:
     return F.col("outcome").isin(KEPT, UNROUTED)
 
 
-def lake_line(ingest_date: date) -> Column:
+def lake_line(ingest_date: date | Column) -> Column:
     """A sound decoded record as one flat JSON object: `LINE_METADATA`, then the row image.
 
     `date` becomes the business date, and a row column with a metadata name replaces that value
     in place. The image's text is spliced in whole; it is taken apart only if a key would repeat.
     """
-    source, after = F.col("payload.source"), F.col("payload.after")
-    values = (
-        F.col("payload.op"),
-        source["db"],
-        source["schema"],
-        source["table"],
-        F.lit(ingest_date.isoformat()),
-    )
-    metadata = F.struct(*[value.alias(name) for name, value in zip(LINE_METADATA, values)])
-
-    def joined(left: Column, right: Column) -> Column:
-        opened = let(left, lambda text: F.left(text, F.length(text) - 1))
-        return F.concat(opened, F.lit(","), F.substr(right, F.lit(2)))
 
     def date_member(text: Column) -> Column:
         return F.concat(F.lit('"date":"'), text, F.lit('"'))
 
-    head = F.to_json(metadata, _KEEP_NULLS)
-    old_date = date_member(F.col("date_field.value"))
-    new_date = date_member(F.col("business_date").cast("string"))
-    keys = F.concat(F.lit(list(LINE_METADATA)), F.col("fields.key"))
-    keys_unique = F.size(F.array_distinct(keys)) == F.size(keys)
-    date_stands_once = F.size(F.split(after, '"date":', 3)) == 2
-
-    redated = F.coalesce(joined(after, F.concat(F.lit("{"), new_date, F.lit("}"))), after)
-    return (
-        F.when(keys_unique & old_date.eqNullSafe(new_date), joined(head, after))
-        .when(keys_unique & date_stands_once, joined(head, F.replace(after, old_date, new_date)))
-        .otherwise(json.write_object(json.without_repeats(json.members(joined(head, redated)))))
-    )
+    payload = F.col("payload")
+    old_date, new_date = date_member(payload["date"]), date_member(F.col("business_date").cast("string"))
+    keys = F.concat(F.lit(list(LINE_METADATA)), payload["columns"])
 
+    def line(head: Column, image: Column) -> Column:
+        date_stays = ~is_true(F.length(payload["date"]) > len("YYYY-MM-DD"))
+        date_stands_once = F.size(F.split(image, '"date":', 3)) == 2
+        body = F.when(date_stays, image).when(date_stands_once, F.replace(image, old_date, new_date))
+        spliced = F.concat(F.left(head, F.length(head) - 1), F.lit(","), F.substr(body, F.lit(2)))
 
-def is_bare_payload(value: Column) -> Column:
-    """Whether `value` is an object without the wrapper, as a schema-less converter writes it."""
-    return json.find(json.entries(value), "payload").isNull() & json.is_object(value)
+        pieces = F.array(head, image, F.concat_ws("", F.lit("{"), new_date, F.lit("}")))
+        overlaid = json.without_repeats(F.flatten(F.transform(pieces, json.members)))
+        keys_unique = F.size(F.array_distinct(keys)) == F.size(keys)
+        return F.coalesce(F.when(keys_unique, spliced), json.write_object(overlaid))
 
+    values = [payload["op"], *[payload["source"][name] for name in _SOURCE], F.lit(ingest_date).cast("string")]
+    metadata = F.struct(*[value.alias(name) for name, value in zip(LINE_METADATA, values)])
+    texts = F.array(F.to_json(metadata, _KEEP_NULLS), image_text())
+    return let(texts, lambda it: line(it[0], it[1]))
 
-def wrapped(value: Column) -> Column:
-    """A bare payload as an envelope."""
-    return F.concat(F.lit('{"payload":'), value, F.lit("}"))
+
+def with_wrappers(records: DataFrame) -> DataFrame:
+    """Wrap each value that is an object without a `payload`, as schema-less converters write it."""
+    value = F.col("value")
+    unwrapped = ~F.map_contains_key(F.from_json(value, json.TEXT_MAP), "payload")
+    wrapped = F.concat(F.lit('{"payload":'), value, F.lit("}"))
+    return with_parsed(records, value=F.when(unwrapped & json.is_object(value), wrapped).otherwise(value))
 
 
 def envelope(

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.columns import case_of, is_true
-from orderwake.functions.json import read_object
-from orderwake.functions.rows import image_id, image_shape, with_text_ids
+from orderwake.functions.columns import case_of, is_true, let
+from orderwake.functions.json import read_object, string_only
+from orderwake.functions.rows import id_column_of, id_in, image_shape
 from orderwake.operators.frames import with_parsed
 from orderwake.operators.versions import latest
 from orderwake.schemas import ENTITIES, Entity
@@ -61,17 +61,16 @@ def with_images(
         payload=read_object(F.col("value"), {"payload": shape})["payload"],
     )
     payload, entity = F.col("payload"), F.col("entity")
-    row_id = F.when(payload["op"] == "d", image_id(payload["before"], entity, entities)).otherwise(
-        image_id(payload["after"], entity, entities)
+    deletes = payload["op"] == "d"
+    id_text = F.when(deletes, id_in(payload["before"], entity, entities)).otherwise(
+        id_in(payload["after"], entity, entities)
     )
+    id_path = ["payload", F.when(deletes, "before").otherwise("after"), id_column_of(entity, entities)]
+    row_id = let(id_text, lambda text: string_only(text, F.col("value"), id_path))
     return with_parsed(parsed, row_id=row_id).select(
         *records.columns,
         *ROW_KEY,
-        "payload.op",
-        "payload.ts_ms",
-        "payload.source.lsn",
-        with_text_ids(payload["before"], entities).alias("before"),
-        with_text_ids(payload["after"], entities).alias("after"),
+        *[f"payload.{name}" for name in ("op", "ts_ms", "source.lsn", "before", "after")],
     )
 
 

@@ -22,6 +22,7 @@ BATCH_RECORDS_PER_CORE = 1_000_000
 # From a progress report's entry for the source and the records read so far to those left to read.
 Backlog = Callable[[dict, int], int]
 
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 _START_POSITIONS = Table("start_positions")
 
 
@@ -66,10 +67,10 @@ class FileLog:
     def read(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
         records = self.read_all().where(F.col("topic").isin(*topics))
         if since is None:
-            return records
+            return self.spread(records)
         # Times don't always rise with offsets, so this is a seek and not a filter on time.
         started = records.join(first_offsets_since(records, since), list(LOG_PARTITION))
-        return started.where("offset_no >= start_offset").select(*records.columns)
+        return self.spread(started.where("offset_no >= start_offset").select(*records.columns))
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         reader = self.spark.readStream.schema(LOG_SCHEMA)
@@ -82,12 +83,12 @@ class FileLog:
         folder, slash, name = self.path.rpartition("/")
         single_file = Location(self.spark, self.path).is_file()
         pattern = f"{folder}{slash}{{{name}}}" if single_file else self.path
-        return reader.parquet(pattern).where(F.col("topic").isin(*topics))
+        return self.spread(reader.parquet(pattern).where(F.col("topic").isin(*topics)))
 
     def stream_new(self, topics: Sequence[str], state_folder: str) -> DataFrame:
         state = Store(self.spark, state_folder)
         if not state.has(_START_POSITIONS):
-            old = self.read(topics)
+            old = self.read_all()
             if self.present:
                 old = old.where(F.col("record_ts") < timestamp_at(self.present))
             ends = old.groupBy(*LOG_PARTITION).agg(F.max("offset_no").alias("skip_through"))
@@ -100,9 +101,18 @@ class FileLog:
         )
 
     def backlog(self, topics: Sequence[str]) -> Backlog:
-        held = self.read(topics).count()
+        held = self.read_all().where(F.col("topic").isin(*topics)).count()
         return lambda source, records_read: held - records_read
 
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Deal `records` out to all cores if the log is one file that is too small to split.
+
+        Envelopes compress so well that such a file still holds seconds of parsing.
+        """
+        cores, file = self.spark.sparkContext.defaultParallelism, Location(self.spark, self.path)
+        too_small = file.is_file() and file.size() < cores * _MIN_SPLIT_BYTES
+        return records.repartition(cores, "offset_no") if too_small else records
+
     def append(self, records: DataFrame) -> None:
         """Deliver records to the log's folder."""
         records.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)

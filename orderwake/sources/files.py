@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Readers of the lake take only files named *.json. The text format can't be given an extension;
 # the CSV format can, and with a single column and no quoting it writes each value as it is.
@@ -19,6 +19,17 @@ JSON_LINES_OPTIONS = {
 }
 
 
+def read_partitioned_lines(reader: DataFrameReader, paths: list[str], columns: list[str]) -> DataFrame:
+    """Text files as `columns`: first the line, then the partition columns, all of them text."""
+    line, *partitions = columns
+    schema = ", ".join(f"{name} string" for name in (*partitions, line))
+    lines = reader.schema(schema).text(paths, lineSep="\n")
+    # Spark moves the partition columns that it finds to the end. If there are no files, it finds
+    # none, takes them for data columns and would refuse to read a text with so many.
+    has_files = lines.columns[0] == line
+    return (lines if has_files else lines.limit(0)).select(*columns)
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
 
@@ -37,6 +48,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._hadoop_path).getLen()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._hadoop_path).depth()

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.functions import json
-from orderwake.functions.columns import case_of
+from orderwake.functions.rows import id_in
 from orderwake.operators.envelopes import KEPT, lake_line
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.schemas import ENTITIES, LOG_SCHEMA
-from orderwake.sources.files import Location
+from orderwake.sources.files import Location, read_partitioned_lines
 from orderwake.sources.store import Store, Table
 
 LAYOUT = ("folder", "ingest_date")
@@ -35,14 +35,14 @@ _LINE_SCHEMA = "line string, folder string, ingest_date string"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def to_lines(decoded: DataFrame, ingest_date: date) -> DataFrame:
+def to_lines(decoded: DataFrame, ingest_date: date | Column) -> DataFrame:
     """Decoded records as rows for the lake. Those that were not kept become dead letters."""
     kept = F.col("outcome") == KEPT
     dead_letter = F.to_json(F.struct(*DEAD_LETTER_SCHEMA.fieldNames()), _MICROSECONDS)
     return decoded.select(
         F.when(kept, lake_line(ingest_date)).otherwise(dead_letter).alias("line"),
         F.when(kept, F.col("folder")).otherwise(DEAD_LETTER_FOLDER).alias("folder"),
-        F.lit(ingest_date.isoformat()).alias("ingest_date"),
+        F.lit(ingest_date).cast("string").alias("ingest_date"),
     )
 
 
@@ -80,13 +80,13 @@ class Lake:
         """The sink lists the files of finished batches in its own log, and Spark reads only those."""
         if not Location(self.spark, f"{self.stream_path}/_spark_metadata").exists():
             return self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
-        return self.spark.read.schema(_LINE_SCHEMA).text(self.stream_path, lineSep="\n")
+        return read_partitioned_lines(self.spark.read, [self.stream_path], ["line", *LAYOUT])
 
 
 def with_line_fields(lines: DataFrame, schema: str = "map<string,string>") -> DataFrame:
     """Add the parsed `fields`, `row_id` and `business_date` to lines that the ingest job wrote."""
     fields = F.col("fields")
-    row_id = case_of(F.col("folder"), {entity.name: fields[entity.id_column] for entity in ENTITIES})
+    row_id = id_in(fields, F.col("folder"))
     parsed = with_parsed(lines, fields=F.from_json("line", schema))
     return parsed.withColumns({"row_id": row_id, "business_date": fields["date"]})
 

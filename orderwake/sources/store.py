@@ -25,7 +25,12 @@ from pyspark.sql.types import StructType
 
 from orderwake.operators.versions import latest
 from orderwake.session import new_folder, run_together
-from orderwake.sources.files import JSON_LINES_FORMAT, JSON_LINES_OPTIONS, Location
+from orderwake.sources.files import (
+    JSON_LINES_FORMAT,
+    JSON_LINES_OPTIONS,
+    Location,
+    read_partitioned_lines,
+)
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -45,7 +50,7 @@ class Table:
     """A table's name and layout.
 
     `merge` reconciles the rows of several appends when they are read; without it they add up.
-    A `json_lines` table has one text column besides those that it is partitioned by. The rows of
+    A `json_lines` table has one text column, followed by those that it is partitioned by. The rows of
     a `clustered` table are first brought together by partition, in pieces of even size; a table
     with just a few partitions is better off without that shuffle.
     """
@@ -181,10 +186,11 @@ class Store:
 
     def _scan(self, table: Table, schema: dict, parts: list[dict]) -> DataFrame:
         columns = StructType.fromJson(schema).add(PART, "string")
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.root}/{table.name}")
+        reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
         paths = [self._path(table.name, part) for part in parts]
-        rows = reader.text(paths, lineSep="\n") if table.json_lines else reader.parquet(*paths)
-        return rows.select(*columns.fieldNames())
+        if table.json_lines:
+            return read_partitioned_lines(reader, paths, columns.fieldNames())
+        return reader.schema(columns).parquet(*paths).select(*columns.fieldNames())
 
     def _merged(self, table: Table, schema: dict, parts: list[dict]) -> DataFrame:
         rows = self._scan(table, schema, parts)

@@ -8,9 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.times import lag_millis
+from orderwake.functions.times import from_epoch_micros, lag_millis
 from orderwake.jobs.capture import publish_snapshot, stream_snapshot
-from orderwake.operators.envelopes import DROP_REASONS, KEPT, UNROUTED, decode, is_sound, lake_line
+from orderwake.operators.envelopes import (
+    DROP_REASONS,
+    KEPT,
+    UNROUTED,
+    decode,
+    has_date,
+    is_sound,
+    lake_line,
+    with_wrappers,
+)
 from orderwake.schemas import Entity, topics_of
 from orderwake.sources.change_log import ChangeLog
 from orderwake.sources.files import JSON_LINES_FORMAT, JSON_LINES_OPTIONS
@@ -36,10 +45,14 @@ class IngestConfig:
     In normal mode, a first start takes only what arrives from then on, unless `from_start` is
     set; later starts resume from `checkpoint`. Lines go under `ingest_date`, by default the UTC
     day of the start, for as long as the job runs. Without `follow`, the job ends once it has
-    caught up. `debug` also prints every sound record, unrouted ones included.
+    caught up. `debug` also prints every sound record, unrouted ones included. `roll_over` takes
+    each batch's own day as the ingest date instead, and `hourly_folders` adds a folder for the
+    hour of writing below it.
 
     In backfill mode, the log is read from `hour` on `day` in `zone`, and only that business day
     is written.
+
+    In both, `accept_bare` also takes payloads that come without the envelope's wrapper.
     """
 
     checkpoint: str | None = None
@@ -49,6 +62,9 @@ class IngestConfig:
     from_start: bool = False
     follow: bool = True
     debug: bool = False
+    roll_over: bool = False
+    hourly_folders: bool = False
+    accept_bare: bool = False
     day: date | None = None
     hour: int = 0
     zone: tzinfo = timezone.utc
@@ -130,18 +146,22 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
     One query without a shuffle serves all folders, so each record is read and parsed once. The
     file sink lists a batch's files only when the batch commits, which makes them exactly-once.
     """
-    decoded = decode(records)
+    decoded = _decode(records, config)
+    # In a stream this is the batch's own time, which stays the same when the batch is repeated.
+    now = from_epoch_micros(F.unix_micros(F.current_timestamp()))
+    ingest_date = now.cast("date") if config.roll_over else config.ingest_date
+    lines = to_lines(decoded.observe(OBSERVATION, *_health()), ingest_date)
+    if config.hourly_folders:
+        hour = F.format_string("%s--%02d", now.cast("date").cast("string"), F.hour(now))
+        lines = lines.withColumn("hour", hour)
     writer = (
-        to_lines(decoded.observe(OBSERVATION, *_health()), config.ingest_date)
-        .writeStream.format(JSON_LINES_FORMAT)
+        lines.writeStream.format(JSON_LINES_FORMAT)
         .options(path=lake.stream_path, **JSON_LINES_OPTIONS)
-        .partitionBy(*LAYOUT)
+        .partitionBy(*lines.drop("line").columns)
     )
     queries = [start_query(writer, f"{config.checkpoint}/lake", config.follow)]
     if config.debug:
-        shown = decoded.where(is_sound()).select(
-            "source_table", lake_line(config.ingest_date).alias("line")
-        )
+        shown = decoded.where(is_sound()).select("source_table", lake_line(ingest_date).alias("line"))
         printer = shown.writeStream.format("console").option("truncate", False)
         queries.append(start_query(printer, f"{config.checkpoint}/debug", config.follow))
     return queries
@@ -150,11 +170,16 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
 def backfill(log: ChangeLog, lake: Lake, config: IngestConfig) -> None:
     """Write one business day, and the rows without a date, in place of the day's last backfill."""
     since = datetime.combine(config.day, time(config.hour), config.zone)
-    on_day = F.col("date_field").isNull() | (F.col("business_date") == F.lit(config.day))
-    wanted = decode(log.read(config.topics, since)).where((F.col("outcome") == KEPT) & on_day)
+    on_day = ~has_date() | (F.col("business_date") == F.lit(config.day))
+    decoded = _decode(log.read(config.topics, since), config)
+    wanted = decoded.where((F.col("outcome") == KEPT) & on_day)
     lake.backfill_store(config.day).replace(LINES, to_lines(wanted, config.day))
 
 
+def _decode(records: DataFrame, config: IngestConfig) -> DataFrame:
+    return decode(with_wrappers(records) if config.accept_bare else records)
+
+
 def _health() -> list[Column]:
     outcomes = (KEPT, UNROUTED, *DROP_REASONS)
     return [

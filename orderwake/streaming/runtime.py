@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,8 @@ from orderwake.sources.store import Store, Table, Transaction
 
 COMMIT_INTERVAL = "5 seconds"
 
+_SETTINGS_LOCK = Lock()
+
 
 def start_query(writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
     """Start a query that commits every `COMMIT_INTERVAL`, or that ends once it has caught up."""
@@ -34,14 +37,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend a starting query those `STATE_SETTINGS` that the session leaves open."""
-    open_keys = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        open_keys = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in open_keys:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)
 
 
 class StreamJob(ABC):
