@@ -10,14 +10,7 @@ from orderwake.functions.columns import case_of
 from orderwake.functions.dates import written_day
 from orderwake.functions.rows import id_in
 from orderwake.functions.times import MINUTE_MS, floor_div
-from orderwake.operators.envelopes import (
-    LINE_METADATA,
-    decode,
-    has_date,
-    image_text,
-    is_sound,
-    lake_line,
-)
+from orderwake.operators.envelopes import decode, is_sound, lake_line, row_text
 from orderwake.operators.events import (
     EVENT_IDENTITY,
     EVENT_ORDER,
@@ -32,15 +25,19 @@ from orderwake.operators.ordered import Ordering
 from orderwake.schemas import ENTITIES, LOG_POSITION, Entity
 
 
+def _source_table() -> Column:
+    return F.col("payload.source.table").alias("source_table")
+
+
 def date_shifts(records: DataFrame) -> DataFrame:
     """For each row image with a `date`, its business date and whether that is another day."""
     text = F.col("payload.date")
     # Only a string can be a valid date, so the type is looked up just for the invalid ones.
-    kind = json.find(json.members(image_text()), "date")["kind"]
+    kind = json.find(json.members(row_text()), "date")["kind"]
     is_string = F.col("business_date").isNotNull() | (kind == "string")
     return (
         decode(records)
-        .where(has_date())
+        .where("payload.has_date")
         .select(
             *LOG_POSITION,
             F.when(is_string, text).alias("raw_date"),
@@ -53,23 +50,22 @@ def date_shifts(records: DataFrame) -> DataFrame:
 def routes(records: DataFrame) -> DataFrame:
     """Sound records counted by topic, source table, operation and target folder."""
     sound = decode(records).where(is_sound())
-    return sound.groupBy("topic", "source_table", "payload.op", "folder").agg(
-        F.count("*").alias("records")
-    )
+    keys = ("topic", _source_table(), "payload.op", "folder")
+    return sound.groupBy(*keys).agg(F.count("*").alias("records"))
 
 
 def flat_records(records: DataFrame, ingest_date: date) -> DataFrame:
     """The metadata and field names of each sound record's lake line, and what the row overrode."""
-    flat = with_parsed(decode(records).where(is_sound()), line=json.entries(lake_line(ingest_date)))
-    values = F.col("line.value")
+    fields = json.without_repeats(json.entries(lake_line(ingest_date)))
+    values = F.col("fields.value")
     names = ("op", "db", "schema_name", "table_name", "ingest_date")
-    return flat.select(
+    return with_parsed(decode(records).where(is_sound()), fields=fields).select(
         *LOG_POSITION,
-        "source_table",
+        _source_table(),
         *[values[place].alias(name) for place, name in enumerate(names)],
-        F.array_join("line.key", ",").alias("field_names"),
+        F.array_join("fields.key", ",").alias("field_names"),
         (F.size(values) - F.size(F.array_compact(values))).alias("null_fields"),
-        F.size(F.array_intersect("payload.keys", F.lit(list(LINE_METADATA)))).alias("overridden"),
+        F.col("payload.overrides").alias("overridden"),
     )
 
 
@@ -92,8 +88,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     outlines = (
         decode(records)
-        .where(F.size("payload.columns") > 0)
-        .groupBy(topic_entity().alias("entity"), json.outline(image_text()).alias("outline"))
+        .where("payload.has_row")
+        .groupBy(topic_entity().alias("entity"), json.outline(row_text()).alias("outline"))
         .agg(*seen(F.count("*"), "record_ts", "record_ts"))
         .withColumn("members", json.without_repeats(json.members(F.col("outline"))))
     )
@@ -116,8 +112,10 @@ def field_edits(records: DataFrame) -> DataFrame:
     def edits(entity: Entity) -> Column:
         def edit(name: str) -> Column:
             old, new = F.col("before")[name], F.col("after")[name]
-            values = (F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
-            return F.when(~old.eqNullSafe(new), F.struct(*values))
+            values = F.struct(
+                F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value")
+            )
+            return F.when(~old.eqNullSafe(new), values)
 
         return F.array(*map(edit, entity.business_columns))
 

@@ -14,7 +14,7 @@ from orderwake.operators.events import with_header
 from orderwake.operators.ordered import Ordering, running_max
 from orderwake.operators.ranking import quantile_sketch, sketched_quantile
 from orderwake.schemas import DATABASES, LOG_PARTITION, LOG_POSITION, topics_of
-from orderwake.sources.change_log import first_offsets_since
+from orderwake.sources.change_log import with_start_offsets
 
 OFFSETS_PER_BLOCK = 100_000
 
@@ -52,7 +52,7 @@ def backfill_extent(records: DataFrame, since: datetime) -> DataFrame:
     """Per partition, where a backfill from `since` starts and how much it will read."""
     is_read = F.col("offset_no") >= F.col("start_offset")
     return (
-        records.join(first_offsets_since(records, since), list(LOG_PARTITION), "left")
+        with_start_offsets(records, since)
         .groupBy(*LOG_PARTITION, "start_offset")
         .agg(
             F.max("offset_no").alias("last_offset"),

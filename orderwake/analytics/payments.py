@@ -1,14 +1,16 @@
-"""Payments against orders, and how customers pay. Inputs are typed current rows."""
+"""Payments against orders, and how customers pay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.analytics.lifecycle import is_received, received_total
 from orderwake.functions.money import MONEY_TOTAL, money_total, ratio
+from orderwake.functions.times import floor_div, shifted
+from orderwake.operators.ordered import Ordering, running_min, running_sum
 
 
 def reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per order id on either side: what is owed, what has arrived, and how the two compare."""
+    """Per order id among the current orders and payments: what is owed and what has arrived."""
     received = (
         payments.dropna(subset=["order_id"])
         .groupBy("order_id")
@@ -34,12 +36,13 @@ def reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         owed.join(received, "order_id", "full")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in counts})
-        .select("order_id", "total_amount", *counts, balance.alias("balance"), status.alias("status"))
+        .withColumns({"balance": balance, "status": status})
+        .select("order_id", "total_amount", *counts, "balance", "status")
     )
 
 
 def method_mix(payments: DataFrame) -> DataFrame:
-    """Per business day and method: payments opened, payments received, and their amounts."""
+    """Per business day and method: current payments, those received, and their amounts."""
     return payments.groupBy(F.col("date").alias("payment_day"), "payment_method").agg(
         F.count("*").alias("payments"),
         F.count_if(is_received()).alias("paid_payments"),
@@ -47,3 +50,44 @@ def method_mix(payments: DataFrame) -> DataFrame:
         received_total().alias("paid_amount"),
         money_total(F.when(~is_received(), F.col("amount"))).alias("open_amount"),
     )
+
+
+def match_confirmations(
+    events: DataFrame, before_ms: int, after_ms: int, block_width: int | None = None
+) -> DataFrame:
+    """Per sale, the number of its order's confirmations around it and the time of the first.
+
+    `events` holds distinct sales and confirmations: `event_id`, `is_confirmation`, `order_id` and
+    `ts_ms`. Each order's confirmations are counted backwards in time, and a sale reads the count
+    at both ends of its range, so sales and confirmations are never paired. With `block_width`,
+    an order's scan is split into stretches of that many milliseconds.
+    """
+    ts_ms, is_confirmation = F.col("ts_ms"), F.col("is_confirmation")
+
+    def mark(at: Column, side: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(side).alias("side"))
+
+    range_ends = F.array(mark(shifted(ts_ms, after_ms), -1), mark(shifted(ts_ms, -before_ms), 1))
+    marks = events.select(
+        "*",
+        F.inline(F.when(is_confirmation, F.array(mark(ts_ms, 0))).otherwise(range_ends)),
+        # A sale without an order id matches nothing and is scanned alone.
+        F.when(F.col("order_id").isNull(), F.col("event_id")).alias("alone"),
+    )
+    block = None if block_width is None else -floor_div(F.col("at"), block_width)
+    counted = Ordering(["order_id", "alone"], [F.desc("at"), "side"], block).running(
+        marks,
+        later=running_sum(is_confirmation.cast("int")),
+        next_ms=running_min(F.when(is_confirmation, ts_ms)),
+    )
+    confirmations = F.sum(F.col("side") * F.col("later"))
+    return (
+        counted.where(~is_confirmation)
+        .groupBy("order_id", "alone", "event_id", ts_ms.alias("order_ts_ms"))
+        .agg(
+            confirmations.alias("confirmations"),
+            F.when(confirmations > 0, F.min("next_ms")).alias("first_paid_ts_ms"),
+            (confirmations == 0).alias("timed_out"),
+        )
+        .drop("alone")
+    )

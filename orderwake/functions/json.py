@@ -5,6 +5,7 @@ string `"0"` and the number `0` alike. These helpers close those gaps. A sound d
 once; only one that looks suspicious pays for a second look.
 
 A *shape* names the fields to read: a mapping from field name to a Spark type or a nested shape.
+A *member* is one top-level field of an object: its `key`, its `value` as text, and its `kind`.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,12 +13,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwake.functions.columns import case_of, let
+from orderwake.functions.columns import let
 
 Shape = Mapping[str, "str | Shape"]
 
-TEXT_MAP = "map<string,string>"
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,13 +29,6 @@ _OTHER_THAN_STRING = r"\A(?:[\[{]|(?:-?\d++(?:\.[\dE-]++)?|true|false)\z)"
 _PRINTED_DOUBLE = r"\A-?\d+\.\d+(E-?\d+)?\z"
 _UP_TO_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*)'
 _KEY_STRING_OR_NUMBER = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*'
-_KIND_BY_FIRST_CHARACTER = {
-    "": "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-}
 
 
 def struct_type(shape: Shape) -> str:
@@ -104,25 +96,19 @@ def read_object(text: Column, shape: Shape) -> Column:
 
 
 def string_only(field: Column, text: Column, path: Sequence[Column | str]) -> Column:
-    """`field`, which was read as text from `path` in the document `text`, if it is a JSON string."""
+    """`field`, which was read as text from `path` in the document `text`, if it is a string."""
 
     def step(parent: Column, key: Column) -> Column:
         return find(members(parent["value"]), key)
 
     root = F.struct(F.lit("").alias("key"), text.alias("value"), F.lit("object").alias("kind"))
     member = F.aggregate(F.array(*map(F.lit, path)), root, step)
-    return F.when(field.rlike(_OTHER_THAN_STRING), F.when(member["kind"] == "string", field)).otherwise(field)
-
-
-def last_value(parsed: Column, key: str) -> Column:
-    """The value of `key` in a parsed `TEXT_MAP`. Of repeated keys, Spark's lookup takes the first."""
-    from_end = F.array_position(F.reverse(F.map_keys(parsed)), key).cast("int")
-    return F.get(F.map_values(parsed), F.size(parsed) - from_end)
+    return F.when(~field.rlike(_OTHER_THAN_STRING) | (member["kind"] == "string"), field)
 
 
 def entries(text: Column) -> Column:
     """An object's top-level `(key, value)` pairs as text, in written order, repeats included."""
-    return F.map_entries(F.from_json(text, TEXT_MAP))
+    return F.map_entries(F.from_json(text, "map<string,string>"))
 
 
 def outline(text: Column) -> Column:
@@ -135,9 +121,13 @@ def members(text: Column) -> Column:
 
     def member(entry: Column, outlined: Column) -> Column:
         token = outlined["value"]
-        kind = F.coalesce(
-            case_of(F.substring(token, 1, 1), _KIND_BY_FIRST_CHARACTER),
-            F.when(token.isNull(), "null").otherwise("number"),
+        kind = (
+            F.when(token.isNull(), "null")
+            .when(token == "", "string")
+            .when(token.startswith("{"), "object")
+            .when(token.startswith("["), "array")
+            .when(token.isin("true", "false"), "boolean")
+            .otherwise("number")
         )
         return entry.withField("kind", kind)
 
@@ -149,12 +139,20 @@ def find(pairs: Column, key: Column | str) -> Column:
     return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))
 
 
+def of_kind(member: Column, kind: str) -> Column:
+    """A member's value if it is of that `kind`, else null."""
+    return F.when(member["kind"] == kind, member["value"])
+
+
 def without_repeats(pairs: Column) -> Column:
     """Entries or members with each key once: in its first place, with its last value."""
-    return let(
-        pairs,
-        lambda known: F.transform(F.array_distinct(known["key"]), lambda key: find(known, key)),
-    )
+
+    def distinct(known: Column) -> Column:
+        keys = F.array_distinct(known["key"])
+        last_values = F.transform(keys, lambda key: find(known, key))
+        return F.when(F.size(keys) == F.size(known), known).otherwise(last_values)
+
+    return let(pairs, distinct)
 
 
 def is_empty(member: Column) -> Column:
@@ -172,8 +170,7 @@ def write_object(pairs: Column) -> Column:
     """The JSON text of an object with the given members."""
 
     def write(member: Column) -> Column:
-        value = F.when(member["kind"] == "string", _quoted(member["value"]))
-        token = F.coalesce(value, member["value"], F.lit("null"))
+        token = F.coalesce(_quoted(of_kind(member, "string")), member["value"], F.lit("null"))
         return F.concat(_quoted(member["key"]), F.lit(":"), token)
 
     return F.concat(F.lit("{"), F.array_join(F.transform(pairs, write), ","), F.lit("}"))

@@ -71,6 +71,11 @@ def from_epoch_hours(hours: Column) -> Column:
     return from_epoch_micros(F.try_multiply(hours, F.lit(HOUR_US)))
 
 
+def clock_hour(micros: Column) -> Column:
+    """The start of the UTC hour that holds an instant given in epoch microseconds."""
+    return from_epoch_hours(floor_div(micros, HOUR_US))
+
+
 def from_epoch_days(days: Column) -> Column:
     in_calendar = days.between((datetime.min - _EPOCH).days, (datetime.max - _EPOCH).days)
     return F.date_from_unix_date(F.when(in_calendar, days).cast("int"))

@@ -13,9 +13,10 @@ from orderwake.operators.envelopes import envelope
 from orderwake.operators.frames import union_all
 from orderwake.operators.versions import current_rows
 from orderwake.schemas import LIVE_DATABASE, Entity
+from orderwake.sources.files import JSON_LINES
 from orderwake.sources.store import Store, Table
 
-SNAPSHOT = Table("snapshot", partition_by=("topic",), json_lines=True, clustered=False)
+SNAPSHOT = Table("snapshot", partition_by=("topic",), format=JSON_LINES, clustered=False)
 
 
 def snapshot_envelopes(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest
 from orderwake.functions.times import MINUTE_US, epoch_micros, floor_div
-from orderwake.operators.joins import KeySet
+from orderwake.operators.joins import having_keys
 from orderwake.operators.ordered import HOT_KEY_ROWS, Ordering, largest_group, running_sum
 from orderwake.operators.versions import is_deleted, last_versions
 from orderwake.schemas import CUSTOMER
@@ -54,7 +54,7 @@ def merge_customer_load(store: Store, raw: DataFrame) -> None:
     with store.transaction() as transaction:
         rows = transaction.append(OBSERVATIONS, _one_per_moment(raw))
         if store.has(OBSERVATIONS):
-            earlier = KeySet(rows.select("customer_id")).pick(store.unmerged(OBSERVATIONS))
+            earlier = having_keys(store.unmerged(OBSERVATIONS), rows.select("customer_id"))
             rows = rows.unionByName(earlier)
         crowded = largest_group(rows.select("customer_id")) > HOT_KEY_ROWS
         transaction.append(HISTORY, build_history(rows, MINUTE_US if crowded else None))

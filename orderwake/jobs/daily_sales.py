@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderwake.analytics.sales import measures
 from orderwake.functions.money import gross_value, money_total
 from orderwake.operators.events import EVENT_ORDER, change_events
-from orderwake.operators.joins import KeySet
+from orderwake.operators.joins import having_keys
 from orderwake.operators.versions import latest, with_types
 from orderwake.schemas import ORDERS
 from orderwake.sources.store import Store, Table, Transaction, upsert
@@ -47,7 +47,7 @@ def refresh_daily_sales(store: Store, transaction: Transaction, events: DataFram
         transaction.append(DAILY, _totals(arrived))
         return
 
-    known = KeySet(arrived.select("order_id")).pick(store.unmerged(CONTRIBUTIONS))
+    known = having_keys(store.unmerged(CONTRIBUTIONS), arrived.select("order_id"))
     days = _corrections(known, arrived).withColumn("touched", F.lit(True))
     corrected = (
         days.unionByName(store.read(DAILY), allowMissingColumns=True)

@@ -1,111 +1,100 @@
 """Reading, compacting, auditing and cleaning a lake.
 
-The input is the lake as rows of `file_path`, `line_no` and `line` (see `read_line_files`). The
-jobs never change it: they write their results to a store.
+The input is the lake as numbered lines (see `sources.lake`). The jobs never change it: they write
+their results to a store, from which readers can be switched over.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions import json
 from orderwake.functions.columns import is_true, sum_or_zero
 from orderwake.functions.dates import parse_day
 from orderwake.functions.rows import from_image, id_column_of, id_in, image_shape
-from orderwake.functions.times import (
-    HOUR_US,
-    epoch_micros,
-    floor_div,
-    from_epoch_hours,
-    timestamp_at,
-)
+from orderwake.functions.times import clock_hour, epoch_micros, timestamp_at
 from orderwake.operators.events import EVENT_ORDER, change_events
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.operators.versions import latest, with_types
 from orderwake.schemas import ENTITIES, Entity, columns_of
 from orderwake.session import checkpoint
-from orderwake.sources.lake import LAYOUT, LINES
+from orderwake.sources.files import VERBATIM_LINES
+from orderwake.sources.lake import LAYOUT
 from orderwake.sources.store import Store, Table
 
+REWRITTEN_LINES = Table("lines", partition_by=LAYOUT, format=VERBATIM_LINES)
 CORRUPT_LINES = Table("corrupt_lines")
 ERASED_IDS = Table("erased_ids")
 
-_LINE_COLUMNS = ("file_path", "line_no", "line")
-
-
-def committed(lines: DataFrame) -> DataFrame:
-    """The lines of finished files, with the `folder` and `ingest_date` of their path."""
-    name = F.substring_index("file_path", "/", -1)
-    segments = F.split("file_path", "/", 3)
-    return lines.where(F.col("file_path").endswith(".json") & ~name.startswith(".")).withColumns(
-        {"folder": F.get(segments, 0), "ingest_date": F.get(segments, 1)}
-    )
-
 
 def with_records(lines: DataFrame, entities: Sequence[Entity], columns: Sequence[str]) -> DataFrame:
     """Add `record`, the parsed `columns` or null for a corrupt line, and its `row_id`."""
     line, folder = F.col("line"), F.col("folder")
-    parsed = with_parsed(lines, record=json.read_object(line, image_shape(entities, columns)))
     id_text = id_in(F.col("record"), folder, entities)
-    return with_parsed(parsed, row_id=json.string_only(id_text, line, [id_column_of(folder, entities)]))
+    return with_parsed(
+        lines,
+        record=json.read_object(line, image_shape(entities, columns)),
+        row_id=json.string_only(id_text, line, [id_column_of(folder, entities)]),
+    )
 
 
 def read_folder(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     """The folder's lines as typed rows with `ingest_date` and `op`; corrupt ones are set aside."""
-    in_folder = committed(lines.where(F.col("file_path").startswith(f"{entity.name}/")))
-    record = F.col("record")
+    record, shape = F.col("record"), image_shape([entity], ["op", *entity.columns])
+    corrupt = F.when(record.isNull(), F.struct("file_path", "line_no", "line")).alias("corrupt")
     parsed = checkpoint(
-        with_records(in_folder, [entity], ["op", *entity.columns]).select(
-            "ingest_date", record, F.when(record.isNull(), F.struct(*_LINE_COLUMNS)).alias("corrupt")
-        )
+        lines.where(F.col("folder") == entity.name)
+        .withColumn("record", json.read_object(F.col("line"), shape))
+        .select("ingest_date", record, corrupt)
     )
     store.replace(CORRUPT_LINES, parsed.where(record.isNull()).select("corrupt.*"))
-    rows = parsed.where(record.isNotNull()).select("ingest_date", "record.op", *from_image(record, entity))
+    sound = parsed.where(record.isNotNull())
+    rows = sound.select("ingest_date", "record.op", *from_image(record, entity))
     # The ingest job has already moved the date to the business day, so only a plain day is valid.
     return with_types(rows.withColumn("date", parse_day(F.col("date")).cast("string")))
 
 
+def _report(counts: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """Per folder and ingest date, each named count over its own lines; 0 where there are none."""
+    totals = [
+        # Spark reads an empty partition value back as null.
+        lines.fillna("", subset=list(LAYOUT)).groupBy(*LAYOUT).agg(count.alias(name))
+        for name, (lines, count) in counts.items()
+    ]
+    merged = union_all(totals, fill_missing=True).groupBy(*LAYOUT)
+    return merged.agg(*[sum_or_zero(name).alias(name) for name in counts])
+
+
 def compact(store: Store, lines: DataFrame, open_from: date) -> DataFrame:
     """Rewrite the ingest dates before `open_from` without repeated or corrupt lines, and report.
 
     Adaptive execution sizes the new files: small dates get one, large ones as many as they need.
     """
-    closed = committed(lines).where(F.col("ingest_date") < open_from.isoformat())
+    closed = lines.where(F.col("ingest_date") < open_from.isoformat())
     sound = json.is_object(F.col("line"))
     with store.transaction() as transaction:
-        distinct = closed.where(sound).select("line", *LAYOUT).distinct()
-        _, corrupt = transaction.replace_all({LINES: distinct, CORRUPT_LINES: closed.where(~sound)})
-
-    def sizes(rows: DataFrame, moment: str) -> DataFrame:
-        return rows.groupBy(*LAYOUT).agg(
-            F.count_distinct("file_path").alias(f"files_{moment}"),
-            F.count("*").alias(f"lines_{moment}"),
-        )
-
-    written = store.read(LINES).withColumn("file_path", F.input_file_name())
-    repeated = F.col("lines_before") - F.col("corrupt_lines") - F.col("lines_after")
-    return (
-        sizes(closed, "before")
-        .join(corrupt.groupBy(*LAYOUT).agg(F.count("*").alias("corrupt_lines")), list(LAYOUT), "left")
-        .join(sizes(_with_empty_names(written), "after"), list(LAYOUT), "left")
-        .fillna(0)
-        .select(
-            *LAYOUT,
-            "files_before",
-            "lines_before",
-            "corrupt_lines",
-            repeated.alias("repeated_lines"),
-            "lines_after",
-            "files_after",
+        written, corrupt = transaction.replace_all(
+            {
+                REWRITTEN_LINES: closed.where(sound).select("line", *LAYOUT).distinct(),
+                CORRUPT_LINES: closed.where(~sound),
+            }
         )
+    written = written.select("*", "_metadata.file_path")
+    files, rows = F.count_distinct("file_path"), F.count("*")
+    report = _report(
+        {
+            "files_before": (closed, files),
+            "lines_before": (closed, rows),
+            "corrupt_lines": (corrupt, rows),
+            "lines_after": (written, rows),
+            "files_after": (written, files),
+        }
     )
-
-
-def _with_empty_names(written: DataFrame) -> DataFrame:
-    """Spark reads an empty partition value back as null."""
-    return written.fillna("", subset=list(LAYOUT))
+    repeated = F.col("lines_before") - F.col("corrupt_lines") - F.col("lines_after")
+    *before, lines_after, files_after = report.columns
+    return report.select(*before, repeated.alias("repeated_lines"), lines_after, files_after)
 
 
 def current_table(entity: Entity) -> Table:
@@ -120,7 +109,7 @@ def build_current_tables(store: Store, lines: DataFrame) -> DataFrame:
     record = F.col("record")
     newest = F.max_by(record, F.struct(record["_ingestion_time"], "file_path", "line_no"))
     live = checkpoint(
-        with_records(committed(lines), ENTITIES, columns_of(ENTITIES))
+        with_records(lines, ENTITIES, columns_of(ENTITIES))
         .where("row_id IS NOT NULL")
         .groupBy("folder", "row_id")
         .agg(newest.alias("record"), F.count("*").alias("lines"))
@@ -137,7 +126,9 @@ def build_current_tables(store: Store, lines: DataFrame) -> DataFrame:
     return live
 
 
-def audit_gaps(lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since: datetime) -> DataFrame:
+def audit_gaps(
+    lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since: datetime
+) -> DataFrame:
     """Per folder and hour from `since` on, the row versions that the lake lacks, repeats or adds."""
     in_source = union_all(
         raw.where(F.col("_ingestion_time") >= timestamp_at(since)).select(
@@ -148,7 +139,7 @@ def audit_gaps(lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since:
         )
         for entity, raw in raw_tables.items()
     )
-    in_lake = with_records(committed(lines), list(raw_tables), ["_ingestion_time"]).select(
+    in_lake = with_records(lines, list(raw_tables), ["_ingestion_time"]).select(
         "folder",
         "row_id",
         F.col("record._ingestion_time").alias("micros"),
@@ -163,7 +154,7 @@ def audit_gaps(lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since:
             F.bool_or("from_source").alias("expected"),
             F.count_if(~F.col("from_source")).alias("copies"),
         )
-        .groupBy("folder", from_epoch_hours(floor_div(F.col("micros"), HOUR_US)).alias("hour_start"))
+        .groupBy("folder", clock_hour(F.col("micros")).alias("hour_start"))
         .agg(
             F.count_if(expected).alias("source_versions"),
             F.count_if(copies == 0).alias("missing"),
@@ -174,38 +165,27 @@ def audit_gaps(lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since:
 
 
 def erase_deleted(store: Store, lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Write the lake without the lines of deleted ids, and the list of those ids; report the counts.
+    """Write the lake without the lines of deleted ids, and the list of those ids; report counts.
 
     The change log has the last word on an id. Without events, the id's newest lines decide.
     """
-    parsed = with_records(committed(lines), ENTITIES, ["_ingestion_time", "_is_deleted"])
-    by_lake = parsed.where("row_id IS NOT NULL").select(
-        "folder", "row_id", "record._ingestion_time", is_true(F.col("record._is_deleted")).alias("gone")
-    )
+    parsed = with_records(lines, ENTITIES, ["_ingestion_time", "_is_deleted"])
+    marked = is_true(F.col("record._is_deleted")).alias("gone")
+    by_lake = parsed.select("folder", "row_id", "record._ingestion_time", marked)
     by_log = change_events(records, ENTITIES).select(
         F.col("entity").alias("folder"), "row_id", *EVENT_ORDER, "gone"
     )
     verdicts = latest(
-        by_lake.unionByName(by_log, allowMissingColumns=True),
+        union_all([by_lake.where("row_id IS NOT NULL"), by_log], fill_missing=True),
         ["folder", "row_id"],
         [*EVENT_ORDER, "_ingestion_time", "gone"],
     )
     with store.transaction() as transaction:
         erased = transaction.replace(ERASED_IDS, verdicts.where("gone").select("folder", "row_id"))
         remaining = parsed.join(erased, ["folder", "row_id"], "left_anti")
-        written = transaction.replace(LINES, remaining.select("line", *LAYOUT))
+        written = transaction.replace(REWRITTEN_LINES, remaining.select("line", *LAYOUT))
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*LAYOUT, F.lit(1).alias(name))
-
-    before, after = sum_or_zero("before"), sum_or_zero("after")
-    return (
-        counted(committed(lines), "before")
-        .unionByName(counted(written, "after"), allowMissingColumns=True)
-        .groupBy(*LAYOUT)
-        .agg(
-            before.alias("lines_before"),
-            (before - after).alias("lines_removed"),
-            after.alias("lines_after"),
-        )
-    )
+    rows = F.count("*")
+    report = _report({"lines_before": (lines, rows), "lines_after": (written, rows)})
+    removed = (F.col("lines_before") - F.col("lines_after")).alias("lines_removed")
+    return report.select(*LAYOUT, "lines_before", removed, "lines_after")

@@ -3,6 +3,9 @@
 An envelope is `{"payload": {"before", "after", "source", "op", "ts_ms"}}`. Nothing here knows
 the columns of a row image, so new source columns reach the lake without a release. All
 functions are row-wise and work on batch and streaming frames alike.
+
+Nearly all records are well-formed and cost a single JSON parse. Only the others are taken apart
+member by member to find out what is wrong with them.
 """
 
 from datetime import date
@@ -40,102 +43,103 @@ DROP_REASONS = (
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _SOURCE = {"db": "string", "schema": "string", "table": "string"}
-_PAYLOAD = {"op": "string", "ts_ms": "bigint", "source": _SOURCE, "after": json.TEXT_MAP}
-
 
-def _summary(op: Column, ts_ms: Column, source: Column, after: Column, fault: Column) -> Column:
-    return F.struct(
-        op.alias("op"),
-        ts_ms.alias("ts_ms"),
-        source.alias("source"),
-        F.map_keys(after).alias("columns"),
-        json.last_value(after, "date").alias("date"),
-        fault.alias("fault"),
-    )
+# A variant also holds a JSON null, so these fields tell which metadata names a row has.
+_IMAGE = {"date": "string", **dict.fromkeys(LINE_METADATA, "variant")}
+_PAYLOAD = {"op": "string", "ts_ms": "bigint", "source": _SOURCE, "after": _IMAGE}
 
 
 def _usual_payload(value: Column) -> Column:
     """The summary of a well-formed envelope, from a single parse; null for anything else."""
 
-    def summarize(payload: Column) -> Column:
-        fault = F.when(~is_true(F.size(payload["after"]) > 0), "no_after")
-        summary = _summary(*[payload[name] for name in _PAYLOAD], fault)
-        return F.when(payload["op"].isNotNull(), summary)
+    def summary(payload: Column) -> Column:
+        image = payload["after"]
+        dated = image["date"].isNotNull()
+        fields = F.struct(
+            *[payload[name].alias(name) for name in ("op", "ts_ms", "source")],
+            dated.alias("has_row"),
+            dated.alias("has_date"),
+            image["date"].alias("date"),
+            sum(image[name].isNotNull().cast("int") for name in LINE_METADATA).alias("overrides"),
+            F.when(image.isNull(), "no_after").alias("fault"),
+        )
+        return F.when(payload["op"].isNotNull() & (dated | image.isNull()), fields)
 
-    return let(json.read_conforming(value, {"payload": _PAYLOAD})["payload"], summarize)
+    return let(json.read_conforming(value, {"payload": _PAYLOAD})["payload"], summary)
 
 
 def _inspected_payload(value: Column) -> Column:
-    """The summary of any value, found member by member."""
+    """The same summary of any value, found member by member."""
 
-    def of_kind(member: Column, kind: str) -> Column:
-        return F.when(member["kind"] == kind, member["value"])
-
-    def summarize(payload: Column, fields: Column) -> Column:
-        op, ts_ms, source, after = (json.find(fields, name) for name in _PAYLOAD)
+    def summary(payload: Column, members: Column) -> Column:
+        op, ts_ms, source, after = (json.find(members, name) for name in _PAYLOAD)
         fault = (
             F.when(payload.isNull() & ~json.is_object(value), "bad_json")
             .when(json.is_empty(payload), "no_payload")
-            .when(fields.isNull(), "bad_payload")
+            .when(members.isNull(), "bad_payload")
             .when(json.is_empty(after), "no_after")
         )
+        origin = F.from_json(json.of_kind(source, "object"), json.struct_type(_SOURCE))
         return let(
-            F.from_json(of_kind(after, "object"), json.TEXT_MAP),
-            lambda image: _summary(
-                op["value"],
-                of_kind(ts_ms, "number").try_cast("bigint"),
-                F.from_json(of_kind(source, "object"), json.struct_type(_SOURCE)),
-                image,
-                fault,
+            json.entries(json.of_kind(after, "object")),
+            lambda image: F.struct(
+                op["value"].alias("op"),
+                json.of_kind(ts_ms, "number").try_cast("bigint").alias("ts_ms"),
+                origin.alias("source"),
+                is_true(F.size(image) > 0).alias("has_row"),
+                is_true(F.array_contains(image["key"], "date")).alias("has_date"),
+                json.find(image, "date")["value"].alias("date"),
+                F.size(F.array_intersect(image["key"], F.lit([*LINE_METADATA]))).alias("overrides"),
+                fault.alias("fault"),
             ),
         )
 
-    def unwrap(payload: Column) -> Column:
-        return let(json.members(of_kind(payload, "object")), lambda it: summarize(payload, it))
+    def unwrapped(payload: Column) -> Column:
+        members = json.members(json.of_kind(payload, "object"))
+        return let(members, lambda known: summary(payload, known))
 
-    return let(F.when(json.is_object(value), json.find(json.members(value), "payload")), unwrap)
+    return let(F.when(json.is_object(value), json.find(json.members(value), "payload")), unwrapped)
 
 
 @cache
-def _payload() -> Column:
-    value = F.col("value")
-    return F.coalesce(_usual_payload(value), _inspected_payload(value))
+def _decoded_columns() -> dict[str, Column]:
+    """Built once, since assembling these expressions takes longer than a small batch does."""
+    value, payload = F.col("value"), F.col("payload")
+    return {
+        "payload": F.coalesce(_usual_payload(value), _inspected_payload(value)),
+        "business_date": business_day(payload["date"]),
+        "folder": case_of(payload["source"]["table"], {it.table: it.name for it in ENTITIES}),
+        "outcome": (
+            F.when(payload["fault"].isNotNull(), payload["fault"])
+            .when(~is_true(payload["op"].isin(*LAKE_OPS)), "op_filtered")
+            .when(~payload["has_row"], "bad_after")
+            .when(payload["has_date"] & F.col("business_date").isNull(), "bad_date")
+            .when(payload["source"].isNull(), "no_source")
+            .when(F.col("folder").isNull(), UNROUTED)
+            .otherwise(KEPT)
+        ),
+    }
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Decide what becomes of each log record. No record is left out and none can raise.
 
-    Adds `payload` (its `op`, `ts_ms` and `source`, and the new row's `columns` and written
-    `date`), `business_date`, `source_table`, `folder` and `outcome`. The outcome is `KEPT`,
-    `UNROUTED` for a sound record of an unknown table, or the first of `DROP_REASONS` that applies.
-    """
-    payload = F.col("payload")
-    source_table = payload["source"]["table"]
-    outcome = (
-        F.when(payload["fault"].isNotNull(), payload["fault"])
-        .when(~is_true(payload["op"].isin(*LAKE_OPS)), "op_filtered")
-        .when(payload["columns"].isNull(), "bad_after")
-        .when(has_date() & F.col("business_date").isNull(), "bad_date")
-        .when(payload["source"].isNull(), "no_source")
-        .when(F.col("folder").isNull(), UNROUTED)
-        .otherwise(KEPT)
-    )
-    routed = with_parsed(
-        with_parsed(records, payload=_payload()),
-        business_date=business_day(payload["date"]),
-        folder=case_of(source_table, {entity.table: entity.name for entity in ENTITIES}),
-    )
-    return routed.withColumns({"source_table": source_table, "outcome": outcome})
-
+    Adds these columns:
 
-def has_date() -> Column:
-    """Whether a decoded record's row has a `date` column, even a null one."""
-    return F.array_contains("payload.columns", "date")
+    - `payload`: its `op`, `ts_ms` and `source`; whether it `has_row`, a non-empty object in
+      `after`; whether that `has_date`; the written `date`; and the number of the row's columns
+      that are `overrides` of `LINE_METADATA`.
+    - `business_date`: the row's date as the shop's day.
+    - `folder`: the lake folder of `payload.source.table`.
+    - `outcome`: `KEPT`, `UNROUTED` for a sound record of an unknown table, or the first of
+      `DROP_REASONS` that applies.
+    """
+    return with_parsed(records, **_decoded_columns())
 
 
-def image_text() -> Column:
-    """The new row of a record that has one, as compact JSON text."""
-    return F.from_json("value", "payload struct<after:string>")["payload"]["after"]
+def is_kept() -> Column:
+    """Whether a decoded record goes to the lake."""
+    return F.col("outcome") == KEPT
 
 
 def is_sound() -> Column:
@@ -143,43 +147,49 @@ def is_sound() -> Column:
     return F.col("outcome").isin(KEPT, UNROUTED)
 
 
+def row_text() -> Column:
+    """The new row of a record that has one, as compact JSON text."""
+    return F.from_json("value", "payload struct<after:string>")["payload"]["after"]
+
+
 def lake_line(ingest_date: date | Column) -> Column:
     """A sound decoded record as one flat JSON object: `LINE_METADATA`, then the row image.
 
     `date` becomes the business date, and a row column with a metadata name replaces that value
-    in place. The image's text is spliced in whole; it is taken apart only if a key would repeat.
+    in place. Usually the image's text is spliced in whole. It is merged member by member only if
+    it overrides metadata or repeats a date that has to change.
     """
 
     def date_member(text: Column) -> Column:
         return F.concat(F.lit('"date":"'), text, F.lit('"'))
 
     payload = F.col("payload")
-    old_date, new_date = date_member(payload["date"]), date_member(F.col("business_date").cast("string"))
-    keys = F.concat(F.lit(list(LINE_METADATA)), payload["columns"])
+    old_date, new_date = payload["date"], F.col("business_date").cast("string")
 
     def line(head: Column, image: Column) -> Column:
-        date_stays = ~is_true(F.length(payload["date"]) > len("YYYY-MM-DD"))
-        date_stands_once = F.size(F.split(image, '"date":', 3)) == 2
-        body = F.when(date_stays, image).when(date_stands_once, F.replace(image, old_date, new_date))
+        body = F.when(old_date.eqNullSafe(new_date), image).when(
+            F.size(F.split(image, '"date":', 3)) == 2,
+            F.replace(image, date_member(old_date), date_member(new_date)),
+        )
         spliced = F.concat(F.left(head, F.length(head) - 1), F.lit(","), F.substr(body, F.lit(2)))
+        dated = F.concat_ws("", F.lit("{"), date_member(new_date), F.lit("}"))
+        members = F.flatten(F.transform(F.array(head, image, dated), json.members))
+        merged = json.write_object(json.without_repeats(members))
+        return F.coalesce(F.when(payload["overrides"] == 0, spliced), merged)
 
-        pieces = F.array(head, image, F.concat_ws("", F.lit("{"), new_date, F.lit("}")))
-        overlaid = json.without_repeats(F.flatten(F.transform(pieces, json.members)))
-        keys_unique = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.coalesce(F.when(keys_unique, spliced), json.write_object(overlaid))
-
-    values = [payload["op"], *[payload["source"][name] for name in _SOURCE], F.lit(ingest_date).cast("string")]
+    source = [payload["source"][name] for name in _SOURCE]
+    values = [payload["op"], *source, F.lit(ingest_date).cast("string")]
     metadata = F.struct(*[value.alias(name) for name, value in zip(LINE_METADATA, values)])
-    texts = F.array(F.to_json(metadata, _KEEP_NULLS), image_text())
-    return let(texts, lambda it: line(it[0], it[1]))
+    texts = F.array(F.to_json(metadata, _KEEP_NULLS), row_text())
+    return let(texts, lambda both: line(both[0], both[1]))
 
 
 def with_wrappers(records: DataFrame) -> DataFrame:
     """Wrap each value that is an object without a `payload`, as schema-less converters write it."""
     value = F.col("value")
-    unwrapped = ~F.map_contains_key(F.from_json(value, json.TEXT_MAP), "payload")
+    is_bare = ~F.array_contains(F.json_object_keys(value), "payload") & json.is_object(value)
     wrapped = F.concat(F.lit('{"payload":'), value, F.lit("}"))
-    return with_parsed(records, value=F.when(unwrapped & json.is_object(value), wrapped).otherwise(value))
+    return with_parsed(records, value=F.when(is_bare, wrapped).otherwise(value))
 
 
 def envelope(

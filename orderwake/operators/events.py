@@ -5,11 +5,12 @@ for, and take the table from the topic. They are row-wise, so they also work on
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.columns import case_of, is_true, let
+from orderwake.functions.columns import case_of, is_true
 from orderwake.functions.json import read_object, string_only
 from orderwake.functions.rows import id_column_of, id_in, image_shape
 from orderwake.operators.frames import with_parsed
@@ -37,6 +38,29 @@ def with_header(records: DataFrame) -> DataFrame:
     return parsed.select(*records.columns, "payload.*")
 
 
+@cache
+def _image_columns(
+    entities: tuple[Entity, ...], after: tuple[str, ...], before: tuple[str, ...]
+) -> dict[str, Column]:
+    """Built once, since assembling these expressions takes longer than a small batch does."""
+    shape = {
+        "op": "string",
+        "ts_ms": "bigint",
+        "source": {"lsn": "bigint"},
+        "before": image_shape(entities, before),
+        "after": image_shape(entities, after),
+    }
+    value, payload, entity = F.col("value"), F.col("payload"), F.col("entity")
+    deletes = payload["op"] == "d"
+    old_id, new_id = (id_in(payload[side], entity, entities) for side in ("before", "after"))
+    path = ["payload", F.when(deletes, "before").otherwise("after"), id_column_of(entity, entities)]
+    return {
+        "entity": topic_entity(entities),
+        "payload": read_object(value, {"payload": shape})["payload"],
+        "row_id": string_only(F.when(deletes, old_id).otherwise(new_id), value, path),
+    }
+
+
 def with_images(
     records: DataFrame,
     entities: Sequence[Entity],
@@ -48,30 +72,9 @@ def with_images(
     The structs `after` and `before` hold the ids and the named columns, and are null where the
     payload has no such object. `row_id` is null unless the id is a JSON string.
     """
-    shape = {
-        "op": "string",
-        "ts_ms": "bigint",
-        "source": {"lsn": "bigint"},
-        "before": image_shape(entities, before),
-        "after": image_shape(entities, after),
-    }
-    parsed = with_parsed(
-        records,
-        entity=topic_entity(entities),
-        payload=read_object(F.col("value"), {"payload": shape})["payload"],
-    )
-    payload, entity = F.col("payload"), F.col("entity")
-    deletes = payload["op"] == "d"
-    id_text = F.when(deletes, id_in(payload["before"], entity, entities)).otherwise(
-        id_in(payload["after"], entity, entities)
-    )
-    id_path = ["payload", F.when(deletes, "before").otherwise("after"), id_column_of(entity, entities)]
-    row_id = let(id_text, lambda text: string_only(text, F.col("value"), id_path))
-    return with_parsed(parsed, row_id=row_id).select(
-        *records.columns,
-        *ROW_KEY,
-        *[f"payload.{name}" for name in ("op", "ts_ms", "source.lsn", "before", "after")],
-    )
+    parsed = with_parsed(records, **_image_columns(tuple(entities), tuple(after), tuple(before)))
+    fields = [f"payload.{name}" for name in ("op", "ts_ms", "source.lsn", "before", "after")]
+    return parsed.select(*records.columns, *ROW_KEY, *fields)
 
 
 def is_event() -> Column:
@@ -90,7 +93,7 @@ def change_events(
     after: Sequence[str] = (),
     before: Sequence[str] = (),
 ) -> DataFrame:
-    """The records that are events, as from `with_images`, and whether each leaves its row `gone`."""
+    """The records that are events, as from `with_images`, and whether their row is `gone`."""
     parsed = with_images(records, entities, ["_is_deleted", *after], before)
     return parsed.where(is_event()).withColumn("gone", ends_row())
 

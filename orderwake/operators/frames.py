@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, whatever is done with them later.
+    """Add columns that are computed once per row. Each may build on the ones before it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into each of
     its conditions, which would parse the same JSON many times over. It can't push a filter on a
@@ -16,9 +16,11 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     columns still reach the scan.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, value)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all `frames`, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all `frames`, matched by column name; with `fill_missing`, null for the rest."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.functions.columns import sum_or_zero
 from orderwake.functions.times import floor_div
 from orderwake.operators.ordered import Ordering, last_known, running_sum
 from orderwake.session import checkpoint
 
-# Key sets up to this size, counted with a hash table's overhead, are sent to every executor.
+# Rows up to this size, counted with a hash table's overhead, are sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
 
@@ -16,38 +17,40 @@ PAGE_ROWS = 1024
 
 
 def _reshuffled(rows: DataFrame, key: str) -> DataFrame:
-    """`rows` with its text `key` recomputed, so that a join on it shuffles them afresh.
+    """`rows` with its text `key` recomputed, so that Spark forgets how they are partitioned.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
-    A side that was just grouped by the join key would keep that partitioning and prevent it.
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
+    no later step relies on the join's partitioning.
     """
     return rows.withColumn(key, F.concat(key, F.lit("")))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Add the columns of `dimension`, which has one row per `key`, to `facts`.
+    """Add the columns of `dimension`, which has one row per text `key`, to `facts`.
 
     Spark broadcasts the dimension if its size allows, and otherwise spreads the facts of a hot
     key over several tasks.
     """
-    return facts.join(_reshuffled(dimension, key), key, how)
+    return _reshuffled(facts.join(_reshuffled(dimension, key), key, how), key)
 
 
-class KeySet:
-    """The distinct values of some text columns, for picking their rows out of a large table.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored `rows` of flat columns, and mark them for broadcast if they are few enough.
 
-    A set that is measured to be small is broadcast, so that the table is filtered where it is
-    scanned. A larger one is joined through a shuffle.
+    Left to itself, Spark would learn their size only after shuffling the join's other side.
     """
+    entry_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_ENTRY
+    measured = rows.agg(sum_or_zero(entry_bytes)).first()[0]
+    return F.broadcast(rows) if measured <= BROADCAST_BYTES else rows
 
-    def __init__(self, keys: DataFrame):
-        self.keys = checkpoint(keys.dropna().distinct())
-        entry_bytes = F.octet_length(F.concat(*keys.columns)) + _BYTES_PER_ENTRY
-        self._small = (self.keys.agg(F.sum(entry_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        keys = F.broadcast(self.keys) if self._small else self.keys
-        return rows.join(keys, self.keys.columns, "left_semi")
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with some row of `keys` in all of its columns.
+
+    With few enough keys, a large table is filtered where it is scanned instead of being shuffled.
+    """
+    wanted = broadcast_if_small(checkpoint(keys.dropna().distinct()))
+    return rows.join(wanted, keys.columns, "left_semi")
 
 
 def as_of(
@@ -90,7 +93,7 @@ def split_by_intervals(
     """
     join_keys = [key, "page"]
     if block_width is None:
-        spans, intervals = spans.withColumn("page", F.lit(0)), intervals.withColumn("page", F.lit(0))
+        spans, intervals = (side.withColumn("page", F.lit(0)) for side in (spans, intervals))
     else:
         spans, intervals = _paged(spans, intervals, key, block_width)
     scattered = F.when(F.col(key).isNull(), F.xxhash64(*spans.columns)).otherwise(F.col("page"))
@@ -109,7 +112,7 @@ def split_by_intervals(
 def _paged(
     spans: DataFrame, intervals: DataFrame, key: str, block_width: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Group each key's intervals into pages, and repeat each span for the pages it reaches into."""
+    """Group each key's intervals into pages, and repeat each span for the pages that it meets."""
     in_time = Ordering([key], ["at"], floor_div(F.col("at"), block_width))
     numbered = in_time.running(intervals, page=running_sum(F.lit(1)))
     intervals = checkpoint(numbered.withColumn("page", floor_div(F.col("page"), PAGE_ROWS)))

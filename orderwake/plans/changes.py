@@ -5,39 +5,40 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.analytics import changes, delivery
+from orderwake.schemas import topics_of
 from orderwake.sources.shop import ShopData
 
 
 def topic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's topics with their volume, and whether they are captured and ingested."""
-    return delivery.topic_inventory(ShopData(spark, data_dir).log.read_all())
+    return delivery.topic_inventory(ShopData(spark, data_dir).log.scan())
 
 
 def backfill_start_offsets(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 3, 10, 6)
 ) -> DataFrame:
     """Where a backfill must re-read each partition from, and how many records that is."""
-    return delivery.backfill_extent(ShopData(spark, data_dir).changes(), since)
+    return delivery.backfill_extent(ShopData(spark, data_dir).log.scan(topics_of()), since)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each partition's offsets, where records may have been lost."""
-    return delivery.offset_holes(ShopData(spark, data_dir).log.read_all())
+    return delivery.offset_holes(ShopData(spark, data_dir).log.scan())
 
 
 def delivery_disorder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivery and out-of-order arrival per partition, to decide how long streams must wait."""
-    return delivery.disorder(ShopData(spark, data_dir).log.read_all())
+    return delivery.disorder(ShopData(spark, data_dir).log.read(topics=None))
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, estimates of how long changes take from the database to the log."""
-    return delivery.lag_percentiles(ShopData(spark, data_dir).log.read_all())
+    return delivery.lag_percentiles(ShopData(spark, data_dir).log.read(topics=None))
 
 
 def hot_change_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The few rows that flood a topic with changes."""
-    return delivery.hot_keys(ShopData(spark, data_dir).changes(), share)
+    return delivery.hot_keys(ShopData(spark, data_dir).log.scan(topics_of()), share)
 
 
 def business_date_shift(spark: SparkSession, data_dir: str) -> DataFrame:

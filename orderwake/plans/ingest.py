@@ -47,14 +47,15 @@ def lake_ingest_stream(
     lake, config = _new_job(spark, ingest_date)
     run_ingest(ShopData(spark, data_dir).log, lake, config)
     fields = F.col("fields")
-    return with_line_fields(lake.read()).select(
+    lines = with_line_fields(lake.read(), "op", "db", "table_name", "_ingest_date", "_row_hash")
+    return lines.select(
         "folder",
         *[fields[name].alias(name) for name in ("op", "db", "table_name")],
         fields["_ingest_date"].alias("ingest_date"),
         "business_date",
         fields["_row_hash"].alias("row_hash"),
         "row_id",
-        F.size(fields).alias("field_count"),
+        F.size(F.array_distinct(F.json_object_keys("line"))).alias("field_count"),
         "line",
     )
 
@@ -97,9 +98,9 @@ def lake_backfill_day(
     """Re-read the log from a day and hour and write only that business day; one row per line."""
     lake = Lake(spark, new_folder(spark, "lake"))
     run_ingest(ShopData(spark, data_dir).log, lake, IngestConfig(mode=BACKFILL, day=day, hour=hour))
-    return with_line_fields(lake.read()).select(
-        "folder", "ingest_date", "business_date", "row_id", F.col("fields._row_hash").alias("row_hash")
-    )
+    row_hash = F.col("fields._row_hash").alias("row_hash")
+    lines = with_line_fields(lake.read(), "_row_hash")
+    return lines.select("folder", "ingest_date", "business_date", "row_id", row_hash)
 
 
 def lake_backfill_rerun(

@@ -13,14 +13,6 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Streaming state can outgrow the heap, so it is kept on disk and only its changes are uploaded.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # No result depends on these: the library also works in a session that it did not build.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,12 +31,32 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream should keep its state, where the session does not say.
+
+    State can outgrow the heap, so it lies on disk and only its changes are uploaded. Its number
+    of partitions is fixed at the first start, so on a cluster it leaves room to grow.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(cores if _is_local(spark) else max(2 * cores, 200)),
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: `spark.checkpoint.dir`."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderwake-"))
     return spark.sparkContext.getCheckpointDir()

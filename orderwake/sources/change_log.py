@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import epoch_millis, from_epoch_micros, millis_at, timestamp_at
+from orderwake.operators.joins import broadcast_if_small
 from orderwake.schemas import LOG_PARTITION, LOG_SCHEMA
-from orderwake.session import new_folder
+from orderwake.session import checkpoint, new_folder
 from orderwake.sources.files import Location
 from orderwake.sources.store import Store, Table
 
@@ -22,7 +23,9 @@ BATCH_RECORDS_PER_CORE = 1_000_000
 # From a progress report's entry for the source and the records read so far to those left to read.
 Backlog = Callable[[dict, int], int]
 
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark cuts a file into pieces no smaller than this.
+_SPLIT_BYTES = 4 * 1024 * 1024
+
 _START_POSITIONS = Table("start_positions")
 
 
@@ -30,7 +33,7 @@ class ChangeLog(Protocol):
     """What jobs need from a log of change records."""
 
     def read(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
-        """The records there are now; with `since`, each partition from its first one that late."""
+        """The records there are now; with `since`, each partition's from its first so late."""
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         """All records, old and new, as a stream."""
@@ -42,10 +45,11 @@ class ChangeLog(Protocol):
         """A way to tell how many records a job had yet to read at the end of a batch."""
 
 
-def first_offsets_since(records: DataFrame, moment: datetime) -> DataFrame:
-    """Per partition, the `start_offset` of the first record written at or after `moment`."""
+def with_start_offsets(records: DataFrame, moment: datetime) -> DataFrame:
+    """Add `start_offset`: that of the partition's first record written at or after `moment`."""
     recent = records.where(F.col("record_ts") >= timestamp_at(moment))
-    return recent.groupBy(*LOG_PARTITION).agg(F.min("offset_no").alias("start_offset"))
+    starts = recent.groupBy(*LOG_PARTITION).agg(F.min("offset_no").alias("start_offset"))
+    return records.join(broadcast_if_small(checkpoint(starts)), list(LOG_PARTITION), "left")
 
 
 @dataclass(frozen=True)
@@ -60,63 +64,67 @@ class FileLog:
     present: datetime | None = None
     files_per_batch: int | None = None
 
-    def read_all(self) -> DataFrame:
-        """The records of every topic."""
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+    def scan(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """The records of `topics`, or of all, for work that is too light to be worth spreading."""
+        records = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        return records if topics is None else records.where(F.col("topic").isin(*topics))
 
-    def read(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
-        records = self.read_all().where(F.col("topic").isin(*topics))
-        if since is None:
-            return self.spread(records)
-        # Times don't always rise with offsets, so this is a seek and not a filter on time.
-        started = records.join(first_offsets_since(records, since), list(LOG_PARTITION))
-        return self.spread(started.where("offset_no >= start_offset").select(*records.columns))
+    def read(self, topics: Sequence[str] | None, since: datetime | None = None) -> DataFrame:
+        records = self.scan(topics)
+        if since is not None:
+            # Times don't always rise with offsets, so this is a seek and not a filter on time.
+            started = with_start_offsets(records, since).where("offset_no >= start_offset")
+            records = started.select(*records.columns)
+        return self._spread(records)
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        reader = self.spark.readStream.schema(LOG_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        # A file stream takes a folder or a pattern, but not a file's name.
-        folder, slash, name = self.path.rpartition("/")
-        single_file = Location(self.spark, self.path).is_file()
-        pattern = f"{folder}{slash}{{{name}}}" if single_file else self.path
-        return self.spread(reader.parquet(pattern).where(F.col("topic").isin(*topics)))
+        return self._spread(self._stream(topics))
 
     def stream_new(self, topics: Sequence[str], state_folder: str) -> DataFrame:
         state = Store(self.spark, state_folder)
         if not state.has(_START_POSITIONS):
-            old = self.read_all()
+            old = self.scan()
             if self.present:
                 old = old.where(F.col("record_ts") < timestamp_at(self.present))
             ends = old.groupBy(*LOG_PARTITION).agg(F.max("offset_no").alias("skip_through"))
             state.replace(_START_POSITIONS, ends)
-        return (
-            self.stream(topics)
-            .join(state.read(_START_POSITIONS), list(LOG_PARTITION), "left")
+        return self._spread(
+            self._stream(topics)
+            .join(broadcast_if_small(state.read(_START_POSITIONS)), list(LOG_PARTITION), "left")
             .where("skip_through IS NULL OR offset_no > skip_through")
             .select(*LOG_SCHEMA.fieldNames())
         )
 
     def backlog(self, topics: Sequence[str]) -> Backlog:
-        held = self.read_all().where(F.col("topic").isin(*topics)).count()
+        held = self.scan(topics).count()
         return lambda source, records_read: held - records_read
 
-    def spread(self, records: DataFrame) -> DataFrame:
+    def append(self, records: DataFrame) -> None:
+        """Deliver records to the log's folder."""
+        records.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
+
+    def _stream(self, topics: Sequence[str]) -> DataFrame:
+        reader = self.spark.readStream.schema(LOG_SCHEMA)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        # A file stream takes a folder or a pattern, but not a file's name.
+        folder, slash, name = self.path.rpartition("/")
+        single_file = Location(self.spark, self.path).is_file()
+        pattern = f"{folder}{slash}{{{name}}}" if single_file else self.path
+        return reader.parquet(pattern).where(F.col("topic").isin(*topics))
+
+    def _spread(self, records: DataFrame) -> DataFrame:
         """Deal `records` out to all cores if the log is one file that is too small to split.
 
         Envelopes compress so well that such a file still holds seconds of parsing.
         """
         cores, file = self.spark.sparkContext.defaultParallelism, Location(self.spark, self.path)
-        too_small = file.is_file() and file.size() < cores * _MIN_SPLIT_BYTES
+        too_small = file.is_file() and file.size() < cores * _SPLIT_BYTES // 2
         return records.repartition(cores, "offset_no") if too_small else records
 
-    def append(self, records: DataFrame) -> None:
-        """Deliver records to the log's folder."""
-        records.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
-
 
 def replay(records: DataFrame, pauses: Sequence[datetime]) -> Iterator[FileLog]:
     """Deliver archived records, unchanged, to a new log: up to each pause, and then the rest.
@@ -134,7 +142,7 @@ def replay(records: DataFrame, pauses: Sequence[datetime]) -> Iterator[FileLog]:
 
 
 def in_batches(records: DataFrame, batches: int) -> FileLog:
-    """Archived records as a log that a stream works through in time order, in about `batches` steps."""
+    """Archived records as a log that a stream takes in time order, in about `batches` steps."""
     times = records.select(epoch_millis(F.col("record_ts")).alias("millis"))
     cuts = times.approxQuantile("millis", [step / batches for step in range(1, batches)], 0.01)
     *_, log = replay(records, [datetime.fromtimestamp(cut / 1000, timezone.utc) for cut in cuts])

@@ -1,33 +1,51 @@
-"""Files on any Hadoop-compatible storage: small control files and JSON lines."""
+"""Files on any Hadoop-compatible storage: their formats, and small control files."""
 
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-# Readers of the lake take only files named *.json. The text format can't be given an extension;
-# the CSV format can, and with a single column and no quoting it writes each value as it is.
-JSON_LINES_FORMAT = "csv"
-JSON_LINES_OPTIONS = {
-    "extension": "json",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "sep": "\x01",
-    "quote": "",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-def read_partitioned_lines(reader: DataFrameReader, paths: list[str], columns: list[str]) -> DataFrame:
-    """Text files as `columns`: first the line, then the partition columns, all of them text."""
-    line, *partitions = columns
-    schema = ", ".join(f"{name} string" for name in (*partitions, line))
-    lines = reader.schema(schema).text(paths, lineSep="\n")
-    # Spark moves the partition columns that it finds to the end. If there are no files, it finds
-    # none, takes them for data columns and would refuse to read a text with so many.
-    has_files = lines.columns[0] == line
-    return (lines if has_files else lines.limit(0)).select(*columns)
+
+@dataclass(frozen=True)
+class FileFormat:
+    """A Spark data source and the options to write it with."""
+
+    source: str
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+
+PARQUET = FileFormat("parquet")
+
+# Any text, byte for byte, one value per line. Spark names these files *.txt.
+VERBATIM_LINES = FileFormat("text", {"lineSep": "\n"})
+
+# JSON that Spark has serialized, in files named *.json as the lake's readers expect. Only the CSV
+# source takes an extension. Such JSON holds no control characters, so nothing in it gets quoted.
+JSON_LINES = FileFormat(
+    "csv",
+    {
+        "extension": "json",
+        "encoding": "UTF-8",
+        "lineSep": "\n",
+        "sep": "\x01",
+        "quote": "",
+        "escapeQuotes": "false",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+)
+
+
+def read_lines(reader: DataFrameReader, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    """Partitioned text files as `columns`: first the line, then partition columns, all as text."""
+    found = reader.text(paths, lineSep="\n")
+    if columns[-1] not in found.columns:
+        # Without files Spark finds no partition columns, and it takes no text with other columns.
+        return found.select([F.col("value").alias(name) for name in columns])
+    schema = ", ".join(f"{name} string" for name in (columns[0], *found.columns[1:]))
+    return reader.schema(schema).text(paths, lineSep="\n").select(*columns)
 
 
 class Location:
@@ -36,7 +54,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -49,7 +67,8 @@ class Location:
         return self._system.isFile(self._hadoop_path)
 
     def size(self) -> int:
-        return self._system.getFileStatus(self._hadoop_path).getLen()
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def depth(self) -> int:
         """The number of names in the absolute path."""

@@ -6,6 +6,8 @@
 
 Each writer has an area of its own with the same `folder=/ingest_date=` layout, so a backfill can
 replace itself while the streaming job runs, and neither can harm the other's lines.
+
+The maintenance jobs take *numbered lines*: `file_path`, `line_no`, `line` and the `LAYOUT`.
 """
 
 from collections.abc import Sequence
@@ -18,36 +20,36 @@ from pyspark.sql.types import StructType
 
 from orderwake.functions import json
 from orderwake.functions.rows import id_in
-from orderwake.operators.envelopes import KEPT, lake_line
+from orderwake.operators.envelopes import is_kept, lake_line
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.schemas import ENTITIES, LOG_SCHEMA
-from orderwake.sources.files import Location, read_partitioned_lines
+from orderwake.sources.files import JSON_LINES, Location, read_lines
 from orderwake.sources.store import Store, Table
 
 LAYOUT = ("folder", "ingest_date")
-LINES = Table("lines", partition_by=LAYOUT, json_lines=True)
+LINES = Table("lines", partition_by=LAYOUT, format=JSON_LINES)
 
-# Where the streaming job puts the records that it could not route, in the same commit as the rest.
+# Where the streaming job puts the records that it did not keep, in the same commit as the rest.
 DEAD_LETTER_FOLDER = "_dead_letters"
 DEAD_LETTER_SCHEMA = StructType(list(LOG_SCHEMA)).add("outcome", "string")
 
-_LINE_SCHEMA = "line string, folder string, ingest_date string"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def to_lines(decoded: DataFrame, ingest_date: date | Column) -> DataFrame:
     """Decoded records as rows for the lake. Those that were not kept become dead letters."""
-    kept = F.col("outcome") == KEPT
     dead_letter = F.to_json(F.struct(*DEAD_LETTER_SCHEMA.fieldNames()), _MICROSECONDS)
     return decoded.select(
-        F.when(kept, lake_line(ingest_date)).otherwise(dead_letter).alias("line"),
-        F.when(kept, F.col("folder")).otherwise(DEAD_LETTER_FOLDER).alias("folder"),
+        F.when(is_kept(), lake_line(ingest_date)).otherwise(dead_letter).alias("line"),
+        F.when(is_kept(), F.col("folder")).otherwise(DEAD_LETTER_FOLDER).alias("folder"),
         F.lit(ingest_date).cast("string").alias("ingest_date"),
     )
 
 
 @dataclass(frozen=True)
 class Lake:
+    """The lake under `root`. It shows only what its writers have committed."""
+
     spark: SparkSession
     root: str
 
@@ -62,64 +64,96 @@ class Lake:
         return Store(self.spark, f"{self.root}/replay")
 
     def read(self) -> DataFrame:
-        """Every committed `line` with its `folder`, `ingest_date` and `origin`."""
-        days = Location(self.spark, f"{self.root}/backfill").names()
-        stores = [("backfill", self.backfill_store(day)) for day in days]
-        stores.append(("replay", self.replay_store()))
-        areas = [("normal", self._streamed().where(F.col("folder") != DEAD_LETTER_FOLDER))]
-        areas += [(origin, store.read(LINES)) for origin, store in stores if store.has(LINES)]
-        return union_all(lines.withColumn("origin", F.lit(origin)) for origin, lines in areas)
+        """Every `line` with its `folder`, `ingest_date` and `origin`."""
+        areas = [lines.withColumn("origin", F.lit(origin)) for origin, lines in self._areas()]
+        return union_all(areas or [self._nothing("line", *LAYOUT, "origin")])
+
+    def numbered_lines(self) -> DataFrame:
+        """Every line with its place in its file, for the maintenance jobs."""
+        areas = [numbered(lines) for _, lines in self._areas()]
+        if not areas:
+            raise LookupError(f"Nothing has been committed to the lake under {self.root}")
+        return union_all(areas)
 
     def dead_letters(self) -> DataFrame:
         """The log records that the streaming job did not keep, unchanged, with their `outcome`."""
-        lines = self._streamed().where(F.col("folder") == DEAD_LETTER_FOLDER)
+        lines = self._streamed() if self._has_streamed() else self._nothing("line", *LAYOUT)
+        letters = lines.where(F.col("folder") == DEAD_LETTER_FOLDER)
         letter = F.from_json("line", DEAD_LETTER_SCHEMA, _MICROSECONDS)
-        return with_parsed(lines, letter=letter).select("letter.*")
+        return with_parsed(letters, letter=letter).select("letter.*")
+
+    def _areas(self) -> list[tuple[str, DataFrame]]:
+        days = Location(self.spark, f"{self.root}/backfill").names()
+        stores = [("backfill", self.backfill_store(day)) for day in days]
+        stores.append(("replay", self.replay_store()))
+        areas = [(origin, store.read(LINES)) for origin, store in stores if store.has(LINES)]
+        if self._has_streamed():
+            areas.append(("normal", self._streamed().where(F.col("folder") != DEAD_LETTER_FOLDER)))
+        return areas
+
+    def _has_streamed(self) -> bool:
+        return Location(self.spark, f"{self.stream_path}/_spark_metadata").exists()
 
     def _streamed(self) -> DataFrame:
-        """The sink lists the files of finished batches in its own log, and Spark reads only those."""
-        if not Location(self.spark, f"{self.stream_path}/_spark_metadata").exists():
-            return self.spark.createDataFrame([], _LINE_SCHEMA).limit(0)
-        return read_partitioned_lines(self.spark.read, [self.stream_path], ["line", *LAYOUT])
+        """The sink lists the files of finished batches in its own log; Spark reads only those."""
+        return read_lines(self.spark.read, [self.stream_path], ["line", *LAYOUT])
 
+    def _nothing(self, *columns: str) -> DataFrame:
+        return self.spark.range(0).select([F.lit("").alias(name) for name in columns])
 
-def with_line_fields(lines: DataFrame, schema: str = "map<string,string>") -> DataFrame:
-    """Add the parsed `fields`, `row_id` and `business_date` to lines that the ingest job wrote."""
+
+def with_line_fields(lines: DataFrame, *names: str) -> DataFrame:
+    """Add `row_id`, `business_date` and the named `fields` to lines that the ingest job wrote."""
+    shape = dict.fromkeys([*(entity.id_column for entity in ENTITIES), "date", *names], "string")
+    parsed = with_parsed(lines, fields=F.from_json("line", json.struct_type(shape)))
     fields = F.col("fields")
-    row_id = id_in(fields, F.col("folder"))
-    parsed = with_parsed(lines, fields=F.from_json("line", schema))
-    return parsed.withColumns({"row_id": row_id, "business_date": fields["date"]})
+    return parsed.withColumns(
+        {"row_id": id_in(fields, F.col("folder")), "business_date": fields["date"]}
+    )
 
 
 def line_counts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `lines` and distinct `ids` per `keys`, which may include the lines' `business_date`."""
-    needed = dict.fromkeys(["date", *(entity.id_column for entity in ENTITIES)], "string")
-    return (
-        with_line_fields(lines, json.struct_type(needed))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("lines"), F.count_distinct("row_id").alias("ids"))
+    counts = (F.count("*").alias("lines"), F.count_distinct("row_id").alias("ids"))
+    return with_line_fields(lines).groupBy(*keys).agg(*counts)
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Add `file_path` and `line_no` to rows that come straight from text files."""
+    placed = lines.select(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
     )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "place")
+    line_no = F.row_number().over(in_file).cast("bigint").alias("line_no")
+    return placed.select("file_path", line_no, *lines.columns)
 
 
-def read_line_files(spark: SparkSession, root: str) -> DataFrame:
-    """Any tree of `<folder>/<ingest date>/...` files as `file_path`, `line_no` and `line`.
+def read_line_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Another writer's `<folder>/<ingest date>/...` files as `file_path`, `line_no` and `line`.
 
-    This is the input of the lake maintenance jobs. Paths are relative to `root`, and folder names
-    may be plain or of the form `name=value`.
+    Paths are relative to `root`. Pass the result through `committed` to get numbered lines.
     """
-    streamed = Location(spark, f"{root}/_spark_metadata").exists()
-    files = spark.read.text(root, lineSep="\n", recursiveFileLookup=not streamed)
-    placed = files.select(
-        _relative_path(F.col("_metadata.file_path"), Location(spark, root).depth()).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block_start", "place")
-    line_no = F.row_number().over(in_file).cast("bigint")
-    return placed.select("file_path", line_no.alias("line_no"), "line")
+    files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    up_to_root = rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{Location(spark, root).depth()}}}"
+    lines = numbered(files.withColumnRenamed("value", "line"))
+    return lines.withColumn("file_path", F.regexp_replace("file_path", up_to_root, ""))
+
+
+def is_committed() -> Column:
+    """Whether a line's file is finished. Writers keep unfinished ones under a hidden name."""
+    path = F.col("file_path")
+    return path.endswith(".json") & ~F.substring_index(path, "/", -1).startswith(".")
+
+
+def with_layout(lines: DataFrame) -> DataFrame:
+    """Add `folder` and `ingest_date`, the first two segments of `file_path`."""
+    segments = F.split("file_path", "/", len(LAYOUT) + 1)
+    return lines.withColumns({name: F.get(segments, place) for place, name in enumerate(LAYOUT)})
 
 
-def _relative_path(uri: Column, root_depth: int) -> Column:
-    below_root = F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{root_depth}}}", "")
-    return F.regexp_replace(below_root, rf"(\A|/)({'|'.join(LAYOUT)})=", "$1")
+def committed(lines: DataFrame) -> DataFrame:
+    """The lines of a tree's finished files, as numbered lines."""
+    return with_layout(lines.where(is_committed()))

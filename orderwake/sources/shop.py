@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.operators.versions import current_rows, placed_orders, with_types
 from orderwake.schemas import ENTITIES, ORDERS, Entity, topics_of
 from orderwake.sources.change_log import FileLog
+from orderwake.sources.lake import committed
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,11 @@ class ShopData:
         """The live database's log records for `entities`."""
         return self.log.read(topics_of(entities))
 
-    def lake_lines(self) -> DataFrame:
-        """An existing lake's files, one row per line."""
+    def lake_files(self) -> DataFrame:
+        """All files of an existing lake, finished or not, one row per line."""
         schema = "file_path string, line_no bigint, line string"
         return self.spark.read.schema(schema).parquet(self.path("lake_lines"))
+
+    def lake_lines(self) -> DataFrame:
+        """That lake's committed lines, numbered."""
+        return committed(self.lake_files())

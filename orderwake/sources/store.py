@@ -1,4 +1,4 @@
-"""Tables that change together and atomically, on plain files.
+"""Tables that change together and atomically, as plain Spark file tables.
 
 Spark's built-in file tables have neither MERGE nor an atomic overwrite. So a job writes new rows
 to a fresh folder (a *part*) and then publishes one small commit file naming the live parts:
@@ -7,7 +7,8 @@ to a fresh folder (a *part*) and then publishes one small commit file naming the
     <root>/_commits/<commit number>.json
 
 Readers see all of a commit or none of it, a failed attempt leaves only unlisted files, and a
-change costs as much as its own rows. A store has one writer at a time.
+change costs as much as its own rows. Reading, writing and merging are ordinary DataFrame
+operations. A store has one writer at a time.
 """
 
 import json
@@ -25,12 +26,7 @@ from pyspark.sql.types import StructType
 
 from orderwake.operators.versions import latest
 from orderwake.session import new_folder, run_together
-from orderwake.sources.files import (
-    JSON_LINES_FORMAT,
-    JSON_LINES_OPTIONS,
-    Location,
-    read_partitioned_lines,
-)
+from orderwake.sources.files import PARQUET, FileFormat, Location, read_lines
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +46,7 @@ class Table:
     """A table's name and layout.
 
     `merge` reconciles the rows of several appends when they are read; without it they add up.
-    A `json_lines` table has one text column, followed by those that it is partitioned by. The rows of
+    A table of lines has one text column, followed by those that it is partitioned by. The rows of
     a `clustered` table are first brought together by partition, in pieces of even size; a table
     with just a few partitions is better off without that shuffle.
     """
@@ -58,7 +54,7 @@ class Table:
     name: str
     partition_by: tuple[str, ...] = ()
     merge: Merge | None = None
-    json_lines: bool = False
+    format: FileFormat = PARQUET
     clustered: bool = True
 
 
@@ -76,6 +72,11 @@ def replace_groups(key: str) -> Merge:
     return merge
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Merge: equal rows count once."""
+    return rows.drop(PART).distinct()
+
+
 def add_up(*keys: str) -> Merge:
     """Merge: all other columns are summed per key."""
 
@@ -87,13 +88,8 @@ def add_up(*keys: str) -> Merge:
     return merge
 
 
-def _part_name(commit_number: int) -> str:
-    """Names sort by commit, and a repeated attempt at a commit gets a name of its own."""
-    return f"{commit_number:010d}-{uuid.uuid4().hex[:8]}"
-
-
 class Store:
-    """The tables under `root` as of their last commit when the store was opened or last written."""
+    """The tables under `root`, as of the last commit when the store was opened or written."""
 
     def __init__(self, spark: SparkSession, root: str, retention_seconds: int = RETENTION_SECONDS):
         self.spark = spark
@@ -125,14 +121,16 @@ class Store:
         """The folders that hold the table's live files."""
         return [self._path(table.name, part) for part in self._entry(table)["parts"]]
 
+    def size(self, table: Table) -> int:
+        """The bytes in the table's live files; 0 if there is no such table."""
+        return _size(self._commit["tables"], table)
+
     def read(self, table: Table) -> DataFrame:
-        entry = self._entry(table)
-        return self._merged(table, entry["schema"], entry["parts"])
+        return self._merged(table, **self._entry(table))
 
     def unmerged(self, table: Table) -> DataFrame:
         """All appended rows, so that a job can pick some keys before it pays for merging."""
-        entry = self._entry(table)
-        return self._scan(table, entry["schema"], entry["parts"]).drop(PART)
+        return self._scan(table, **self._entry(table)).drop(PART)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content in a commit of its own, and read them back."""
@@ -188,8 +186,8 @@ class Store:
         columns = StructType.fromJson(schema).add(PART, "string")
         reader = self.spark.read.option("basePath", f"{self.root}/{table.name}")
         paths = [self._path(table.name, part) for part in parts]
-        if table.json_lines:
-            return read_partitioned_lines(reader, paths, columns.fieldNames())
+        if table.format != PARQUET:
+            return read_lines(reader, paths, columns.fieldNames())
         return reader.schema(columns).parquet(*paths).select(*columns.fieldNames())
 
     def _merged(self, table: Table, schema: dict, parts: list[dict]) -> DataFrame:
@@ -202,13 +200,10 @@ class Store:
         path = self._path(table.name, part)
         if generation > 0 or (table.partition_by and table.clustered):
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.write.mode("errorifexists").partitionBy(*table.partition_by)
-        if table.json_lines:
-            writer.format(JSON_LINES_FORMAT).options(**JSON_LINES_OPTIONS).save(path)
-        else:
-            writer.parquet(path)
+        writer = rows.write.format(table.format.source).options(**table.format.options)
+        writer.mode("errorifexists").partitionBy(*table.partition_by).save(path)
         self._own_paths[path] = None
-        return part
+        return part | {"bytes": Location(self.spark, path).size()}
 
 
 class Transaction:
@@ -228,38 +223,54 @@ class Transaction:
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows`, which need no merging among themselves, and read them back."""
         store = self._store
-        entry = self._tables.setdefault(table.name, {"schema": rows.schema.jsonValue(), "parts": []})
+        empty = {"schema": rows.schema.jsonValue(), "parts": []}
+        entry = self._tables.setdefault(table.name, empty)
         schema, parts = entry["schema"], entry["parts"]
         added = store._write(table, rows, self._number)
         parts.append(added)
 
-        while len(due := self._youngest_generation(parts)) == PARTS_PER_GENERATION:
-            merged = store._merged(table, schema, due)
-            parts[-len(due) :] = [store._write(table, merged, self._number, due[0]["generation"] + 1)]
+        while len(due := _youngest_generation(parts)) == PARTS_PER_GENERATION:
+            merged, generation = store._merged(table, schema, due), due[0]["generation"] + 1
+            parts[-len(due) :] = [store._write(table, merged, self._number, generation)]
         return store._merged(table, schema, [added])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """`replace` several tables, with their jobs running side by side."""
-        return run_together(self._store.spark, [partial(self.replace, *it) for it in contents.items()])
+        writes = [partial(self.replace, table, rows) for table, rows in contents.items()]
+        return run_together(self._store.spark, writes)
 
     def append_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """`append` to several tables, with their jobs running side by side."""
-        return run_together(self._store.spark, [partial(self.append, *it) for it in contents.items()])
+        writes = [partial(self.append, table, rows) for table, rows in contents.items()]
+        return run_together(self._store.spark, writes)
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's changes."""
         return self._store._merged(table, **self._tables[table.name])
 
+    def size(self, table: Table) -> int:
+        """The bytes in the table's files with this transaction's changes."""
+        return _size(self._tables, table)
+
     def new_path(self, name: str) -> str:
         """A fresh path for files that are no table, such as a model; noted under `name`."""
         self.notes[name] = f"{self._store.root}/{name}/{_part_name(self._number)}"
         return self.notes[name]
 
-    @staticmethod
-    def _youngest_generation(parts: list[dict]) -> list[dict]:
-        return [part for part in parts if part["generation"] == parts[-1]["generation"]]
-
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` as the table `name` of a fresh store, and read them back."""
     return Store.fresh(rows.sparkSession, name).replace(Table(name), rows)
+
+
+def _part_name(commit_number: int) -> str:
+    """Names sort by commit, and a repeated attempt at a commit gets a name of its own."""
+    return f"{commit_number:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def _size(tables: dict, table: Table) -> int:
+    return sum(part["bytes"] for part in tables.get(table.name, {}).get("parts", []))
+
+
+def _youngest_generation(parts: list[dict]) -> list[dict]:
+    return [part for part in parts if part["generation"] == parts[-1]["generation"]]

@@ -1,0 +1,28 @@
+"""Removing redelivered records from a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` without the copies, by `keys`, that lie close together. Nothing is shuffled.
+
+    On a stream, `dropDuplicates` sends every copy of a record to the one task that holds its
+    state. Thinning first keeps a flood of copies from piling up there.
+    """
+    keys = list(keys)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("place", pa.arange(0, len(batch)))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per `keys`. The state holds the keys and never expires, so no copy is too late."""
+    return thinned(rows, keys).dropDuplicates(list(keys))

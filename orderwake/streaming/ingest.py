@@ -15,15 +15,15 @@ from orderwake.operators.envelopes import (
     KEPT,
     UNROUTED,
     decode,
-    has_date,
+    is_kept,
     is_sound,
     lake_line,
     with_wrappers,
 )
 from orderwake.schemas import Entity, topics_of
 from orderwake.sources.change_log import ChangeLog
-from orderwake.sources.files import JSON_LINES_FORMAT, JSON_LINES_OPTIONS
-from orderwake.sources.lake import LAYOUT, LINES, Lake, to_lines
+from orderwake.sources.files import JSON_LINES
+from orderwake.sources.lake import LINES, Lake, to_lines
 from orderwake.sources.store import Store
 from orderwake.streaming.runtime import await_all, start_query
 
@@ -155,13 +155,14 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
         hour = F.format_string("%s--%02d", now.cast("date").cast("string"), F.hour(now))
         lines = lines.withColumn("hour", hour)
     writer = (
-        lines.writeStream.format(JSON_LINES_FORMAT)
-        .options(path=lake.stream_path, **JSON_LINES_OPTIONS)
+        lines.writeStream.format(JSON_LINES.source)
+        .options(path=lake.stream_path, **JSON_LINES.options)
         .partitionBy(*lines.drop("line").columns)
     )
     queries = [start_query(writer, f"{config.checkpoint}/lake", config.follow)]
     if config.debug:
-        shown = decoded.where(is_sound()).select("source_table", lake_line(ingest_date).alias("line"))
+        line = lake_line(ingest_date).alias("line")
+        shown = decoded.where(is_sound()).select("payload.source.table", line)
         printer = shown.writeStream.format("console").option("truncate", False)
         queries.append(start_query(printer, f"{config.checkpoint}/debug", config.follow))
     return queries
@@ -170,9 +171,9 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
 def backfill(log: ChangeLog, lake: Lake, config: IngestConfig) -> None:
     """Write one business day, and the rows without a date, in place of the day's last backfill."""
     since = datetime.combine(config.day, time(config.hour), config.zone)
-    on_day = ~has_date() | (F.col("business_date") == F.lit(config.day))
+    on_day = ~F.col("payload.has_date") | (F.col("business_date") == F.lit(config.day))
     decoded = _decode(log.read(config.topics, since), config)
-    wanted = decoded.where((F.col("outcome") == KEPT) & on_day)
+    wanted = decoded.where(is_kept() & on_day)
     lake.backfill_store(config.day).replace(LINES, to_lines(wanted, config.day))
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwake.functions.times import (
-    HOUR_US,
+    clock_hour,
     epoch_micros,
-    floor_div,
-    from_epoch_hours,
     from_epoch_millis,
     lag_millis,
     millis_at,
 )
-from orderwake.operators.envelopes import DROP_REASONS, KEPT, UNROUTED, decode, is_sound
+from orderwake.operators.envelopes import DROP_REASONS, KEPT, UNROUTED, decode, is_kept, is_sound
 from orderwake.schemas import ENTITIES
 from orderwake.sources.change_log import ChangeLog
 from orderwake.sources.store import Store, Table, upsert
@@ -36,16 +34,16 @@ _PROGRESS_SCHEMA = """
 
 
 class IngestMetrics(TableStream):
-    """Per topic and hour: records in, dropped, unrouted and written by operation, and the worst lag."""
+    """Per topic and hour: records in, dropped, unrouted and written by operation, and the lag."""
 
     entities = ENTITIES
     output_mode = "update"
     table = Table("ingest_metrics", merge=upsert("topic", "hour_start"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        hour_start = from_epoch_hours(floor_div(epoch_micros(F.col("record_ts")), HOUR_US))
+        hour_start = clock_hour(epoch_micros(F.col("record_ts")))
         written = {"creates": "c", "updates": "u", "snapshot_reads": "r"}
-        kept_op = F.when(F.col("outcome") == KEPT, F.col("payload.op"))
+        kept_op = F.when(is_kept(), F.col("payload.op"))
         return (
             decode(records)
             .groupBy("topic", hour_start.alias("hour_start"))

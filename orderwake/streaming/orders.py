@@ -1,19 +1,14 @@
-"""Streams that follow orders across several topics, whose events arrive in any order.
-
-Spark's stream-stream joins need watermarks and drop what comes later. These jobs must not, so
-they keep the few event fields they need in a stored table. For each batch they work out which
-orders or shipments it touches, pick those histories out of the table, and store their results
-anew. A batch scans the stored events but shuffles and writes only what it touches.
-"""
+"""Streams that follow orders across several topics: stages, prices, payments and shipments."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.analytics.lifecycle import DELIVERED, IN_TRANSIT, PAYMENT_RECEIVED, with_stage
+from orderwake.analytics.payments import match_confirmations
 from orderwake.analytics.timeline import STAGE_INPUTS, OrderHistory
 from orderwake.functions.columns import digest, is_true
 from orderwake.functions.rows import typed
-from orderwake.functions.times import EARLIEST, HOUR_MS, MINUTE_MS, floor_div, shifted
+from orderwake.functions.times import EARLIEST, HOUR_MS, MINUTE_MS, shifted
 from orderwake.operators.events import (
     EVENT_ORDER,
     ROW_KEY,
@@ -23,124 +18,99 @@ from orderwake.operators.events import (
     last_events,
     with_images,
 )
-from orderwake.operators.frames import union_all
-from orderwake.operators.joins import PAGE_ROWS, KeySet, as_of, lookup
-from orderwake.operators.ordered import (
-    HOT_KEY_ROWS,
-    Ordering,
-    largest_group,
-    running_min,
-    running_sum,
-)
+from orderwake.operators.joins import PAGE_ROWS, as_of, broadcast_if_small, having_keys, lookup
+from orderwake.operators.ordered import HOT_KEY_ROWS, largest_group
 from orderwake.operators.versions import latest
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
 from orderwake.session import checkpoint
-from orderwake.sources.store import Table, Transaction, replace_groups, upsert
-from orderwake.streaming.runtime import StreamJob
+from orderwake.sources.store import Table, distinct_rows, replace_groups, upsert
+from orderwake.streaming.runtime import HistoryStream
 from orderwake.streaming.sales import is_sale
 
 
-def _of(events: DataFrame, entity: Entity) -> DataFrame:
-    return events.where(F.col("entity") == entity.name)
-
-
-def _stage_events(records: DataFrame) -> DataFrame:
-    """The events of orders, payments and shipments, with just what the stage depends on."""
-    fields = list(dict.fromkeys(name for inputs in STAGE_INPUTS.values() for name in inputs))
-    events = change_events(records, list(STAGE_INPUTS), after=fields)
-    return events.select(*ROW_KEY, *EVENT_ORDER, "gone", *[f"after.{name}" for name in fields])
+def _is_of(entity: Entity) -> Column:
+    return F.col("entity") == entity.name
 
 
 def _stage_inputs(events: DataFrame, *columns: Column | str) -> list[DataFrame]:
-    """`_stage_events` as three frames: orders, payments and shipments."""
+    """A `_StageStream`'s events as three frames: orders, payments and shipments."""
     return [
-        _of(events, entity).select(F.col("row_id").alias(entity.id_column), *inputs, *columns)
+        events.where(_is_of(entity)).select(
+            F.col("row_id").alias(entity.id_column), *inputs, *columns
+        )
         for entity, inputs in STAGE_INPUTS.items()
     ]
 
 
-def _touched_histories(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """All `_stage_events` that bear on the orders which the `arrived` ones can affect.
-
-    Links count if they were ever made, so an order that loses a payment to another is included.
-    """
-    events = arrived.unionByName(earlier)
-    entity = F.col("entity")
-    links = events.where(entity != SHIPPING.name).select(
-        F.when(entity == ORDERS.name, F.col("row_id")).otherwise(F.col("order_id")).alias("order_id"),
-        F.inline(
-            F.array(
-                F.struct(*ROW_KEY),
-                F.struct(
-                    F.lit(SHIPPING.name).alias("entity"),
-                    F.when(entity == ORDERS.name, F.col("shipping_id")).alias("row_id"),
-                ),
-            )
-        ),
-    )
-    touched_orders = KeySet(arrived.select(*ROW_KEY)).pick(links).select("order_id")
-    needed_rows = KeySet(touched_orders).pick(links).select(*ROW_KEY)
-    return checkpoint(KeySet(needed_rows).pick(events))
-
-
-class OrderStages(StreamJob):
-    """Every order's current stage. Stages move back when a payment or shipment is undone."""
+class _StageStream(HistoryStream):
+    """Keeps the events of orders, payments and shipments, with just what the stage depends on."""
 
     entities = tuple(STAGE_INPUTS)
-    states = Table("row_states", merge=last_events)
-    stages = Table("order_stages", merge=upsert("order_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return _stage_events(records)
-
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        states = transaction.append(self.states, last_events(batch))
-        if self.store.has(self.states):
-            states = last_events(_touched_histories(states, self.store.unmerged(self.states)))
-        orders, payments, shipments = _stage_inputs(states, "gone")
-        staged = with_stage(
-            orders, payments.where("NOT gone"), shipments.where("NOT gone").drop("gone")
+        fields = [name for inputs in STAGE_INPUTS.values() for name in inputs]
+        events = change_events(records, self.entities, after=fields)
+        return events.select(*ROW_KEY, *EVENT_ORDER, "gone", *[f"after.{it}" for it in fields])
+
+    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """From the changed rows to their orders, and from those to all rows that bear on them.
+
+        Links count if they were ever made, so an order that loses a payment is included.
+        """
+        events = arrived.unionByName(earlier)
+        order_id = F.when(_is_of(ORDERS), F.col("row_id")).otherwise(F.col("order_id"))
+        shipment = F.struct(
+            F.lit(SHIPPING.name).alias("entity"),
+            F.when(_is_of(ORDERS), F.col("shipping_id")).alias("row_id"),
         )
-        transaction.append(
-            self.stages, staged.select("order_id", "stage", "payments", "shipping_status", "gone")
+        links = events.where(~_is_of(SHIPPING)).select(
+            order_id.alias("order_id"), F.inline(F.array(F.struct(*ROW_KEY), shipment))
         )
+        touched_orders = having_keys(links, arrived.select(*ROW_KEY)).select("order_id")
+        return having_keys(events, having_keys(links, touched_orders).select(*ROW_KEY))
+
+
+class OrderStages(_StageStream):
+    """Every order's current stage. Stages move back when a payment or shipment is undone."""
+
+    events = Table("row_states", merge=last_events)
+    results = Table("order_stages", merge=upsert("order_id"))
+
+    def compute(self, events: DataFrame) -> DataFrame:
+        orders, payments, shipments = _stage_inputs(events, "gone")
+        live = [rows.where("NOT gone").drop("gone") for rows in (payments, shipments)]
+        staged = with_stage(orders, *live)
+        return staged.select("order_id", "stage", "payments", "shipping_status", "gone")
 
     def result(self) -> DataFrame:
-        return self.store.read(self.stages).where("NOT gone").drop("gone")
+        return self.store.read(self.results).where("NOT gone").drop("gone")
 
 
-class StageTransitions(StreamJob):
+class StageTransitions(_StageStream):
     """Every order's stage changes in event time. A late event rewrites its orders' transitions."""
 
-    entities = tuple(STAGE_INPUTS)
-    events = Table("stage_events")
-    transitions = Table("stage_transitions", merge=replace_groups("order_id"))
+    events = Table("row_versions", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms"], EVENT_ORDER))
+    results = Table("stage_transitions", merge=replace_groups("order_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return _stage_events(records).where("ts_ms IS NOT NULL")
-
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        events = transaction.append(self.events, batch)
-        if self.store.has(self.events):
-            events = _touched_histories(events, self.store.read(self.events))
-        crowded = largest_group(events.select(F.explode(F.array("row_id", "order_id")))) > PAGE_ROWS
-        versions = latest(events, [*ROW_KEY, "ts_ms"], EVENT_ORDER)
+        return super().prepare(records).where("ts_ms IS NOT NULL")
+
+    def compute(self, events: DataFrame) -> DataFrame:
+        busiest = largest_group(events.select(F.explode(F.array("row_id", "order_id"))))
         history = OrderHistory(
-            *_stage_inputs(versions, F.col("ts_ms").alias("at"), "gone"),
-            block_width=MINUTE_MS if crowded else None,
+            *_stage_inputs(events, F.col("ts_ms").alias("at"), "gone"),
+            block_width=MINUTE_MS if busiest > PAGE_ROWS else None,
         )
         changes = history.changes().withColumnsRenamed({"at": "ts_ms", "dwell": "dwell_ms"})
         # An order can lose all its transitions to a delete; a blank row then replaces them.
-        blanks = _of(events, ORDERS).where("gone").select(F.col("row_id").alias("order_id"))
-        transaction.append(
-            self.transitions, changes.unionByName(blanks.distinct(), allowMissingColumns=True)
-        )
+        blanks = history.orders.where("gone").select("order_id")
+        return changes.unionByName(blanks, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.transitions).where("to_stage IS NOT NULL")
+        return self.store.read(self.results).where("to_stage IS NOT NULL")
 
 
-class EnrichedSales(StreamJob):
+class EnrichedSales(HistoryStream):
     """Each sale with its product and customer as they stood at the sale's time.
 
     A product or customer event that comes late corrects the sales made at or after it.
@@ -148,12 +118,14 @@ class EnrichedSales(StreamJob):
 
     entities = (ORDERS, PRODUCT, CUSTOMER)
     details = {PRODUCT: ("category", "base_price"), CUSTOMER: ("city",)}
-    events = Table("sale_events")
-    enriched = Table("enriched_sales", merge=upsert("sale_id"))
+    events = Table(
+        "sale_events", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms", "sale_id"], EVENT_ORDER)
+    )
+    results = Table("enriched_sales", merge=upsert("sale_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         details = [name for names in self.details.values() for name in names]
-        is_version = (F.col("entity") != ORDERS.name) & is_event() & F.col("ts_ms").isNotNull()
+        is_version = ~_is_of(ORDERS) & is_event() & F.col("ts_ms").isNotNull()
         return (
             with_images(records, self.entities, after=["_op_type", "_is_deleted", *details])
             .where(is_sale() | is_version)
@@ -161,85 +133,60 @@ class EnrichedSales(StreamJob):
                 *ROW_KEY,
                 *EVENT_ORDER,
                 F.when(is_sale(), digest(F.col("value"))).alias("sale_id"),
-                *[f"after.{entity.id_column}" for entity in self.entities],
-                *[F.when(~ends_row(), typed(n, F.col("after")[n])).alias(n) for n in details],
+                *[F.when(is_sale(), F.col("after")[it]).alias(it) for it in self._sale_ids()],
+                *[F.when(~ends_row(), typed(it, F.col("after")[it])).alias(it) for it in details],
             )
         )
 
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        events = transaction.append(self.events, batch)
-        if self.store.has(self.events):
-            events = self._with_affected(events, self.store.read(self.events))
-        ids = [entity.id_column for entity in self.details]
-        crowded = largest_group(events.select(F.explode(F.array("row_id", *ids)))) > HOT_KEY_ROWS
-        sales = _of(events, ORDERS).select("sale_id", "order_id", "ts_ms", *ids).distinct()
+    def compute(self, events: DataFrame) -> DataFrame:
+        links = [entity.id_column for entity in self.details]
+        busiest = largest_group(events.select(F.explode(F.array("row_id", *links))))
+        block_width = MINUTE_MS if busiest > HOT_KEY_ROWS else None
+        sales = events.where(_is_of(ORDERS)).select("sale_id", *self._sale_ids(), "ts_ms")
         for entity, names in self.details.items():
-            versions = latest(_of(events, entity), ["row_id", "ts_ms"], EVENT_ORDER).select(
+            versions = events.where(_is_of(entity)).select(
                 F.col("row_id").alias(entity.id_column), F.col("ts_ms").alias("at"), *names
             )
-            sales = as_of(
-                sales, versions, entity.id_column, F.col("ts_ms"), MINUTE_MS if crowded else None
-            )
-        transaction.append(self.enriched, sales.drop(*ids))
+            sales = as_of(sales, versions, entity.id_column, F.col("ts_ms"), block_width)
+        return sales.drop(*links)
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.enriched).drop("sale_id")
-
-    def _with_affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """The new sales, the earlier ones that a new version precedes, and the versions of both."""
-        is_version = F.col("entity") != ORDERS.name
-        mentioned = F.explode(F.array(*[entity.id_column for entity in self.details])).alias("id")
-        changed = arrived.where(is_version).groupBy(F.col("row_id").alias("id"))
-        outdated = lookup(
-            earlier.where(~is_version).select("*", mentioned),
-            changed.agg(F.min("ts_ms").alias("since")),
-            "id",
-            "inner",
-        ).where("ts_ms >= since")
-        sales = checkpoint(arrived.where(~is_version).unionByName(outdated.drop("id", "since")))
-        versions = arrived.unionByName(earlier).where(is_version)
-        needed = KeySet(sales.select(mentioned).toDF("row_id")).pick(versions)
-        return sales.unionByName(needed)
-
-
-def match_confirmations(events: DataFrame, before_ms: int, after_ms: int, split: bool) -> DataFrame:
-    """Per sale, the number of its order's confirmations around it and the time of the first.
-
-    `events` holds distinct sales and confirmations. Each order's confirmations are counted
-    backwards in time, and a sale reads the count at both ends of its range, so sales and
-    confirmations are never paired. `split` spreads an order's scan over tasks.
-    """
-    ts_ms, is_confirmation = F.col("ts_ms"), F.col("entity") == PAYMENTS.name
+        linked = F.explode(F.array(*[entity.id_column for entity in self.details])).alias("id")
+        new_versions = arrived.where(~_is_of(ORDERS)).withColumn("id", F.col("row_id"))
+        outdated = (
+            earlier.where(_is_of(ORDERS))
+            .select("*", linked)
+            .join(self._first_times(new_versions), "id")
+            .where("ts_ms >= since")
+        )
+        sales = checkpoint(arrived.where(_is_of(ORDERS)).unionByName(outdated.drop("id", "since")))
+        versions = (
+            arrived.unionByName(earlier)
+            .where(~_is_of(ORDERS))
+            .withColumn("id", F.col("row_id"))
+            .join(self._first_times(sales.select("ts_ms", linked)), "id")
+        )
+        # Of the versions before an id's first sale only the last matters, however many there are.
+        in_force = latest(
+            versions.withColumn("since", F.greatest("ts_ms", "since")),
+            [*ROW_KEY, "since"],
+            EVENT_ORDER,
+        )
+        return sales.unionByName(in_force.drop("id", "since"))
+
+    def result(self) -> DataFrame:
+        return self.store.read(self.results).drop("sale_id")
 
-    def mark(at: Column, side: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(side).alias("side"))
+    def _sale_ids(self) -> list[str]:
+        return [entity.id_column for entity in self.entities]
 
-    range_ends = F.array(mark(shifted(ts_ms, after_ms), -1), mark(shifted(ts_ms, -before_ms), 1))
-    marks = events.select(
-        "*", F.inline(F.when(is_confirmation, F.array(mark(ts_ms, 0))).otherwise(range_ends))
-    )
-    # A sale without an order id matches nothing and is scanned alone.
-    marks = marks.withColumn("alone", F.when(F.col("order_id").isNull(), F.col("event_id")))
-    block = -floor_div(F.col("at"), MINUTE_MS) if split else None
-    counted = Ordering(["order_id", "alone"], [F.desc("at"), "side"], block).running(
-        marks,
-        later=running_sum(is_confirmation.cast("int")),
-        next_ms=running_min(F.when(is_confirmation, ts_ms)),
-    )
-    confirmations = F.sum(F.col("side") * F.col("later"))
-    return (
-        counted.where(~is_confirmation)
-        .groupBy("order_id", "alone", "event_id", ts_ms.alias("order_ts_ms"))
-        .agg(
-            confirmations.alias("confirmations"),
-            F.when(confirmations > 0, F.min("next_ms")).alias("first_paid_ts_ms"),
-            (confirmations == 0).alias("timed_out"),
-        )
-        .drop("alone")
-    )
+    @staticmethod
+    def _first_times(events: DataFrame) -> DataFrame:
+        return broadcast_if_small(checkpoint(events.groupBy("id").agg(F.min("ts_ms").alias("since"))))
 
 
-class PaymentMatches(StreamJob):
+class PaymentMatches(HistoryStream):
     """Each sale with the confirmations of its payment, from five minutes before to a day after.
 
     A sale is `timed_out` for as long as no confirmation in that range has arrived.
@@ -248,35 +195,39 @@ class PaymentMatches(StreamJob):
     entities = (ORDERS, PAYMENTS)
     before_ms = 5 * MINUTE_MS
     after_ms = 24 * HOUR_MS
-    events = Table("payment_events")
-    matches = Table("payment_matches", merge=upsert("event_id"))
+    events = Table("payment_events", merge=distinct_rows)
+    results = Table("payment_matches", merge=upsert("event_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         is_confirmation = (
-            (F.col("entity") == PAYMENTS.name)
+            _is_of(PAYMENTS)
             & F.expr("op IN ('c', 'u') AND ts_ms IS NOT NULL AND after.order_id IS NOT NULL")
             & (F.col("after.payment_status") == PAYMENT_RECEIVED)
         )
         return (
             with_images(records, self.entities, after=["_op_type", "payment_status"])
             .where(is_sale() | is_confirmation)
-            .select("entity", digest(F.col("value")).alias("event_id"), "after.order_id", "ts_ms")
+            .select(
+                digest(F.col("value")).alias("event_id"),
+                _is_of(PAYMENTS).alias("is_confirmation"),
+                "after.order_id",
+                "ts_ms",
+            )
         )
 
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        events = transaction.append(self.events, batch)
-        if self.store.has(self.events):
-            earlier = KeySet(events.select("order_id")).pick(self.store.read(self.events))
-            events = events.unionByName(earlier)
+    def compute(self, events: DataFrame) -> DataFrame:
         crowded = largest_group(events.select("order_id")) > HOT_KEY_ROWS
-        matches = match_confirmations(events.distinct(), self.before_ms, self.after_ms, crowded)
-        transaction.append(self.matches, matches)
+        block_width = MINUTE_MS if crowded else None
+        return match_confirmations(events, self.before_ms, self.after_ms, block_width)
+
+    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        return arrived.unionByName(having_keys(earlier, arrived.select("order_id")))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.matches).drop("event_id")
+        return self.store.read(self.results).drop("event_id")
 
 
-class StalledShipments(StreamJob):
+class StalledShipments(HistoryStream):
     """Alerts for shipments that were not delivered within `allowed_ms` of going into transit.
 
     The clock is the topic's newest event time. Besides the shipments in a batch, each batch
@@ -286,8 +237,8 @@ class StalledShipments(StreamJob):
 
     entities = (SHIPPING,)
     allowed_ms = 72 * HOUR_MS
-    events = Table("shipment_events")
-    checks = Table("shipment_checks", merge=upsert("shipping_id"))
+    events = Table("shipment_events", merge=distinct_rows)
+    results = Table("shipment_checks", merge=upsert("shipping_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return (
@@ -296,42 +247,41 @@ class StalledShipments(StreamJob):
             .select(F.col("row_id").alias("shipping_id"), "ts_ms", "after.shipping_status")
         )
 
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        events = transaction.append(self.events, batch)
-        last_clock = self.store.notes.get("clock_ms", EARLIEST)
-        clock = events.agg(F.greatest(F.max("ts_ms"), F.lit(last_clock))).first()[0]
-        if self.store.has(self.events):
-            earlier = self.store.read(self.events)
-            deadline = shifted(F.col("ts_ms"), self.allowed_ms)
-            due = earlier.where(self._has(IN_TRANSIT) & deadline.between(last_clock, clock))
-            to_check = KeySet(union_all([events, due]).select("shipping_id"))
-            events = events.unionByName(to_check.pick(earlier))
-        transaction.append(self.checks, self._check(events, clock))
-        transaction.notes["clock_ms"] = clock
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.checks).where("stalled").drop("stalled")
-
-    @staticmethod
-    def _has(status: str) -> Column:
-        return F.col("shipping_status") == status
-
-    def _check(self, events: DataFrame, clock: int) -> DataFrame:
+    def compute(self, events: DataFrame) -> DataFrame:
         ts_ms, transit = F.col("ts_ms"), F.col("transit_ts_ms")
         departures = (
             events.where(self._has(IN_TRANSIT))
             .groupBy("shipping_id")
             .agg(F.min(ts_ms).alias("transit_ts_ms"))
         )
-        deadline = shifted(transit, self.allowed_ms)
-        delivered = F.min(F.when(self._has(DELIVERED) & (ts_ms >= transit), ts_ms))
         moves = events.where(self._has(IN_TRANSIT) | self._has(DELIVERED))
+        delivered = F.min(F.when(self._has(DELIVERED) & (ts_ms >= transit), ts_ms))
+        deadline = shifted(transit, self.allowed_ms)
         return (
             lookup(moves, departures, "shipping_id", "inner")
             .groupBy("shipping_id", transit)
             .agg(
                 deadline.alias("deadline_ts_ms"),
                 delivered.alias("delivered_ts_ms"),
-                ((deadline < clock) & ~is_true(delivered <= deadline)).alias("stalled"),
+                ((deadline < self._clock(events)) & ~is_true(delivered <= deadline)).alias("stalled"),
             )
         )
+
+    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The shipments that changed or fell due, and the one that set the clock."""
+        last_clock = self._clock(earlier)
+        deadline = shifted(F.col("ts_ms"), self.allowed_ms)
+        fell_due = self._has(IN_TRANSIT) & deadline.between(last_clock, self._clock(arrived))
+        watched = arrived.unionByName(earlier.where(fell_due | (F.col("ts_ms") == last_clock)))
+        return arrived.unionByName(having_keys(earlier, watched.select("shipping_id")))
+
+    def result(self) -> DataFrame:
+        return self.store.read(self.results).where("stalled").drop("stalled")
+
+    @staticmethod
+    def _has(status: str) -> Column:
+        return F.col("shipping_status") == status
+
+    @staticmethod
+    def _clock(events: DataFrame) -> int:
+        return events.agg(F.coalesce(F.max("ts_ms"), F.lit(EARLIEST))).first()[0]

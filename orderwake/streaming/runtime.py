@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderwake.schemas import LIVE_DATABASE, Entity, topics_of
-from orderwake.session import STATE_SETTINGS
+from orderwake.session import checkpoint, state_settings
 from orderwake.sources.change_log import ChangeLog
 from orderwake.sources.store import Store, Table, Transaction
 
@@ -18,29 +18,31 @@ COMMIT_INTERVAL = "5 seconds"
 _SETTINGS_LOCK = Lock()
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, follow: bool) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, checkpoint_folder: str, follow: bool) -> StreamingQuery:
     """Start a query that commits every `COMMIT_INTERVAL`, or that ends once it has caught up."""
     trigger = {"processingTime": COMMIT_INTERVAL} if follow else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_folder).trigger(**trigger).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, the others are stopped."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend a starting query those `STATE_SETTINGS` that the session leaves open."""
+def _with_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend a starting query those `state_settings` that the session leaves open."""
     with _SETTINGS_LOCK:
-        open_keys = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        settings = state_settings(spark)
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
         for key in open_keys:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:
@@ -61,7 +63,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.store = Store(spark, f"{folder}/tables")
-        self.checkpoint = f"{folder}/checkpoint"
+        self.checkpoint_folder = f"{folder}/checkpoint"
 
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ class StreamJob(ABC):
         """Start the job, or resume it from its checkpoint."""
         prepared = self.prepare(log.stream(topics_of(self.entities, [database])))
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
-        with _state_on_disk(self.spark):
-            return start_query(writer, self.checkpoint, follow)
+        with _with_state_settings(self.spark):
+            return start_query(writer, self.checkpoint_folder, follow)
 
     def catch_up(self, log: ChangeLog, database: str = LIVE_DATABASE) -> DataFrame:
         """Process what the log holds now, stop, and return the result."""
@@ -90,9 +92,10 @@ class StreamJob(ABC):
         return self.result()
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
+        """`merge` a batch in one transaction, unless the tables already have it."""
         committed = self.store.notes.get("batch_id", -1)
         if batch_id < committed:
-            raise RuntimeError(f"{self.checkpoint} is behind the tables under {self.store.root}")
+            raise RuntimeError(f"{self.checkpoint_folder} is behind the tables {self.store.root}")
         if batch_id == committed:
             # The tables have this batch, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
@@ -112,3 +115,37 @@ class TableStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read(self.table)
+
+
+class HistoryStream(StreamJob):
+    """A job that follows several topics whose events arrive in any order, however late.
+
+    Spark's stream-stream joins need watermarks and drop what comes later. These jobs instead keep
+    the few fields they need in the table `events`, and `compute` anew the `results` that a batch
+    touches. Such a batch scans the stored events, but shuffles and writes only what it touches.
+    A batch that makes up `rebuild_share` of all events, as after an outage, touches so much that
+    it is cheaper to compute all results again.
+    """
+
+    events: Table
+    results: Table
+    rebuild_share = 0.2
+
+    @abstractmethod
+    def compute(self, events: DataFrame) -> DataFrame:
+        """The results for a set of merged events that holds everything they depend on."""
+
+    @abstractmethod
+    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Of all events, those needed to `compute` every result that the `arrived` ones change."""
+
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        arrived = transaction.append(self.events, self.events.merge(batch))
+        if not self.store.has(self.events):
+            transaction.replace(self.results, self.compute(arrived))
+        elif self.store.size(self.events) < transaction.size(self.events) * (1 - self.rebuild_share):
+            events = transaction.replace(self.events, transaction.read(self.events))
+            transaction.replace(self.results, self.compute(events))
+        else:
+            needed = self.affected(arrived, self.store.unmerged(self.events))
+            transaction.append(self.results, self.compute(checkpoint(self.events.merge(needed))))
