@@ -14,7 +14,7 @@ from orderwake.functions.columns import is_true
 from orderwake.functions.money import money_total, ratio
 from orderwake.functions.times import HOUR_US, SECOND_US, epoch_micros, floor_div, timestamp_at
 from orderwake.operators.joins import lookup
-from orderwake.operators.ordered import HOT_KEY_ROWS, largest_group
+from orderwake.operators.ordered import largest_group, width_for
 from orderwake.operators.ranking import exact_quantiles
 from orderwake.operators.versions import current_rows, is_deleted, with_types
 from orderwake.schemas import SHIPPING
@@ -191,14 +191,9 @@ def courier_times(shipments: DataFrame) -> DataFrame:
             F.struct("courier", "pick_up").alias("lane"), "transit_micros", "shipping_cost"
         )
     )
-    crowded = largest_group(lanes.select("lane")) > HOT_KEY_ROWS
+    block_width = width_for(largest_group(lanes.select("lane")), SECOND_US)
     quantiles = exact_quantiles(
-        lanes,
-        "lane",
-        "transit_micros",
-        floor_div(F.col("transit_micros"), SECOND_US) if crowded else None,
-        p50=Fraction(1, 2),
-        p90=Fraction(9, 10),
+        lanes, "lane", "transit_micros", block_width, p50=Fraction(1, 2), p90=Fraction(9, 10)
     )
     totals = lanes.groupBy("lane").agg(
         F.count("*").alias("shipments"),

@@ -13,7 +13,7 @@ from orderwake.functions.money import AMOUNT, gross_value, money_total, ratio
 from orderwake.functions.rows import typed
 from orderwake.functions.times import HOUR_US, MINUTE_US, epoch_micros, floor_div, from_epoch_hours
 from orderwake.operators.joins import as_of, lookup
-from orderwake.operators.ordered import HOT_KEY_ROWS, largest_group
+from orderwake.operators.ordered import largest_group, width_for
 from orderwake.operators.ranking import (
     quantile_sketch,
     share_of_total,
@@ -252,5 +252,5 @@ def orders_with_list_price(orders: DataFrame, products: DataFrame, *columns: str
         versions,
         "product_id",
         epoch_micros(F.col("placed_at")),
-        MINUTE_US if busiest > HOT_KEY_ROWS else None,
+        width_for(busiest, MINUTE_US),
     )

@@ -18,11 +18,17 @@ from orderwake.functions.times import (
     MINUTE_US,
     SECOND_US,
     epoch_micros,
-    floor_div,
     from_epoch_days,
 )
-from orderwake.operators.joins import PAGE_ROWS, split_by_intervals
-from orderwake.operators.ordered import Ordering, largest_group, last_known, running_sum
+from orderwake.operators.joins import split_by_intervals
+from orderwake.operators.ordered import (
+    Ordering,
+    blocks,
+    largest_group,
+    last_known,
+    running_sum,
+    width_for,
+)
 from orderwake.operators.series import with_range
 from orderwake.operators.versions import is_deleted, last_versions, with_types
 from orderwake.schemas import ORDERS, PAYMENTS, SHIPPING, Entity
@@ -39,22 +45,23 @@ STAGE_INPUTS = {
 class OrderHistory:
     """Versions with the id, `at`, `gone` and the `STAGE_INPUTS`; one per id and `at`.
 
-    Further columns of `orders` are carried along. `block_width` splits each id's history into
-    stretches of that much time; it is needed if an id can have over `PAGE_ROWS` versions.
+    Further columns of `orders` are carried along. `longest` is the most versions that bear on
+    any one id. `block_width` splits each id's history into stretches of that much time.
     """
 
     orders: DataFrame
     payments: DataFrame
     shipments: DataFrame
+    longest: int
     block_width: int | None = None
 
     def spans(self) -> DataFrame:
         """Each order's `stage` from `at` up to `until`; null while the order does not exist."""
-        spans = split_by_intervals(
-            self._order_spans(), self._shipment_intervals(), "shipping_id", self.block_width
-        )
+        spans, intervals = self._order_spans(), self._shipment_intervals()
+        spans = split_by_intervals(spans, intervals, "shipping_id", self.longest, self.block_width)
         stage = F.when(~F.col("gone"), stage_of(F.col("paid"), F.col("shipping_status")))
-        return spans.withColumn("stage", stage).drop("gone", "paid", "shipping_id", "shipping_status")
+        staged = spans.withColumn("stage", stage)
+        return staged.drop("gone", "paid", "shipping_id", "shipping_status")
 
     def changes(self) -> DataFrame:
         """The moments at which an order appears or changes stage.
@@ -71,10 +78,9 @@ class OrderHistory:
         )
 
     def _in_time(self, key: str) -> Ordering:
-        block = None if self.block_width is None else floor_div(F.col("at"), self.block_width)
-        return Ordering([key], ["at"], block)
+        return Ordering([key], ["at"], blocks(F.col("at"), self.block_width))
 
-    def _received_payment_steps(self) -> DataFrame:
+    def _payment_steps(self) -> DataFrame:
         """+1 when a payment starts to count for an order, and -1 when it stops."""
         pays_for = F.when(~F.col("gone") & is_received(), F.col("order_id"))
         versions = self.payments.select("payment_id", "at", pays_for.alias("pays_for"))
@@ -93,13 +99,13 @@ class OrderHistory:
     def _order_spans(self) -> DataFrame:
         """The stretches in which neither an order's row nor its received payments change."""
         state = F.struct(*self.orders.drop("order_id", "at").columns).alias("state")
+        in_time = self._in_time("order_id")
+        versions, steps = self.orders.select("order_id", "at", state), self._payment_steps()
         moments = (
-            self.orders.select("order_id", "at", state)
-            .unionByName(self._received_payment_steps(), allowMissingColumns=True)
+            in_time.gather(versions.unionByName(steps, allowMissingColumns=True))
             .groupBy("order_id", "at")
             .agg(F.first("state", ignorenulls=True).alias("state"), F.sum("step").alias("step"))
         )
-        in_time = self._in_time("order_id")
         known = in_time.running(
             in_time.following(moments, until=F.col("at")),
             row=last_known(F.col("state")),
@@ -124,12 +130,14 @@ class OrderHistory:
         unborn = F.struct(
             F.lit(EARLIEST).alias("at"), F.lit(None).cast("string").alias("shipping_status")
         )
+        moved = F.expr("NOT shipping_status <=> earlier_status")
         starts = F.array(
             F.when(F.col("earlier_at").isNull(), unborn),
-            F.when(F.expr("NOT shipping_status <=> earlier_status"), F.struct("at", "shipping_status")),
+            F.when(moved, F.struct("at", "shipping_status")),
         )
         changes = versions.select("shipping_id", F.inline(starts)).where("at IS NOT NULL")
-        return in_time.following(changes, until=F.col("at")).withColumn("until", _open_ended("until"))
+        intervals = in_time.following(changes, until=F.col("at"))
+        return intervals.withColumn("until", _open_ended("until"))
 
 
 def _open_ended(until: str) -> Column:
@@ -144,17 +152,23 @@ def _bronze_versions(raw: DataFrame, entity: Entity, at: Column, *carried: str)
 
 def bronze_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> OrderHistory:
     """The history in three raw tables, timed in microseconds."""
-    busiest = largest_group(
+    longest = largest_group(
         orders.select("order_id"),
         payments.select(F.explode(F.array("payment_id", "order_id"))),
         shipments.select("shipping_id"),
     )
+    block_width = width_for(longest, MINUTE_US)
+    if block_width is None:
+        # One shuffle then serves both to pick each moment's version and to scan the history.
+        payments = payments.repartition("payment_id")
+        shipments = shipments.repartition("shipping_id")
     at = epoch_micros(F.col("_ingestion_time"))
     return OrderHistory(
         _bronze_versions(orders, ORDERS, at),
         _bronze_versions(payments, PAYMENTS, at),
         _bronze_versions(shipments, SHIPPING, at),
-        MINUTE_US if busiest > PAGE_ROWS else None,
+        longest,
+        block_width,
     )
 
 
@@ -186,6 +200,7 @@ def daily_backlog(
         _bronze_versions(orders, ORDERS, at, "total_amount"),
         _bronze_versions(payments, PAYMENTS, at),
         _bronze_versions(shipments, SHIPPING, at),
+        longest=(last_day - first_day).days + 1,
     )
     stays = (
         history.spans()

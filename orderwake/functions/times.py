@@ -63,6 +63,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return timestamp_at(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.when(in_calendar, micros)
 
 
+def from_instant(instant: Column) -> Column:
+    """A Spark `timestamp`, such as the current time, as its UTC clock time."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def from_epoch_millis(millis: Column) -> Column:
     return from_epoch_micros(F.try_multiply(millis, F.lit(1000)))
 

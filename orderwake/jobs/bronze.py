@@ -1,13 +1,18 @@
 """The bronze tables in Spark's catalog: creating them and inserting rows as the shop does."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from orderwake.functions.columns import is_true
 from orderwake.functions.rows import row_hash
 from orderwake.schemas import ENTITIES, ORDERS, Entity
+from orderwake.session import run_together
+from orderwake.sources.shop import ShopData
+from orderwake.sources.synthetic import shop_activity
 
 # What a column gets when an insert leaves it out. A null that is given stays null.
 _UTC_NOW = "convert_timezone('UTC', localtimestamp())"
@@ -32,9 +37,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_definition(field: StructField) -> str:
+    default = f" DEFAULT {COLUMN_DEFAULTS[field.name]}" if field.name in COLUMN_DEFAULTS else ""
+    return f"{_identifier(field.name)} {field.dataType.simpleString()}{default}"
+
+
 @dataclass(frozen=True)
 class BronzeDatabase:
-    """The five bronze tables in the catalog namespace `name`, with their files under `location`."""
+    """The five bronze tables in the catalog namespace `name`; `location` is a `ShopData` folder."""
 
     spark: SparkSession
     name: str
@@ -50,14 +60,11 @@ class BronzeDatabase:
             f"LOCATION {_literal(self.location)}"
         )
         for entity in ENTITIES:
-            columns = ", ".join(
-                f"{_identifier(field.name)} {field.dataType.simpleString()}"
-                + (f" DEFAULT {COLUMN_DEFAULTS[field.name]}" if field.name in COLUMN_DEFAULTS else "")
-                for field in entity.schema
-            )
+            columns = ", ".join(map(_column_definition, entity.schema))
+            path = ShopData(self.spark, self.location).path(entity.table)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table(entity)} ({columns}) USING parquet "
-                f"LOCATION {_literal(f'{self.location}/{entity.table}')}"
+                f"LOCATION {_literal(path)}"
             )
 
     def read(self, entity: Entity) -> DataFrame:
@@ -65,7 +72,8 @@ class BronzeDatabase:
 
     def insert(self, entity: Entity, rows: DataFrame) -> None:
         """Append rows by column name; the table's defaults fill the columns that they lack."""
-        self.spark.sql(f"INSERT INTO {self.table(entity)} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        statement = f"INSERT INTO {self.table(entity)} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
 
     def load(self, entity: Entity, raw: DataFrame) -> None:
         """Append complete bronze rows unchanged."""
@@ -91,7 +99,7 @@ class BronzeDatabase:
 
 
 def as_new_rows(rows: DataFrame, entity: Entity, source_system: str) -> DataFrame:
-    """Business values with the metadata that the shop sets on an insert; the rest is left to defaults."""
+    """Business values with the metadata that the shop sets on insert; defaults fill the rest."""
     return rows.select(
         *entity.business_columns,
         F.lit("I").alias("_op_type"),
@@ -102,7 +110,7 @@ def as_new_rows(rows: DataFrame, entity: Entity, source_system: str) -> DataFram
 
 
 def with_order_amounts(requests: DataFrame) -> DataFrame:
-    """Derive `subtotal` and `total_amount`, as text, from whole quantities, prices and discounts."""
+    """Derive `subtotal` and `total_amount`, as text, from the requests' whole numbers."""
     quantity, price, discount = (F.col(name).try_cast("bigint") for name in _REQUESTED_NUMBERS)
     subtotal = quantity * price
     return requests.withColumns(
@@ -119,3 +127,12 @@ def insert_orders(database: BronzeDatabase, requests: DataFrame, source_system:
     accepted = with_order_amounts(requests.where(_is_valid_request()))
     database.insert(ORDERS, as_new_rows(accepted, ORDERS, source_system))
     return requests.where(~_is_valid_request())
+
+
+def insert_activity(database: BronzeDatabase, numbers: DataFrame, now: Column, seed: int) -> None:
+    """Insert a made-up order with its customer, product, shipment and payment for each `id`."""
+    inserts = [
+        partial(database.insert, entity, as_new_rows(rows, entity, "generator"))
+        for entity, rows in shop_activity(numbers, now, seed).items()
+    ]
+    run_together(database.spark, inserts)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest
-from orderwake.functions.times import MINUTE_US, epoch_micros, floor_div
+from orderwake.functions.times import MINUTE_US, epoch_micros
 from orderwake.operators.joins import having_keys
-from orderwake.operators.ordered import HOT_KEY_ROWS, Ordering, largest_group, running_sum
+from orderwake.operators.ordered import Ordering, blocks, largest_group, running_sum, width_for
 from orderwake.operators.versions import is_deleted, last_versions
 from orderwake.schemas import CUSTOMER
 from orderwake.sources.store import Store, Table, replace_groups
@@ -32,8 +32,7 @@ HISTORY = Table("customer_history", merge=replace_groups("customer_id"))
 def build_history(raw: DataFrame, block_width: int | None = None) -> DataFrame:
     """The versions in raw customer rows. `block_width`, in microseconds, splits long histories."""
     valid_from = F.col("valid_from")
-    block = None if block_width is None else floor_div(epoch_micros(valid_from), block_width)
-    in_time = Ordering(["customer_id"], [valid_from], block)
+    in_time = Ordering(["customer_id"], [valid_from], blocks(epoch_micros(valid_from), block_width))
     states = (
         _one_per_moment(raw)
         .withColumn("deleted", is_deleted())
@@ -56,5 +55,5 @@ def merge_customer_load(store: Store, raw: DataFrame) -> None:
         if store.has(OBSERVATIONS):
             earlier = having_keys(store.unmerged(OBSERVATIONS), rows.select("customer_id"))
             rows = rows.unionByName(earlier)
-        crowded = largest_group(rows.select("customer_id")) > HOT_KEY_ROWS
-        transaction.append(HISTORY, build_history(rows, MINUTE_US if crowded else None))
+        block_width = width_for(largest_group(rows.select("customer_id")), MINUTE_US)
+        transaction.append(HISTORY, build_history(rows, block_width))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.analytics.sales import measures
+from orderwake.functions.columns import sum_or_zero
 from orderwake.functions.money import gross_value, money_total
 from orderwake.operators.events import EVENT_ORDER, change_events
 from orderwake.operators.joins import having_keys
-from orderwake.operators.versions import latest, with_types
+from orderwake.operators.versions import current_rows, latest, with_types
 from orderwake.schemas import ORDERS
 from orderwake.sources.store import Store, Table, Transaction, upsert
 
@@ -64,6 +65,22 @@ def read_daily_sales(store: Store) -> DataFrame:
     return store.read(DAILY).where("orders > 0")
 
 
+def refresh_from_log(store: Store, raw: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply the orders topic's `records`, and return each day's figures before and after.
+
+    A store without the table first gets it from the `raw` orders.
+    """
+    if not store.has(DAILY):
+        load_daily_sales(store, with_types(current_rows(raw, ORDERS, ORDER_COLUMNS)))
+    renamed = {"orders": "orders_before", "gmv": "gmv_before"}
+    before = read_daily_sales(store).withColumnsRenamed(renamed)
+    with store.transaction() as transaction:
+        refresh_daily_sales(store, transaction, order_events(records))
+    both = before.unionByName(read_daily_sales(store), allowMissingColumns=True)
+    shown = [sum_or_zero(name).alias(name) for name in (*renamed.values(), *renamed)]
+    return both.groupBy("sales_day").agg(*shown)
+
+
 def _totals(contributions: DataFrame) -> DataFrame:
     live = contributions.where(~F.col("gone"))
     return live.groupBy(F.col("date").alias("sales_day")).agg(*measures())

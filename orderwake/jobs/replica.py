@@ -49,9 +49,14 @@ def _event_states(events: DataFrame, entity: Entity) -> DataFrame:
 
 def seed_replicas(store: Store, raw_tables: Mapping[Entity, DataFrame]) -> None:
     """Start the replicas that don't exist yet from the current rows of their bronze tables."""
-    new = {e: raw for e, raw in raw_tables.items() if not store.has(replica_table(e))}
-    with store.transaction() as transaction:
-        transaction.replace_all({replica_table(e): _base_states(raw, e) for e, raw in new.items()})
+    new = {
+        replica_table(entity): _base_states(raw, entity)
+        for entity, raw in raw_tables.items()
+        if not store.has(replica_table(entity))
+    }
+    if new:
+        with store.transaction() as transaction:
+            transaction.replace_all(new)
 
 
 def replica_events(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:

@@ -59,11 +59,10 @@ def segment_customers(store: Store, traits: DataFrame, segments: int, seed: int
             else F.lit(0.0)
             for trait in TRAITS
         ]
-        points = traits.withColumn("point", array_to_vector(F.array(*standardized)))
-        if scale.customers:
-            learner = KMeans(
-                featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01
-            )
+        points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
+        # K-means needs at least two different points.
+        if any(scale[trait].deviation for trait in TRAITS):
+            learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01)
             assigned = learner.fit(points).transform(points)
         else:
             assigned = points.withColumn("segment", F.lit(0))
@@ -71,5 +70,5 @@ def segment_customers(store: Store, traits: DataFrame, segments: int, seed: int
             F.count("*").alias("customers"),
             *[F.avg(coordinate).alias(trait) for trait, coordinate in zip(TRAITS, standardized)],
         )
-        stored, _ = transaction.replace_all({SEGMENTS: assigned.drop("point"), CENTRES: centres})
+        stored, _ = transaction.replace_all({SEGMENTS: assigned.drop("features"), CENTRES: centres})
     return stored

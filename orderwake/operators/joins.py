@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.columns import sum_or_zero
 from orderwake.functions.times import floor_div
-from orderwake.operators.ordered import Ordering, last_known, running_sum
+from orderwake.operators.ordered import Ordering, blocks, last_known, running_sum
 from orderwake.session import checkpoint
 
 # Rows up to this size, counted with a hash table's overhead, are sent to every executor.
@@ -73,7 +73,7 @@ def as_of(
     merged = known.unionByName(asking, allowMissingColumns=True).withColumn(
         "scatter", F.when(unmatchable, F.xxhash64("probe"))
     )
-    block = None if block_width is None else floor_div(F.col("at"), block_width)
+    block = blocks(F.col("at"), block_width)
     scan = Ordering([key, "scatter"], ["at", F.col("probe").isNotNull()], block)
     return (
         scan.running(merged, in_force=last_known(F.col("version")))
@@ -83,16 +83,16 @@ def as_of(
 
 
 def split_by_intervals(
-    spans: DataFrame, intervals: DataFrame, key: str, block_width: int | None = None
+    spans: DataFrame, intervals: DataFrame, key: str, most: int, block_width: int | None = None
 ) -> DataFrame:
     """Cut spans wherever the interval of their key changes, and add that interval's columns.
 
     Both sides run from `at` up to but not including `until`. A key's intervals cover all time
-    without overlap; a span whose key has none comes back whole. Pass `block_width` if a key can
-    have more than `PAGE_ROWS` intervals: spans then meet only the pages that they reach into.
+    without overlap; a span whose key has none comes back whole. A key has at `most` that many
+    intervals; beyond `PAGE_ROWS`, spans meet only the pages of them that they reach into.
     """
     join_keys = [key, "page"]
-    if block_width is None:
+    if most <= PAGE_ROWS:
         spans, intervals = (side.withColumn("page", F.lit(0)) for side in (spans, intervals))
     else:
         spans, intervals = _paged(spans, intervals, key, block_width)
@@ -110,10 +110,10 @@ def split_by_intervals(
 
 
 def _paged(
-    spans: DataFrame, intervals: DataFrame, key: str, block_width: int
+    spans: DataFrame, intervals: DataFrame, key: str, block_width: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Group each key's intervals into pages, and repeat each span for the pages that it meets."""
-    in_time = Ordering([key], ["at"], floor_div(F.col("at"), block_width))
+    in_time = Ordering([key], ["at"], blocks(F.col("at"), block_width))
     numbered = in_time.running(intervals, page=running_sum(F.lit(1)))
     intervals = checkpoint(numbered.withColumn("page", floor_div(F.col("page"), PAGE_ROWS)))
     page_starts = intervals.groupBy(key, "page").agg(F.min("at").alias("at"))

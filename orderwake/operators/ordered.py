@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderwake.functions.times import floor_div
 from orderwake.operators.frames import union_all
 
 # A key with more rows than this is worth the extra shuffles of splitting it.
@@ -26,6 +27,16 @@ def largest_group(*key_columns: DataFrame) -> int:
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
+def width_for(group_rows: int, block_width: int) -> int | None:
+    """`block_width` if a key with `group_rows` rows needs splitting, else none."""
+    return block_width if group_rows > HOT_KEY_ROWS else None
+
+
+def blocks(number: Column, width: int | None) -> Column | None:
+    """The `block` of an `Ordering` along `number`; none without a `width`."""
+    return None if width is None else floor_div(number, width)
+
+
 @dataclass(frozen=True)
 class Running:
     """A running aggregate of `value`, and how to `combine` an earlier result with a later one."""
@@ -58,12 +69,16 @@ def last_known(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Ordering:
-    """The rows of each key in `order`, which must have no ties. Without `block`, a plain window."""
+    """Each key's rows in `order`, which must have no ties. Without `block`, a plain window."""
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     block: Column | None = None
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle `rows` as a plain window will, so that finer groupings before it need not."""
+        return rows.repartition(*self.keys) if self.block is None else rows
+
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add `values` as they are in the key's previous row; null in its first."""
         return self._neighbour(rows, F.lag, "_opens", values)
@@ -93,13 +108,12 @@ class Ordering:
             ]
         )
         whole_block = Window.partitionBy(*self.keys, "_block")
+        carry = F.col("_carry")
         return (
             self._within_blocks(rows, so_far)
             .withColumn("_carry", F.when(closes, carried))
-            .withColumn("_carry", F.first("_carry", ignorenulls=True).over(whole_block))
-            .withColumns(
-                {name: it.combine(F.col("_carry")[name], F.col(name)) for name, it in totals.items()}
-            )
+            .withColumn("_carry", F.first(carry, ignorenulls=True).over(whole_block))
+            .withColumns({n: it.combine(carry[n], F.col(n)) for n, it in totals.items()})
             .drop("_block", "_opens", "_closes", "_carry")
         )
 
@@ -119,8 +133,8 @@ class Ordering:
         # Among the edge rows, a block's opening row comes right after the last block's closing row.
         across = shifted(self._across_blocks(F.col("_opens") | F.col("_closes")))
         mended = {name: F.when(F.col(edge), across[name]).otherwise(F.col(name)) for name in values}
-        blocks = self._within_blocks(rows, shifted)
-        return blocks.withColumns(mended).drop("_block", "_opens", "_closes")
+        blockwise = self._within_blocks(rows, shifted)
+        return blockwise.withColumns(mended).drop("_block", "_opens", "_closes")
 
     def _window(self, *subdivision: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *subdivision).orderBy(*self.order)

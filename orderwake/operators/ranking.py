@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.functions.money import ratio
-from orderwake.operators.ordered import Ordering, running_sum
+from orderwake.operators.ordered import Ordering, blocks, running_sum
 
 # Sketch size for estimated quantiles; its rank error stays near 0.1%.
 QUANTILE_SKETCH_SIZE = 4096
@@ -36,15 +36,15 @@ def sketched_quantile(sketch: str, fraction: float) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, group: str, value: str, block: Column | None, **fractions: Fraction
+    rows: DataFrame, group: str, value: str, block_width: int | None, **fractions: Fraction
 ) -> DataFrame:
     """Per `group`, the value at position ceil(n * fraction) of its n non-null values.
 
-    `rows` is read twice. `block`, a coarsening of the value, spreads a large group over tasks.
+    `rows` is read twice. With `block_width`, a group is split into ranges of values that wide.
     """
     known = rows.where(F.col(value).isNotNull())
     sizes = known.groupBy(group).agg(F.count("*").alias("size"))
-    counted = Ordering([group], [value], block).running(
+    counted = Ordering([group], [value], blocks(F.col(value), block_width)).running(
         known.groupBy(group, value).count(), reached=running_sum(F.col("count"))
     )
 

@@ -15,102 +15,99 @@ from orderwake.streaming.runtime import StreamJob
 RESTART = datetime(2026, 3, 11)
 
 
-def _folder(spark: SparkSession) -> str:
-    return new_folder(spark, "stream")
-
-
-def _run(job: StreamJob, data_dir: str) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, kind: type[StreamJob], *inputs) -> DataFrame:
     """Stream the archive where it lies."""
-    return job.catch_up(ShopData(job.spark, data_dir).log)
+    job = kind(spark, new_folder(spark, "stream"), *inputs)
+    return job.catch_up(ShopData(spark, data_dir).log)
 
 
-def _run_with_restart(job: StreamJob, data_dir: str) -> DataFrame:
-    """Stop the job once it has read the log up to `RESTART`, and resume it for the rest."""
-    for log in replay(ShopData(job.spark, data_dir).changes(job.entities), [RESTART]):
+def _run_twice(spark: SparkSession, data_dir: str, kind: type[StreamJob], *inputs) -> DataFrame:
+    """Stop the job once it has read the log up to `RESTART`; a new one resumes from its folder."""
+    folder = new_folder(spark, "stream")
+    for log in replay(ShopData(spark, data_dir).changes(kind.entities), [RESTART]):
+        job = kind(spark, folder, *inputs)
         job.start(log, follow=False).awaitTermination()
     return job.result()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream without redeliveries, but with every real update of a row."""
-    job = tables.DistinctEvents(spark, _folder(spark))
-    return _run_with_restart(job, data_dir).select(*EVENT_IDENTITY)
+    return _run_twice(spark, data_dir, tables.DistinctEvents).select(*EVENT_IDENTITY)
 
 
 def stream_upsert_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five current-state tables kept in step with the change stream, across a restart."""
-    job = tables.UpsertTables(spark, _folder(spark), ShopData(spark, data_dir).raw_tables())
-    return _run_with_restart(job, data_dir)
+    return _run_twice(spark, data_dir, tables.UpsertTables, ShopData(spark, data_dir).raw_tables())
 
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and topic: records in, dropped, unrouted and written by operation, and the lag."""
-    return _run_with_restart(monitoring.IngestMetrics(spark, _folder(spark)), data_dir)
+    return _run_twice(spark, data_dir, monitoring.IngestMetrics)
 
 
 def stream_gmv_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live GMV per business day, taking back the old values of edited and deleted orders."""
-    return _run_with_restart(sales.LiveGmv(spark, _folder(spark)), data_dir)
+    return _run_twice(spark, data_dir, sales.LiveGmv)
 
 
 def stream_sales_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders per hour of event time; records over an hour late go to a side table."""
-    return _run_with_restart(sales.HourlySales(spark, _folder(spark)), data_dir)
+    return _run_twice(spark, data_dir, sales.HourlySales)
 
 
 def stream_sales_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales over the last hour, for every quarter of an hour of event time."""
-    return _run(sales.SlidingSales(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, sales.SlidingSales)
 
 
 def stream_sales_by_category_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily sales by the category and city found in the product and customer tables."""
     shop = ShopData(spark, data_dir)
     products, customers = shop.current(PRODUCT, "category"), shop.current(CUSTOMER, "city")
-    return _run(sales.SalesByCategoryAndCity(spark, _folder(spark), products, customers), data_dir)
+    return _run(spark, data_dir, sales.SalesByCategoryAndCity, products, customers)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each day's five best-selling products."""
-    return _run(sales.TopProducts(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, sales.TopProducts)
 
 
 def stream_gmv_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly GMV, flagged where it is far from that of the same hour on the previous days."""
-    return _run(sales.GmvAlerts(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, sales.GmvAlerts)
 
 
 def stream_approx_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates, with small state, of the orders and customers that change each day."""
-    return _run(sales.ActiveOrders(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, sales.ActiveOrders)
 
 
 def stream_provisional_gmv(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Provisional hourly totals with bounded state: windows close, and later sales are dropped."""
-    job = sales.ProvisionalGmv(spark, _folder(spark))
+    job = sales.ProvisionalGmv(spark, new_folder(spark, "stream"))
     return job.catch_up(in_batches(ShopData(spark, data_dir).changes(job.entities), batches))
 
 
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order with its product and customer as they stood at its event time."""
-    return _run(orders.EnrichedSales(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, orders.EnrichedSales)
 
 
 def stream_order_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders matched with their payment confirmations, and those not paid within a day."""
-    return _run(orders.PaymentMatches(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, orders.PaymentMatches)
 
 
 def stream_order_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's live stage, from three change streams that arrive in any order."""
-    return _run_with_restart(orders.OrderStages(spark, _folder(spark)), data_dir)
+    return _run_twice(spark, data_dir, orders.OrderStages)
 
 
 def stream_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's stage changes in event time, with the time spent in the previous stage."""
-    return _run_with_restart(orders.StageTransitions(spark, _folder(spark)), data_dir)
+    return _run_twice(spark, data_dir, orders.StageTransitions)
 
 
 def stream_stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for shipments in transit that were not delivered within 72 hours."""
-    return _run(orders.StalledShipments(spark, _folder(spark)), data_dir)
+    return _run(spark, data_dir, orders.StalledShipments)

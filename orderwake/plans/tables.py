@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.columns import sum_or_zero
 from orderwake.jobs import bronze, capture, customer_history, daily_sales, replica, sales_mart
 from orderwake.jobs.silver import load_silver, silver_table
 from orderwake.operators.frames import union_all
@@ -198,16 +197,7 @@ def change_capture_diff(
 def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a stored daily sales table from the log, and show each day before and after."""
     shop, store = ShopData(spark, data_dir), Store.fresh(spark, "daily_sales")
-    daily_sales.load_daily_sales(store, shop.current(ORDERS))
-    before = daily_sales.read_daily_sales(store)
-    with store.transaction() as transaction:
-        events = daily_sales.order_events(shop.changes([ORDERS]))
-        daily_sales.refresh_daily_sales(store, transaction, events)
-    both = before.withColumnsRenamed({"orders": "orders_before", "gmv": "gmv_before"}).unionByName(
-        daily_sales.read_daily_sales(store), allowMissingColumns=True
-    )
-    shown = ("orders_before", "gmv_before", "orders", "gmv")
-    return both.groupBy("sales_day").agg(*[sum_or_zero(name).alias(name) for name in shown])
+    return daily_sales.refresh_from_log(store, shop.raw(ORDERS), shop.changes([ORDERS]))
 
 
 def changes_to_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:

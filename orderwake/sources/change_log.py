@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import epoch_millis, from_epoch_micros, millis_at, timestamp_at
+from orderwake.functions.times import epoch_millis, from_instant, millis_at, timestamp_at
 from orderwake.operators.joins import broadcast_if_small
 from orderwake.schemas import LOG_PARTITION, LOG_SCHEMA
 from orderwake.session import checkpoint, new_folder
@@ -195,6 +195,9 @@ class KafkaLog:
         subscription = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
+            # Without these, a partition that holds most of the records would be a single task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(BATCH_RECORDS_PER_CORE),
         }
         return subscription | position | self.options
 
@@ -208,7 +211,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("offset_no"),
-        from_epoch_micros(F.unix_micros("timestamp")).alias("record_ts"),
+        from_instant(F.col("timestamp")).alias("record_ts"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("value"),
     )

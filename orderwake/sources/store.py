@@ -33,9 +33,8 @@ Merge = Callable[[DataFrame], DataFrame]
 # The column that tells a merge function which of two rows was stored later.
 PART = "part"
 
-# This many parts of one generation are rewritten as one of the next, which keeps both the
-# number of parts and the number of times a row is rewritten logarithmic.
-PARTS_PER_GENERATION = 8
+# A stream appends every few seconds, so this many small parts are rewritten as one.
+SMALL_PARTS = 8
 
 # How long replaced parts stay for readers that started before the replacement.
 RETENTION_SECONDS = 6 * 3600
@@ -67,7 +66,9 @@ def replace_groups(key: str) -> Merge:
     """Merge: the rows that an append holds for a key replace all earlier rows of that key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy(key).agg(F.max(PART).alias(PART)), [key, PART], "left_semi")
+        newest = rows.groupBy(key).agg(F.max(PART)).toDF("_key", "_part")
+        in_newest = F.col(key).eqNullSafe(F.col("_key")) & (F.col(PART) == F.col("_part"))
+        return rows.join(newest, in_newest, "left_semi")
 
     return merge
 
@@ -195,10 +196,10 @@ class Store:
         columns = rows.columns[:-1]
         return (table.merge(rows) if table.merge and len(parts) > 1 else rows).select(*columns)
 
-    def _write(self, table: Table, rows: DataFrame, number: int, generation: int = 0) -> dict:
-        part = {"name": _part_name(number), "generation": generation}
+    def _write(self, table: Table, rows: DataFrame, number: int, rebalance: bool) -> dict:
+        part = {"name": _part_name(number)}
         path = self._path(table.name, part)
-        if generation > 0 or (table.partition_by and table.clustered):
+        if rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.format(table.format.source).options(**table.format.options)
         writer.mode("errorifexists").partitionBy(*table.partition_by).save(path)
@@ -226,12 +227,13 @@ class Transaction:
         empty = {"schema": rows.schema.jsonValue(), "parts": []}
         entry = self._tables.setdefault(table.name, empty)
         schema, parts = entry["schema"], entry["parts"]
-        added = store._write(table, rows, self._number)
+        rebalance = table.clustered and bool(table.partition_by)
+        added = store._write(table, rows, self._number, rebalance)
         parts.append(added)
 
-        while len(due := _youngest_generation(parts)) == PARTS_PER_GENERATION:
-            merged, generation = store._merged(table, schema, due), due[0]["generation"] + 1
-            parts[-len(due) :] = [store._write(table, merged, self._number, generation)]
+        if len(small := _small_parts(parts)) >= SMALL_PARTS:
+            merged = store._merged(table, schema, small)
+            parts[-len(small) :] = [store._write(table, merged, self._number, rebalance=True)]
         return store._merged(table, schema, [added])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -272,5 +274,8 @@ def _size(tables: dict, table: Table) -> int:
     return sum(part["bytes"] for part in tables.get(table.name, {}).get("parts", []))
 
 
-def _youngest_generation(parts: list[dict]) -> list[dict]:
-    return [part for part in parts if part["generation"] == parts[-1]["generation"]]
+def _small_parts(parts: list[dict]) -> list[dict]:
+    """All but the leading parts that outweigh everything after them, such as a large first load."""
+    while parts and parts[0]["bytes"] > sum(part["bytes"] for part in parts[1:]):
+        parts = parts[1:]
+    return parts

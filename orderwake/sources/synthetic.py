@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
+from orderwake.schemas import ENTITIES, ORDERS, Entity
 
 # The value domains of the shop's tables; ranges include both ends.
 GENDERS = ("M", "F")
@@ -24,6 +24,11 @@ SHIPPING_COSTS = (10_000, 50_000)
 CITY_COUNT, BRAND_COUNT, COURIER_COUNT = 150, 5, 4
 
 
+def _token(text: Column) -> Column:
+    """A hash of `text` in the form of a UUID."""
+    return F.regexp_replace(F.md5(text), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+
+
 def shop_activity(numbers: DataFrame, now: Column, seed: int = 0) -> dict[Entity, DataFrame]:
     """The business columns of five tables, for a batch or stream with the whole numbers in `id`."""
 
@@ -37,8 +42,7 @@ def shop_activity(numbers: DataFrame, now: Column, seed: int = 0) -> dict[Entity
         return F.format_string(pattern, whole(purpose, 1, count))
 
     def token(purpose: str) -> Column:
-        digits = F.md5(F.concat_ws("/", F.lit(f"{seed}/{purpose}"), "id"))
-        return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+        return _token(F.concat_ws("/", F.lit(f"{seed}/{purpose}"), "id"))
 
     today = now.cast("date")
     quantity, price = whole("quantity", *QUANTITIES), whole("price", *PRICES)
@@ -76,7 +80,9 @@ def shop_activity(numbers: DataFrame, now: Column, seed: int = 0) -> dict[Entity
         "payment_status": one_of("payment_status", PAYMENT_STATUSES),
         "amount": subtotal - discount,
     }
-    return {
+    tables = {
         entity: numbers.select([values[c].cast("string").alias(c) for c in entity.business_columns])
-        for entity in (CUSTOMER, PRODUCT, SHIPPING, ORDERS, PAYMENTS)
+        for entity in ENTITIES
     }
+    # As in the shop, a payment names its order, while the order's own payment_id leads nowhere.
+    return tables | {ORDERS: tables[ORDERS].withColumn("payment_id", _token(F.col("order_id")))}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.times import from_epoch_micros, lag_millis
+from orderwake.functions.times import from_instant, lag_millis
 from orderwake.jobs.capture import publish_snapshot, stream_snapshot
 from orderwake.operators.envelopes import (
     DROP_REASONS,
@@ -148,7 +148,7 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
     """
     decoded = _decode(records, config)
     # In a stream this is the batch's own time, which stays the same when the batch is repeated.
-    now = from_epoch_micros(F.unix_micros(F.current_timestamp()))
+    now = from_instant(F.current_timestamp())
     ingest_date = now.cast("date") if config.roll_over else config.ingest_date
     lines = to_lines(decoded.observe(OBSERVATION, *_health()), ingest_date)
     if config.hourly_folders:

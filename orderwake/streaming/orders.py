@@ -18,8 +18,8 @@ from orderwake.operators.events import (
     last_events,
     with_images,
 )
-from orderwake.operators.joins import PAGE_ROWS, as_of, broadcast_if_small, having_keys, lookup
-from orderwake.operators.ordered import HOT_KEY_ROWS, largest_group
+from orderwake.operators.joins import as_of, broadcast_if_small, having_keys, lookup
+from orderwake.operators.ordered import largest_group, width_for
 from orderwake.operators.versions import latest
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
 from orderwake.session import checkpoint
@@ -96,11 +96,9 @@ class StageTransitions(_StageStream):
         return super().prepare(records).where("ts_ms IS NOT NULL")
 
     def compute(self, events: DataFrame) -> DataFrame:
-        busiest = largest_group(events.select(F.explode(F.array("row_id", "order_id"))))
-        history = OrderHistory(
-            *_stage_inputs(events, F.col("ts_ms").alias("at"), "gone"),
-            block_width=MINUTE_MS if busiest > PAGE_ROWS else None,
-        )
+        longest = largest_group(events.select(F.explode(F.array("row_id", "order_id"))))
+        versions = _stage_inputs(events, F.col("ts_ms").alias("at"), "gone")
+        history = OrderHistory(*versions, longest, width_for(longest, MINUTE_MS))
         changes = history.changes().withColumnsRenamed({"at": "ts_ms", "dwell": "dwell_ms"})
         # An order can lose all its transitions to a delete; a blank row then replaces them.
         blanks = history.orders.where("gone").select("order_id")
@@ -141,7 +139,7 @@ class EnrichedSales(HistoryStream):
     def compute(self, events: DataFrame) -> DataFrame:
         links = [entity.id_column for entity in self.details]
         busiest = largest_group(events.select(F.explode(F.array("row_id", *links))))
-        block_width = MINUTE_MS if busiest > HOT_KEY_ROWS else None
+        block_width = width_for(busiest, MINUTE_MS)
         sales = events.where(_is_of(ORDERS)).select("sale_id", *self._sale_ids(), "ts_ms")
         for entity, names in self.details.items():
             versions = events.where(_is_of(entity)).select(
@@ -216,8 +214,7 @@ class PaymentMatches(HistoryStream):
         )
 
     def compute(self, events: DataFrame) -> DataFrame:
-        crowded = largest_group(events.select("order_id")) > HOT_KEY_ROWS
-        block_width = MINUTE_MS if crowded else None
+        block_width = width_for(largest_group(events.select("order_id")), MINUTE_MS)
         return match_confirmations(events, self.before_ms, self.after_ms, block_width)
 
     def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderwake.schemas import LIVE_DATABASE, Entity, topics_of
 from orderwake.session import checkpoint, state_settings
 from orderwake.sources.change_log import ChangeLog
+from orderwake.sources.files import Location
 from orderwake.sources.store import Store, Table, Transaction
 
 COMMIT_INTERVAL = "5 seconds"
@@ -65,6 +66,11 @@ class StreamJob(ABC):
         self.store = Store(spark, f"{folder}/tables")
         self.checkpoint_folder = f"{folder}/checkpoint"
 
+    @property
+    def last_batch(self) -> int | None:
+        """The number of the last committed batch. Before the first, there is no `result`."""
+        return self.store.notes.get("batch_id")
+
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job, from log records to what `merge` receives."""
@@ -81,6 +87,9 @@ class StreamJob(ABC):
         self, log: ChangeLog, database: str = LIVE_DATABASE, follow: bool = True
     ) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
+        resumable = Location(self.spark, self.checkpoint_folder).exists()
+        if self.last_batch is not None and not resumable:
+            raise RuntimeError(f"The tables {self.store.root} have lost their checkpoint")
         prepared = self.prepare(log.stream(topics_of(self.entities, [database])))
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
         with _with_state_settings(self.spark):
@@ -93,13 +102,13 @@ class StreamJob(ABC):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """`merge` a batch in one transaction, unless the tables already have it."""
-        committed = self.store.notes.get("batch_id", -1)
-        if batch_id < committed:
-            raise RuntimeError(f"{self.checkpoint_folder} is behind the tables {self.store.root}")
-        if batch_id == committed:
+        if batch_id == self.last_batch:
             # The tables have this batch, but Spark's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
             return
+        due = 0 if self.last_batch is None else self.last_batch + 1
+        if batch_id != due:
+            raise RuntimeError(f"The checkpoint is at batch {batch_id}, its tables need {due}")
         with self.store.transaction() as transaction:
             self.merge(batch, transaction)
             transaction.notes["batch_id"] = batch_id

@@ -1,0 +1,103 @@
+"""What matters only on large data: the paths for hot keys, and the shape of the plans."""
+
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderwake.operators import joins, ordered
+from orderwake.plans.catalog import QUERIES
+from orderwake.plans.sql import equivalent_sql
+from orderwake.streaming.copies import thinned
+from tests.compare import assert_matches_statement
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows: DataFrame) -> str:
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_start_offsets",
+        "courier_delivery_times",
+        "customer_history_merge",
+        "daily_sales_refresh",
+        "price_at_order_time",
+        "stage_transitions",
+        "stream_enriched_orders",
+        "stream_order_payment_join",
+    ],
+)
+def test_results_stay_the_same_when_keys_are_hot_and_nothing_is_small(
+    spark, shops, settings, monkeypatch, name
+):
+    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 0)
+    monkeypatch.setattr(joins, "PAGE_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = shops["tangled"]
+    assert_matches_statement(QUERIES[name](spark, folder), folder, equivalent_sql()[name])
+
+
+def test_a_lookup_spreads_a_hot_key_between_two_aggregations(spark, settings, plan_of):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kB",
+        }
+    )
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string").alias("key")
+    facts = spark.range(0, 9000, 1, 4).select(key, F.md5(F.col("id").cast("string")).alias("text"))
+    joined = joins.lookup(facts, facts.groupBy("key").count(), "key")
+    totals = joined.groupBy("key").agg(F.max("text"), F.max("count"))
+    assert len(totals.collect()) == 6001
+    assert "skew=true" in plan_of(totals)
+
+
+def test_only_measured_small_rows_are_broadcast(spark, settings, monkeypatch, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, keys = spark.range(1000), spark.range(100)
+    assert "BroadcastHashJoin" in plan_of(joins.having_keys(rows, keys))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert "Broadcast" not in plan_of(joins.having_keys(rows, keys))
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, plan_of):
+    copies = spark.range(0, 3000, 1, 3).select(F.lit(None).cast("string").alias("key"), "id")
+    assert thinned(copies, ["key"]).count() == 3
+    assert "Exchange" not in plan_of(thinned(copies, ["key"]))
+
+
+def test_decoding_stays_in_the_jvm_and_reads_only_its_topics(spark, shops, plan_of):
+    plan = plan_of(QUERIES["route_counts"](spark, shops["small"]))
+    assert not re.search("Python|Pandas|Arrow", plan)
+    assert "PushedFilters: [In(topic" in plan
+    assert "ReadSchema: struct<topic:string," in plan and "record_key" not in plan
+
+
+def test_versions_are_thinned_before_the_shuffle_and_unused_columns_are_not_read(
+    spark, shops, plan_of
+):
+    plan = plan_of(QUERIES["order_stage"](spark, shops["small"]))
+    assert plan.count("row_number(), 1, Partial") == 3
+    assert "total_amount" not in plan and "shipping_cost" not in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["price_at_order_time", "stage_backlog_daily", "sales_by_hour", "offset_gaps"]
+)
+def test_time_ranges_need_neither_all_pairs_nor_a_single_window(spark, shops, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, shops["small"]))
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
