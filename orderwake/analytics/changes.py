@@ -1,5 +1,6 @@
 """What the change records say: dates, routes, columns, edits and broken chains."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,13 @@ from orderwake.operators.events import (
     ROW_KEY,
     change_events,
     first_deliveries,
+    last_events,
     topic_entity,
     with_images,
 )
-from orderwake.operators.frames import with_parsed
+from orderwake.operators.frames import union_all, with_parsed
 from orderwake.operators.ordered import Ordering
+from orderwake.operators.versions import current_rows
 from orderwake.schemas import ENTITIES, LOG_POSITION, Entity
 
 
@@ -151,3 +154,59 @@ def chain_breaks(records: DataFrame) -> DataFrame:
         "before_hash",
         F.col("previous.after_hash").alias("previous_hash"),
     )
+
+
+def ordering_hazards(records: DataFrame) -> DataFrame:
+    """Per entity, the rows that a consumer which trusts the order of arrival would get wrong.
+
+    `split_rows` have events in several partitions, so the log promises no order for them. For
+    `stale_rows`, the record that arrived last is not the last change. Among those, `revived_rows`
+    would come back although they are deleted.
+    """
+    event = F.struct("op", "ts_ms", "lsn", "gone")
+    return (
+        change_events(records, ENTITIES)
+        .groupBy(*ROW_KEY)
+        .agg(
+            (F.min("partition_no") < F.max("partition_no")).alias("split"),
+            F.max_by(event, F.struct(*EVENT_ORDER)).alias("newest"),
+            F.max_by(event, F.struct("record_ts", "partition_no", "offset_no")).alias("arrived"),
+        )
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("changed_rows"),
+            F.count_if("split").alias("split_rows"),
+            F.count_if(F.expr("NOT newest <=> arrived")).alias("stale_rows"),
+            F.count_if(F.expr("newest.gone AND NOT arrived.gone")).alias("revived_rows"),
+        )
+    )
+
+
+def snapshot_agreement(records: DataFrame, raw_tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """Per entity, how the log's snapshot compares with the tables that it was taken from.
+
+    Each id's last snapshot read is `matching` or `differing` in its row hash, or `unknown` to the
+    current rows. Current rows without one are `unread`: only the tables have them.
+    """
+    reads = change_events(records, list(raw_tables), after=["_row_hash"]).where("op = 'r'")
+    reads = reads.select(*ROW_KEY, *EVENT_ORDER, F.struct("after._row_hash").alias("read"))
+    current = union_all(
+        current_rows(raw, entity, ["_row_hash"]).select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.id_column).alias("row_id"),
+            F.struct("_row_hash").alias("stored"),
+        )
+        for entity, raw in raw_tables.items()
+    )
+    read, stored = F.col("read"), F.col("stored")
+    return (
+        last_events(reads)
+        .join(current, list(ROW_KEY), "full")
+        .groupBy("entity")
+        .agg(
+            F.count_if(read == stored).alias("matching"),
+            F.count_if(read != stored).alias("differing"),
+            F.count_if(stored.isNull()).alias("unknown"),
+            F.count_if(read.isNull()).alias("unread"),
+        )
+    )

@@ -5,13 +5,21 @@ A log partition can be far too long for one task, so scans along it work in bloc
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest, sum_or_zero
-from orderwake.functions.times import HOUR_MS, floor_div, lag_millis, timestamp_at
+from orderwake.functions.times import (
+    HOUR_MS,
+    MINUTE_MS,
+    epoch_millis,
+    floor_div,
+    from_epoch_millis,
+    lag_millis,
+    timestamp_at,
+)
 from orderwake.operators.events import with_header
-from orderwake.operators.ordered import Ordering, running_max
+from orderwake.operators.ordered import Ordering, running_max, running_sum
 from orderwake.operators.ranking import quantile_sketch, sketched_quantile
 from orderwake.schemas import DATABASES, LOG_PARTITION, LOG_POSITION, topics_of
 from orderwake.sources.change_log import with_start_offsets
@@ -63,7 +71,7 @@ def backfill_extent(records: DataFrame, since: datetime) -> DataFrame:
 
 
 def offset_holes(records: DataFrame, block_width: int = OFFSETS_PER_BLOCK) -> DataFrame:
-    """The runs of missing offsets in each partition, with the times of the records on either side."""
+    """The runs of missing offsets in each partition, with the times of the records around them."""
     neighbours = _along_partitions(block_width).previous(
         records.select(*LOG_POSITION, "record_ts"),
         previous_offset=F.col("offset_no"),
@@ -81,7 +89,7 @@ def offset_holes(records: DataFrame, block_width: int = OFFSETS_PER_BLOCK) -> Da
 
 
 def disorder(records: DataFrame, block_width: int = OFFSETS_PER_BLOCK) -> DataFrame:
-    """Per partition: redeliveries, and how far first deliveries trail the newest change before them."""
+    """Per partition: redeliveries, and how far first deliveries trail the newest change so far."""
     # Null values are no copies of each other, so each stays a group of its own.
     alone = F.when(F.col("value").isNull(), F.col("offset_no"))
     originals = (
@@ -129,6 +137,36 @@ def lag_percentiles(records: DataFrame) -> DataFrame:
     ).drop("sketch")
 
 
+def stalls(records: DataFrame, min_minutes: int) -> DataFrame:
+    """Runs of at least `min_minutes` clock minutes in which a topic got nothing while rows changed.
+
+    `held_records` counts the records, delivered at another time, of changes made in the silence.
+    That tells a stalled connector from a quiet night. The scan sees one row per topic and minute.
+    """
+
+    def mark(millis: Column, is_arrival: bool) -> Column:
+        minute = floor_div(millis, MINUTE_MS).alias("minute")
+        return F.struct(minute, F.lit(is_arrival).alias("is_arrival"))
+
+    marks = F.array(mark(epoch_millis(F.col("record_ts")), True), mark(F.col("ts_ms"), False))
+    minutes = (
+        with_header(records)
+        .select("topic", F.inline(marks))
+        .groupBy("topic", "minute")
+        .agg(F.bool_or("is_arrival").alias("alive"), F.count_if(~F.col("is_arrival")).alias("made"))
+    )
+    in_time = Ordering(["topic"], ["minute"])
+    alive = in_time.running(minutes, made_so_far=running_sum(F.col("made"))).where("alive")
+    gaps = in_time.previous(alive, start=F.col("minute") + 1, made_before=F.col("made_so_far"))
+    return gaps.select(
+        "topic",
+        from_epoch_millis(F.col("start") * MINUTE_MS).alias("silent_from"),
+        from_epoch_millis(F.col("minute") * MINUTE_MS).alias("silent_until"),
+        (F.col("minute") - F.col("start")).alias("silent_minutes"),
+        (F.col("made_so_far") - F.col("made") - F.col("made_before")).alias("held_records"),
+    ).where((F.col("silent_minutes") >= min_minutes) & (F.col("held_records") > 0))
+
+
 def hot_keys(records: DataFrame, share: float) -> DataFrame:
     """The keys that hold at least `share` of their topic, from a fixed-size summary per topic.
 

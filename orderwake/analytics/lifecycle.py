@@ -185,7 +185,7 @@ def shipments_with_transit(shipment_versions: DataFrame) -> DataFrame:
 
 
 def courier_times(shipments: DataFrame) -> DataFrame:
-    """Exact transit percentiles and mean cost per courier and city, for `shipments_with_transit`."""
+    """Per courier and city of `shipments_with_transit`: exact percentiles and the mean cost."""
     lanes = checkpoint(
         shipments.select(
             F.struct("courier", "pick_up").alias("lane"), "transit_micros", "shipping_cost"

@@ -23,7 +23,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         accounts.withColumn("email", F.translate("email", ascii_uppercase, ascii_lowercase))
         .unpivot("customer_id", list(IDENTIFYING_COLUMNS), "kind", "text")
         .where(F.trim("text") != "")
-        .select(F.col("customer_id").alias("a"), F.concat_ws(":", "kind", F.trim("text")).alias("mark"))
+        .withColumn("mark", F.concat_ws(":", "kind", F.trim("text")))
+        .select(F.col("customer_id").alias("a"), "mark")
     )
     shared = holdings.groupBy("mark").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
     links = lookup(holdings, shared.where("holders > 1"), "mark", "inner")

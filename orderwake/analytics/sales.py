@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import sum_or_zero
+from orderwake.functions.dates import business_day_at
 from orderwake.functions.money import AMOUNT, gross_value, money_total, ratio
 from orderwake.functions.rows import typed
 from orderwake.functions.times import HOUR_US, MINUTE_US, epoch_micros, floor_div, from_epoch_hours
@@ -21,8 +22,14 @@ from orderwake.operators.ranking import (
     top_per_group,
 )
 from orderwake.operators.series import without_holes
-from orderwake.operators.versions import is_deleted, last_versions, placed_orders
-from orderwake.schemas import PRODUCT
+from orderwake.operators.versions import (
+    is_deleted,
+    last_versions,
+    placed_orders,
+    with_history,
+    with_types,
+)
+from orderwake.schemas import ORDERS, PRODUCT
 from orderwake.session import checkpoint
 
 # Distinct counts are sketched with 2^14 registers: about 0.8% standard error in at most 16 kB.
@@ -86,6 +93,33 @@ def by_day(orders: DataFrame) -> DataFrame:
     )
 
 
+def revisions(raw: DataFrame) -> DataFrame:
+    """From raw orders, per business day of booking: the bridge from booked to current GMV.
+
+    An order is booked by its earliest timed version, the one with the least value if several tie.
+    """
+    value = (typed("quantity") * typed("item_price")).alias("value")
+    written = epoch_micros(F.col("_ingestion_time")).alias("micros")
+    booking = F.min(F.when(written.isNotNull(), F.struct(written, value)))
+    orders = with_types(with_history(raw, ORDERS, ["quantity", "item_price"], booking=booking))
+
+    booked = F.coalesce("booking.value", F.lit(0))
+    current = F.when(~is_deleted(), F.coalesce(gross_value(), F.lit(0)))
+    return (
+        orders.where("booking IS NOT NULL")
+        .groupBy(business_day_at(floor_div(F.col("booking.micros"), 1000)).alias("booking_day"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(current != booked).alias("edited_orders"),
+            F.count_if(is_deleted()).alias("cancelled_orders"),
+            money_total(booked).alias("booked_gmv"),
+            money_total(current - booked).alias("edited_gmv"),
+            money_total(F.when(is_deleted(), booked)).alias("cancelled_gmv"),
+            money_total(current).alias("gmv"),
+        )
+    )
+
+
 def by_hour(orders: DataFrame) -> DataFrame:
     """Totals for every hour from the first `placed_at` to the last, with the trailing day's GMV."""
     hour = floor_div(epoch_micros(F.col("placed_at")), HOUR_US).alias("hour")
@@ -202,7 +236,7 @@ def top_products_per_city(
 
 
 def order_value_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Estimated quantiles of the order total per city, sketched in cents so that none is distorted."""
+    """Estimated quantiles of the order total per city, sketched in cents to stay true amounts."""
     valued = with_city(orders.dropna(subset=["total_amount"]), customers)
     cents = (F.col("total_amount") * 100).cast("bigint")
     cities = valued.groupBy("city").agg(

@@ -119,7 +119,7 @@ class OrderHistory:
         return spans.withColumn("shipping_id", F.when(follows_shipment, F.col("shipping_id")))
 
     def _shipment_intervals(self) -> DataFrame:
-        """Each shipment's status over all time: in transit, delivered, or null for anything else."""
+        """Each shipment's status over all time: in transit, delivered, or else null."""
         status = F.when(~F.col("gone") & has_left(), F.col("shipping_status"))
         in_time = self._in_time("shipping_id")
         versions = in_time.previous(

@@ -1,5 +1,6 @@
 """Run the shop's ingest, table and report jobs. Spark settings come from spark-submit."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderwake").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except UsageError as error:

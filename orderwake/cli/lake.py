@@ -1,12 +1,12 @@
 """Commands that maintain a lake."""
 
 from argparse import Action, ArgumentParser, Namespace
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.cli import options
-from orderwake.jobs import dead_letters, lake_maintenance
+from orderwake.jobs import dead_letters, lake_gaps, lake_maintenance
 from orderwake.schemas import topics_of
 from orderwake.sources.lake import Lake, committed, read_line_tree
 from orderwake.sources.store import Store
@@ -33,6 +33,11 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--since", type=datetime.fromisoformat, required=True)
     options.add_output(parser)
 
+    parser = options.add_command(commands, repair_lake)
+    parser.add_argument("--lake", required=True, help="root folder of the lake")
+    options.add_source(parser)
+    parser.add_argument("--since", type=datetime.fromisoformat, required=True)
+
     parser = options.add_command(commands, replay_dead_letters)
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--ingest-date", type=date.fromisoformat, required=True)
@@ -71,7 +76,14 @@ def lake_tables(spark: SparkSession, args: Namespace) -> None:
 def audit_lake(spark: SparkSession, args: Namespace) -> None:
     """Find the hours in which the lake lacks or repeats rows of the source tables."""
     raw_tables = options.source(spark, args).raw_tables()
-    options.deliver(lake_maintenance.audit_gaps(_lines(spark, args), raw_tables, args.since), args)
+    options.deliver(lake_gaps.audit_gaps(_lines(spark, args), raw_tables, args.since), args)
+
+
+def repair_lake(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows that the lake lacks from the source tables."""
+    lake, raw_tables = Lake(spark, args.lake), options.source(spark, args).raw_tables()
+    now = datetime.now(timezone.utc)
+    lake_gaps.repair_gaps(lake, lake.numbered_lines(), raw_tables, args.since, now)
 
 
 def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:

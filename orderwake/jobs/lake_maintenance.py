@@ -1,11 +1,11 @@
-"""Reading, compacting, auditing and cleaning a lake.
+"""Reading, compacting and cleaning a lake.
 
 The input is the lake as numbered lines (see `sources.lake`). The jobs never change it: they write
 their results to a store, from which readers can be switched over.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from orderwake.functions import json
 from orderwake.functions.columns import is_true, sum_or_zero
 from orderwake.functions.dates import parse_day
 from orderwake.functions.rows import from_image, id_column_of, id_in, image_shape
-from orderwake.functions.times import clock_hour, epoch_micros, timestamp_at
 from orderwake.operators.events import EVENT_ORDER, change_events
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.operators.versions import latest, with_types
@@ -24,7 +23,8 @@ from orderwake.sources.files import VERBATIM_LINES
 from orderwake.sources.lake import LAYOUT
 from orderwake.sources.store import Store, Table
 
-REWRITTEN_LINES = Table("lines", partition_by=LAYOUT, format=VERBATIM_LINES)
+COMPACTED_LINES = Table("compacted_lines", partition_by=LAYOUT, format=VERBATIM_LINES)
+CLEANED_LINES = Table("cleaned_lines", partition_by=LAYOUT, format=VERBATIM_LINES)
 CORRUPT_LINES = Table("corrupt_lines")
 ERASED_IDS = Table("erased_ids")
 
@@ -77,7 +77,7 @@ def compact(store: Store, lines: DataFrame, open_from: date) -> DataFrame:
     with store.transaction() as transaction:
         written, corrupt = transaction.replace_all(
             {
-                REWRITTEN_LINES: closed.where(sound).select("line", *LAYOUT).distinct(),
+                COMPACTED_LINES: closed.where(sound).select("line", *LAYOUT).distinct(),
                 CORRUPT_LINES: closed.where(~sound),
             }
         )
@@ -126,44 +126,6 @@ def build_current_tables(store: Store, lines: DataFrame) -> DataFrame:
     return live
 
 
-def audit_gaps(
-    lines: DataFrame, raw_tables: Mapping[Entity, DataFrame], since: datetime
-) -> DataFrame:
-    """Per folder and hour from `since` on, the row versions that the lake lacks, repeats or adds."""
-    in_source = union_all(
-        raw.where(F.col("_ingestion_time") >= timestamp_at(since)).select(
-            F.lit(entity.name).alias("folder"),
-            F.col(entity.id_column).alias("row_id"),
-            epoch_micros(F.col("_ingestion_time")).alias("micros"),
-            F.lit(True).alias("from_source"),
-        )
-        for entity, raw in raw_tables.items()
-    )
-    in_lake = with_records(lines, list(raw_tables), ["_ingestion_time"]).select(
-        "folder",
-        "row_id",
-        F.col("record._ingestion_time").alias("micros"),
-        F.lit(False).alias("from_source"),
-    )
-    expected, copies = F.col("expected"), F.col("copies")
-    return (
-        in_source.unionByName(in_lake.where(F.col("micros") >= epoch_micros(timestamp_at(since))))
-        .where("row_id IS NOT NULL")
-        .groupBy("folder", "row_id", "micros")
-        .agg(
-            F.bool_or("from_source").alias("expected"),
-            F.count_if(~F.col("from_source")).alias("copies"),
-        )
-        .groupBy("folder", clock_hour(F.col("micros")).alias("hour_start"))
-        .agg(
-            F.count_if(expected).alias("source_versions"),
-            F.count_if(copies == 0).alias("missing"),
-            F.count_if(expected & (copies > 1)).alias("doubled"),
-            F.count_if(~expected).alias("unexpected"),
-        )
-    )
-
-
 def erase_deleted(store: Store, lines: DataFrame, records: DataFrame) -> DataFrame:
     """Write the lake without the lines of deleted ids, and the list of those ids; report counts.
 
@@ -183,7 +145,7 @@ def erase_deleted(store: Store, lines: DataFrame, records: DataFrame) -> DataFra
     with store.transaction() as transaction:
         erased = transaction.replace(ERASED_IDS, verdicts.where("gone").select("folder", "row_id"))
         remaining = parsed.join(erased, ["folder", "row_id"], "left_anti")
-        written = transaction.replace(REWRITTEN_LINES, remaining.select("line", *LAYOUT))
+        written = transaction.replace(CLEANED_LINES, remaining.select("line", *LAYOUT))
 
     rows = F.count("*")
     report = _report({"lines_before": (lines, rows), "lines_after": (written, rows)})

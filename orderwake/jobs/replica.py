@@ -96,7 +96,8 @@ def compacted_log(records: DataFrame) -> DataFrame:
 
     The winners are picked on narrow rows; only then are their envelopes fetched by position.
     """
-    details = F.struct(*EVENT_ORDER, "topic", "op", "gone", F.col("after._row_hash").alias("row_hash"))
+    row_hash = F.col("after._row_hash").alias("row_hash")
+    details = F.struct(*EVENT_ORDER, "topic", "op", "gone", row_hash)
     winners = (
         change_events(records, ENTITIES, after=["_row_hash"])
         .groupBy(*EVENT_IDENTITY)

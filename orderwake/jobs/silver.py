@@ -31,12 +31,12 @@ def to_silver(raw: DataFrame, entity: Entity) -> DataFrame:
     return with_types(rows.withColumn("failed_columns", failed))
 
 
-def load_silver(store: Store, raw_tables: Mapping[Entity, DataFrame]) -> None:
-    """Replace the silver tables of the given entities together, setting rows without an id aside."""
-    contents = {}
+def load_silver(store: Store, raw_tables: Mapping[Entity, DataFrame]) -> list[DataFrame]:
+    """Replace the silver tables together and return them. Rows without an id are set aside."""
+    typed, set_aside = {}, {}
     for entity, unchecked in raw_tables.items():
         raw = entity.check(unchecked)
-        contents[silver_table(entity)] = to_silver(raw, entity)
-        contents[quarantine_table(entity)] = raw.where(F.col(entity.id_column).isNull())
+        typed[silver_table(entity)] = to_silver(raw, entity)
+        set_aside[quarantine_table(entity)] = raw.where(F.col(entity.id_column).isNull())
     with store.transaction() as transaction:
-        transaction.replace_all(contents)
+        return transaction.replace_all(typed | set_aside)[: len(typed)]

@@ -44,7 +44,9 @@ def _log_gap(value: Column, expected: Column) -> Column:
     return F.asinh(value.cast("double")) - F.asinh(expected.cast("double"))
 
 
-def anomaly_scores(priced_orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
+def anomaly_scores(
+    priced_orders: DataFrame, payments: DataFrame, shipments: DataFrame
+) -> DataFrame:
     """Score `orders_with_list_price`: `score`, its `main_signal`, and each signal's part."""
     total = F.col("total_amount")
     signals = {
@@ -71,7 +73,7 @@ def anomaly_scores(priced_orders: DataFrame, payments: DataFrame, shipments: Dat
         staged.select("order_id", *[it.alias(name) for name, it in (signals | findings).items()])
     )
     quartiles = measured.agg(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in signals]
+        *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in signals]
     ).first()
 
     def distance(name: str) -> Column:

@@ -33,7 +33,7 @@ def with_features(shipments: DataFrame) -> DataFrame:
         "weekday": F.dayofweek(F.col("departed_at").cast("date")),
     }
     labels = {name: F.coalesce(it.cast("string"), F.lit("")) for name, it in categories.items()}
-    hasher = FeatureHasher(inputCols=list(labels), outputCol="features", numFeatures=FEATURE_BUCKETS)
+    hasher = FeatureHasher(inputCols=[*labels], outputCol="features", numFeatures=FEATURE_BUCKETS)
     return hasher.transform(shipments.withColumns(labels))
 
 

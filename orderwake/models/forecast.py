@@ -42,7 +42,7 @@ def relative_outlook(history: np.ndarray, horizon: int) -> np.ndarray:
 def forecast_gmv(
     orders: DataFrame, products: DataFrame, first_day: date, last_day: date, horizon: int
 ) -> DataFrame:
-    """Learn from `first_day` to `last_day`, and set the next days' forecasts beside what happened."""
+    """Learn from `first_day` to `last_day`; set the next days' forecasts beside what happened."""
     day = F.col("day")
     training_days = (last_day - first_day).days + 1
     daily = checkpoint(

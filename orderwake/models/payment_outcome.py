@@ -39,7 +39,7 @@ def with_outcome(
 
 
 def with_features(orders: DataFrame, records: DataFrame, counted: Column) -> DataFrame:
-    """Add `features`. Where an order is `counted` in its customer's record, it is taken out again."""
+    """Add `features`. An order that is `counted` in its customer's record is taken out again."""
 
     def others(name: str, own: Column) -> Column:
         return F.coalesce(F.col(name) - (counted & own).cast("int"), F.lit(0))

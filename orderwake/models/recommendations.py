@@ -82,7 +82,7 @@ def best(scored: DataFrame, measure: str, size: int) -> DataFrame:
 
 
 def hit_rates(lists: dict[str, DataFrame], earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Among returning customers who bought something new, the share whose list held such a product."""
+    """Among returning customers who bought something new, the share whose list held it."""
     wishes = later.join(earlier.select("customer_id").distinct(), "customer_id", "left_semi")
     for name, listed in lists.items():
         found = listed.select("customer_id", "product_id", F.lit(True).alias(name))
@@ -95,7 +95,7 @@ def hit_rates(lists: dict[str, DataFrame], earlier: DataFrame, later: DataFrame)
 
 
 def recommend(store: Store, purchases: DataFrame, train_before: datetime, size: int) -> DataFrame:
-    """Store lists learned from the earlier `first_purchases`, and their hit rate on the later ones."""
+    """Store lists learned from the earlier `first_purchases`, and their hit rate on the rest."""
     purchases = checkpoint(purchases)
     is_earlier = F.col("placed_at") < timestamp_at(train_before)
     earlier, later = purchases.where(is_earlier), purchases.where(~is_earlier)

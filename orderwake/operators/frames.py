@@ -24,3 +24,11 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all `frames`, matched by column name; with `fill_missing`, null for the rest."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
+
+
+def union_of_records(frames: Iterable[DataFrame]) -> DataFrame:
+    """`union_all` for rows whose `value` is yet to be parsed.
+
+    Catalyst would plan and compile the parsing anew for each frame; a generator keeps it above.
+    """
+    return with_parsed(union_all(frames, fill_missing=True), value=F.col("value"))

@@ -47,7 +47,8 @@ def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(draw), end).alias("number"), F.col(end).alias("holder"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.least(*tickets).alias("ticket"), F.explode(F.array("a", "b")).alias("node"))
+    both_ends = F.explode(F.array("a", "b")).alias("node")
+    offers = edges.select(F.least(*tickets).alias("ticket"), both_ends)
     return offers.groupBy("node").agg(F.min("ticket")["holder"].alias("component"))
 
 

@@ -16,7 +16,7 @@ QUANTILE_SKETCH_SIZE = 4096
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
-    """Each group's first `size` rows with their `rank_no`. Tasks cut their share before the shuffle."""
+    """Each group's first `size` rows with `rank_no`. Tasks cut their share before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
 

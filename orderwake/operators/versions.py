@@ -48,22 +48,29 @@ def last_versions(
     return latest(identified, keys, _version_order(entity, columns)).select(*kept)
 
 
+def with_history(
+    raw: DataFrame, entity: Entity, columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Like `last_versions`, with `aggregates` over all versions of the id from the same pass."""
+    newest = F.max(F.struct(*_version_order(entity, columns))).alias("newest")
+    return (
+        raw.where(F.col(entity.id_column).isNotNull())
+        .groupBy(entity.id_column)
+        .agg(newest, *[value.alias(name) for name, value in aggregates.items()])
+        .select(entity.id_column, "newest.*", *aggregates)
+    )
+
+
 def current_rows(
     raw: DataFrame, entity: Entity, columns: Sequence[str] | None = None, **over_history: Column
 ) -> DataFrame:
     """The id and `columns` (default: all) of each id's last version, unless that is a deletion.
 
-    `over_history` names aggregates over all versions of the id, computed in the same pass.
+    `over_history` names aggregates over all versions of the id.
     """
     wanted = entity.columns if columns is None else [*dict.fromkeys([entity.id_column, *columns])]
     if over_history:
-        newest = F.max(F.struct(*_version_order(entity, wanted))).alias("newest")
-        last = (
-            raw.where(F.col(entity.id_column).isNotNull())
-            .groupBy(entity.id_column)
-            .agg(newest, *[value.alias(name) for name, value in over_history.items()])
-            .select(entity.id_column, "newest.*", *over_history)
-        )
+        last = with_history(raw, entity, wanted, **over_history)
     else:
         last = last_versions(raw, entity, wanted)
     return last.where(~is_deleted()).select(*wanted, *over_history)
@@ -75,5 +82,6 @@ def with_types(rows: DataFrame) -> DataFrame:
 
 
 def placed_orders(raw: DataFrame, *columns: str) -> DataFrame:
-    """Current orders with their typed `columns` and `placed_at`, the time of their first version."""
-    return with_types(current_rows(raw, ORDERS, columns or None, placed_at=F.min("_ingestion_time")))
+    """Current orders with their typed `columns` and `placed_at`, their first version's time."""
+    orders = current_rows(raw, ORDERS, columns or None, placed_at=F.min("_ingestion_time"))
+    return with_types(orders)

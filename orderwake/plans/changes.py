@@ -36,6 +36,11 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lag_percentiles(ShopData(spark, data_dir).log.read(topics=None))
 
 
+def delivery_stalls(spark: SparkSession, data_dir: str, min_minutes: int = 60) -> DataFrame:
+    """The times in which a topic fell silent although its rows went on changing."""
+    return delivery.stalls(ShopData(spark, data_dir).changes(), min_minutes)
+
+
 def hot_change_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The few rows that flood a topic with changes."""
     return delivery.hot_keys(ShopData(spark, data_dir).log.scan(topics_of()), share)
@@ -71,3 +76,14 @@ def changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost changes: events whose before image isn't what the previous event left."""
     return changes.chain_breaks(ShopData(spark, data_dir).changes())
+
+
+def change_ordering_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a consumer would get wrong by applying changes in the order of arrival."""
+    return changes.ordering_hazards(ShopData(spark, data_dir).changes())
+
+
+def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's snapshot reads against the source tables: matching, differing and missing rows."""
+    shop = ShopData(spark, data_dir)
+    return changes.snapshot_agreement(shop.changes(), shop.raw_tables())

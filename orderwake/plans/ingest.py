@@ -1,18 +1,18 @@
 """Runs of the ingest job over an archived log. Each returns what it reads back from the lake."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import case_of
+from orderwake.functions.rows import id_in
 from orderwake.functions.times import timestamp_at
 from orderwake.jobs import capture, dead_letters
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.schemas import DATABASES, ENTITIES, LOG_POSITION
 from orderwake.session import new_folder
-from orderwake.sources.change_log import in_batches, replay
 from orderwake.sources.lake import Lake, line_counts, with_line_fields
 from orderwake.sources.shop import ShopData
 from orderwake.sources.store import Store
@@ -43,19 +43,18 @@ def _new_job(spark: SparkSession, ingest_date: date) -> tuple[Lake, IngestConfig
 def lake_ingest_stream(
     spark: SparkSession, data_dir: str, ingest_date: date = LOG_START.date()
 ) -> DataFrame:
-    """The main job: stream five change topics into a JSON-lines folder per table; one row per line."""
+    """The main job: stream five change topics into a folder of JSON lines per table."""
     lake, config = _new_job(spark, ingest_date)
     run_ingest(ShopData(spark, data_dir).log, lake, config)
     fields = F.col("fields")
-    lines = with_line_fields(lake.read(), "op", "db", "table_name", "_ingest_date", "_row_hash")
-    return lines.select(
+    return with_parsed(lake.read(), fields=F.from_json("line", "map<string,string>")).select(
         "folder",
         *[fields[name].alias(name) for name in ("op", "db", "table_name")],
         fields["_ingest_date"].alias("ingest_date"),
-        "business_date",
+        fields["date"].alias("business_date"),
         fields["_row_hash"].alias("row_hash"),
-        "row_id",
-        F.size(F.array_distinct(F.json_object_keys("line"))).alias("field_count"),
+        id_in(fields, F.col("folder")).alias("row_id"),
+        F.size(F.array_distinct(F.map_keys(fields))).alias("field_count"),
         "line",
     )
 
@@ -63,7 +62,7 @@ def lake_ingest_stream(
 def lake_ingest_from_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = datetime(2026, 3, 8)
 ) -> DataFrame:
-    """Start the ingest job on a log that already holds records, taking only what comes afterwards."""
+    """Start the ingest job on a log that already holds records, taking only what comes later."""
     lake, config = _new_job(spark, first_start.date())
     log = replace(ShopData(spark, data_dir).log, present=first_start)
     run_ingest(log, lake, replace(config, from_start=False))
@@ -75,7 +74,7 @@ def lake_ingest_restart(
 ) -> DataFrame:
     """Stop the ingest job and resume it twice from its checkpoint; no record is lost or doubled."""
     lake, config = _new_job(spark, LOG_START.date())
-    for log in replay(ShopData(spark, data_dir).changes(), [restart]):
+    for log in ShopData(spark, data_dir).log.replay([restart]):
         run_ingest(log, lake, config)
         config = replace(config, ingest_date=restart.date())
     run_ingest(log, lake, config)
@@ -109,7 +108,7 @@ def lake_backfill_rerun(
     normal_from: datetime = datetime(2026, 3, 10, 12),
     hour: int = 6,
 ) -> DataFrame:
-    """Backfill, twice, the day on which the normal job started late, leaving that job's lines alone."""
+    """Backfill, twice, the day on which the normal job started late, leaving its lines alone."""
     shop, day = ShopData(spark, data_dir), normal_from.date()
     lake, config = _new_job(spark, day)
     seen = shop.log.stream(config.topics).where(F.col("record_ts") >= timestamp_at(normal_from))
@@ -119,7 +118,9 @@ def lake_backfill_rerun(
     return line_counts(lake.read(), ["folder", "origin"])
 
 
-def snapshot_publish(spark: SparkSession, data_dir: str, taken_at: datetime = LOG_START) -> DataFrame:
+def snapshot_publish(
+    spark: SparkSession, data_dir: str, taken_at: datetime = LOG_START
+) -> DataFrame:
     """Publish every row of the five source tables as a read event; one row per envelope."""
     raw_tables = ShopData(spark, data_dir).raw_tables()
     published = capture.publish_snapshot(Store.fresh(spark, "snapshot"), raw_tables, taken_at)
@@ -160,15 +161,17 @@ def dead_letter_replay(
     """Add the dropped records that only lacked the payload wrapper to the lake, once."""
     store, lake = Store.fresh(spark, "dead_letters"), Lake(spark, new_folder(spark, "lake"))
     dead_letters.capture_dead_letters(store, ShopData(spark, data_dir).changes())
-    recovered = dead_letters.replay_dead_letters(lake, dead_letters.read_dead_letters(store), ingest_date)
-    return with_line_fields(recovered).select(*LOG_POSITION, "folder", "op", "row_id", "business_date")
+    letters = dead_letters.read_dead_letters(store)
+    recovered = with_line_fields(dead_letters.replay_dead_letters(lake, letters, ingest_date))
+    return recovered.select(*LOG_POSITION, "folder", "op", "row_id", "business_date")
 
 
-def stream_batch_progress(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_batch_progress(spark: SparkSession, data_dir: str, weeks: int = 3) -> DataFrame:
     """The ingest job's health per batch: speed, duration, unread records and checkpoint age."""
     lake, config = _new_job(spark, LOG_START.date())
-    log = in_batches(ShopData(spark, data_dir).changes(), batches)
     store = Store.fresh(spark, "progress")
-    (query,) = start_ingest(log, lake, config)
-    record_progress(query, log, config.topics, store)
+    pauses = [LOG_START + timedelta(weeks=week) for week in range(1, weeks)]
+    for log in ShopData(spark, data_dir).log.replay(pauses):
+        (query,) = start_ingest(log, lake, config)
+        record_progress(query, log, config.topics, store)
     return store.read(PROGRESS)

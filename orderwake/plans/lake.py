@@ -5,14 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.jobs import lake_maintenance
+from orderwake.jobs import lake_gaps, lake_maintenance
 from orderwake.schemas import ORDERS
+from orderwake.session import new_folder
+from orderwake.sources.lake import Lake, line_counts
 from orderwake.sources.shop import ShopData
 from orderwake.sources.store import Store
 
+LAKE_START = datetime(2026, 2, 22)
+
 
 def lake_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's orders as typed rows, skipping unfinished files and setting corrupt lines aside."""
+    """The lake's orders as typed rows, without unfinished files; corrupt lines are set aside."""
     lines = ShopData(spark, data_dir).lake_lines()
     return lake_maintenance.read_folder(Store.fresh(spark, "quarantine"), lines, ORDERS).select(
         "ingest_date",
@@ -31,7 +35,7 @@ def lake_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_compaction(
     spark: SparkSession, data_dir: str, open_from: date = date(2026, 2, 27)
 ) -> DataFrame:
-    """Rewrite the small files of closed ingest dates into few, without repeated or corrupt lines."""
+    """Rewrite closed ingest dates' small files into few, without repeated or corrupt lines."""
     lines = ShopData(spark, data_dir).lake_lines()
     return lake_maintenance.compact(Store.fresh(spark, "compacted_lake"), lines, open_from)
 
@@ -49,12 +53,22 @@ def lake_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lake_gap_audit(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 2, 22)
-) -> DataFrame:
+def lake_gap_audit(spark: SparkSession, data_dir: str, since: datetime = LAKE_START) -> DataFrame:
     """The lake against the source tables, per hour: what was lost or written twice."""
     shop = ShopData(spark, data_dir)
-    return lake_maintenance.audit_gaps(shop.lake_lines(), shop.raw_tables(), since)
+    return lake_gaps.audit_gaps(shop.lake_lines(), shop.raw_tables(), since)
+
+
+def lake_gap_repair(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = LAKE_START,
+    now: datetime = datetime(2026, 3, 1),
+) -> DataFrame:
+    """Fill the lake's gaps from the source tables, for changes that the log no longer holds."""
+    shop, lake = ShopData(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    added = lake_gaps.repair_gaps(lake, shop.lake_lines(), shop.raw_tables(), since, now)
+    return line_counts(added, ["folder", "business_date"])
 
 
 def lake_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

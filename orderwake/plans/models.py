@@ -23,7 +23,7 @@ TRAIN_BEFORE = datetime(2026, 2, 10)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored mapping of accounts to clusters, linked by shared emails, phones or identity tokens."""
+    """A stored mapping of accounts to clusters that share emails, phones or identity tokens."""
     customers = ShopData(spark, data_dir).current(CUSTOMER, *network.IDENTIFYING_COLUMNS)
     return stored(network.identity_clusters(customers), "identity_clusters")
 
@@ -63,7 +63,7 @@ def gmv_forecast(
     last_day: date = date(2026, 2, 21),
     horizon: int = 7,
 ) -> DataFrame:
-    """A stored forecast of daily GMV per category for the week after training, beside the actuals."""
+    """A stored forecast of the coming week's daily GMV per category, beside what happened."""
     shop = ShopData(spark, data_dir)
     orders, products = shop.current(ORDERS), shop.current(PRODUCT, "category")
     return stored(forecast.forecast_gmv(orders, products, first_day, last_day, horizon), "forecast")

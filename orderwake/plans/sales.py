@@ -19,6 +19,11 @@ def gmv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.by_day(ShopData(spark, data_dir).current(ORDERS))
 
 
+def gmv_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's booked GMV was later edited or cancelled."""
+    return sales.revisions(ShopData(spark, data_dir).raw(ORDERS))
+
+
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per hour in which the orders were placed, as a series without holes."""
     return sales.by_hour(ShopData(spark, data_dir).placed_orders())
@@ -83,7 +88,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def buyer_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and trailing-week distinct buyers per category, estimated from stored daily sketches."""
+    """Distinct buyers per category, by day and trailing week, estimated from stored sketches."""
     shop = ShopData(spark, data_dir)
     orders = shop.current(ORDERS, "date", "customer_id", "product_id")
     sketches = sales.buyer_sketches(orders, shop.current(PRODUCT, "category"))

@@ -54,7 +54,8 @@ def standalone(sql: str) -> str:
                 used[name] = shared[name]
 
     collect(sql)
-    relations = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in {**used, "result": sql}.items())
+    used["result"] = sql
+    relations = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in used.items())
     return _expanded(f"WITH {relations}\nSELECT * FROM result")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.operators.events import EVENT_IDENTITY
 from orderwake.schemas import CUSTOMER, PRODUCT
 from orderwake.session import new_folder
-from orderwake.sources.change_log import in_batches, replay
 from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
 from orderwake.streaming.runtime import StreamJob
@@ -24,7 +23,7 @@ def _run(spark: SparkSession, data_dir: str, kind: type[StreamJob], *inputs) ->
 def _run_twice(spark: SparkSession, data_dir: str, kind: type[StreamJob], *inputs) -> DataFrame:
     """Stop the job once it has read the log up to `RESTART`; a new one resumes from its folder."""
     folder = new_folder(spark, "stream")
-    for log in replay(ShopData(spark, data_dir).changes(kind.entities), [RESTART]):
+    for log in ShopData(spark, data_dir).log.replay([RESTART]):
         job = kind(spark, folder, *inputs)
         job.start(log, follow=False).awaitTermination()
     return job.result()
@@ -82,10 +81,9 @@ def stream_approx_active_orders(spark: SparkSession, data_dir: str) -> DataFrame
     return _run(spark, data_dir, sales.ActiveOrders)
 
 
-def stream_provisional_gmv(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def stream_provisional_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional hourly totals with bounded state: windows close, and later sales are dropped."""
-    job = sales.ProvisionalGmv(spark, new_folder(spark, "stream"))
-    return job.catch_up(in_batches(ShopData(spark, data_dir).changes(job.entities), batches))
+    return _run_twice(spark, data_dir, sales.ProvisionalGmv)
 
 
 def stream_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:

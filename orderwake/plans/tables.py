@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.jobs import bronze, capture, customer_history, daily_sales, replica, sales_mart
-from orderwake.jobs.silver import load_silver, silver_table
+from orderwake.jobs.silver import load_silver
 from orderwake.operators.frames import union_all
 from orderwake.operators.versions import with_types
 from orderwake.schemas import (
@@ -57,7 +57,7 @@ def bronze_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_orders_insert(
     spark: SparkSession, data_dir: str, source_system: str = "bulk_load"
 ) -> DataFrame:
-    """Insert new orders as the shop does: derive the amounts, hash the row and fill the defaults."""
+    """Insert new orders as the shop does: derive the amounts, hash the row, fill the defaults."""
     requests = ShopData(spark, data_dir).raw(ORDERS).where("_op_type = 'I'")
     requests = requests.select(*ORDERS.business_columns).drop("subtotal", "total_amount")
     database = _new_database(spark, LIVE_DATABASE)
@@ -78,8 +78,7 @@ def bronze_orders_insert(
 
 def _silver(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
     shop, store = ShopData(spark, data_dir), Store.fresh(spark, "silver")
-    load_silver(store, {entity: shop.as_stored(entity.table) for entity in entities})
-    return [store.read(silver_table(entity)) for entity in entities]
+    return load_silver(store, {entity: shop.as_stored(entity.table) for entity in entities})
 
 
 def silver_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def silver_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw customers into a typed table with one row per customer, flagging unreadable dates."""
+    """Load raw customers into a typed table with one row each, flagging unreadable dates."""
     (customers,) = _silver(spark, data_dir, CUSTOMER)
     shown = customers.drop("name_id", "place_of_birth", "gender", "phone")
     return shown.withColumnRenamed("date", "business_day")
@@ -170,7 +169,8 @@ def payments_as_of(
 ) -> DataFrame:
     """Restore the payments table as it stood at a past moment."""
     shop, store = ShopData(spark, data_dir), Store.fresh(spark, "restored")
-    restored = replica.restore(store, PAYMENTS, shop.raw(PAYMENTS), shop.changes([PAYMENTS]), moment)
+    raw, records = shop.raw(PAYMENTS), shop.changes([PAYMENTS])
+    restored = replica.restore(store, PAYMENTS, raw, records, moment)
     return with_types(
         restored.select("payment_id", "order_id", "payment_method", "payment_status", "amount")
     )
@@ -179,7 +179,7 @@ def payments_as_of(
 def change_capture_diff(
     spark: SparkSession, data_dir: str, captured_at: datetime = datetime(2026, 3, 1)
 ) -> DataFrame:
-    """Write the insert, update and delete events that turn the staging orders into the live ones."""
+    """Write the inserts, updates and deletes that turn the staging orders into the live ones."""
     shop = ShopData(spark, data_dir)
     old, new = shop.as_stored(shop.STAGING_ORDERS), shop.as_stored(ORDERS.table)
     events = capture.diff_changes(old, new, ORDERS, captured_at).select(

@@ -1,18 +1,19 @@
 """The change log, from Kafka or from Parquet files. Both give rows of `LOG_SCHEMA`."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import datetime, timezone
+from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import epoch_millis, from_instant, millis_at, timestamp_at
+from orderwake.functions.times import from_instant, millis_at, timestamp_at
+from orderwake.operators.frames import union_of_records
 from orderwake.operators.joins import broadcast_if_small
 from orderwake.schemas import LOG_PARTITION, LOG_SCHEMA
-from orderwake.session import checkpoint, new_folder
+from orderwake.session import checkpoint
 from orderwake.sources.files import Location
 from orderwake.sources.store import Store, Table
 
@@ -20,11 +21,15 @@ from orderwake.sources.store import Store, Table
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 BATCH_RECORDS_PER_CORE = 1_000_000
 
+# A Kafka partition that holds most of the records is still read by many tasks of this size.
+RECORDS_PER_TASK = 100_000
+
 # From a progress report's entry for the source and the records read so far to those left to read.
 Backlog = Callable[[dict, int], int]
 
-# Spark cuts a file into pieces no smaller than this.
+# Spark cuts a file into pieces no smaller than this, though a far smaller one is worth a task.
 _SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 512 * 1024
 
 _START_POSITIONS = Table("start_positions")
 
@@ -62,7 +67,6 @@ class FileLog:
     spark: SparkSession
     path: str
     present: datetime | None = None
-    files_per_batch: int | None = None
 
     def scan(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The records of `topics`, or of all, for work that is too light to be worth spreading."""
@@ -99,55 +103,55 @@ class FileLog:
         held = self.scan(topics).count()
         return lambda source, records_read: held - records_read
 
-    def append(self, records: DataFrame) -> None:
-        """Deliver records to the log's folder."""
-        records.select(*LOG_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
+    def replay(self, pauses: Sequence[datetime]) -> Iterator["FileLog"]:
+        """The archive as a stream found it at each pause, and then whole. Nothing is copied."""
+        for delivered in range(1, len(pauses) + 2):
+            yield _ReplayedLog(self.spark, self.path, pauses=pauses, delivered=delivered)
 
     def _stream(self, topics: Sequence[str]) -> DataFrame:
-        reader = self.spark.readStream.schema(LOG_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
-            cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        return self._files().where(F.col("topic").isin(*topics))
+
+    def _files(self, named: str = "*") -> DataFrame:
+        batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a folder or a pattern, but not a file's name.
         folder, slash, name = self.path.rpartition("/")
         single_file = Location(self.spark, self.path).is_file()
         pattern = f"{folder}{slash}{{{name}}}" if single_file else self.path
-        return reader.parquet(pattern).where(F.col("topic").isin(*topics))
+        return reader.parquet(pattern, pathGlobFilter=named)
 
     def _spread(self, records: DataFrame) -> DataFrame:
-        """Deal `records` out to all cores if the log is one file that is too small to split.
+        """Deal `records` out to more cores if the log is one file that is too small to split.
 
-        Envelopes compress so well that such a file still holds seconds of parsing.
+        Envelopes compress so well that such a file can still hold seconds of parsing.
         """
-        cores, file = self.spark.sparkContext.defaultParallelism, Location(self.spark, self.path)
-        too_small = file.is_file() and file.size() < cores * _SPLIT_BYTES // 2
-        return records.repartition(cores, "offset_no") if too_small else records
+        file = Location(self.spark, self.path)
+        size = file.size() if file.is_file() else 0
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+        splits = size // _SPLIT_BYTES + 1
+        return records.repartition(tasks, "offset_no") if tasks >= 2 * splits else records
 
 
-def replay(records: DataFrame, pauses: Sequence[datetime]) -> Iterator[FileLog]:
-    """Deliver archived records, unchanged, to a new log: up to each pause, and then the rest.
+@dataclass(frozen=True, kw_only=True)
+class _ReplayedLog(FileLog):
+    """An archive of which a stream sees only the first `delivered` periods between `pauses`.
 
-    The log is yielded after each delivery, so that a job can be run on it as it was at the time.
+    Each period is a file source of its own, which finds no files until the period is delivered.
     """
-    log = FileLog(records.sparkSession, new_folder(records.sparkSession, "replayed_log"))
-    for pause in pauses:
-        is_due = F.col("record_ts") < timestamp_at(pause)
-        log.append(records.where(is_due))
-        yield log
-        records = records.where(~is_due)
-    log.append(records)
-    yield log
 
+    pauses: Sequence[datetime]
+    delivered: int
 
-def in_batches(records: DataFrame, batches: int) -> FileLog:
-    """Archived records as a log that a stream takes in time order, in about `batches` steps."""
-    times = records.select(epoch_millis(F.col("record_ts")).alias("millis"))
-    cuts = times.approxQuantile("millis", [step / batches for step in range(1, batches)], 0.01)
-    *_, log = replay(records, [datetime.fromtimestamp(cut / 1000, timezone.utc) for cut in cuts])
-    files = [name for name in Location(log.spark, log.path).names() if name.endswith(".parquet")]
-    return replace(log, files_per_batch=math.ceil(len(files) / batches))
+    def _stream(self, topics: Sequence[str]) -> DataFrame:
+        periods = []
+        for number, (start, end) in enumerate(pairwise([None, *self.pauses, None])):
+            records = self._files("*" if number < self.delivered else "_undelivered")
+            if start:
+                records = records.where(F.col("record_ts") >= timestamp_at(start))
+            if end:
+                records = records.where(F.col("record_ts") < timestamp_at(end))
+            periods.append(records)
+        return union_of_records(periods).where(F.col("topic").isin(*topics))
 
 
 @dataclass(frozen=True)
@@ -195,9 +199,7 @@ class KafkaLog:
         subscription = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
-            # Without these, a partition that holds most of the records would be a single task.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            "maxRecordsPerPartition": str(BATCH_RECORDS_PER_CORE),
+            "maxRecordsPerPartition": str(RECORDS_PER_TASK),
         }
         return subscription | position | self.options
 

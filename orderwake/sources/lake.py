@@ -3,6 +3,7 @@
     <root>/normal/folder=orders/ingest_date=2026-03-01/*.json     the streaming ingest job
     <root>/backfill/<day>/...                                     the last backfill of that day
     <root>/replay/...                                             recovered dead letters
+    <root>/repair/...                                             lost rows, read from the source
 
 Each writer has an area of its own with the same `folder=/ingest_date=` layout, so a backfill can
 replace itself while the streaming job runs, and neither can harm the other's lines.
@@ -63,6 +64,9 @@ class Lake:
     def replay_store(self) -> Store:
         return Store(self.spark, f"{self.root}/replay")
 
+    def repair_store(self) -> Store:
+        return Store(self.spark, f"{self.root}/repair")
+
     def read(self) -> DataFrame:
         """Every `line` with its `folder`, `ingest_date` and `origin`."""
         areas = [lines.withColumn("origin", F.lit(origin)) for origin, lines in self._areas()]
@@ -85,7 +89,7 @@ class Lake:
     def _areas(self) -> list[tuple[str, DataFrame]]:
         days = Location(self.spark, f"{self.root}/backfill").names()
         stores = [("backfill", self.backfill_store(day)) for day in days]
-        stores.append(("replay", self.replay_store()))
+        stores += [("replay", self.replay_store()), ("repair", self.repair_store())]
         areas = [(origin, store.read(LINES)) for origin, store in stores if store.has(LINES)]
         if self._has_streamed():
             areas.append(("normal", self._streamed().where(F.col("folder") != DEAD_LETTER_FOLDER)))

@@ -12,6 +12,7 @@ operations. A store has one writer at a time.
 """
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -28,6 +29,8 @@ from orderwake.operators.versions import latest
 from orderwake.session import new_folder, run_together
 from orderwake.sources.files import PARQUET, FileFormat, Location, read_lines
 
+logger = logging.getLogger(__name__)
+
 Merge = Callable[[DataFrame], DataFrame]
 
 # The column that tells a merge function which of two rows was stored later.
@@ -145,6 +148,7 @@ class Store:
         yield Transaction(self, draft)
         path = self._commit_path(draft)
         Location(self.spark, path).publish_text(json.dumps(draft))
+        logger.info("Published commit %d of %s", draft["number"], self.root)
         self._commit = draft
         self._own_paths[path] = None
         self._remove_expired()

@@ -20,6 +20,7 @@ from orderwake.operators.envelopes import (
     lake_line,
     with_wrappers,
 )
+from orderwake.operators.frames import union_of_records
 from orderwake.schemas import Entity, topics_of
 from orderwake.sources.change_log import ChangeLog
 from orderwake.sources.files import JSON_LINES
@@ -125,9 +126,7 @@ def ingest_with_snapshot(
     """
     snapshots = Store(lake.spark, f"{config.checkpoint}/snapshot")
     publish_snapshot(snapshots, raw_tables, taken_at)
-    records = log.stream(config.topics).unionByName(
-        stream_snapshot(snapshots), allowMissingColumns=True
-    )
+    records = union_of_records([stream_snapshot(snapshots), log.stream(config.topics)])
     await_all(stream_to_lake(records, lake, config))
 
 

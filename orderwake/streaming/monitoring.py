@@ -83,7 +83,7 @@ def record_progress(
 def _progress_rows(
     reports: list[dict], log: ChangeLog, topics: tuple[str, ...], notes: dict
 ) -> list[tuple]:
-    """One row per report. `notes` carries the running figures from one call, and run, to the next."""
+    """One row per report. `notes` carries the running figures over to later calls and runs."""
     backlog = log.backlog(topics)
     rows = []
     for report in reports:

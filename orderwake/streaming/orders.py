@@ -89,7 +89,7 @@ class OrderStages(_StageStream):
 class StageTransitions(_StageStream):
     """Every order's stage changes in event time. A late event rewrites its orders' transitions."""
 
-    events = Table("row_versions", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms"], EVENT_ORDER))
+    events = Table("versions", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms"], EVENT_ORDER))
     results = Table("stage_transitions", merge=replace_groups("order_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -181,7 +181,8 @@ class EnrichedSales(HistoryStream):
 
     @staticmethod
     def _first_times(events: DataFrame) -> DataFrame:
-        return broadcast_if_small(checkpoint(events.groupBy("id").agg(F.min("ts_ms").alias("since"))))
+        times = events.groupBy("id").agg(F.min("ts_ms").alias("since"))
+        return broadcast_if_small(checkpoint(times))
 
 
 class PaymentMatches(HistoryStream):
@@ -254,13 +255,14 @@ class StalledShipments(HistoryStream):
         moves = events.where(self._has(IN_TRANSIT) | self._has(DELIVERED))
         delivered = F.min(F.when(self._has(DELIVERED) & (ts_ms >= transit), ts_ms))
         deadline = shifted(transit, self.allowed_ms)
+        is_due = deadline < self._clock(events)
         return (
             lookup(moves, departures, "shipping_id", "inner")
             .groupBy("shipping_id", transit)
             .agg(
                 deadline.alias("deadline_ts_ms"),
                 delivered.alias("delivered_ts_ms"),
-                ((deadline < self._clock(events)) & ~is_true(delivered <= deadline)).alias("stalled"),
+                (is_due & ~is_true(delivered <= deadline)).alias("stalled"),
             )
         )
 

@@ -1,5 +1,6 @@
 """What the streaming jobs share: triggers, checkpoints and exactly-once table updates."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from orderwake.sources.change_log import ChangeLog
 from orderwake.sources.files import Location
 from orderwake.sources.store import Store, Table, Transaction
 
+logger = logging.getLogger(__name__)
+
 COMMIT_INTERVAL = "5 seconds"
 
 _SETTINGS_LOCK = Lock()
@@ -103,7 +106,8 @@ class StreamJob(ABC):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """`merge` a batch in one transaction, unless the tables already have it."""
         if batch_id == self.last_batch:
-            # The tables have this batch, but Spark's own state advances only if it is computed.
+            logger.info("%s already has batch %d", self.store.root, batch_id)
+            # Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         due = 0 if self.last_batch is None else self.last_batch + 1
@@ -152,9 +156,12 @@ class HistoryStream(StreamJob):
         arrived = transaction.append(self.events, self.events.merge(batch))
         if not self.store.has(self.events):
             transaction.replace(self.results, self.compute(arrived))
-        elif self.store.size(self.events) < transaction.size(self.events) * (1 - self.rebuild_share):
+        elif self._new_share(transaction) > self.rebuild_share:
             events = transaction.replace(self.events, transaction.read(self.events))
             transaction.replace(self.results, self.compute(events))
         else:
             needed = self.affected(arrived, self.store.unmerged(self.events))
             transaction.append(self.results, self.compute(checkpoint(self.events.merge(needed))))
+
+    def _new_share(self, transaction: Transaction) -> float:
+        return 1 - self.store.size(self.events) / max(transaction.size(self.events), 1)

@@ -22,7 +22,9 @@ SCHEMAS = {
     **{entity.table: entity.schema for entity in ENTITIES},
     "staging_orders_raw": ORDERS.schema,
     "change_log": LOG_SCHEMA,
-    "lake_lines": StructType().add("file_path", "string").add("line_no", "long").add("line", "string"),
+    "lake_lines": (
+        StructType().add("file_path", "string").add("line_no", "long").add("line", "string")
+    ),
 }
 
 
@@ -67,7 +69,8 @@ def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(_arrow((dict(zip(struct.names, it)) for it in rows), struct), struct)
+    named = (dict(zip(struct.names, row)) for row in rows)
+    return spark.createDataFrame(_arrow(named, struct), struct)
 
 
 def bronze_frame(spark: SparkSession, entity: Entity, rows: Iterable[dict]) -> DataFrame:
@@ -113,17 +116,21 @@ class TangledShop:
         pick, records, ends = self.random.choice, [], {}
         for _ in range(size):
             entity = pick(ENTITIES)
-            made = START + timedelta(days=pick(range(0, 14, 2)), minutes=pick([0, 5, 61, 1020, 1440]))
-            topic = self._mostly([entity.topic()], [entity.topic("data_staging"), "beat", "a.b.c.d"])
+            days, minutes = pick(range(0, 14, 2)), pick([0, 5, 61, 1020, 1440])
+            made = START + timedelta(days=days, minutes=minutes)
+            other_topics = [entity.topic("data_staging"), "beat", "a.b.c.d"]
+            topic = self._mostly([entity.topic()], other_topics)
             value = self._envelope(entity, made)
             for _ in range(self._mostly([1], [2, 3])):
                 delay = timedelta(minutes=self._mostly([0, 1, 60], [-5, 61, 20_000]))
                 arrival = {"topic": topic, "partition_no": pick([0, 1]), "record_ts": made + delay}
-                records.append({**arrival, "record_key": self._id(entity.id_column), "value": value})
+                key = self._id(entity.id_column)
+                records.append({**arrival, "record_key": key, "value": value})
         records.sort(key=lambda it: it["record_ts"] + timedelta(days=self._mostly([0], [3])))
         for it in records:
             place = (it["topic"], it["partition_no"])
-            it["offset_no"] = ends[place] = ends.get(place, 99_950) + self._mostly([1], [2, 300_000])
+            step = self._mostly([1], [2, 300_000])
+            it["offset_no"] = ends[place] = ends.get(place, 99_950) + step
         return records
 
     def _mostly(self, usual: list, odd: list):
@@ -135,14 +142,22 @@ class TangledShop:
     def _text(self, column: str) -> str | None:
         if column.endswith("_id") and column != "name_id":
             return self._id(column)
-        amounts = (["100", "2500", "19.5", "0", "-40", "500"], ["5e2", "+5", " 5", "1.234", "7\n", "9" * 17])
+        amounts = (
+            ["100", "2500", "19.5", "0", "-40", "500"],
+            ["5e2", "+5", " 5", "1.234", "7\n", "9" * 17],
+        )
         usual, odd = {
             "date": (
-                ["2026-01-05", "2026-02-23", "2026-03-03", "2026-03-02T17", "2026-03-10 16:59:59.999+07:00"],
-                ["2026-02-30", "2026-1-1", "2026-03-03Z", "2026-03-03T24:00", "0000-01-01", "0001-01-01"],
+                ["2026-01-05", "2026-02-23", "2026-03-03"]
+                + ["2026-03-02T17", "2026-03-10 16:59:59.999+07:00"],
+                ["2026-02-30", "2026-1-1", "2026-03-03Z", "2026-03-03T24:00"]
+                + ["0000-01-01", "0001-01-01"],
             ),
             "date_of_birth": (["1990-02-28"], ["1990-02-29", "1990-02-28 00:00:00"]),
-            "registration": (["2025-03-09 02:30:00"], ["2025-03-09T02:30:00", "2025-03-09 02:30:60"]),
+            "registration": (
+                ["2025-03-09 02:30:00"],
+                ["2025-03-09T02:30:00", "2025-03-09 02:30:60"],
+            ),
             "quantity": (["1", "2", "5"], ["-1", "1.0", "1234567890", "٣"]),
             "payment_method": (["COD", "QR", "TRANSFER"], ["cod"]),
             "payment_status": (["PAID", "PAID", "PENDING"], ["paid", "PAID "]),
@@ -183,7 +198,8 @@ class TangledShop:
         business = [name for name in row if not name.startswith("_")]
         for name in self._mostly([[]], [[name] for name in row]):
             del image[name]
-        extras = [{"op": "x"}, {"db": None}, {"extra": {"date": "soon", "n": [1, True]}}, {"Date": 1}]
+        nested = {"extra": {"date": "soon", "n": [1, True]}}
+        extras = [{"op": "x"}, {"db": None}, nested, {"Date": 1}]
         return image | self._mostly([{}], extras + [{self.random.choice(business): 7}] * 4)
 
     def _envelope(self, entity: Entity, made: datetime) -> str | None:
@@ -200,8 +216,10 @@ class TangledShop:
             "op": op,
             "ts_ms": self._mostly([millis_at(made)], [None, millis_at(made) + 1]),
         }
-        text = json.dumps({"payload": payload}, indent=self._mostly([None], [1]), ensure_ascii=False)
-        return self._mostly([text], [text, text, None, "", text[:-9], text + "}", json.dumps(payload)])
+        indent = self._mostly([None], [1])
+        text = json.dumps({"payload": payload}, indent=indent, ensure_ascii=False)
+        damaged = [None, "", text[:-9], text + "}", json.dumps(payload)]
+        return self._mostly([text], [text, text, *damaged])
 
     def _lake_lines(self, tables: dict[str, list[dict]]) -> list[dict]:
         lines = []
@@ -211,7 +229,8 @@ class TangledShop:
                 folder = self._mostly([entity.name], [entity.name, "other"])
                 day = self.random.choice(["2026-02-22", "2026-02-27"])
                 for _ in range(self._mostly([1], [2])):
-                    name = self._mostly(["a.json", "b.json"], [".a.json", ".b.json.inprogress.1", "c.txt"])
+                    unfinished = [".a.json", ".b.json.inprogress.1", "c.txt"]
+                    name = self._mostly(["a.json", "b.json"], unfinished)
                     text = self._mostly([line], ["", line[:20], "[]", "7", f" {line} "])
                     path = f"{folder}/{day}/{day}--01/{name}"
                     lines.append({"file_path": path, "line_no": len(lines) + 1, "line": text})

@@ -42,6 +42,7 @@ def test_from_generated_orders_to_a_maintained_lake(spark, tmp_path, source, log
     lake, store = f"--lake {tmp_path}/lake", f"--store {tmp_path}/store"
     run(f"ingest {log} {lake} --checkpoint {tmp_path}/checkpoint --once --snapshot {source}")
     run(f"replay-dead-letters {lake} --ingest-date 2026-03-02")
+    run(f"repair-lake {lake} {source} --since 2026-01-01")
     assert Lake(spark, f"{tmp_path}/lake").read().count() == 5 * 20 + 2
 
     run(f"audit-lake {lake} {source} --since 2026-01-01 --output {tmp_path}/audit")
@@ -52,9 +53,9 @@ def test_from_generated_orders_to_a_maintained_lake(spark, tmp_path, source, log
         return Store(spark, f"{tmp_path}/store").read(table).count()
 
     run(f"compact-lake {lake} --open-from 9999-01-01 {store}")
-    assert rows_in(lake_maintenance.REWRITTEN_LINES) == 102
+    assert rows_in(lake_maintenance.COMPACTED_LINES) == 102
     run(f"erase-deleted {lake} {log} {store}")
-    assert rows_in(lake_maintenance.REWRITTEN_LINES) == 101
+    assert rows_in(lake_maintenance.CLEANED_LINES) == 101
     run(f"lake-tables {lake} {store}")
     assert rows_in(lake_maintenance.current_table(ORDERS)) == 22
 

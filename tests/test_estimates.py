@@ -63,14 +63,17 @@ def test_hot_keys(spark, shops, shop):
 
 def test_daily_and_weekly_buyers(spark, shops, shop):
     exact = """
-        WITH known AS (FROM described_orders WHERE order_day IS NOT NULL AND customer_id IS NOT NULL)
+        WITH known AS (
+            FROM described_orders WHERE order_day IS NOT NULL AND customer_id IS NOT NULL
+        )
         SELECT d.*, (
             SELECT count(DISTINCT customer_id) FROM known k
             WHERE k.category IS NOT DISTINCT FROM d.category
                 AND k.order_day BETWEEN d.order_day - 6 AND d.order_day
         )
         FROM (
-            SELECT category, order_day, count(*), count(DISTINCT customer_id) FROM known GROUP BY ALL
+            SELECT category, order_day, count(*), count(DISTINCT customer_id)
+            FROM known GROUP BY ALL
         ) d"""
     found = rows_of(sales.buyer_sketch_rollup(spark, shops[shop]))
     for counts in paired(found, sql_rows(shops[shop], exact), 2):

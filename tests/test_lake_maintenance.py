@@ -1,20 +1,26 @@
 """What the lake jobs write. The corrupt lines here are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from orderwake.jobs import lake_maintenance
-from orderwake.jobs.lake_maintenance import CORRUPT_LINES, ERASED_IDS, REWRITTEN_LINES
+from orderwake.jobs.lake_gaps import audit_gaps, repair_gaps
+from orderwake.jobs.lake_maintenance import (
+    CLEANED_LINES,
+    COMPACTED_LINES,
+    CORRUPT_LINES,
+    ERASED_IDS,
+)
 from orderwake.plans.lake import lake_compaction
 from orderwake.schemas import ORDERS
-from orderwake.sources.lake import committed, read_line_tree
-from tests.builders import change, log_frame
+from orderwake.sources.lake import Lake, committed, read_line_tree
+from tests.builders import START, bronze_frame, change, log_frame, version
 from tests.compare import assert_same_rows, sql_rows
 
 KEPT = '{"order_id": "kept",  "date": "2026-02-22", "quantity": 2, "note": "\\u00e9"}'
-MARKED = '{"order_id": "marked", "_is_deleted": true}'
+MARKED = ' {"order_id":\t"marked", "_is_deleted": true}\r'
 DELETED = '{"order_id": "deleted"}'
 PAYMENT = '{"payment_id": "p", "order_id": "deleted"}'
 TORN = '{"order_id": "dele'
@@ -61,7 +67,8 @@ def test_reading_a_folder_sets_corrupt_lines_aside_with_their_place(store, lines
 def test_compaction_writes_each_sound_line_of_closed_dates_once(store, lines):
     report = lake_maintenance.compact(store, lines, open_from=date(2026, 2, 27))
     assert_same_rows(report, [("orders", "2026-02-22", 2, 6, 2, 1, 3, 1)])
-    assert texts(store, REWRITTEN_LINES) == sorted([KEPT, MARKED, DELETED])
+    assert texts(store, COMPACTED_LINES) == sorted([KEPT, MARKED, DELETED])
+    assert len(list(Path(*store.paths(COMPACTED_LINES)).glob("*/*/part-*"))) == 1
     assert texts(store, CORRUPT_LINES) == ["", TORN]
 
 
@@ -79,7 +86,7 @@ def test_compaction_report(spark, shops, shop):
 
 def test_erasing_leaves_other_lines_unchanged_and_does_not_cascade(spark, store, lines):
     lake_maintenance.erase_deleted(store, lines, log_frame(spark, [change(ORDERS, "d", "deleted")]))
-    assert texts(store, REWRITTEN_LINES) == sorted([KEPT, KEPT, TORN, "", PAYMENT])
+    assert texts(store, CLEANED_LINES) == sorted([KEPT, KEPT, TORN, "", PAYMENT])
     assert_same_rows(store.read(ERASED_IDS), [("orders", "deleted"), ("orders", "marked")])
 
 
@@ -90,3 +97,11 @@ def test_current_tables_have_all_columns_and_lie_under_their_business_day(store,
     assert orders.columns == [*ORDERS.columns, "business_day"]
     assert_same_rows(orders.select("order_id", "quantity"), [("kept", "2"), ("deleted", None)])
     assert (Path(*store.paths(table)) / "business_day=2026-02-22").is_dir()
+
+
+def test_a_repair_closes_the_gaps_that_the_decoder_lets_it_and_only_once(spark, tmp_path, lines):
+    lost = version(ORDERS, "lost", date="2026-02-28T20:00")
+    raw = {ORDERS: bronze_frame(spark, ORDERS, [lost, lost, version(ORDERS, "undated")])}
+    lake, since = Lake(spark, str(tmp_path / "lake")), datetime(2026, 2, 22)
+    assert [repair_gaps(lake, lines, raw, since, START).count() for _ in range(2)] == [1, 0]
+    assert_same_rows(audit_gaps(lake.numbered_lines(), raw, since), [("orders", START, 2, 1, 0, 0)])

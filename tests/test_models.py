@@ -147,7 +147,8 @@ def test_forecast_beats_the_mean_day_without_seeing_its_week(spark, tmp_path):
             amounts = {"quantity": "3" if day.weekday() >= 5 else "2", "item_price": "100"}
             orders.append(version(ORDERS, str(day), date=str(day), product_id="p", **amounts))
         tables = {ORDERS.table: orders, PRODUCT.table: [version(PRODUCT, "p", category="Books")]}
-        return sorted(models.gmv_forecast(spark, write_shop(tmp_path / str(days), tables)).collect())
+        folder = write_shop(tmp_path / str(days), tables)
+        return sorted(models.gmv_forecast(spark, folder).collect())
 
     with_week, without_week = forecast(59), forecast(52)
     assert [it.forecast_gmv for it in with_week] == [it.forecast_gmv for it in without_week]
@@ -171,7 +172,7 @@ def test_recommendations_beat_the_bestsellers(spark, shops, store):
 
     assert lists.keys() == owned.keys()
     assert all(len(lists[it] - owned[it]) == 10 for it in owned)
-    baseline = hit_rate(lambda it: [product for product in ranking if product not in owned[it]][:10])
+    baseline = hit_rate(lambda buyer: [it for it in ranking if it not in owned[buyer]][:10])
     assert hit_rate(lists.get) > baseline
     quality = store.read(recommendations.QUALITY).first()
     assert quality[1:] == pytest.approx((hit_rate(lists.get), baseline))
@@ -202,7 +203,8 @@ def test_planted_anomalies_are_sent_to_review_with_their_reason(spark, tmp_path)
     def order(order_id: str, price: int = 100, discount: int = 5) -> dict:
         numbers = dict(item_price=price, subtotal=price, total_amount=price - discount)
         texts = {name: str(it) for name, it in (numbers | {"discount": discount}).items()}
-        return version(ORDERS, order_id, product_id="p", shipping_id=order_id, quantity="1", **texts)
+        links = {"product_id": "p", "shipping_id": order_id}
+        return version(ORDERS, order_id, quantity="1", **links, **texts)
 
     planted = [order("price", 900), order("discount", discount=80), order("unpaid_shipment")]
     tables = {

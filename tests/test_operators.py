@@ -31,7 +31,7 @@ BLOCK_WIDTHS = [None, 1, 7]
 
 
 def timed_values(seed: int, size: int = 150) -> list[tuple]:
-    """`(key, at, value)` with one hot key, null keys and values, and no two alike in key and time."""
+    """`(key, at, value)` with a hot key, null keys and values, and distinct times per key."""
     pick = Random(seed).choice
     places = {(pick(["hot", "hot", "a", "", None]), pick(range(-40, 40))) for _ in range(size)}
     return [(*place, pick([None, -3, 1, 8])) for place in sorted(places, key=str)]
@@ -126,7 +126,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     star = [f"s{number}" for number in range(200)]
     edges = [*pairwise(chain), *((it, "s7") for it in star), ("x", ""), ("", "x"), ("y", "y")]
     members = {}
-    for node, component in connected_components(frame(spark, edges, "a string, b string")).collect():
+    found = connected_components(frame(spark, edges, "a string, b string"))
+    for node, component in found.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [["", "x"], sorted(chain), sorted(star)]
 
@@ -142,7 +143,8 @@ def test_page_rank_equals_updating_all_nodes_at_once(spark, iterations):
         inflow = {it: sum(score[a] / degree[a] for a, b in arcs if b == it) for it in degree}
         score = {it: 0.15 / len(degree) + 0.85 * inflow[it] for it in degree}
 
-    found = bipartite_page_rank(frame(spark, edges, "p string, c string"), "p", "c", iterations, 0.85)
+    graph = frame(spark, edges, "p string, c string")
+    found = bipartite_page_rank(graph, "p", "c", iterations, 0.85)
     assert_same_rows(found, [(it[1], degree[it], score[it]) for it in degree if it[0] == "p"])
 
 

@@ -11,10 +11,11 @@ from orderwake.functions.times import timestamp_at
 from orderwake.operators.versions import with_types
 from orderwake.schemas import CUSTOMER, LOG_SCHEMA, ORDERS, PAYMENTS, PRODUCT, SHIPPING
 from orderwake.session import CHECKPOINT_DIR, shared_folder
-from orderwake.sources.change_log import FileLog, KafkaLog, from_kafka, replay
+from orderwake.sources.change_log import RECORDS_PER_TASK, FileLog, KafkaLog, from_kafka
 from orderwake.sources.database import page_ranges
 from orderwake.sources.synthetic import shop_activity
-from tests.builders import START, after_minutes, deliver, frame, log_frame, record
+from orderwake.streaming.runtime import start_query
+from tests.builders import START, after_minutes, deliver, frame, record
 from tests.compare import assert_same_rows
 
 
@@ -26,15 +27,20 @@ def test_reading_since_a_time_seeks_and_does_not_filter(spark, tmp_path):
     assert_same_rows(found.select("value"), [("10",), ("2",), ("11",)])
 
 
-def test_replay_delivers_every_record_once(spark):
-    records = log_frame(spark, [record(str(it), arrived=after_minutes(it)) for it in range(5)])
-    held = [log.scan() for log in replay(records, [after_minutes(1), after_minutes(3)])]
-    assert [it.count() for it in held] == [1, 3, 5]
-    assert_same_rows(held[-1], records)
+def test_a_replay_delivers_every_record_once_and_in_its_period(spark, tmp_path):
+    deliver(tmp_path / "log", [record(str(it), arrived=after_minutes(it)) for it in range(5)])
+    archive, counts = FileLog(spark, f"{tmp_path}/log"), []
+    for log in archive.replay([after_minutes(1), after_minutes(3)]):
+        writer = log.stream([ORDERS.topic()]).writeStream.option("path", f"{tmp_path}/seen")
+        start_query(writer, f"{tmp_path}/checkpoint", follow=False).awaitTermination()
+        counts.append(spark.read.parquet(f"{tmp_path}/seen").count())
+    assert counts == [1, 3, 5]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/seen"), archive.scan())
 
 
 def test_kafka_messages_become_log_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """key binary, value binary, topic string, partition int, offset bigint,
+                timestamp timestamp"""
     message = (None, "é".encode(), "t", 2, 7, START.replace(tzinfo=timezone.utc))
     records = from_kafka(frame(spark, [message], schema))
     assert records.schema.simpleString() == LOG_SCHEMA.simpleString()
@@ -49,7 +55,7 @@ def test_kafka_start_positions(spark):
     assert log.batch_options(["a"], since=None)["startingOffsets"] == "earliest"
     normal = log.stream_options(["a"], "latest")
     assert (normal["startingOffsets"], normal["maxOffsetsPerTrigger"]) == ("latest", "9")
-    assert int(normal["minPartitions"]) >= spark.sparkContext.defaultParallelism
+    assert normal["maxRecordsPerPartition"] == str(RECORDS_PER_TASK)
 
 
 def test_kafka_backlog_is_the_distance_to_the_latest_offsets(spark):

@@ -28,7 +28,10 @@ def shop(spark, shops) -> ShopData:
 
 def test_bronze_profile_counts_the_loaded_rows(spark, shops):
     def column_row(database: str, entity, place: int, field) -> tuple:
-        loaded = {("data_lake", entity): entity.table, ("data_staging", ORDERS): "staging_orders_raw"}
+        loaded = {
+            ("data_lake", entity): entity.table,
+            ("data_staging", ORDERS): "staging_orders_raw",
+        }
         table = loaded.get((database, entity), f"{entity.table} WHERE false")
         counting = f'SELECT count(*), count(*) - count("{field.name}") FROM {table}'
         kind = field.dataType.simpleString().removesuffix("_ntz")
@@ -47,7 +50,7 @@ def test_bronze_profile_counts_the_loaded_rows(spark, shops):
 
 def test_inserted_orders_get_amounts_a_hash_and_defaults(spark, tmp_path):
     request = version(ORDERS, "o", _op_type="I", quantity="03", item_price="100", discount="301")
-    others = [request | {"_op_type": "U"}, request | {"discount": "1.5"}, request | {"quantity": None}]
+    others = [request | it for it in ({"_op_type": "U"}, {"discount": "1.5"}, {"quantity": None})]
     folder = write_shop(tmp_path, {ORDERS.table: [request, request, *others]})
     first, second = tables.bronze_orders_insert(spark, folder).collect()
 
@@ -116,7 +119,8 @@ def test_captured_changes_turn_the_old_table_into_the_new_however_often_applied(
     position = dict.fromkeys(("partition_no", "offset_no"), F.lit(0).cast("bigint"))
     captured = capture.diff_changes(old, new, ORDERS, START)
     assert {row.op for row in captured.collect()} == {"c", "u", "d"}
-    events = replica.replica_events(captured.select("topic", "value").withColumns(position), [ORDERS])
+    records = captured.select("topic", "value").withColumns(position)
+    events = replica.replica_events(records, [ORDERS])
 
     replica.seed_replicas(store, {ORDERS: old})
     for _ in range(2):
@@ -128,7 +132,8 @@ def test_captured_changes_turn_the_old_table_into_the_new_however_often_applied(
 
 def test_the_compacted_log_holds_each_live_rows_last_envelope(spark):
     last = change(ORDERS, "u", "a", 5)
-    records = [last, change(ORDERS, "c", "a"), change(ORDERS, "c", "b"), change(ORDERS, "d", "b", 1)]
+    deleted = [change(ORDERS, "c", "b"), change(ORDERS, "d", "b", 1)]
+    records = [last, change(ORDERS, "c", "a"), *deleted]
     compacted = replica.compacted_log(log_frame(spark, [*records, last]))
     assert_same_rows(compacted.select("offset_no", "changes", "value"), [(4, 2, last["value"])])
 
