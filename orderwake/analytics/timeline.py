@@ -20,7 +20,7 @@ from orderwake.functions.times import (
     epoch_micros,
     from_epoch_days,
 )
-from orderwake.operators.joins import split_by_intervals
+from orderwake.operators.joins import locate, split_by_intervals
 from orderwake.operators.ordered import (
     Ordering,
     blocks,
@@ -32,6 +32,7 @@ from orderwake.operators.ordered import (
 from orderwake.operators.series import with_range
 from orderwake.operators.versions import is_deleted, last_versions, with_types
 from orderwake.schemas import ORDERS, PAYMENTS, SHIPPING, Entity
+from orderwake.session import checkpoint
 
 # What the stage depends on, besides each table's id.
 STAGE_INPUTS = {
@@ -40,36 +41,73 @@ STAGE_INPUTS = {
     SHIPPING: ("shipping_status",),
 }
 
+# Up to this many versions, it is cheapest to compare an order with all of its shipment's.
+SHORT_HISTORY = 1024
+
 
 @dataclass(frozen=True)
 class OrderHistory:
     """Versions with the id, `at`, `gone` and the `STAGE_INPUTS`; one per id and `at`.
 
     Further columns of `orders` are carried along. `longest` is the most versions that bear on
-    any one id. `block_width` splits each id's history into stretches of that much time.
+    any one id, unless the calendar bounds that. Long histories are split into stretches of
+    `block_width` units of time.
     """
 
     orders: DataFrame
     payments: DataFrame
     shipments: DataFrame
-    longest: int
-    block_width: int | None = None
+    longest: int = 0
+    block_width: int = 1
 
     def spans(self) -> DataFrame:
         """Each order's `stage` from `at` up to `until`; null while the order does not exist."""
-        spans, intervals = self._order_spans(), self._shipment_intervals()
-        spans = split_by_intervals(spans, intervals, "shipping_id", self.longest, self.block_width)
-        stage = F.when(~F.col("gone"), stage_of(F.col("paid"), F.col("shipping_status")))
-        staged = spans.withColumn("stage", stage)
-        return staged.drop("gone", "paid", "shipping_id", "shipping_status")
+        if self.longest <= SHORT_HISTORY:
+            return _staged(self._order_spans(), self._shipment_intervals(), "shipping_id")
+        spans, intervals = self._located()
+        spans = with_range(spans, "number", F.col("first"), F.col("last"))
+        return _staged(spans.drop("first", "last"), intervals, "shipping_id", "number")
 
     def changes(self) -> DataFrame:
         """The moments at which an order appears or changes stage.
 
         `dwell` is the time spent in `from_stage`; both are null when the order (re)appears.
         """
+        return self._changes(self.spans())
+
+    def moves(self) -> DataFrame:
+        """The `changes` from one stage to another, without whose they are or when.
+
+        A row stands for several `orders` where they all follow one shipment through a long
+        history. That keeps the work linear if both the orders and the shipment's versions are many.
+        """
+        columns = ("from_stage", "to_stage", "dwell")
+
+        def one_by_one(changes: DataFrame) -> DataFrame:
+            return changes.dropna(subset="from_stage").select(*columns, F.lit(1).alias("orders"))
+
+        if self.longest <= SHORT_HISTORY:
+            return one_by_one(self.changes())
+
+        # An order follows only the first two and the last of a long run of intervals by itself.
+        # In between it counts as gone, and its moves are credited to the intervals.
+        spans, intervals = self._located()
+        first, last = F.col("first"), F.col("last")
+        spans = checkpoint(spans.withColumn("skip_at", F.when(last > first + 2, first + 2)))
+        followed = F.array_union(F.sequence(first, F.least(first + 2, last)), F.array(last))
+        own = spans.withColumn("number", F.explode(followed))
+        own = own.withColumn("gone", F.expr("gone OR number <=> skip_at"))
+        changes = self._changes(_staged(own, intervals, "shipping_id", "number"))
+        shared = self._shared_moves(spans.dropna(subset="skip_at"), intervals)
+        return one_by_one(changes).unionByName(shared.select(*columns, "orders"))
+
+    def _located(self) -> tuple[DataFrame, DataFrame]:
+        spans, intervals = self._order_spans(), self._shipment_intervals()
+        return locate(spans, intervals, "shipping_id", self.block_width)
+
+    def _changes(self, spans: DataFrame) -> DataFrame:
         in_time = self._in_time("order_id")
-        spans = self.spans().select("order_id", "at", F.col("stage").alias("to_stage"))
+        spans = spans.select("order_id", "at", F.col("stage").alias("to_stage"))
         moves = in_time.previous(spans, from_stage=F.col("to_stage"))
         moves = in_time.previous(moves.where("NOT from_stage <=> to_stage"), entered=F.col("at"))
         dwell = F.when(F.col("from_stage").isNotNull(), F.try_subtract("at", "entered"))
@@ -77,8 +115,28 @@ class OrderHistory:
             "order_id", "at", "from_stage", "to_stage", dwell.alias("dwell")
         )
 
+    def _shared_moves(self, spans: DataFrame, intervals: DataFrame) -> DataFrame:
+        """The move that ends each interval, and how many spans reach past both of its ends."""
+        steps = F.array(
+            F.struct((F.col("first") + 1).alias("number"), F.lit(1).alias("step")),
+            F.struct(F.col("last").alias("number"), F.lit(-1).alias("step")),
+        )
+        keys = ["shipping_id", "number"]
+        joining = spans.select("shipping_id", F.inline(steps)).groupBy(*keys)
+        intervals = intervals.join(joining.agg(F.sum("step").alias("step")), keys, "left")
+
+        in_time = self._in_time("shipping_id")
+        stage = stage_of(F.lit(True), F.col("shipping_status"))
+        counted = in_time.running(
+            in_time.following(intervals, to_stage=stage), orders=running_sum(F.col("step"))
+        )
+        return counted.where("orders > 0").withColumns(
+            {"from_stage": stage, "dwell": F.try_subtract("until", "at")}
+        )
+
     def _in_time(self, key: str) -> Ordering:
-        return Ordering([key], ["at"], blocks(F.col("at"), self.block_width))
+        width = width_for(self.longest, self.block_width)
+        return Ordering([key], ["at"], blocks(F.col("at"), width))
 
     def _payment_steps(self) -> DataFrame:
         """+1 when a payment starts to count for an order, and -1 when it stops."""
@@ -99,13 +157,13 @@ class OrderHistory:
     def _order_spans(self) -> DataFrame:
         """The stretches in which neither an order's row nor its received payments change."""
         state = F.struct(*self.orders.drop("order_id", "at").columns).alias("state")
-        in_time = self._in_time("order_id")
-        versions, steps = self.orders.select("order_id", "at", state), self._payment_steps()
         moments = (
-            in_time.gather(versions.unionByName(steps, allowMissingColumns=True))
+            self.orders.select("order_id", "at", state)
+            .unionByName(self._payment_steps(), allowMissingColumns=True)
             .groupBy("order_id", "at")
             .agg(F.first("state", ignorenulls=True).alias("state"), F.sum("step").alias("step"))
         )
+        in_time = self._in_time("order_id")
         known = in_time.running(
             in_time.following(moments, until=F.col("at")),
             row=last_known(F.col("state")),
@@ -140,6 +198,12 @@ class OrderHistory:
         return intervals.withColumn("until", _open_ended("until"))
 
 
+def _staged(spans: DataFrame, intervals: DataFrame, *keys: str) -> DataFrame:
+    stage = F.when(~F.col("gone"), stage_of(F.col("paid"), F.col("shipping_status")))
+    staged = split_by_intervals(spans, intervals, *keys).withColumn("stage", stage)
+    return staged.drop("gone", "paid", "shipping_status", *keys)
+
+
 def _open_ended(until: str) -> Column:
     return F.coalesce(until, F.lit(LATEST)).alias(until)
 
@@ -157,8 +221,7 @@ def bronze_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame)
         payments.select(F.explode(F.array("payment_id", "order_id"))),
         shipments.select("shipping_id"),
     )
-    block_width = width_for(longest, MINUTE_US)
-    if block_width is None:
+    if longest <= SHORT_HISTORY:
         # One shuffle then serves both to pick each moment's version and to scan the history.
         payments = payments.repartition("payment_id")
         shipments = shipments.repartition("shipping_id")
@@ -168,19 +231,18 @@ def bronze_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame)
         _bronze_versions(payments, PAYMENTS, at),
         _bronze_versions(shipments, SHIPPING, at),
         longest,
-        block_width,
+        MINUTE_US,
     )
 
 
-def transition_summary(history: OrderHistory) -> DataFrame:
-    """How often each move between stages happens in a `bronze_history`, and after how long."""
-    mean_micros = ratio(F.sum(F.col("dwell").cast("decimal(19,0)")), F.count("*"))
+def transition_summary(moves: DataFrame) -> DataFrame:
+    """How often each of a `bronze_history`'s `moves` happens, and after how long."""
+    transitions = F.sum("orders")
+    mean_micros = ratio(F.sum(F.col("dwell").cast("decimal(18,0)") * F.col("orders")), transitions)
     backward = stage_number(F.col("to_stage")) < stage_number(F.col("from_stage"))
     return (
-        history.changes()
-        .where("from_stage IS NOT NULL")
-        .groupBy("from_stage", "to_stage")
-        .agg(F.count("*").alias("transitions"), (mean_micros / SECOND_US).alias("avg_seconds"))
+        moves.groupBy("from_stage", "to_stage")
+        .agg(transitions.alias("transitions"), (mean_micros / SECOND_US).alias("avg_seconds"))
         .withColumn("backward", backward)
     )
 
@@ -200,7 +262,6 @@ def daily_backlog(
         _bronze_versions(orders, ORDERS, at, "total_amount"),
         _bronze_versions(payments, PAYMENTS, at),
         _bronze_versions(shipments, SHIPPING, at),
-        longest=(last_day - first_day).days + 1,
     )
     stays = (
         history.spans()

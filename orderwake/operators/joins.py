@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import sum_or_zero
-from orderwake.functions.times import floor_div
 from orderwake.operators.ordered import Ordering, blocks, last_known, running_sum
 from orderwake.session import checkpoint
 
@@ -12,9 +11,6 @@ from orderwake.session import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
 
-# How many intervals of one key an interval join compares a span with at a time.
-PAGE_ROWS = 1024
-
 
 def _reshuffled(rows: DataFrame, key: str) -> DataFrame:
     """`rows` with its text `key` recomputed, so that Spark forgets how they are partitioned.
@@ -83,41 +79,38 @@ def as_of(
 
 
 def split_by_intervals(
-    spans: DataFrame, intervals: DataFrame, key: str, most: int, block_width: int | None = None
+    spans: DataFrame, intervals: DataFrame, key: str, *more_keys: str
 ) -> DataFrame:
-    """Cut spans wherever the interval of their key changes, and add that interval's columns.
+    """Cut spans to the intervals that they overlap and share the keys with, adding their columns.
 
-    Both sides run from `at` up to but not including `until`. A key's intervals cover all time
-    without overlap; a span whose key has none comes back whole. A key has at `most` that many
-    intervals; beyond `PAGE_ROWS`, spans meet only the pages of them that they reach into.
+    Both sides run from `at` up to but not including `until`. A span that meets no interval comes
+    back whole. Each span is compared with all intervals that have its keys, so where those can be
+    many, `locate` them first and make their `number` a further key.
     """
-    join_keys = [key, "page"]
-    if most <= PAGE_ROWS:
-        spans, intervals = (side.withColumn("page", F.lit(0)) for side in (spans, intervals))
-    else:
-        spans, intervals = _paged(spans, intervals, key, block_width)
-    scattered = F.when(F.col(key).isNull(), F.xxhash64(*spans.columns)).otherwise(F.col("page"))
-    left = spans.withColumn("page", scattered)
-    right = _reshuffled(intervals, key).withColumnsRenamed(
-        {name: f"_{name}" for name in (*join_keys, "at", "until")}
-    )
-    overlap = [F.col("_at") < F.col("until"), F.col("at") < F.col("_until")]
+    keys, slot = ["slot", *more_keys], F.concat(key, F.lit("#"))
+    # Spans without a key are scattered under names that no interval has.
+    left = spans.withColumn("slot", F.coalesce(slot, F.hex(F.xxhash64(*spans.columns))))
+    renamed = {name: f"_{name}" for name in (*keys, "at", "until")}
+    right = intervals.withColumn("slot", slot).drop(key).withColumnsRenamed(renamed)
+
+    same_keys = [F.col(name) == F.col(renamed[name]) for name in keys]
     return (
-        left.join(right, [F.col(name) == F.col(f"_{name}") for name in join_keys] + overlap, "left")
+        left.join(right, [*same_keys, F.expr("_at < until AND at < _until")], "left")
         .withColumns({"at": F.greatest("at", "_at"), "until": F.least("until", "_until")})
-        .drop("page", "_page", f"_{key}", "_at", "_until")
+        .drop("slot", *renamed.values())
     )
 
 
-def _paged(
-    spans: DataFrame, intervals: DataFrame, key: str, block_width: int | None
+def locate(
+    spans: DataFrame, intervals: DataFrame, key: str, block_width: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Group each key's intervals into pages, and repeat each span for the pages that it meets."""
+    """Give each key's intervals a `number` from 1, and each span the `first` and `last` it meets.
+
+    A key's intervals cover all time without overlap. Both numbers are 0 if the key has none.
+    """
     in_time = Ordering([key], ["at"], blocks(F.col("at"), block_width))
-    numbered = in_time.running(intervals, page=running_sum(F.lit(1)))
-    intervals = checkpoint(numbered.withColumn("page", floor_div(F.col("page"), PAGE_ROWS)))
-    page_starts = intervals.groupBy(key, "page").agg(F.min("at").alias("at"))
-    for name, moment in (("first_page", F.col("at")), ("last_page", F.col("until") - 1)):
-        spans = as_of(spans, page_starts.withColumnRenamed("page", name), key, moment, block_width)
-    pages = F.explode_outer(F.sequence("first_page", "last_page"))
-    return spans.withColumn("page", pages).drop("first_page", "last_page"), intervals
+    intervals = checkpoint(in_time.running(intervals, number=running_sum(F.lit(1))))
+    for name, moment in (("first", F.col("at")), ("last", F.col("until") - 1)):
+        starts = intervals.select(key, "at", F.col("number").alias(name))
+        spans = as_of(spans, starts, key, moment, block_width)
+    return spans.fillna(0, ["first", "last"]), intervals

@@ -75,10 +75,6 @@ class Ordering:
     order: Sequence[Column | str]
     block: Column | None = None
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle `rows` as a plain window will, so that finer groupings before it need not."""
-        return rows.repartition(*self.keys) if self.block is None else rows
-
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add `values` as they are in the key's previous row; null in its first."""
         return self._neighbour(rows, F.lag, "_opens", values)

@@ -56,7 +56,7 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between stages: how many, after how long, and whether they go backward."""
     shop = ShopData(spark, data_dir)
     history = timeline.bronze_history(shop.raw(ORDERS), shop.raw(PAYMENTS), shop.raw(SHIPPING))
-    return timeline.transition_summary(history)
+    return timeline.transition_summary(history.moves())
 
 
 def stage_backlog_daily(

@@ -98,7 +98,7 @@ class StageTransitions(_StageStream):
     def compute(self, events: DataFrame) -> DataFrame:
         longest = largest_group(events.select(F.explode(F.array("row_id", "order_id"))))
         versions = _stage_inputs(events, F.col("ts_ms").alias("at"), "gone")
-        history = OrderHistory(*versions, longest, width_for(longest, MINUTE_MS))
+        history = OrderHistory(*versions, longest, MINUTE_MS)
         changes = history.changes().withColumnsRenamed({"at": "ts_ms", "dwell": "dwell_ms"})
         # An order can lose all its transitions to a delete; a blank row then replaces them.
         blanks = history.orders.where("gone").select("order_id")

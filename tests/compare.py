@@ -1,14 +1,19 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import product
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
-from orderwake.plans.sql import standalone
+from orderwake.plans.sql import equivalent_sql, standalone
 from orderwake.schemas import ENTITIES
 
+STATEMENTS = equivalent_sql()
 TABLES = (*(entity.table for entity in ENTITIES), "staging_orders_raw", "change_log", "lake_lines")
 
 
@@ -57,7 +62,24 @@ def assert_same_rows(found: DataFrame | list[tuple], expected: DataFrame | list[
     assert len(found) == len(expected)
 
 
-def assert_matches_statement(frame: DataFrame, data_dir: str, statement: str) -> None:
-    columns, expected = run_statement(data_dir, statement)
-    assert frame.columns == columns
-    assert_same_rows(frame, expected)
+def query_cases(names: Iterable[str], shops: Iterable[str]) -> pytest.MarkDecorator:
+    """Run a test with the `result` of each of the named queries on each of the named shops."""
+    return pytest.mark.parametrize("name, shop", list(product(names, shops)))
+
+
+@dataclass(frozen=True)
+class Result:
+    """What the query `name` returned for the tables in `data_dir`."""
+
+    name: str
+    data_dir: str
+    columns: list[str]
+    rows: list[Row]
+
+    def sql(self, query: str) -> list[tuple]:
+        return sql_rows(self.data_dir, query)
+
+    def assert_matches_its_sql(self) -> None:
+        columns, rows = run_statement(self.data_dir, STATEMENTS[self.name])
+        assert self.columns == columns
+        assert_same_rows(self.rows, rows)

@@ -1,13 +1,16 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from orderwake.plans.catalog import QUERIES
 from orderwake.session import build_session
 from orderwake.sources.store import Store
 from tests.builders import TangledShop, write_shop
+from tests.compare import Result
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -43,6 +46,29 @@ def shops(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, shops) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the module's selected `query_cases` side by side, as each leaves most cores idle."""
+
+    def run(name: str, shop: str) -> Result:
+        rows = QUERIES[name](spark, shops[shop])
+        return Result(name, shops[shop], rows.columns, rows.collect())
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["shop"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, name: str, shop: str) -> Result:
+    return running_queries[name, shop].result()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))

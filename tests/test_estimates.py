@@ -2,11 +2,9 @@
 
 import pytest
 
-from orderwake.plans import changes, sales, streams
-from tests.compare import rows_of, sql_rows
-
-pytestmark = pytest.mark.parametrize("shop", ["large", "tangled", "empty"])
+from tests.compare import query_cases
 
+SHOPS = ["large", "tangled", "empty"]
 RANK_ERROR = 0.005
 
 
@@ -31,28 +29,29 @@ def assert_counts(found: tuple, expected: tuple) -> None:
     assert found[1:] == pytest.approx(expected[1:], rel=0.05, abs=2)
 
 
-def test_order_value_quantiles(spark, shops, shop):
+@query_cases(["approx_order_value_quantiles"], SHOPS)
+def test_order_value_quantiles(result):
     exact = "SELECT city, list(net) FROM described_orders WHERE net IS NOT NULL GROUP BY ALL"
-    found = rows_of(sales.approx_order_value_quantiles(spark, shops[shop]))
-    for (orders, *estimates), (values,) in paired(found, sql_rows(shops[shop], exact), 1):
+    for (orders, *estimates), (values,) in paired(result.rows, result.sql(exact), 1):
         assert orders == len(values)
         assert_quantiles(estimates, (0.5, 0.9, 0.99), values)
 
 
-def test_lag_percentiles(spark, shops, shop):
+@query_cases(["approx_lag_percentiles"], SHOPS)
+def test_lag_percentiles(result):
     exact = """SELECT topic, CAST(record_ts AS DATE), list(epoch_ms(record_ts) - ts_ms)
                FROM log_payloads WHERE op IN ('c', 'u', 'd') AND ts_ms IS NOT NULL GROUP BY ALL"""
-    found = rows_of(changes.approx_lag_percentiles(spark, shops[shop]))
-    for (records, longest, *estimates), (lags,) in paired(found, sql_rows(shops[shop], exact), 2):
+    for (records, longest, *estimates), (lags,) in paired(result.rows, result.sql(exact), 2):
         assert (records, longest) == (len(lags), max(lags))
         assert_quantiles(estimates, (0.5, 0.95, 0.99), lags)
 
 
-def test_hot_keys(spark, shops, shop):
+@query_cases(["hot_change_keys"], SHOPS)
+def test_hot_keys(result):
     exact = """SELECT topic, record_key, count(*), sum(count(*)) OVER (PARTITION BY topic)
                FROM live_payloads WHERE record_key IS NOT NULL GROUP BY topic, record_key"""
-    found = {row[:2]: row for row in changes.hot_change_keys(spark, shops[shop]).collect()}
-    for topic, key, records, topic_records in sql_rows(shops[shop], exact):
+    found = {row[:2]: row for row in result.rows}
+    for topic, key, records, topic_records in result.sql(exact):
         if listed := found.pop((topic, key), None):
             assert records >= 0.005 * topic_records and listed.topic_records == topic_records
             assert abs(listed.estimated_records - records) <= 0.005 * topic_records
@@ -61,7 +60,8 @@ def test_hot_keys(spark, shops, shop):
     assert not found
 
 
-def test_daily_and_weekly_buyers(spark, shops, shop):
+@query_cases(["buyer_sketch_rollup"], SHOPS)
+def test_daily_and_weekly_buyers(result):
     exact = """
         WITH known AS (
             FROM described_orders WHERE order_day IS NOT NULL AND customer_id IS NOT NULL
@@ -75,18 +75,17 @@ def test_daily_and_weekly_buyers(spark, shops, shop):
             SELECT category, order_day, count(*), count(DISTINCT customer_id)
             FROM known GROUP BY ALL
         ) d"""
-    found = rows_of(sales.buyer_sketch_rollup(spark, shops[shop]))
-    for counts in paired(found, sql_rows(shops[shop], exact), 2):
+    for counts in paired(result.rows, result.sql(exact), 2):
         assert_counts(*counts)
 
 
-def test_active_orders(spark, shops, shop):
+@query_cases(["stream_approx_active_orders"], SHOPS)
+def test_active_orders(result):
     exact = """
         SELECT CAST(epoch_ms(ts_ms) + INTERVAL 7 HOUR AS DATE), count(*),
             count(DISTINCT image ->> '$.order_id'), count(DISTINCT image ->> '$.customer_id')
         FROM live_payloads
         WHERE entity = 'orders' AND op IN ('c', 'u') AND ts_ms IS NOT NULL AND $is_object(image)
         GROUP BY ALL"""
-    found = rows_of(streams.stream_approx_active_orders(spark, shops[shop]))
-    for counts in paired(found, sql_rows(shops[shop], exact), 1):
+    for counts in paired(result.rows, result.sql(exact), 1):
         assert_counts(*counts)

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from orderwake.jobs.dead_letters import STILL_DEAD, replay_dead_letters
-from orderwake.plans.ingest import lake_ingest_stream, stream_batch_progress
 from orderwake.schemas import ORDERS, PRODUCT
 from orderwake.sources.change_log import FileLog
 from orderwake.sources.lake import Lake, with_line_fields
@@ -21,7 +20,7 @@ from orderwake.streaming.ingest import (
     start_ingest,
 )
 from tests.builders import START, bronze_frame, change, deliver, record, version
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, query_cases
 
 DAY = START.date()
 
@@ -52,20 +51,22 @@ def ids_in(lake: Lake) -> list[str]:
     return sorted(row.row_id for row in with_line_fields(lake.read()).collect())
 
 
-@pytest.mark.parametrize("shop", ["small", "tangled"])
-def test_every_kept_record_becomes_one_line(spark, shops, shop):
+@query_cases(["lake_ingest_stream"], ["small", "tangled", "empty"])
+def test_every_kept_record_becomes_one_line(result):
     kept = """SELECT folder, op, origin, image, business_date FROM sound_records
               WHERE db_name = 'data_lake' AND folder IS NOT NULL"""
     expected = []
-    for folder, op, origin, image, day in sql_rows(shops[shop], kept):
+    for folder, op, origin, image, day in result.sql(kept):
         values = [op, *map(json.loads(origin).get, ("db", "schema", "table")), str(DAY)]
         fields = dict(zip(("op", "db", "schema", "table_name", "_ingest_date"), values))
         fields |= json.loads(image) | ({"date": day} if day else {})
         expected.append((folder, day, fields.get("_row_hash"), len(fields), json.dumps(fields)))
 
-    lines = lake_ingest_stream(spark, shops[shop])
-    found = lines.select("folder", "business_date", "row_hash", "field_count", "line").collect()
-    assert_same_rows([(*row[:-1], json.dumps(json.loads(row.line))) for row in found], expected)
+    found = [
+        (it.folder, it.business_date, it.row_hash, it.field_count, json.dumps(json.loads(it.line)))
+        for it in result.rows
+    ]
+    assert_same_rows(found, expected)
 
 
 def test_files_are_plain_json_lines_under_folder_and_ingest_date(inbox, log, lake, config):
@@ -189,9 +190,10 @@ def test_the_job_refuses_to_start_with(config, settings):
         replace(config, **settings)
 
 
-def test_progress_accounts_for_every_record(spark, shops):
-    batches = sorted(stream_batch_progress(spark, shops["small"]).collect())
-    ((unread,),) = sql_rows(shops["small"], "SELECT count(*) FROM live_payloads")
+@query_cases(["stream_batch_progress"], ["small"])
+def test_progress_accounts_for_every_record(result):
+    batches = sorted(result.rows)
+    ((unread,),) = result.sql("SELECT count(*) FROM live_payloads")
     assert len(batches) > 1
     for batch in batches:
         unread -= batch.records

@@ -13,11 +13,10 @@ from orderwake.jobs.lake_maintenance import (
     CORRUPT_LINES,
     ERASED_IDS,
 )
-from orderwake.plans.lake import lake_compaction
 from orderwake.schemas import ORDERS
 from orderwake.sources.lake import Lake, committed, read_line_tree
 from tests.builders import START, bronze_frame, change, log_frame, version
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, query_cases
 
 KEPT = '{"order_id": "kept",  "date": "2026-02-22", "quantity": 2, "note": "\\u00e9"}'
 MARKED = ' {"order_id":\t"marked", "_is_deleted": true}\r'
@@ -72,16 +71,15 @@ def test_compaction_writes_each_sound_line_of_closed_dates_once(store, lines):
     assert texts(store, CORRUPT_LINES) == ["", TORN]
 
 
-@pytest.mark.parametrize("shop", ["small", "tangled", "empty"])
-def test_compaction_report(spark, shops, shop):
+@query_cases(["lake_compaction"], ["small", "tangled", "empty"])
+def test_compaction_report(result):
     counts = """
         SELECT folder, ingest_date, count(DISTINCT file_path), count(*), count(*) - count(record),
             count(record) - count(DISTINCT line) FILTER (record IS NOT NULL),
             count(DISTINCT line) FILTER (record IS NOT NULL)
         FROM committed_lines WHERE ingest_date < '2026-02-27' GROUP BY ALL"""
-    report = lake_compaction(spark, shops[shop]).collect()
-    assert_same_rows([row[:-1] for row in report], sql_rows(shops[shop], counts))
-    assert all(row.files_after <= row.files_before for row in report)
+    assert_same_rows([row[:-1] for row in result.rows], result.sql(counts))
+    assert all(row.files_after <= row.files_before for row in result.rows)
 
 
 def test_erasing_leaves_other_lines_unchanged_and_does_not_cascade(spark, store, lines):

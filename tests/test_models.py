@@ -14,20 +14,20 @@ from orderwake.plans import models
 from orderwake.schemas import ORDERS, PAYMENTS, PRODUCT, SHIPPING
 from orderwake.sources.shop import ShopData
 from tests.builders import START, TangledShop, frame, version, write_shop
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, query_cases
 
 PLACED_ORDERS = "(FROM current_orders WHERE placed_at IS NOT NULL)"
 
 # For each model, the columns of its result that are facts, and the range of the one that is not.
 FACTS = {
-    models.payment_outcome_model: (
+    "payment_outcome_model": (
         f"""SELECT order_id, order_id IN (
                 SELECT order_id FROM current_payments
                 WHERE payment_status = 'PAID' AND order_id IS NOT NULL
             ) FROM {PLACED_ORDERS} WHERE placed_at >= '2026-02-10'""",
         1,
     ),
-    models.delivery_time_model: (
+    "delivery_time_model": (
         """SELECT shipping_id, (epoch_us(arrived) - epoch_us(departed)) / 3.6e9 FROM (
                SELECT shipping_id,
                    min(_ingestion_time) FILTER (shipping_status = 'IN_TRANSIT') AS departed,
@@ -37,13 +37,13 @@ FACTS = {
            WHERE arrived >= departed AND departed >= '2026-02-10'""",
         1e6,
     ),
-    models.customer_segments: (
+    "customer_segments": (
         f"""SELECT customer_id, DATE '2026-03-01' - CAST(max(placed_at) AS DATE), count(*),
                 $total(net)
             FROM {PLACED_ORDERS} WHERE customer_id IS NOT NULL GROUP BY 1""",
         4,
     ),
-    models.gmv_forecast: (
+    "gmv_forecast": (
         """SELECT category, day, $total(gross) FROM (
                SELECT DISTINCT category, DATE '2026-02-22' + unnest([0, 1, 2, 3, 4, 5, 6]) AS day
                FROM described_orders
@@ -60,13 +60,11 @@ def area_under_roc(outcomes: np.ndarray, scores: np.ndarray) -> float:
     return (signs.mean() + 1) / 2
 
 
-@pytest.mark.parametrize("shop", ["tangled", "empty"])
-@pytest.mark.parametrize("query", FACTS)
-def test_every_case_gets_a_usable_prediction(spark, shops, query, shop):
-    facts, highest = FACTS[query]
-    rows = query(spark, shops[shop]).collect()
-    assert_same_rows([row[:-1] for row in rows], sql_rows(shops[shop], facts))
-    assert all(0 <= row[-1] <= highest for row in rows)
+@query_cases(FACTS, ["tangled", "empty"])
+def test_every_case_gets_a_usable_prediction(result):
+    facts, highest = FACTS[result.name]
+    assert_same_rows([row[:-1] for row in result.rows], result.sql(facts))
+    assert all(0 <= row[-1] <= highest for row in result.rows)
 
 
 def test_models_cope_with_a_single_training_case(spark, tmp_path):
@@ -82,14 +80,15 @@ def test_models_cope_with_a_single_training_case(spark, tmp_path):
     assert models.customer_segments(spark, folder).first().segment == 0
 
 
-def test_payment_model_ranks_later_orders(spark, shops):
-    scored = models.payment_outcome_model(spark, shops["large"]).toPandas()
-    assert area_under_roc(scored.paid.to_numpy(), scored.paid_probability.to_numpy()) >= 0.65
+@query_cases(["payment_outcome_model"], ["large"])
+def test_payment_model_ranks_later_orders(result):
+    _, paid, probability = map(np.array, zip(*result.rows))
+    assert area_under_roc(paid, probability) >= 0.65
 
 
-def test_payment_model_does_not_see_the_outcomes_that_it_predicts(spark, shops, tmp_path):
-    before = models.payment_outcome_model(spark, shops["tangled"])
-    scored = {row.order_id for row in before.collect()}
+@query_cases(["payment_outcome_model"], ["tangled"])
+def test_payment_model_does_not_see_the_outcomes_that_it_predicts(spark, result, tmp_path):
+    scored = {row.order_id: row.paid_probability for row in result.rows}
     tables = TangledShop(seed=1).tables()
     tables[PAYMENTS.table] += [
         version(PAYMENTS, f"for {it}", datetime(2027, 1, 1), order_id=it, payment_status="PAID")
@@ -97,7 +96,7 @@ def test_payment_model_does_not_see_the_outcomes_that_it_predicts(spark, shops,
     ]
     after = models.payment_outcome_model(spark, write_shop(tmp_path, tables))
     assert after.where("NOT paid").isEmpty()
-    assert_same_rows(after.drop("paid"), before.drop("paid"))
+    assert_same_rows(after.drop("paid"), list(scored.items()))
 
 
 def test_reported_area_under_roc_counts_ties_as_half(spark):
@@ -139,7 +138,16 @@ def test_outlook_continues_rhythm_and_trend_but_not_a_sale_day():
     assert list(relative_outlook(np.zeros(30), 2)) == [1, 1]
 
 
-def test_forecast_beats_the_mean_day_without_seeing_its_week(spark, tmp_path):
+@query_cases(["gmv_forecast"], ["large"])
+def test_forecast_beats_each_categorys_mean_day(result):
+    means = """SELECT category, $total(gross) / 52 FROM described_orders
+               WHERE order_day BETWEEN '2026-01-01' AND '2026-02-21' GROUP BY ALL"""
+    mean_day = dict(result.sql(means))
+    error = sum(abs(float(it.actual_gmv) - it.forecast_gmv) for it in result.rows)
+    assert error < sum(abs(float(it.actual_gmv) - mean_day[it.category]) for it in result.rows)
+
+
+def test_forecast_learns_the_rhythm_without_seeing_its_week(spark, tmp_path):
     def forecast(days: int) -> list:
         orders = []
         for number in range(days):
@@ -218,6 +226,13 @@ def test_planted_anomalies_are_sent_to_review_with_their_reason(spark, tmp_path)
     assert_same_rows(queue, [(it["order_id"], it["order_id"]) for it in planted])
 
 
-@pytest.mark.parametrize("query", [models.product_recommendations, models.order_anomaly_scores])
-def test_a_shop_without_orders_gets_no_rows(spark, shops, query):
-    assert query(spark, shops["empty"]).isEmpty()
+@query_cases(["order_anomaly_scores"], ["tangled", "empty"])
+def test_every_order_gets_a_finite_anomaly_score(result):
+    current = result.sql("SELECT order_id FROM current_orders")
+    assert_same_rows([row[:1] for row in result.rows], current)
+    assert all(0 <= row.score < math.inf for row in result.rows)
+
+
+@query_cases(["product_recommendations"], ["empty"])
+def test_a_shop_without_orders_recommends_nothing(result):
+    assert result.rows == []

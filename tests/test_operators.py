@@ -21,7 +21,7 @@ from orderwake.operators.ordered import (
     running_sum,
 )
 from orderwake.operators.ranking import exact_quantiles
-from orderwake.operators.series import without_holes
+from orderwake.operators.series import with_range, without_holes
 from orderwake.operators.versions import current_rows
 from orderwake.schemas import PRODUCT
 from tests.builders import START, after_minutes, bronze_frame, frame, version
@@ -79,9 +79,8 @@ def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark, width):
     assert_same_rows(found, [(*probe, in_force(*probe)) for probe in probes])
 
 
-@pytest.mark.parametrize("page_rows, width", [(1000, None), (3, None), (3, 7)])
-def test_spans_are_cut_at_every_change_of_interval(spark, monkeypatch, page_rows, width):
-    monkeypatch.setattr(joins, "PAGE_ROWS", page_rows)
+@pytest.mark.parametrize("located, width", [(False, None), (True, None), (True, 7)])
+def test_spans_are_cut_at_every_change_of_interval(spark, located, width):
     cuts = {"hot": range(-30, 30, 2), "a": [0]}
     intervals = [
         (key, at, until, number)
@@ -97,14 +96,14 @@ def test_spans_are_cut_at_every_change_of_interval(spark, monkeypatch, page_rows
         for other, start, end, number in intervals
         if other == key and start < until and at < end
     ]
-    found = joins.split_by_intervals(
-        frame(spark, spans, "key string, at bigint, until bigint"),
-        frame(spark, intervals, "key string, at bigint, until bigint, number int"),
-        "key",
-        len(intervals),
-        width,
-    )
-    assert_same_rows(found, expected)
+    left = frame(spark, spans, "key string, at bigint, until bigint")
+    right = frame(spark, intervals, "key string, at bigint, until bigint, label int")
+    keys = ["key"]
+    if located:
+        left, right = joins.locate(left, right, "key", width)
+        left, keys = with_range(left, "number", F.col("first"), F.col("last")), ["key", "number"]
+    found = joins.split_by_intervals(left, right, *keys)
+    assert_same_rows(found.select("key", "at", "until", "label"), expected)
 
 
 @pytest.mark.parametrize("width", BLOCK_WIDTHS)

@@ -1,4 +1,4 @@
-"""What matters only on large data: the paths for hot keys, and the shape of the plans."""
+"""Properties of the physical plans that matter only on large data."""
 
 import re
 
@@ -6,11 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.operators import joins, ordered
+from orderwake.operators import joins
 from orderwake.plans.catalog import QUERIES
-from orderwake.plans.sql import equivalent_sql
 from orderwake.streaming.copies import thinned
-from tests.compare import assert_matches_statement
 
 
 @pytest.fixture
@@ -23,30 +21,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "backfill_start_offsets",
-        "courier_delivery_times",
-        "customer_history_merge",
-        "daily_sales_refresh",
-        "price_at_order_time",
-        "stage_transitions",
-        "stream_enriched_orders",
-        "stream_order_payment_join",
-    ],
-)
-def test_results_stay_the_same_when_keys_are_hot_and_nothing_is_small(
-    spark, shops, settings, monkeypatch, name
-):
-    monkeypatch.setattr(ordered, "HOT_KEY_ROWS", 0)
-    monkeypatch.setattr(joins, "PAGE_ROWS", 2)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    folder = shops["tangled"]
-    assert_matches_statement(QUERIES[name](spark, folder), folder, equivalent_sql()[name])
-
-
 def test_a_lookup_spreads_a_hot_key_between_two_aggregations(spark, settings, plan_of):
     settings(
         {
@@ -101,3 +75,16 @@ def test_time_ranges_need_neither_all_pairs_nor_a_single_window(spark, shops, pl
     plan = plan_of(QUERIES[name](spark, shops["small"]))
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"windowspecdefinition\(\w+#\d+L? (ASC|DESC)", plan)
+
+
+def test_spans_without_a_key_do_not_pile_up_in_one_task(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    spans = spark.range(800).selectExpr("if(id = 0, 'a', NULL) key", "id at", "id + 1 until")
+    cut = joins.split_by_intervals(spans, spans.dropna(), "key")
+    assert max(cut.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 200

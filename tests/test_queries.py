@@ -1,42 +1,12 @@
 """Every ready-made query against its SQL, on realistic, tangled and empty tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pytest
-
 from orderwake.plans.catalog import QUERIES
-from orderwake.plans.sql import equivalent_sql
-from tests.compare import assert_same_rows, rows_of, run_statement
-
-STATEMENTS = equivalent_sql()
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, shops) -> Iterator[dict[tuple[str, str], Future]]:
-    """The columns and rows of the selected cases. They run side by side, as each is tiny."""
-
-    def run(name: str, shop: str) -> tuple[list[str], list[tuple]]:
-        result = QUERIES[name](spark, shops[shop])
-        return result.columns, rows_of(result)
-
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["shop"])
-        for item in request.session.items
-        if item.function is test_query_returns_what_its_sql_returns
-    ]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+from tests.compare import STATEMENTS, query_cases
 
 
-@pytest.mark.parametrize("shop", ["small", "tangled", "empty"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_returns(results, shops, name, shop):
-    expected_columns, expected_rows = run_statement(shops[shop], STATEMENTS[name])
-    columns, rows = results[name, shop].result()
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+@query_cases(STATEMENTS, ["small", "tangled", "empty"])
+def test_query_returns_what_its_sql_returns(result):
+    result.assert_matches_its_sql()
 
 
 def test_every_statement_belongs_to_a_query():

@@ -7,14 +7,13 @@ from random import Random
 
 import pytest
 
-from orderwake.plans.sql import equivalent_sql
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING
 from orderwake.sources.change_log import FileLog
 from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
 from orderwake.streaming.runtime import StreamJob
 from tests.builders import TangledShop, after_minutes, change, deliver, sale
-from tests.compare import assert_same_rows, rows_of, run_statement
+from tests.compare import STATEMENTS, assert_same_rows, rows_of, run_statement
 
 # Each job under the name of the SQL that states its result.
 JOBS = {
@@ -79,7 +78,7 @@ def shuffled_runs(request, spark, shops, tmp_path_factory) -> Iterator[dict[str,
 
 @pytest.mark.parametrize("name", JOBS)
 def test_arrival_order_and_restarts_do_not_matter(shuffled_runs, shops, name):
-    columns, expected = run_statement(shops["tangled"], equivalent_sql()[name])
+    columns, expected = run_statement(shops["tangled"], STATEMENTS[name])
     assert expected
     assert_same_rows(shuffled_runs[name].result().select(columns), expected)
 

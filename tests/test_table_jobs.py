@@ -14,11 +14,10 @@ from orderwake.jobs.customer_history import HISTORY, build_history, merge_custom
 from orderwake.operators.events import with_images
 from orderwake.operators.versions import current_rows
 from orderwake.plans import tables
-from orderwake.plans.ingest import snapshot_publish
 from orderwake.schemas import CUSTOMER, ENTITIES, ORDERS, PRODUCT, SchemaMismatch
 from orderwake.sources.shop import ShopData
 from tests.builders import START, bronze_frame, change, log_frame, record, sale, version, write_shop
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, query_cases, rows_of
 
 
 @pytest.fixture
@@ -26,7 +25,8 @@ def shop(spark, shops) -> ShopData:
     return ShopData(spark, shops["tangled"])
 
 
-def test_bronze_profile_counts_the_loaded_rows(spark, shops):
+@query_cases(["bronze_tables_create"], ["tangled"])
+def test_bronze_profile_counts_the_loaded_rows(result):
     def column_row(database: str, entity, place: int, field) -> tuple:
         loaded = {
             ("data_lake", entity): entity.table,
@@ -36,7 +36,7 @@ def test_bronze_profile_counts_the_loaded_rows(spark, shops):
         counting = f'SELECT count(*), count(*) - count("{field.name}") FROM {table}'
         kind = field.dataType.simpleString().removesuffix("_ntz")
         has_default = field.name in ("_is_deleted", "_ingestion_time", "_load_date")
-        (counts,) = sql_rows(shops["tangled"], counting)
+        (counts,) = result.sql(counting)
         return database, entity.table, field.name, place, kind, has_default, *counts
 
     expected = [
@@ -45,7 +45,7 @@ def test_bronze_profile_counts_the_loaded_rows(spark, shops):
         for entity in ENTITIES
         for place, field in enumerate(entity.schema, start=1)
     ]
-    assert_same_rows(tables.bronze_tables_create(spark, shops["tangled"]), expected)
+    assert_same_rows(result.rows, expected)
 
 
 def test_inserted_orders_get_amounts_a_hash_and_defaults(spark, tmp_path):
@@ -99,7 +99,8 @@ def test_snapshot_envelopes_give_the_source_rows_back(shop, store):
     assert_same_rows(images.select(from_image(F.col("after"), CUSTOMER)), shop.raw(CUSTOMER))
 
 
-def test_published_snapshot_has_one_read_event_per_row(spark, shops):
+@query_cases(["snapshot_publish"], ["tangled", "empty"])
+def test_published_snapshot_has_one_read_event_per_row(result):
     expected = " UNION ALL ".join(
         f"""SELECT '{it.topic()}', 'r', 1772323200000, {it.id_column}, date,
                 epoch_us(_ingestion_time), _load_date - DATE '1970-01-01', _is_deleted, _row_hash,
@@ -107,11 +108,10 @@ def test_published_snapshot_has_one_read_event_per_row(spark, shops):
             FROM {it.table}"""
         for it in ENTITIES
     )
-    published = snapshot_publish(spark, shops["tangled"])
-    assert_same_rows(published.drop("value"), sql_rows(shops["tangled"], expected))
-    one = published.first()
-    payload = json.loads(one.value)["payload"]
-    assert payload["before"] is None and ".".join(payload["source"].values()) == one.topic
+    assert_same_rows([row[:-1] for row in result.rows], result.sql(expected))
+    for row in result.rows:
+        payload = json.loads(row.value)["payload"]
+        assert payload["before"] is None and ".".join(payload["source"].values()) == row.topic
 
 
 def test_captured_changes_turn_the_old_table_into_the_new_however_often_applied(shop, store):
