@@ -11,6 +11,7 @@ from orderwake.functions.columns import is_true
 from orderwake.functions.rows import row_hash
 from orderwake.schemas import ENTITIES, ORDERS, Entity
 from orderwake.session import run_together
+from orderwake.sources.files import Location
 from orderwake.sources.shop import ShopData
 from orderwake.sources.synthetic import shop_activity
 
@@ -55,13 +56,15 @@ class BronzeDatabase:
 
     def create(self) -> None:
         """Create whatever does not exist yet. Existing tables keep their rows."""
+        # The catalog would place a relative path inside its warehouse folder.
+        folder = Location(self.spark, self.location).absolute()
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} "
-            f"LOCATION {_literal(self.location)}"
+            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_literal(folder)}"
         )
         for entity in ENTITIES:
             columns = ", ".join(map(_column_definition, entity.schema))
-            path = ShopData(self.spark, self.location).path(entity.table)
+            path = ShopData(self.spark, folder).path(entity.table)
+            Location(self.spark, path).make_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.table(entity)} ({columns}) USING parquet "
                 f"LOCATION {_literal(path)}"

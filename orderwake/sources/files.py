@@ -70,6 +70,10 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def absolute(self) -> str:
+        """The path with its file system, and independent of the working folder."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._hadoop_path).depth()
@@ -81,6 +85,9 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)
         try:

@@ -46,9 +46,9 @@ class IngestConfig:
     In normal mode, a first start takes only what arrives from then on, unless `from_start` is
     set; later starts resume from `checkpoint`. Lines go under `ingest_date`, by default the UTC
     day of the start, for as long as the job runs. Without `follow`, the job ends once it has
-    caught up. `debug` also prints every sound record, unrouted ones included. `roll_over` takes
-    each batch's own day as the ingest date instead, and `hourly_folders` adds a folder for the
-    hour of writing below it.
+    caught up. `roll_over` takes each batch's own day as the ingest date instead, and
+    `hourly_folders` adds a folder for the hour of writing below it. `debug` also prints every
+    sound record, unrouted ones included, to the executors' logs.
 
     In backfill mode, the log is read from `hour` on `day` in `zone`, and only that business day
     is written.
@@ -162,7 +162,8 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
     if config.debug:
         line = lake_line(ingest_date).alias("line")
         shown = decoded.where(is_sound()).select("payload.source.table", line)
-        printer = shown.writeStream.format("console").option("truncate", False)
+        # The console sink would gather each whole batch in one place just to show its first rows.
+        printer = shown.writeStream.foreach(lambda row: print(*row, flush=True))
         queries.append(start_query(printer, f"{config.checkpoint}/debug", config.follow))
     return queries
 

@@ -1,5 +1,6 @@
 """The commands, from a new shop to its reports."""
 
+import os
 import shlex
 
 import pytest
@@ -23,7 +24,7 @@ def run(command: str) -> None:
 
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("generated")
+    folder = os.path.relpath(tmp_path_factory.mktemp("generated"))
     run(f"create-bronze --database generated --location {folder}")
     run(f"generate-orders --database generated --location {folder} --orders 20")
     return f"--source {folder}"
