@@ -1,7 +1,7 @@
 """Commands that follow the change log: the ingest job and the live analytics."""
 
 from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import SparkSession
@@ -61,6 +61,9 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--folder", required=True, help="folder for the tables and the checkpoint")
     parser.add_argument("--database", default=LIVE_DATABASE, help="whose topics to follow")
     parser.add_argument("--once", action="store_true", help="catch up, show the result and end")
+    parser.add_argument(
+        "--copy-memory-days", type=int, help="forget records after this long, to bound the state"
+    )
     options.add_output(parser)
 
 
@@ -140,6 +143,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         raw_tables = options.source(spark, args).raw_tables([PRODUCT, CUSTOMER])
         inputs = [current_rows(raw, entity) for entity, raw in raw_tables.items()]
     job = kind(spark, args.folder, *inputs)
+    if args.copy_memory_days:
+        job.copy_memory = timedelta(days=args.copy_memory_days)
     await_all([job.start(options.log(spark, args), args.database, follow=not args.once)])
     if job.last_batch is not None:
         options.deliver(job.result(), args)

@@ -103,7 +103,8 @@ def string_only(field: Column, text: Column, path: Sequence[Column | str]) -> Co
 
     root = F.struct(F.lit("").alias("key"), text.alias("value"), F.lit("object").alias("kind"))
     member = F.aggregate(F.array(*map(F.lit, path)), root, step)
-    return F.when(~field.rlike(_OTHER_THAN_STRING) | (member["kind"] == "string"), field)
+    checked = F.when(member["kind"] == "string", field)
+    return F.when(field.rlike(_OTHER_THAN_STRING), checked).otherwise(field)
 
 
 def entries(text: Column) -> Column:

@@ -1,9 +1,11 @@
 """Removing redelivered records from a stream."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,6 +25,17 @@ def thinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema)
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per `keys`. The state holds the keys and never expires, so no copy is too late."""
-    return thinned(rows, keys).dropDuplicates(list(keys))
+def without_copies(rows: DataFrame, keys: Sequence[str], memory: timedelta | None) -> DataFrame:
+    """One row per `keys`, which the state holds for `memory`, or for good if that is none.
+
+    The memory runs on the clock and not on event time, so no first delivery is ever too late.
+    """
+    rows = thinned(rows, keys)
+    if memory is None:
+        return rows.dropDuplicates(list(keys))
+    return (
+        rows.withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", f"{memory // timedelta(seconds=1)} seconds")
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("_seen_at")
+    )

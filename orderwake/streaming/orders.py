@@ -8,7 +8,7 @@ from orderwake.analytics.payments import match_confirmations
 from orderwake.analytics.timeline import STAGE_INPUTS, OrderHistory
 from orderwake.functions.columns import digest, is_true
 from orderwake.functions.rows import typed
-from orderwake.functions.times import EARLIEST, HOUR_MS, MINUTE_MS, shifted
+from orderwake.functions.times import EARLIEST, HOUR_MS, LATEST, MINUTE_MS, shifted
 from orderwake.operators.events import (
     EVENT_ORDER,
     ROW_KEY,
@@ -32,6 +32,12 @@ def _is_of(entity: Entity) -> Column:
     return F.col("entity") == entity.name
 
 
+def _time_range(events: DataFrame) -> tuple[int, int]:
+    """The first and last `ts_ms`. As literals in a filter, they let a scan skip older files."""
+    first, last = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+    return (LATEST, EARLIEST) if first is None else (first, last)
+
+
 def _stage_inputs(events: DataFrame, *columns: Column | str) -> list[DataFrame]:
     """A `_StageStream`'s events as three frames: orders, payments and shipments."""
     return [
@@ -153,7 +159,7 @@ class EnrichedSales(HistoryStream):
         linked = F.explode(F.array(*[entity.id_column for entity in self.details])).alias("id")
         new_versions = arrived.where(~_is_of(ORDERS)).withColumn("id", F.col("row_id"))
         outdated = (
-            earlier.where(_is_of(ORDERS))
+            earlier.where(_is_of(ORDERS) & (F.col("ts_ms") >= _time_range(new_versions)[0]))
             .select("*", linked)
             .join(self._first_times(new_versions), "id")
             .where("ts_ms >= since")
@@ -219,7 +225,16 @@ class PaymentMatches(HistoryStream):
         return match_confirmations(events, self.before_ms, self.after_ms, block_width)
 
     def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        return arrived.unionByName(having_keys(earlier, arrived.select("order_id")))
+        """The batch's orders' sales within its reach, and the confirmations within theirs."""
+        first, last = _time_range(arrived)
+
+        def within(distance: int) -> Column:
+            start, end = max(first - distance, EARLIEST), min(last + distance, LATEST)
+            return F.col("ts_ms").between(start, end)
+
+        reach = self.before_ms + self.after_ms
+        near = earlier.where(within(reach) | (F.col("is_confirmation") & within(2 * reach)))
+        return arrived.unionByName(having_keys(near, arrived.select("order_id")))
 
     def result(self) -> DataFrame:
         return self.store.read(self.results).drop("event_id")
@@ -283,4 +298,4 @@ class StalledShipments(HistoryStream):
 
     @staticmethod
     def _clock(events: DataFrame) -> int:
-        return events.agg(F.coalesce(F.max("ts_ms"), F.lit(EARLIEST))).first()[0]
+        return _time_range(events)[1]

@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,14 @@ class StreamJob(ABC):
 
     All tables of a batch are committed together with the batch's number. When Spark repeats a
     batch after a failure, it is recognized and skipped, so each record takes effect exactly once.
+
+    Jobs that recognize redeliveries by their state remember every record, unless `copy_memory`
+    is set, from their first start on, to the longest time that a copy can take to come.
     """
 
     entities: tuple[Entity, ...]
     output_mode = "append"
+    copy_memory: timedelta | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

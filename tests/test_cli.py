@@ -100,7 +100,7 @@ def test_ingest_records_its_progress(spark, tmp_path, log):
 
 def test_a_stream_job_with_tables_to_look_up(spark, tmp_path, source, log):
     job = f"stream sales-by-category-and-city --folder {tmp_path}/job --once"
-    run(f"{job} {log} {source} --output {tmp_path}/result")
+    run(f"{job} {log} {source} --copy-memory-days 30 --output {tmp_path}/result")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result").select("orders", "gmv"), [(2, 100)])
 
 

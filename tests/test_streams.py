@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -102,6 +103,26 @@ def test_a_job_refuses_a_checkpoint_that_is_not_its_tables(spark, tmp_path):
         job.catch_up(FileLog(spark, str(tmp_path / "log")))
 
 
+@pytest.mark.parametrize("kind", [sales.TopProducts, sales.GmvAlerts])
+def test_a_bounded_memory_forgets_copies_but_drops_no_old_sale(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(kind, "copy_memory", timedelta(0))
+    runner = Runner(spark, tmp_path, kind)
+    first = sale("a", 30, price=100, product_id="p")
+    assert runner.feed(first, first).first().gmv == 100
+    assert runner.feed(sale("older", 0, price=5, product_id="p")).first().gmv == 105
+    assert runner.feed(first).first().gmv == 205
+
+
+def test_a_confirmation_finds_a_sale_at_the_very_end_of_its_reach(spark, tmp_path):
+    def confirmed(minute: float) -> dict:
+        return change(PAYMENTS, "u", "p", minute, order_id="a", payment_status="PAID")
+
+    runner, day = Runner(spark, tmp_path, orders.PaymentMatches), 24 * 60
+    runner.feed(confirmed(-5.01), confirmed(-5), sale("a", 0, price=1))
+    for minute in (day, day + 0.01, 2 * day):
+        assert runner.feed(confirmed(minute)).first().confirmations == 2
+
+
 def test_late_records_go_to_the_side_table(spark, tmp_path):
     late = sale("late", 0, price=7) | {"record_ts": after_minutes(61)}
     just_in_time = sale("a", 0, price=100) | {"record_ts": after_minutes(60)}
