@@ -142,7 +142,7 @@ def chain_breaks(records: DataFrame) -> DataFrame:
         F.col("before._row_hash").alias("before_hash"),
         F.col("after._row_hash").alias("after_hash"),
     )
-    chain = Ordering(ROW_KEY, EVENT_ORDER, block=floor_div(F.col("ts_ms"), MINUTE_MS))
+    chain = Ordering(ROW_KEY, EVENT_ORDER, block=floor_div(F.col("ts_ms"), 10 * MINUTE_MS))
     linked = chain.previous(first_deliveries(events), previous=F.struct("ts_ms", "after_hash"))
     return linked.where(
         "has_before AND previous IS NOT NULL AND NOT before_hash <=> previous.after_hash"

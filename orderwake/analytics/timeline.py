@@ -50,15 +50,15 @@ class OrderHistory:
     """Versions with the id, `at`, `gone` and the `STAGE_INPUTS`; one per id and `at`.
 
     Further columns of `orders` are carried along. `longest` is the most versions that bear on
-    any one id, unless the calendar bounds that. Long histories are split into stretches of
-    `block_width` units of time.
+    any one id, unless the calendar bounds that. `minute` is the length of one in units of `at`,
+    from which the blocks of long histories are sized.
     """
 
     orders: DataFrame
     payments: DataFrame
     shipments: DataFrame
     longest: int = 0
-    block_width: int = 1
+    minute: int = 1
 
     def spans(self) -> DataFrame:
         """Each order's `stage` from `at` up to `until`; null while the order does not exist."""
@@ -102,8 +102,9 @@ class OrderHistory:
         return one_by_one(changes).unionByName(shared.select(*columns, "orders"))
 
     def _located(self) -> tuple[DataFrame, DataFrame]:
-        spans, intervals = self._order_spans(), self._shipment_intervals()
-        return locate(spans, intervals, "shipping_id", self.block_width)
+        spans = checkpoint(self._order_spans())
+        width = width_for(self.longest + largest_group(spans.select("shipping_id")), self.minute)
+        return locate(spans, self._shipment_intervals(), "shipping_id", width)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         in_time = self._in_time("order_id")
@@ -135,7 +136,7 @@ class OrderHistory:
         )
 
     def _in_time(self, key: str) -> Ordering:
-        width = width_for(self.longest, self.block_width)
+        width = width_for(self.longest, self.minute)
         return Ordering([key], ["at"], blocks(F.col("at"), width))
 
     def _payment_steps(self) -> DataFrame:

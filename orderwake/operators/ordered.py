@@ -7,6 +7,7 @@ more than one block of a key, or two rows for each of its blocks. The input is r
 result is exactly that of the plain window.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,9 +28,14 @@ def largest_group(*key_columns: DataFrame) -> int:
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
-def width_for(group_rows: int, block_width: int) -> int | None:
-    """`block_width` if a key with `group_rows` rows needs splitting, else none."""
-    return block_width if group_rows > HOT_KEY_ROWS else None
+def width_for(group_rows: int, width_at_a_billion: int) -> int | None:
+    """The block width for a key with `group_rows` rows; none if it needs no splitting.
+
+    The two levels stay balanced if the number of blocks grows with the root of the rows.
+    """
+    if group_rows <= HOT_KEY_ROWS:
+        return None
+    return math.ceil(width_at_a_billion * math.sqrt(1e9 / group_rows))
 
 
 def blocks(number: Column, width: int | None) -> Column | None:
