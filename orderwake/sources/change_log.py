@@ -78,8 +78,10 @@ class FileLog:
         if since is not None:
             # Times don't always rise with offsets, so this is a seek and not a filter on time.
             started = with_start_offsets(records, since).where("offset_no >= start_offset")
-            records = started.select(*records.columns)
-        return self._spread(records)
+            # Knowing the oldest of them, the scan of the values can skip all earlier files.
+            oldest = started.agg(F.min("record_ts")).first()[0] or since
+            records = started.where(F.col("record_ts") >= timestamp_at(oldest))
+        return self._spread(records.select(*LOG_SCHEMA.fieldNames()))
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
         return self._spread(self._stream(topics))
@@ -160,7 +162,7 @@ class KafkaLog:
 
     spark: SparkSession
     bootstrap_servers: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.batch_options(topics, since))

@@ -34,8 +34,8 @@ class SourceDatabase:
         """All versions of all rows of a bronze table."""
         table = f"{SOURCE_SCHEMA}.{entity.table}"
         options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        size = f"(SELECT pg_relation_size('{table}') / current_setting('block_size')::int) AS size"
-        (pages,) = self.spark.read.jdbc(self.url, size, properties=options).first()
+        size = f"SELECT pg_relation_size('{table}') / current_setting('block_size')::int AS pages"
+        (pages,) = self.spark.read.jdbc(self.url, f"({size}) measured", properties=options).first()
         ranges = page_ranges(pages)
         rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         return rows.to(entity.schema)

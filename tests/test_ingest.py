@@ -190,7 +190,7 @@ def test_the_job_refuses_to_start_with(config, settings):
         replace(config, **settings)
 
 
-@query_cases(["stream_batch_progress"], ["small"])
+@query_cases(["stream_batch_progress"], ["small", "tangled", "empty"])
 def test_progress_accounts_for_every_record(result):
     batches = sorted(result.rows)
     ((unread,),) = result.sql("SELECT count(*) FROM live_payloads")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter only on large data."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderwake.operators import joins
 from orderwake.plans.catalog import QUERIES
+from orderwake.schemas import topics_of
+from orderwake.sources.shop import ShopData
 from orderwake.streaming.copies import thinned
 
 
@@ -60,6 +63,11 @@ def test_decoding_stays_in_the_jvm_and_reads_only_its_topics(spark, shops, plan_
     assert "ReadSchema: struct<topic:string," in plan and "record_key" not in plan
 
 
+def test_a_seek_pushes_a_time_bound_to_the_scan_of_the_values(spark, shops, plan_of):
+    records = ShopData(spark, shops["small"]).log.read(topics_of(), since=datetime(2026, 3, 20))
+    assert re.search(r"GreaterThanOrEqual\(record_ts,2026-03-1.*\n.*value:string", plan_of(records))
+
+
 def test_versions_are_thinned_before_the_shuffle_and_unused_columns_are_not_read(
     spark, shops, plan_of
 ):

@@ -12,10 +12,10 @@ from orderwake.operators.versions import with_types
 from orderwake.schemas import CUSTOMER, LOG_SCHEMA, ORDERS, PAYMENTS, PRODUCT, SHIPPING
 from orderwake.session import CHECKPOINT_DIR, shared_folder
 from orderwake.sources.change_log import RECORDS_PER_TASK, FileLog, KafkaLog, from_kafka
-from orderwake.sources.database import page_ranges
+from orderwake.sources.database import PAGES_PER_TASK, SourceDatabase, page_ranges
 from orderwake.sources.synthetic import shop_activity
 from orderwake.streaming.runtime import start_query
-from tests.builders import START, after_minutes, deliver, frame, record
+from tests.builders import START, after_minutes, bronze_frame, deliver, frame, record, version
 from tests.compare import assert_same_rows
 
 
@@ -72,6 +72,20 @@ def test_page_ranges_cover_a_database_table_without_overlap():
     ]
 
 
+def test_a_database_table_is_read_in_as_many_ranges_as_its_size_needs(spark):
+    stored, asked = bronze_frame(spark, ORDERS, [version(ORDERS, "o")]), {}
+
+    def jdbc(url, table, properties, predicates=None):
+        asked[table] = predicates
+        size = frame(spark, [(2 * PAGES_PER_TASK + 1,)], "pages bigint")
+        return stored.select(sorted(stored.columns)) if predicates else size
+
+    stand_in = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
+    database = SourceDatabase(stand_in, "jdbc:postgresql://database.invalid/shop")
+    assert_same_rows(database.raw(ORDERS), stored)
+    assert len(asked["public.bronze_orders_raw"]) == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -14,7 +14,7 @@ from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
 from orderwake.streaming.runtime import StreamJob
 from tests.builders import TangledShop, after_minutes, change, deliver, sale
-from tests.compare import STATEMENTS, assert_same_rows, rows_of, run_statement
+from tests.compare import STATEMENTS, assert_same_rows, query_cases, rows_of, run_statement
 
 # Each job under the name of the SQL that states its result.
 JOBS = {
@@ -151,6 +151,24 @@ def test_provisional_windows_close_and_then_drop_sales(spark, tmp_path):
     assert totals(sale("too late", 50, price=999)) == moved_on
 
 
+@query_cases(["stream_provisional_gmv"], ["small", "tangled", "empty"])
+def test_provisional_totals_lack_only_sales_that_came_after_their_window_closed(result):
+    expected = """
+        WITH judged AS (
+            SELECT *, date_trunc('hour', sold_at) AS opens, record_ts < '2026-03-11' AS first_run,
+                max(sold_at) FILTER (first_run) OVER () AS newest_then,
+                max(sold_at) OVER () AS newest
+            FROM sale_records
+        ), counted AS (
+            SELECT DISTINCT value, opens, gross, net, newest FROM judged
+            WHERE first_run OR opens + INTERVAL 2 HOUR > newest_then
+        )
+        SELECT opens, opens + INTERVAL 1 HOUR, count(*), $total(gross), $total(net),
+            opens + INTERVAL 2 HOUR <= newest
+        FROM counted GROUP BY opens, newest"""
+    assert_same_rows(result.rows, result.sql(expected))
+
+
 def test_a_silent_shipment_is_reported_until_a_timely_delivery_turns_up(spark, tmp_path):
     def moved(shipping_id: str, hour: int, status: str) -> dict:
         return change(SHIPPING, "u", shipping_id, hour * 60, shipping_status=status)
