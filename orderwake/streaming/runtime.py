@@ -79,6 +79,9 @@ class StreamJob(ABC):
         """The number of the last committed batch. Before the first, there is no `result`."""
         return self.store.notes.get("batch_id")
 
+    def set_up(self) -> None:
+        """Write what the batches will need. Only a start does, so readers can open the job too."""
+
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job, from log records to what `merge` receives."""
@@ -98,6 +101,7 @@ class StreamJob(ABC):
         resumable = Location(self.spark, self.checkpoint_folder).exists()
         if self.last_batch is not None and not resumable:
             raise RuntimeError(f"The tables {self.store.root} have lost their checkpoint")
+        self.set_up()
         prepared = self.prepare(log.stream(topics_of(self.entities, [database])))
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
         with _with_state_settings(self.spark):

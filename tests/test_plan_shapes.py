@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter only on large data."""
 
 import re
-from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 from orderwake.operators import joins
 from orderwake.plans.catalog import QUERIES
 from orderwake.schemas import topics_of
-from orderwake.sources.shop import ShopData
+from orderwake.sources.change_log import FileLog
 from orderwake.streaming.copies import thinned
+from tests.builders import after_minutes, deliver, record
 
 
 @pytest.fixture
@@ -63,9 +63,11 @@ def test_decoding_stays_in_the_jvm_and_reads_only_its_topics(spark, shops, plan_
     assert "ReadSchema: struct<topic:string," in plan and "record_key" not in plan
 
 
-def test_a_seek_pushes_a_time_bound_to_the_scan_of_the_values(spark, shops, plan_of):
-    records = ShopData(spark, shops["small"]).log.read(topics_of(), since=datetime(2026, 3, 20))
-    assert re.search(r"GreaterThanOrEqual\(record_ts,2026-03-1.*\n.*value:string", plan_of(records))
+def test_a_seek_pushes_its_oldest_time_to_the_scan_of_the_values(spark, tmp_path, plan_of):
+    deliver(tmp_path, [record("", arrived=after_minutes(minute)) for minute in (1, 10, 2)])
+    records = FileLog(spark, str(tmp_path)).read(topics_of(), since=after_minutes(10))
+    pushed = r"GreaterThanOrEqual\(record_ts,2026-03-01T00:02\).*\nReadSchema: .*value:string"
+    assert re.search(pushed, plan_of(records))
 
 
 def test_versions_are_thinned_before_the_shuffle_and_unused_columns_are_not_read(

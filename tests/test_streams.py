@@ -93,6 +93,13 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_path):
     assert_same_rows(totals.select("orders", "gmv"), [(2, 105)])
 
 
+def test_opening_a_job_to_read_it_writes_nothing(spark, shops, tmp_path):
+    shop = ShopData(spark, shops["empty"])
+    tables.UpsertTables(spark, str(tmp_path), shop.raw_tables())
+    sales.SalesByCategoryAndCity(spark, str(tmp_path), shop.raw(PRODUCT), shop.raw(CUSTOMER))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_job_refuses_a_checkpoint_that_is_not_its_tables(spark, tmp_path):
     runner = Runner(spark, tmp_path, sales.LiveGmv)
     runner.feed(sale("a", 0, price=100))
