@@ -157,7 +157,8 @@ def lake_line(ingest_date: date | Column) -> Column:
 
     `date` becomes the business date, and a row column with a metadata name replaces that value
     in place. Usually the image's text is spliced in whole. It is merged member by member only if
-    it overrides metadata or repeats a date that has to change.
+    it overrides metadata or repeats a date that has to change. Whole numbers keep all their
+    digits. Other numbers pass through a double, and one beyond its range becomes `"Infinity"`.
     """
 
     def date_member(text: Column) -> Column:

@@ -1,12 +1,15 @@
 """Judging and flattening envelopes. All records here, broken or not, are made up for the tests."""
 
 import json
+import math
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderwake.operators.envelopes import decode, lake_line, with_wrappers
-from orderwake.operators.events import change_events
+from orderwake.operators.envelopes import decode, is_sound, lake_line, with_wrappers
+from orderwake.operators.events import change_events, with_images
 from orderwake.schemas import ORDERS
 from tests.builders import log_frame, record
 
@@ -109,3 +112,50 @@ def test_an_event_needs_a_known_operation_and_a_string_id(spark):
     found = dict(events.select("row_id", "gone").collect())
     assert found == {"o": False, "7": False, "": False, "{}": False, "old": True}
     assert events.count() == len(found)
+
+
+def as_double(written: str) -> float | str:
+    """JSON has no infinite number, so the lake spells one out as a string."""
+    return float(written) if math.isfinite(float(written)) else json.dumps(float(written))
+
+
+def damaged(count: int) -> dict[str, dict | None]:
+    """Envelopes with a few characters changed, each with the object that Python reads from it."""
+    random, found = Random(0), {}
+    marks = [*'{}[]",:\\ \n\t0-.eE/\x00\x0bé', "", "null", "1.50", "\\u0022", '"op":']
+    while len(found) < count:
+        text = wrapped(random.choice(list(IMAGES)))
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(marks) + text[place + random.randint(0, 4) :]
+        try:
+            document = json.loads(text, parse_float=as_double)
+        except ValueError:
+            document = None
+        found[text] = document if isinstance(document, dict) else None
+    return found
+
+
+def test_damaged_envelopes_are_read_as_a_strict_parser_reads_them(spark):
+    documents = damaged(5000)
+    line = F.when(is_sound(), lake_line(date(2026, 3, 1)))
+    verdict = F.struct("outcome", line)
+    found = column_for(spark, documents, lambda log: decode(log).select("offset_no", verdict))
+    for (text, document), (outcome, line) in zip(documents.items(), found, strict=True):
+        assert (outcome == "bad_json") == (document is None), text
+        if line:
+            row = document["payload"]["after"]
+            assert all(json.loads(line)[name] == row[name] for name in row.keys() - {"date"}), text
+
+
+def test_damaged_envelopes_give_no_row_id_that_they_do_not_hold(spark):
+    def held_id(found) -> str | None:
+        for key in ("payload", "after", "order_id"):
+            found = found.get(key) if isinstance(found, dict) else None
+        return found if isinstance(found, str) else None
+
+    documents = damaged(5000)
+    found = column_for(
+        spark, documents, lambda log: with_images(log, [ORDERS]).select("offset_no", "row_id")
+    )
+    assert dict(zip(documents, found)) == {text: held_id(it) for text, it in documents.items()}
