@@ -50,9 +50,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.33
-    chance_allowance: float = 3.0
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.2
+    chance_allowance: float = 2.0
     common_words: int = 20
     min_texts_per_language: int = 10
 
