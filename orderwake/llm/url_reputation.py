@@ -36,6 +36,9 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?
 # The least and the most pages that a prior can count as.
 _PRIOR_PAGES = (2.0, 1000.0)
 
+# No prior is centred closer than this to "all good" or "all bad".
+_DOUBT = 0.001
+
 
 @dataclass(frozen=True)
 class ReputationPolicy:
@@ -99,7 +102,9 @@ def filter_urls(
     return with_match(located, _host_name(F.col("host")), broadcast_if_small(hosts), record)
 
 
-def host_reputation(outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()) -> DataFrame:
+def host_reputation(
+    outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()
+) -> DataFrame:
     """Per `host` of `outcomes` (`url`, `bad`): its `domain`, `suffix`, `labelled_pages`, the
     posterior mean `bad_share` and that posterior's lower bound `bad_share_low`."""
     counts = outcomes.groupBy(_host_name(_host()).alias("host")).agg(
@@ -111,12 +116,12 @@ def host_reputation(outcomes: DataFrame, policy: ReputationPolicy = ReputationPo
         hosts = work.store(_with_ancestors(counts, policy.compound_suffixes))
         domains = work.store(hosts.groupBy("suffix", "domain").agg(*totals))
         n, k = domains.agg(*totals).first()
-        overall = F.lit(((k or 0) + 1) / ((n or 0) + 2)).alias("prior")
+        overall = [F.lit((k or 0) + 1.0).alias("parent_k"), F.lit((n or 0) + 2.0).alias("parent_n")]
 
-        level = _shrunk(domains.groupBy("suffix").agg(*totals, overall))
+        level = _shrunk(domains.groupBy("suffix").agg(*totals, *overall))
         for members, parent in ((domains, "suffix"), (hosts, "domain")):
-            priors = work.store(level.select(parent, F.col("mean").alias("prior")))
-            level = _shrunk(members.join(broadcast_if_small(priors), parent))
+            priors = level.selectExpr(parent, "mean * weight AS parent_k", "weight AS parent_n")
+            level = _shrunk(members.join(broadcast_if_small(work.store(priors)), parent))
 
         low = _lower_bound(F.col("mean"), F.col("weight"), NormalDist().inv_cdf(policy.confidence))
         reputations = level.select("host", "domain", "suffix", "n", "mean", low).toDF(
@@ -173,21 +178,27 @@ def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataF
 
 
 def _shrunk(members: DataFrame) -> DataFrame:
-    """Add the beta posterior's `mean` and `weight` for `k` bad pages of `n` and a mean `prior`.
+    """Add the beta posterior's `mean` and `weight` for `k` bad pages of `n`.
 
-    The prior's weight w follows by the method of moments: a beta-binomial count has the binomial
-    variance times 1 + (n - 1) / (w + 1).
+    The prior is centred on the parent's posterior counts, `parent_k` of `parent_n`, less the
+    member's own. Its weight w follows by the method of moments, as true shares have the variance
+    p (1 - p) / (w + 1) around a prior p. It never outweighs the pages that it rests on.
     """
-    n, k, prior = F.col("n"), F.col("k"), F.col("prior")
-    dispersion = (k - n * prior) ** 2 / (n * F.greatest(prior * (1 - prior), F.lit(1e-9)))
-    correlation = members.where("n > 1").agg(F.sum(dispersion - 1) / F.sum(n - 1)).first()[0]
+    n, k = F.col("n"), F.col("k")
+    others = F.col("parent_n") - n
+    prior = F.least(F.greatest((F.col("parent_k") - k) / others, F.lit(_DOUBT)), F.lit(1 - _DOUBT))
+    # An unbiased estimate of the squared distance between the true share and the prior.
+    deviation = k / n * ((k - 1) / (n - 1) - 2 * prior) + prior**2
+    spread = members.where("n > 1").agg(F.sum(deviation) / F.sum(prior * (1 - prior))).first()[0]
 
     least, most = _PRIOR_PAGES
-    weight = least if correlation is None else max(1 / max(correlation, 1 / (most + 1)) - 1, least)
+    fitted = least if spread is None else max(1 / max(spread, 1 / (most + 1)) - 1, least)
+    weight = F.least(F.lit(fitted), others)
     return members.withColumns({"mean": (k + weight * prior) / (n + weight), "weight": n + weight})
 
 
 def _lower_bound(mean: Column, weight: Column, z: float) -> Column:
-    """Wilson's approximation to a lower quantile of a beta distribution."""
-    spread = z * F.sqrt(mean * (1 - mean) * weight + z * z / 4)
-    return F.greatest((mean * weight + z * z / 2 - spread) / (weight + z * z), F.lit(0.0))
+    """A lower quantile of a beta distribution, by Wilson's bound with continuity correction."""
+    bad = F.greatest(mean * weight - 0.5, F.lit(0.0))
+    margin = z * F.sqrt(bad * (1 - bad / weight) + z * z / 4)
+    return F.greatest((bad + z * z / 2 - margin) / (weight + z * z), F.lit(0.0))
