@@ -73,11 +73,25 @@ class _Line(NamedTuple):
     features: tuple[int, int, int]
 
 
+def _markers(lines: Iterable[str]) -> list[re.Match | None]:
+    """Each line's possible marker. An unknown name must be capitalised, and have a role to fill."""
+    found = [_MARKER.match(line) for line in lines]
+    names = [marker[marker.lastindex] if marker else "" for marker in found]
+    named = {ROLES[_ROLE_OF[name.lower()]] for name in names if name.lower() in _ROLE_OF}
+    has_vacancy = not named >= {"user", "assistant"}
+
+    def is_speaker(name: str) -> bool:
+        is_proper = not any(word[0].islower() for word in name.split())
+        return name.lower() in _ROLE_OF or (has_vacancy and is_proper)
+
+    return [marker if marker and is_speaker(name) else None for marker, name in zip(found, names)]
+
+
 def _observe(lines: list[str]) -> list[_Line]:
     """The features of the lines that are not blank."""
     fences = [number for number, line in enumerate(lines) if line.count("```") % 2]
     fenced = {n for start, end in zip(fences[::2], fences[1::2]) for n in range(start + 1, end + 1)}
-    markers = [None if n in fenced else _MARKER.match(line) for n, line in enumerate(lines)]
+    markers = _markers("" if number in fenced else line for number, line in enumerate(lines))
     styles = Counter(marker.lastindex for marker in markers if marker)
     usual_style = max(styles, key=styles.get, default=None)
 
@@ -119,7 +133,7 @@ def viterbi(first: np.ndarray, moves: np.ndarray, evidence: np.ndarray) -> list[
 
 @dataclass(frozen=True)
 class TranscriptModel:
-    """Log probabilities of the `first` state, of `moves`, and per feature of what a state `shows`."""
+    """Log probabilities of the `first` state, of `moves`, and of the features a state `shows`."""
 
     first: np.ndarray
     moves: np.ndarray
@@ -127,7 +141,7 @@ class TranscriptModel:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray | float = 0.0) -> "TranscriptModel":
-        """The built-in assumptions, updated by a row of counts per state: starts, moves, features."""
+        """The built-in assumptions, updated by counts per state: starts, moves, features."""
         first, *tables = np.split(_prior_counts() + counts, _SECTIONS[:-1], axis=1)
         with np.errstate(divide="ignore"):
             moves, *shows = (np.log(table / table.sum(axis=1, keepdims=True)) for table in tables)
