@@ -36,6 +36,9 @@ _SEPARATORS_TO_SPACES = bytes(b if b >= 0x80 or chr(b).isalpha() else ord(" ") f
 _RESULT = "struct<lang_pred: string, score: double, accepted: boolean>"
 _ARROW_RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
 
+# A lower-cased passage and the number of its language.
+_Example = tuple[bytes, int]
+
 
 def subword_buckets(lowered: bytes) -> Iterator[np.ndarray]:
     """The hashed 2-, 3- and 4-grams of all words with a space on each side, block by block."""
@@ -144,8 +147,9 @@ def _sample_passages(labelled: DataFrame, size: int) -> pa.Table:
         # A passage's place is about where it would stand in a shuffled list of its language.
         place = F.pmod(F.xxhash64("text_hash", "number"), F.col("total"))
         start = (F.col("number") - 1) * _PASSAGE_CHARS + 1
+        counted = texts.join(broadcast_if_small(totals), "lang")
         sample = (
-            with_parsed(texts.join(broadcast_if_small(totals), "lang"), text_hash=F.xxhash64("text"))
+            with_parsed(counted, text_hash=F.xxhash64("text"))
             .withColumn("number", F.explode(F.sequence(F.lit(1), "passages")))
             .withColumn("place", place)
             .where(F.col("place") < quota)
@@ -169,7 +173,7 @@ def _snippet(passage: bytes, random: np.random.Generator) -> bytes:
 
 
 def _train(
-    languages: list[str], examples: list[tuple[bytes, int]], epochs: int, random: np.random.Generator
+    languages: list[str], examples: list[_Example], epochs: int, random: np.random.Generator
 ) -> LanguageModel:
     """Stochastic gradient descent on the cross entropy, at a rate that falls linearly to zero."""
     dimensions = min(len(languages), _MAX_DIMENSIONS)
@@ -197,9 +201,7 @@ def _train(
     return LanguageModel(languages, embeddings.astype(np.float32), output)
 
 
-def _calibrated(
-    model: LanguageModel, examples: list[tuple[bytes, int]], precision: float
-) -> LanguageModel:
+def _calibrated(model: LanguageModel, examples: list[_Example], precision: float) -> LanguageModel:
     """`model` with the temperature of least log loss on `examples`, and its rejection threshold."""
     logits, counts = map(np.array, zip(*(model.logits(text) for text, _ in examples)))
     labels = np.array([label for _, label in examples])

@@ -48,7 +48,7 @@ class QualityModel:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per whole text, shares that describe its characters, words and repetition, and their roots."""
+    """Per whole text, shares that describe its bytes, words and repetition, and their roots."""
     contents = utf8(texts)
     words = Words(Texts(contents))
     hashes, lengths = words.hashes(), words.ends - words.starts

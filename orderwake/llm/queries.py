@@ -53,7 +53,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that lie in a 10-word window of the benchmark, and from which items."""
+    """Per document, the words in a 10-word window of the benchmark, and from which items."""
     found = find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), width=10
     )

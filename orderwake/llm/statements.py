@@ -113,7 +113,8 @@ FROM texts LEFT JOIN totals USING (doc_id)
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS w FROM documents),
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS w FROM documents),
 shingled AS (
     SELECT doc_id, list_distinct([
         array_to_string(w[i + 1:i + 2], ' ') FOR i IN range(greatest(len(w) - 1, least(len(w), 1)))

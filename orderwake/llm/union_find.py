@@ -47,7 +47,8 @@ def regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def link_batch(nodes: list[int], roots: list[int]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(ends, pa.int64()) for ends in (nodes, roots)], ["node", "root"])
+    ends = [pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())]
+    return pa.record_batch(ends, ["node", "root"])
 
 
 def _forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
