@@ -32,19 +32,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, recount `n_chars`, and drop documents of which nothing is left."""
-    row, kept_text = F.col("row"), F.col("kept_text")
-    edited = row.withField("text", kept_text)
+    # The text stays out of the row while it is shuffled, so that it is not sent twice.
+    row = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    cut = remove_repeated_bytes(docs.select("text", row), REPEAT_BYTES)
+
+    whole, edited = (F.col("row").withField("text", F.col(it)) for it in ("text", "kept_text"))
     if "n_chars" in docs.columns:
-        n_chars = F.length(kept_text).cast(docs.schema["n_chars"].dataType)
+        n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withField("n_chars", n_chars)
-
-    # The text stays out of the row while it is shuffled, so that it is not sent twice.
-    without_text = F.struct("*").withField("text", F.lit(None).cast("string"))
-    cut = remove_repeated_bytes(docs.select("text", without_text.alias("row")), REPEAT_BYTES)
     untouched = F.col("n_removed") == 0
     return (
-        cut.where(untouched | kept_text.rlike(r"\S"))
-        .select(F.when(untouched, row.withField("text", F.col("text"))).otherwise(edited).alias("row"))
+        cut.where(untouched | F.col("kept_text").rlike(r"\S"))
+        .select(F.when(untouched, whole).otherwise(edited).alias("row"))
         .select("row.*")
     )
 
