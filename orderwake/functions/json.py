@@ -8,7 +8,7 @@ A *shape* names the fields to read: a mapping from field name to a Spark type or
 A *member* is one top-level field of an object: its `key`, its `value` as text, and its `kind`.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.columns import let
 
 Shape = Mapping[str, "str | Shape"]
+Restore = Callable[[Column], Column]
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,6 +29,12 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _OTHER_THAN_STRING = r"\A(?:[\[{]|(?:-?\d++(?:\.[\dE-]++)?|true|false)\z)"
 _PRINTED_DOUBLE = r"\A-?\d+\.\d+(E-?\d+)?\z"
 _UP_TO_FRACTION = rf'\G((?:"{_STRING_BODY}"|[^"\d-]|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*)'
+_MAY_BE_REPRINTED = r"[:,\[]\s*+(?:-?\d++[.eE]|-0)"
+_UP_TO_REPRINTED = (
+    rf'\G((?:"{_STRING_BODY}"|[^"\d-]|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(?<number>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+_UP_TO_REWRITTEN_ESCAPE = r"\G((?:[^\\]++|\\[^u/])*+)\\(?=[u/])"
 _KEY_STRING_OR_NUMBER = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|-?(\d)[\d.eE+-]*'
 
 
@@ -107,18 +114,59 @@ def string_only(field: Column, text: Column, path: Sequence[Column | str]) -> Co
     return F.when(field.rlike(_OTHER_THAN_STRING), checked).otherwise(field)
 
 
+def keeping_numbers(text: Column, extract: Callable[[Column, Restore], Column]) -> Column:
+    """`extract(text, restore)`, where the JSON text that it restores has its numbers as written.
+
+    The parser would reprint a fraction through a double. So such numbers travel as strings that are
+    marked with the text's own hash, which no string inside the text can hold.
+    """
+
+    def shielded(mark: Column) -> Column:
+        def restore(part: Column) -> Column:
+            for pattern in ('"<%s', '%s>"', "<%s", "%s>"):
+                part = F.replace(part, F.format_string(pattern, mark))
+            return part
+
+        wrapped = F.concat(F.lit('$1"<'), mark, F.lit("${number}"), mark, F.lit('>"'))
+        return extract(F.regexp_replace(text, F.lit(_UP_TO_REPRINTED), wrapped), restore)
+
+    plain = extract(text, lambda part: part)
+    return F.when(text.rlike(_MAY_BE_REPRINTED), let(F.md5(text), shielded)).otherwise(plain)
+
+
+def keeping_escapes(text: Column, extract: Callable[[Column, Restore], Column]) -> Column:
+    """Like `keeping_numbers`, for the escapes in strings that the parser would spell otherwise."""
+
+    def shielded(mark: Column) -> Column:
+        marked = F.regexp_replace(text, F.lit(_UP_TO_REWRITTEN_ESCAPE), F.concat(F.lit("$1"), mark))
+        return let(marked, lambda it: extract(it, lambda part: F.replace(part, mark, F.lit("\\"))))
+
+    return let(F.concat(F.lit("~"), F.md5(text)), shielded)
+
+
 def entries(text: Column) -> Column:
     """An object's top-level `(key, value)` pairs as text, in written order, repeats included."""
     return F.map_entries(F.from_json(text, "map<string,string>"))
 
 
+def exact_entries(text: Column) -> Column:
+    """Like `entries`, with all numbers as they were written."""
+
+    def extract(shielded: Column, restore: Restore) -> Column:
+        pairs = entries(shielded)
+        return F.transform(pairs, lambda pair: pair.withField("value", restore(pair["value"])))
+
+    return let(text, lambda known: keeping_numbers(known, extract))
+
+
 def outline(text: Column) -> Column:
     """`text` with its keys and value types but not its values, so that like documents are equal."""
     return F.regexp_replace(text, _KEY_STRING_OR_NUMBER, "$1$2$3$4")
 
 
-def members(text: Column) -> Column:
-    """Like `entries`, with each value's `kind`: string, number, boolean, null, object or array."""
+def members(text: Column, read: Callable[[Column], Column] = entries) -> Column:
+    """The entries that `read` finds, each with its value's `kind`: string, number, boolean, null,
+    object or array."""
 
     def member(entry: Column, outlined: Column) -> Column:
         token = outlined["value"]
@@ -132,7 +180,23 @@ def members(text: Column) -> Column:
         )
         return entry.withField("kind", kind)
 
-    return F.zip_with(entries(text), entries(outline(text)), member)
+    return F.zip_with(read(text), entries(outline(text)), member)
+
+
+def written_members(text: Column) -> Column:
+    """Like `members`, with all that is no string as it was written, but for white space."""
+
+    def values(shielded: Column, restore: Restore) -> Column:
+        return F.transform(exact_entries(shielded)["value"], lambda value: restore(value))
+
+    def member(decoded: Column, written: Column) -> Column:
+        return decoded.withField("value", F.coalesce(of_kind(decoded, "string"), written))
+
+    def rewritten(known: Column) -> Column:
+        as_written = F.zip_with(known, keeping_escapes(text, values), member)
+        return F.when(text.contains("\\"), as_written).otherwise(known)
+
+    return let(members(text, exact_entries), rewritten)
 
 
 def find(pairs: Column, key: Column | str) -> Column:
@@ -159,8 +223,8 @@ def without_repeats(pairs: Column) -> Column:
 def is_empty(member: Column) -> Column:
     """Whether a member is missing or holds null, false, zero, `""`, `[]` or `{}`."""
     value = F.coalesce(member["value"], F.lit(""))
-    hollow = (member["kind"] != "string") & value.isin("false", "0", "0.0", "-0.0", "[]", "{}")
-    return (value == "") | hollow
+    hollow = value.isin("false", "[]", "{}") | value.try_cast("double").eqNullSafe(0)
+    return (value == "") | ((member["kind"] != "string") & hollow)
 
 
 def _quoted(text: Column) -> Column:

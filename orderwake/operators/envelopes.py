@@ -147,9 +147,19 @@ def is_sound() -> Column:
     return F.col("outcome").isin(KEPT, UNROUTED)
 
 
-def row_text() -> Column:
-    """The new row of a record that has one, as compact JSON text."""
-    return F.from_json("value", "payload struct<after:string>")["payload"]["after"]
+@cache
+def row_text(keep_escapes: bool = False) -> Column:
+    """The new row of a record that has one, as compact JSON text with its numbers as written."""
+
+    def row(value: Column, restore: json.Restore) -> Column:
+        return restore(F.from_json(value, "payload struct<after:string>")["payload"]["after"])
+
+    def with_escapes(value: Column, restore: json.Restore) -> Column:
+        return restore(json.keeping_numbers(value, row))
+
+    if keep_escapes:
+        return json.keeping_escapes(F.col("value"), with_escapes)
+    return json.keeping_numbers(F.col("value"), row)
 
 
 def lake_line(ingest_date: date | Column) -> Column:
@@ -157,8 +167,7 @@ def lake_line(ingest_date: date | Column) -> Column:
 
     `date` becomes the business date, and a row column with a metadata name replaces that value
     in place. Usually the image's text is spliced in whole. It is merged member by member only if
-    it overrides metadata or repeats a date that has to change. Whole numbers keep all their
-    digits. Other numbers pass through a double, and one beyond its range becomes `"Infinity"`.
+    it overrides metadata or repeats a date that has to change. Numbers stay as they were written.
     """
 
     def date_member(text: Column) -> Column:
@@ -174,7 +183,8 @@ def lake_line(ingest_date: date | Column) -> Column:
         )
         spliced = F.concat(F.left(head, F.length(head) - 1), F.lit(","), F.substr(body, F.lit(2)))
         dated = F.concat_ws("", F.lit("{"), date_member(new_date), F.lit("}"))
-        members = F.flatten(F.transform(F.array(head, image, dated), json.members))
+        parts = F.array(head, image, dated)
+        members = F.flatten(F.transform(parts, lambda part: json.members(part, json.exact_entries)))
         merged = json.write_object(json.without_repeats(members))
         return F.coalesce(F.when(payload["overrides"] == 0, spliced), merged)
 

@@ -1,16 +1,19 @@
 """Judging and flattening envelopes. All records here, broken or not, are made up for the tests."""
 
 import json
-import math
 from datetime import date
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderwake.analytics.changes import flat_records
+from orderwake.jobs.lake_maintenance import read_folder
 from orderwake.operators.envelopes import decode, is_sound, lake_line, with_wrappers
 from orderwake.operators.events import change_events, with_images
 from orderwake.schemas import ORDERS
+from orderwake.sources.lake import to_lines
 from tests.builders import log_frame, record
 
 SOURCE = '{"db":"data_lake","schema":"public","table":"bronze_orders_raw"}'
@@ -93,6 +96,27 @@ def test_a_line_is_the_metadata_overlaid_with_the_row(spark):
         assert list(json.loads(text)) == list(expected)
 
 
+@pytest.mark.parametrize("overriding", ["", ',"db":1.10'])
+def test_numbers_reach_the_lake_as_written(spark, store, overriding):
+    amounts = {
+        "12345678.50": Decimal("12345678.50"),
+        "1234567890123456.78": Decimal("1234567890123456.78"),
+        "5e2": None,
+        "1e400": None,
+        "-0": Decimal(0),
+    }
+    members = [f'"total_amount":{it},"more":{{"n":[{it},"{it}"]}}' for it in amounts]
+    values = [wrapped(f'{{"order_id":"{n}",{it}{overriding}}}') for n, it in enumerate(members)]
+    records, day = log_frame(spark, map(record, values)), date(2026, 3, 1)
+
+    lines = to_lines(decode(records), day).selectExpr("*", "'f' AS file_path", "1L AS line_no")
+    lines = lines.checkpoint()
+    assert all(it in row.line for it, row in zip(members, sorted(lines.collect()), strict=True))
+    typed = read_folder(store, lines, ORDERS).orderBy("order_id").collect()
+    assert [row.total_amount for row in typed] == list(amounts.values())
+    assert flat_records(records, day).first().db == ("1.10" if overriding else "data_lake")
+
+
 def test_the_folder_follows_the_source_table_and_not_the_topic_or_the_row(spark):
     value = wrapped('{"table_name":"bronze_product_raw"}', source='{"table":"bronze_payments_raw"}')
     assert decode(log_frame(spark, [record(value, ORDERS)])).first().folder == "payments"
@@ -114,11 +138,6 @@ def test_an_event_needs_a_known_operation_and_a_string_id(spark):
     assert events.count() == len(found)
 
 
-def as_double(written: str) -> float | str:
-    """JSON has no infinite number, so the lake spells one out as a string."""
-    return float(written) if math.isfinite(float(written)) else json.dumps(float(written))
-
-
 def damaged(count: int) -> dict[str, dict | None]:
     """Envelopes with a few characters changed, each with the object that Python reads from it."""
     random, found = Random(0), {}
@@ -129,7 +148,7 @@ def damaged(count: int) -> dict[str, dict | None]:
             place = random.randrange(len(text) + 1)
             text = text[:place] + random.choice(marks) + text[place + random.randint(0, 4) :]
         try:
-            document = json.loads(text, parse_float=as_double)
+            document = json.loads(text, parse_float=str)
         except ValueError:
             document = None
         found[text] = document if isinstance(document, dict) else None
@@ -144,8 +163,8 @@ def test_damaged_envelopes_are_read_as_a_strict_parser_reads_them(spark):
     for (text, document), (outcome, line) in zip(documents.items(), found, strict=True):
         assert (outcome == "bad_json") == (document is None), text
         if line:
-            row = document["payload"]["after"]
-            assert all(json.loads(line)[name] == row[name] for name in row.keys() - {"date"}), text
+            row, written = document["payload"]["after"], json.loads(line, parse_float=str)
+            assert all(written[name] == row[name] for name in row.keys() - {"date"}), text
 
 
 def test_damaged_envelopes_give_no_row_id_that_they_do_not_hold(spark):
