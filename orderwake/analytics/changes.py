@@ -10,7 +10,6 @@ from orderwake.functions import json
 from orderwake.functions.columns import case_of
 from orderwake.functions.dates import written_day
 from orderwake.functions.rows import id_in
-from orderwake.functions.times import MINUTE_MS, floor_div
 from orderwake.operators.envelopes import decode, is_sound, lake_line, row_text
 from orderwake.operators.events import (
     EVENT_IDENTITY,
@@ -59,7 +58,7 @@ def routes(records: DataFrame) -> DataFrame:
 
 def flat_records(records: DataFrame, ingest_date: date) -> DataFrame:
     """The metadata and field names of each sound record's lake line, and what the row overrode."""
-    fields = json.without_repeats(json.entries(lake_line(ingest_date)))
+    fields = json.without_repeats(json.exact_entries(lake_line(ingest_date)))
     values = F.col("fields.value")
     names = ("op", "db", "schema_name", "table_name", "ingest_date")
     return with_parsed(decode(records).where(is_sound()), fields=fields).select(
@@ -142,8 +141,8 @@ def chain_breaks(records: DataFrame) -> DataFrame:
         F.col("before._row_hash").alias("before_hash"),
         F.col("after._row_hash").alias("after_hash"),
     )
-    chain = Ordering(ROW_KEY, EVENT_ORDER, block=floor_div(F.col("ts_ms"), 10 * MINUTE_MS))
-    linked = chain.previous(first_deliveries(events), previous=F.struct("ts_ms", "after_hash"))
+    events, chain = Ordering(ROW_KEY, EVENT_ORDER).balanced(first_deliveries(events))
+    linked = chain.previous(events, previous=F.struct("ts_ms", "after_hash"))
     return linked.where(
         "has_before AND previous IS NOT NULL AND NOT before_hash <=> previous.after_hash"
     ).select(

@@ -12,9 +12,9 @@ from orderwake.functions.columns import sum_or_zero
 from orderwake.functions.dates import business_day_at
 from orderwake.functions.money import AMOUNT, gross_value, money_total, ratio
 from orderwake.functions.rows import typed
-from orderwake.functions.times import HOUR_US, MINUTE_US, epoch_micros, floor_div, from_epoch_hours
+from orderwake.functions.times import HOUR_US, epoch_micros, floor_div, from_epoch_hours
 from orderwake.operators.joins import as_of, lookup
-from orderwake.operators.ordered import largest_group, width_for
+from orderwake.operators.ordered import is_hot, largest_group
 from orderwake.operators.ranking import (
     quantile_sketch,
     share_of_total,
@@ -97,26 +97,24 @@ def revisions(raw: DataFrame) -> DataFrame:
     """From raw orders, per business day of booking: the bridge from booked to current GMV.
 
     An order is booked by its earliest timed version, the one with the least value if several tie.
+    Orders without a timed version are booked at their least value, under a null day.
     """
     value = (typed("quantity") * typed("item_price")).alias("value")
     written = epoch_micros(F.col("_ingestion_time")).alias("micros")
-    booking = F.min(F.when(written.isNotNull(), F.struct(written, value)))
+    booking = F.min(F.struct(written.isNull(), written, value))
     orders = with_types(with_history(raw, ORDERS, ["quantity", "item_price"], booking=booking))
 
     booked = F.coalesce("booking.value", F.lit(0))
     current = F.when(~is_deleted(), F.coalesce(gross_value(), F.lit(0)))
-    return (
-        orders.where("booking IS NOT NULL")
-        .groupBy(business_day_at(floor_div(F.col("booking.micros"), 1000)).alias("booking_day"))
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_if(current != booked).alias("edited_orders"),
-            F.count_if(is_deleted()).alias("cancelled_orders"),
-            money_total(booked).alias("booked_gmv"),
-            money_total(current - booked).alias("edited_gmv"),
-            money_total(F.when(is_deleted(), booked)).alias("cancelled_gmv"),
-            money_total(current).alias("gmv"),
-        )
+    booking_day = business_day_at(floor_div(F.col("booking.micros"), 1000))
+    return orders.groupBy(booking_day.alias("booking_day")).agg(
+        F.count("*").alias("orders"),
+        F.count_if(current != booked).alias("edited_orders"),
+        F.count_if(is_deleted()).alias("cancelled_orders"),
+        money_total(booked).alias("booked_gmv"),
+        money_total(current - booked).alias("edited_gmv"),
+        money_total(F.when(is_deleted(), booked)).alias("cancelled_gmv"),
+        money_total(current).alias("gmv"),
     )
 
 
@@ -286,5 +284,5 @@ def orders_with_list_price(orders: DataFrame, products: DataFrame, *columns: str
         versions,
         "product_id",
         epoch_micros(F.col("placed_at")),
-        width_for(busiest, MINUTE_US),
+        is_hot(busiest),
     )

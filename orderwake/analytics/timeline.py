@@ -41,9 +41,6 @@ STAGE_INPUTS = {
     SHIPPING: ("shipping_status",),
 }
 
-# Up to this many versions, it is cheapest to compare an order with all of its shipment's.
-SHORT_HISTORY = 1024
-
 
 @dataclass(frozen=True)
 class OrderHistory:
@@ -62,11 +59,9 @@ class OrderHistory:
 
     def spans(self) -> DataFrame:
         """Each order's `stage` from `at` up to `until`; null while the order does not exist."""
-        if self.longest <= SHORT_HISTORY:
-            return _staged(self._order_spans(), self._shipment_intervals(), "shipping_id")
         spans, intervals = self._located()
         spans = with_range(spans, "number", F.col("first"), F.col("last"))
-        return _staged(spans.drop("first", "last"), intervals, "shipping_id", "number")
+        return _staged(spans.drop("first", "last"), intervals)
 
     def changes(self) -> DataFrame:
         """The moments at which an order appears or changes stage.
@@ -83,12 +78,6 @@ class OrderHistory:
         """
         columns = ("from_stage", "to_stage", "dwell")
 
-        def one_by_one(changes: DataFrame) -> DataFrame:
-            return changes.dropna(subset="from_stage").select(*columns, F.lit(1).alias("orders"))
-
-        if self.longest <= SHORT_HISTORY:
-            return one_by_one(self.changes())
-
         # An order follows only the first two and the last of a long run of intervals by itself.
         # In between it counts as gone, and its moves are credited to the intervals.
         spans, intervals = self._located()
@@ -97,9 +86,10 @@ class OrderHistory:
         followed = F.array_union(F.sequence(first, F.least(first + 2, last)), F.array(last))
         own = spans.withColumn("number", F.explode(followed))
         own = own.withColumn("gone", F.expr("gone OR number <=> skip_at"))
-        changes = self._changes(_staged(own, intervals, "shipping_id", "number"))
+        changes = self._changes(_staged(own, intervals))
         shared = self._shared_moves(spans.dropna(subset="skip_at"), intervals)
-        return one_by_one(changes).unionByName(shared.select(*columns, "orders"))
+        one_by_one = changes.dropna(subset="from_stage").select(*columns, F.lit(1).alias("orders"))
+        return one_by_one.unionByName(shared.select(*columns, "orders"))
 
     def _located(self) -> tuple[DataFrame, DataFrame]:
         spans = checkpoint(self._order_spans())
@@ -199,7 +189,8 @@ class OrderHistory:
         return intervals.withColumn("until", _open_ended("until"))
 
 
-def _staged(spans: DataFrame, intervals: DataFrame, *keys: str) -> DataFrame:
+def _staged(spans: DataFrame, intervals: DataFrame) -> DataFrame:
+    keys = ("shipping_id", "number")
     stage = F.when(~F.col("gone"), stage_of(F.col("paid"), F.col("shipping_status")))
     staged = split_by_intervals(spans, intervals, *keys).withColumn("stage", stage)
     return staged.drop("gone", "paid", "shipping_status", *keys)
@@ -222,10 +213,6 @@ def bronze_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame)
         payments.select(F.explode(F.array("payment_id", "order_id"))),
         shipments.select("shipping_id"),
     )
-    if longest <= SHORT_HISTORY:
-        # One shuffle then serves both to pick each moment's version and to scan the history.
-        payments = payments.repartition("payment_id")
-        shipments = shipments.repartition("shipping_id")
     at = epoch_micros(F.col("_ingestion_time"))
     return OrderHistory(
         _bronze_versions(orders, ORDERS, at),

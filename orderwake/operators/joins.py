@@ -50,13 +50,13 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def as_of(
-    probes: DataFrame, versions: DataFrame, key: str, at: Column, block_width: int | None = None
+    probes: DataFrame, versions: DataFrame, key: str, at: Column, split: bool = False
 ) -> DataFrame:
     """Add to each probe the columns of its key's last version at or before the number `at`.
 
     `versions` has one row per `key` and time, the latter in a column named `at`. Both sides are
-    merged into one ordered scan, so probes are never paired with versions. With `block_width`,
-    a key's scan is split into stretches of that much time.
+    merged into one ordered scan, so probes are never paired with versions. With `split`, a key's
+    scan is shared among tasks, also where its probes all have the same time.
     """
     looked_up = [name for name in versions.columns if name not in (key, "at")]
     known = versions.dropna(subset=[key, "at"]).select(
@@ -69,8 +69,9 @@ def as_of(
     merged = known.unionByName(asking, allowMissingColumns=True).withColumn(
         "scatter", F.when(unmatchable, F.xxhash64("probe"))
     )
-    block = blocks(F.col("at"), block_width)
-    scan = Ordering([key, "scatter"], ["at", F.col("probe").isNotNull()], block)
+    scan = Ordering([key, "scatter"], ["at", F.col("probe").isNotNull(), F.xxhash64("probe")])
+    if split:
+        merged, scan = scan.balanced(merged)
     return (
         scan.running(merged, in_force=last_known(F.col("version")))
         .where(F.col("probe").isNotNull())
@@ -112,5 +113,5 @@ def locate(
     intervals = checkpoint(in_time.running(intervals, number=running_sum(F.lit(1))))
     for name, moment in (("first", F.col("at")), ("last", F.col("until") - 1)):
         starts = intervals.select(key, "at", F.col("number").alias(name))
-        spans = as_of(spans, starts, key, moment, block_width)
+        spans = as_of(spans, starts, key, moment, split=block_width is not None)
     return spans.fillna(0, ["first", "last"]), intervals

@@ -9,13 +9,14 @@ result is exactly that of the plain window.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import floor_div
 from orderwake.operators.frames import union_all
+from orderwake.session import checkpoint
 
 # A key with more rows than this is worth the extra shuffles of splitting it.
 HOT_KEY_ROWS = 100_000
@@ -28,12 +29,16 @@ def largest_group(*key_columns: DataFrame) -> int:
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
+def is_hot(group_rows: int) -> bool:
+    return group_rows > HOT_KEY_ROWS
+
+
 def width_for(group_rows: int, width_at_a_billion: int) -> int | None:
     """The block width for a key with `group_rows` rows; none if it needs no splitting.
 
     The two levels stay balanced if the number of blocks grows with the root of the rows.
     """
-    if group_rows <= HOT_KEY_ROWS:
+    if not is_hot(group_rows):
         return None
     return math.ceil(width_at_a_billion * math.sqrt(1e9 / group_rows))
 
@@ -81,6 +86,16 @@ class Ordering:
     order: Sequence[Column | str]
     block: Column | None = None
 
+    def balanced(self, rows: DataFrame) -> tuple[DataFrame, "Ordering"]:
+        """`rows` with the column `_range`, and this ordering with that as its block.
+
+        The blocks are the partitions of a range sort. They are of even size even if most of a key's
+        rows fall into one moment, as in a flash sale or a bulk load.
+        """
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        stored = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+        return stored, replace(self, block=F.col("_range"))
+
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add `values` as they are in the key's previous row; null in its first."""
         return self._neighbour(rows, F.lag, "_opens", values)

@@ -7,11 +7,16 @@ _RUN_LENGTH = 4096
 
 
 def with_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every `name` from `first` to `last`, without building one long array."""
-    run = F.col("_run")
+    """Repeat each row for every `name` from `first` to `last`.
+
+    Ranges are cut into runs, and those are dealt out before they are expanded, so that a long range
+    is neither one long array nor one task's work.
+    """
+    run, tasks = F.col("_run"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(first <= last)
         .withColumn("_run", F.explode(F.sequence(first, last, F.lit(_RUN_LENGTH))))
+        .repartition(tasks)
         .withColumn(name, F.explode(F.sequence(run, F.least(run + _RUN_LENGTH - 1, last))))
         .drop("_run")
     )

@@ -4,8 +4,7 @@ WITH valued AS (
 ), bookings AS (
     SELECT DISTINCT ON (order_id) order_id, _ingestion_time AS booked_at, coalesce(gross, 0) AS booked
     FROM valued
-    WHERE _ingestion_time IS NOT NULL
-    ORDER BY _ingestion_time, gross NULLS FIRST
+    ORDER BY _ingestion_time NULLS LAST, gross NULLS FIRST
 ), outcomes AS (
     SELECT order_id, CASE WHEN _is_deleted IS NOT TRUE THEN coalesce(gross, 0) END AS kept
     FROM valued

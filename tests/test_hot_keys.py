@@ -15,7 +15,6 @@ def everything_is_large(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "HOT_KEY_ROWS", 0)
-        patch.setattr(timeline, "SHORT_HISTORY", 0)
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

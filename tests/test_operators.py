@@ -58,8 +58,14 @@ def test_ordered_scans_do_not_depend_on_the_blocks(spark, width):
     assert_same_rows(found, [expected(*row) for row in rows])
 
 
-@pytest.mark.parametrize("width", BLOCK_WIDTHS)
-def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark, width):
+@pytest.mark.parametrize("tasks", [1, 3, 40])
+def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark, settings, tasks):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     versions = timed_values(seed=2, size=40)
     probes = [row[:2] for row in timed_values(seed=3)] * 2 + [("hot", None), ("unknown", 5)]
 
@@ -74,7 +80,7 @@ def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark, width):
         frame(spark, versions, "key string, at bigint, value int"),
         "key",
         F.col("asked"),
-        width,
+        split=tasks > 1,
     )
     assert_same_rows(found, [(*probe, in_force(*probe)) for probe in probes])
 
