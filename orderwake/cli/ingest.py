@@ -4,14 +4,15 @@ from argparse import Action, ArgumentParser, ArgumentTypeError, Namespace
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.cli import options
 from orderwake.operators.versions import current_rows
 from orderwake.schemas import CUSTOMER, LIVE_DATABASE, PRODUCT, topics_of
-from orderwake.sources.lake import Lake
+from orderwake.sources.lake import Lake, stream_line_tree
 from orderwake.sources.store import Store
 from orderwake.streaming import monitoring, orders, sales, tables
+from orderwake.streaming.board import LakeOrderBoard
 from orderwake.streaming.ingest import (
     BACKFILL,
     NORMAL,
@@ -26,6 +27,7 @@ from orderwake.streaming.runtime import StreamJob, await_all
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "distinct-events": tables.DistinctEvents,
     "upsert-tables": tables.UpsertTables,
+    "evolving-tables": tables.EvolvingTables,
     "ingest-metrics": monitoring.IngestMetrics,
     "live-gmv": sales.LiveGmv,
     "provisional-gmv": sales.ProvisionalGmv,
@@ -58,12 +60,25 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("job", choices=STREAM_JOBS)
     options.add_log(parser)
     options.add_source(parser, required=False)
-    parser.add_argument("--folder", required=True, help="folder for the tables and the checkpoint")
     parser.add_argument("--database", default=LIVE_DATABASE, help="whose topics to follow")
-    parser.add_argument("--once", action="store_true", help="catch up, show the result and end")
+    parser.add_argument("--topics", nargs="+", help="topics to read instead of those of --database")
     parser.add_argument(
         "--copy-memory-days", type=int, help="forget records after this long, to bound the state"
     )
+    _add_job_options(parser)
+
+    parser = options.add_command(commands, follow_lake)
+    parser.add_argument("--tree", required=True, help="root of the <folder>/<ingest date>/ files")
+    _add_job_options(parser)
+
+
+def _add_job_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="folder for the job's tables")
+    parser.add_argument("--checkpoint", help="where to keep the checkpoint, if not in --folder")
+    parser.add_argument(
+        "--lanes", type=int, default=StreamJob.lanes, help="tasks that share one key's events"
+    )
+    parser.add_argument("--once", action="store_true", help="catch up, show the result and end")
     options.add_output(parser)
 
 
@@ -128,7 +143,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         ingest_with_snapshot(log, lake, config, raw_tables, now)
     elif args.progress:
         queries = start_ingest(log, lake, config)
-        monitoring.record_progress(queries[0], log, config.topics, Store(spark, args.progress))
+        monitoring.record_progress(queries[0], log, config, Store(spark, args.progress))
         await_all(queries)
     else:
         run_ingest(log, lake, config)
@@ -145,6 +160,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = kind(spark, args.folder, *inputs)
     if args.copy_memory_days:
         job.copy_memory = timedelta(days=args.copy_memory_days)
-    await_all([job.start(options.log(spark, args), args.database, follow=not args.once)])
+    topics = args.topics or topics_of(job.entities, [args.database])
+    _run_job(job, options.log(spark, args).stream(topics), args)
+
+
+def follow_lake(spark: SparkSession, args: Namespace) -> None:
+    """Keep a board of orders by day and stage up to date from a lake's files."""
+    _run_job(LakeOrderBoard(spark, args.folder), stream_line_tree(spark, args.tree), args)
+
+
+def _run_job(job: StreamJob, records: DataFrame, args: Namespace) -> None:
+    job.checkpoint_folder, job.lanes = args.checkpoint or job.checkpoint_folder, args.lanes
+    await_all(job.start_on(records, follow=not args.once))
     if job.last_batch is not None:
         options.deliver(job.result(), args)

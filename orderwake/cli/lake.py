@@ -13,17 +13,16 @@ from orderwake.sources.store import Store
 
 
 def add_commands(commands: Action) -> None:
-    parser = _add_lines(options.add_command(commands, compact_lake))
-    parser.add_argument(
-        "--open-from", type=date.fromisoformat, required=True, help="first ingest date to leave"
-    )
-    options.add_store(parser)
-    options.add_output(parser)
-
-    parser = _add_lines(options.add_command(commands, erase_deleted))
-    options.add_log(parser)
-    options.add_store(parser)
-    options.add_output(parser)
+    for command in (compact_lake, erase_deleted, replace_lake):
+        parser = _add_lines(options.add_command(commands, command))
+        parser.add_argument("--target", required=True, help="new folder for the published lake")
+        options.add_store(parser)
+        options.add_output(parser)
+        if command is not compact_lake:
+            options.add_log(parser)
+        if command is not erase_deleted:
+            purpose = "first ingest date that is still being written"
+            parser.add_argument("--open-from", type=date.fromisoformat, required=True, help=purpose)
 
     parser = _add_lines(options.add_command(commands, lake_tables))
     options.add_store(parser)
@@ -46,7 +45,7 @@ def add_commands(commands: Action) -> None:
 def _add_lines(parser: ArgumentParser) -> ArgumentParser:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--lake", help="root folder of a lake that the ingest job wrote")
-    place.add_argument("--tree", help="root of another writer's <folder>/<ingest date>/ files")
+    place.add_argument("--tree", help="root of a plain lake of <folder>/<ingest date>/ files")
     return parser
 
 
@@ -58,14 +57,24 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite closed ingest dates into few files, without repeated or corrupt lines."""
-    report = lake_maintenance.compact(Store(spark, args.store), _lines(spark, args), args.open_from)
-    options.deliver(report, args)
+    store, lines = Store(spark, args.store), _lines(spark, args)
+    options.deliver(lake_maintenance.compact(store, lines, args.open_from, args.target), args)
 
 
 def erase_deleted(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the lake without the lines of deleted rows."""
     store, records = Store(spark, args.store), options.log(spark, args).read(topics_of())
-    options.deliver(lake_maintenance.erase_deleted(store, _lines(spark, args), records), args)
+    report = lake_maintenance.erase_deleted(store, _lines(spark, args), records, args.target)
+    options.deliver(report, args)
+
+
+def replace_lake(spark: SparkSession, args: Namespace) -> None:
+    """Erase and compact in one run, and publish a whole lake that can take the old one's place."""
+    store, records = Store(spark, args.store), options.log(spark, args).read(topics_of())
+    report = lake_maintenance.publish_replacement(
+        store, _lines(spark, args), records, args.open_from, args.target
+    )
+    options.deliver(report, args)
 
 
 def lake_tables(spark: SparkSession, args: Namespace) -> None:

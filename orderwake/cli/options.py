@@ -54,12 +54,17 @@ def add_log(parser: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the change log")
     place.add_argument("--log", help="Parquet file or folder with the change log")
     add_assignments(parser, "--kafka-option", "an option for Spark's Kafka source")
+    parser.add_argument("--group", default=KafkaLog.group, help="name of the consumer groups")
+    parser.add_argument(
+        "--batch-size", type=int, help="most records (Kafka) or bytes (files) of a micro-batch"
+    )
 
 
 def log(spark: SparkSession, args: Namespace) -> ChangeLog:
     if args.kafka:
-        return KafkaLog(spark, args.kafka, dict(args.kafka_option))
-    return FileLog(spark, args.log)
+        batch_records = args.batch_size or KafkaLog.batch_records
+        return KafkaLog(spark, args.kafka, dict(args.kafka_option), args.group, batch_records)
+    return FileLog(spark, args.log, batch_bytes=args.batch_size or FileLog.batch_bytes)
 
 
 def add_source(parser: ArgumentParser, required: bool = True) -> None:

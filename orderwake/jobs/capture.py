@@ -13,7 +13,7 @@ from orderwake.operators.envelopes import envelope
 from orderwake.operators.frames import union_all
 from orderwake.operators.versions import current_rows
 from orderwake.schemas import LIVE_DATABASE, Entity
-from orderwake.sources.files import JSON_LINES
+from orderwake.sources.files import BATCH_BYTES, JSON_LINES
 from orderwake.sources.store import Store, Table
 
 SNAPSHOT = Table("snapshot", partition_by=("topic",), format=JSON_LINES, clustered=False)
@@ -47,10 +47,11 @@ def publish_snapshot(
     return store.read(SNAPSHOT)
 
 
-def stream_snapshot(store: Store) -> DataFrame:
-    """A published snapshot as a stream of `value` and `topic`."""
+def stream_snapshot(store: Store, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A published snapshot as a stream of `value` and `topic`, in batches of `batch_bytes`."""
     (path,) = store.paths(SNAPSHOT)
-    return store.spark.readStream.schema("value string, topic string").text(path, lineSep="\n")
+    reader = store.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema("value string, topic string").text(path, lineSep="\n")
 
 
 def diff_changes(

@@ -92,17 +92,23 @@ def _corrections(known: DataFrame, arrived: DataFrame) -> DataFrame:
     candidates = known.select("order_id", state.alias("old"), state.alias("new")).unionByName(
         arrived.select("order_id", state.alias("new")), allowMissingColumns=True
     )
-    sign = F.col("sign")
 
     def signed(name: str, value: int) -> Column:
         return F.col(name).withField("sign", F.lit(value))
 
-    return (
+    return signed_totals(
         candidates.groupBy("order_id")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where("NOT old <=> new")
         .select(F.inline(F.array(signed("old", -1), signed("new", 1))))
-        .where(~F.col("gone"))
+    )
+
+
+def signed_totals(contributions: DataFrame) -> DataFrame:
+    """Per day, the sum of contributions that are added (`sign` 1) or taken back (-1)."""
+    sign = F.col("sign")
+    return (
+        contributions.where(~F.col("gone"))
         .groupBy(F.col("date").alias("sales_day"))
         .agg(
             F.sum(sign).alias("orders"),

@@ -1,7 +1,7 @@
 """Reading, compacting and cleaning a lake.
 
-The input is the lake as numbered lines (see `sources.lake`). The jobs never change it: they write
-their results to a store, from which readers can be switched over.
+The input is the lake as numbered lines (see `sources.lake`). The jobs never change it. They publish
+a new tree that readers can be switched to, and keep what they set aside in a store.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,12 +19,9 @@ from orderwake.operators.frames import union_all, with_parsed
 from orderwake.operators.versions import latest, with_types
 from orderwake.schemas import ENTITIES, Entity, columns_of
 from orderwake.session import checkpoint
-from orderwake.sources.files import VERBATIM_LINES
-from orderwake.sources.lake import LAYOUT
-from orderwake.sources.store import Store, Table
+from orderwake.sources.lake import LAYOUT, publishing_tree
+from orderwake.sources.store import Store, Table, Transaction
 
-COMPACTED_LINES = Table("compacted_lines", partition_by=LAYOUT, format=VERBATIM_LINES)
-CLEANED_LINES = Table("cleaned_lines", partition_by=LAYOUT, format=VERBATIM_LINES)
 CORRUPT_LINES = Table("corrupt_lines")
 ERASED_IDS = Table("erased_ids")
 
@@ -56,45 +53,37 @@ def read_folder(store: Store, lines: DataFrame, entity: Entity) -> DataFrame:
     return with_types(rows.withColumn("date", parse_day(F.col("date")).cast("string")))
 
 
-def _report(counts: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
-    """Per folder and ingest date, each named count over its own lines; 0 where there are none."""
+def _report(*counted: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
+    """Per folder and ingest date, the named counts of some sets of lines; 0 where one has none."""
     totals = [
-        # Spark reads an empty partition value back as null.
-        lines.fillna("", subset=list(LAYOUT)).groupBy(*LAYOUT).agg(count.alias(name))
-        for name, (lines, count) in counts.items()
+        lines.groupBy(*LAYOUT).agg(*[count.alias(name) for name, count in counts.items()])
+        for lines, counts in counted
     ]
-    merged = union_all(totals, fill_missing=True).groupBy(*LAYOUT)
-    return merged.agg(*[sum_or_zero(name).alias(name) for name in counts])
+    merged = union_all(totals, fill_missing=True)
+    sums = [sum_or_zero(name).alias(name) for name in merged.drop(*LAYOUT).columns]
+    return checkpoint(merged.groupBy(*LAYOUT).agg(*sums))
 
 
-def compact(store: Store, lines: DataFrame, open_from: date) -> DataFrame:
-    """Rewrite the ingest dates before `open_from` without repeated or corrupt lines, and report.
+def _quarantine(transaction: Transaction, lines: DataFrame) -> DataFrame:
+    return transaction.replace(CORRUPT_LINES, lines.select("file_path", "line_no", "line", *LAYOUT))
 
-    Adaptive execution sizes the new files: small dates get one, large ones as many as they need.
+
+def compact(store: Store, lines: DataFrame, open_from: date, target: str) -> DataFrame:
+    """Publish at `target` the ingest dates before `open_from`, without repeated or corrupt lines.
+
+    Returns the numbers of files and lines before and after.
     """
     closed = lines.where(F.col("ingest_date") < open_from.isoformat())
-    sound = json.is_object(F.col("line"))
-    with store.transaction() as transaction:
-        written, corrupt = transaction.replace_all(
-            {
-                COMPACTED_LINES: closed.where(sound).select("line", *LAYOUT).distinct(),
-                CORRUPT_LINES: closed.where(~sound),
-            }
-        )
-    written = written.select("*", "_metadata.file_path")
+    judged = checkpoint(closed.withColumn("corrupt", ~json.is_object(F.col("line"))))
+    sound = judged.where("NOT corrupt").select("line", *LAYOUT).distinct()
+
     files, rows = F.count_distinct("file_path"), F.count("*")
-    report = _report(
-        {
-            "files_before": (closed, files),
-            "lines_before": (closed, rows),
-            "corrupt_lines": (corrupt, rows),
-            "lines_after": (written, rows),
-            "files_after": (written, files),
-        }
-    )
-    repeated = F.col("lines_before") - F.col("corrupt_lines") - F.col("lines_after")
-    *before, lines_after, files_after = report.columns
-    return report.select(*before, repeated.alias("repeated_lines"), lines_after, files_after)
+    before = {"files_before": files, "lines_before": rows, "corrupt_lines": F.count_if("corrupt")}
+    with publishing_tree(sound, target) as written, store.transaction() as transaction:
+        _quarantine(transaction, judged.where("corrupt"))
+        report = _report((judged, before), (written, {"lines_after": rows, "files_after": files}))
+    repeated = F.expr("lines_before - corrupt_lines - lines_after").alias("repeated_lines")
+    return report.select(*LAYOUT, *before, repeated, "lines_after", "files_after")
 
 
 def current_table(entity: Entity) -> Table:
@@ -126,28 +115,82 @@ def build_current_tables(store: Store, lines: DataFrame) -> DataFrame:
     return live
 
 
-def erase_deleted(store: Store, lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Write the lake without the lines of deleted ids, and the list of those ids; report counts.
+def _judged(transaction: Transaction, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Store the list of deleted ids, and add to each line whether it is `corrupt` or `erased`.
 
     The change log has the last word on an id. Without events, the id's newest lines decide.
     """
-    parsed = with_records(lines, ENTITIES, ["_ingestion_time", "_is_deleted"])
-    marked = is_true(F.col("record._is_deleted")).alias("gone")
-    by_lake = parsed.select("folder", "row_id", "record._ingestion_time", marked)
+    record = F.col("record")
+    parsed = checkpoint(
+        with_records(lines, ENTITIES, ["_ingestion_time", "_is_deleted"]).select(
+            *lines.columns,
+            "row_id",
+            "record._ingestion_time",
+            is_true(record["_is_deleted"]).alias("gone"),
+            record.isNull().alias("corrupt"),
+        )
+    )
+    by_lake = parsed.dropna(subset="row_id").select("folder", "row_id", "_ingestion_time", "gone")
     by_log = change_events(records, ENTITIES).select(
         F.col("entity").alias("folder"), "row_id", *EVENT_ORDER, "gone"
     )
     verdicts = latest(
-        union_all([by_lake.where("row_id IS NOT NULL"), by_log], fill_missing=True),
+        union_all([by_lake, by_log], fill_missing=True),
         ["folder", "row_id"],
         [*EVENT_ORDER, "_ingestion_time", "gone"],
     )
-    with store.transaction() as transaction:
-        erased = transaction.replace(ERASED_IDS, verdicts.where("gone").select("folder", "row_id"))
-        remaining = parsed.join(erased, ["folder", "row_id"], "left_anti")
-        written = transaction.replace(CLEANED_LINES, remaining.select("line", *LAYOUT))
+    erased = transaction.replace(ERASED_IDS, verdicts.where("gone").select("folder", "row_id"))
+
+    # Lines without an id would all meet in one task of the join.
+    marked = erased.withColumn("erased", F.lit(True))
+    identified = parsed.dropna(subset="row_id").join(marked, ["folder", "row_id"], "left")
+    both = union_all([identified, parsed.where("row_id IS NULL")], fill_missing=True)
+    return both.select(*lines.columns, "corrupt", is_true(F.col("erased")).alias("erased"))
 
+
+def erase_deleted(store: Store, lines: DataFrame, records: DataFrame, target: str) -> DataFrame:
+    """Publish at `target` the lake without the lines of deleted ids, and report the counts."""
     rows = F.count("*")
-    report = _report({"lines_before": (lines, rows), "lines_after": (written, rows)})
+    with store.transaction() as transaction:
+        judged = _judged(transaction, lines, records)
+    with publishing_tree(judged.where("NOT erased"), target) as written:
+        report = _report((lines, {"lines_before": rows}), (written, {"lines_after": rows}))
     removed = (F.col("lines_before") - F.col("lines_after")).alias("lines_removed")
     return report.select(*LAYOUT, "lines_before", removed, "lines_after")
+
+
+def publish_replacement(
+    store: Store, lines: DataFrame, records: DataFrame, open_from: date, target: str
+) -> DataFrame:
+    """Publish at `target` a whole lake: without deleted ids, and with its closed dates compacted.
+
+    Returns what became of the lines of each folder and ingest date. If the lines read back don't
+    account for all the others, nothing is published.
+    """
+    closed = is_true(F.col("ingest_date") < open_from.isoformat())
+    with store.transaction() as transaction:
+        judged = _judged(transaction, lines, records)
+        corrupt = _quarantine(transaction, judged.where(closed & F.col("corrupt")))
+    distinct = checkpoint(
+        judged.where(~(closed & F.col("corrupt"))).groupBy("line", *LAYOUT, "erased").count()
+    )
+    remaining = union_all(
+        part.where("NOT erased").select("line", *LAYOUT)
+        for part in (distinct.where(closed), judged.where(~closed))
+    )
+
+    rows, copies = F.count("*"), F.col("count")
+    removed = {
+        "erased": F.sum(F.when(F.col("erased"), copies)),
+        "repeated": F.sum(F.when(closed & ~F.col("erased"), copies - 1)),
+    }
+    with publishing_tree(remaining, target) as written:
+        report = _report(
+            (lines, {"committed": rows}),
+            (distinct, removed),
+            (corrupt, {"corrupt": rows}),
+            (written, {"published": rows}),
+        )
+        if wrong := report.where("committed <> erased + repeated + corrupt + published").first():
+            raise RuntimeError(f"The new lake's lines don't add up: {wrong.asDict()}")
+    return report

@@ -173,5 +173,5 @@ def stream_batch_progress(spark: SparkSession, data_dir: str, weeks: int = 3) ->
     pauses = [LOG_START + timedelta(weeks=week) for week in range(1, weeks)]
     for log in ShopData(spark, data_dir).log.replay(pauses):
         (query,) = start_ingest(log, lake, config)
-        record_progress(query, log, config.topics, store)
+        record_progress(query, log, config, store)
     return store.read(PROGRESS)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from orderwake.jobs import lake_gaps, lake_maintenance
 from orderwake.schemas import ORDERS
 from orderwake.session import new_folder
-from orderwake.sources.lake import Lake, line_counts
+from orderwake.sources.lake import Lake, committed, line_counts, read_line_tree
 from orderwake.sources.shop import ShopData
 from orderwake.sources.store import Store
 
 LAKE_START = datetime(2026, 2, 22)
 
+# The ingest date of the job that is still running.
+OPEN_FROM = date(2026, 2, 27)
+
 
 def lake_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's orders as typed rows, without unfinished files; corrupt lines are set aside."""
@@ -32,12 +35,10 @@ def lake_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lake_compaction(
-    spark: SparkSession, data_dir: str, open_from: date = date(2026, 2, 27)
-) -> DataFrame:
+def lake_compaction(spark: SparkSession, data_dir: str, open_from: date = OPEN_FROM) -> DataFrame:
     """Rewrite closed ingest dates' small files into few, without repeated or corrupt lines."""
-    lines = ShopData(spark, data_dir).lake_lines()
-    return lake_maintenance.compact(Store.fresh(spark, "compacted_lake"), lines, open_from)
+    lines, store = ShopData(spark, data_dir).lake_lines(), Store.fresh(spark, "quarantine")
+    return lake_maintenance.compact(store, lines, open_from, new_folder(spark, "compacted_lake"))
 
 
 def lake_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +74,17 @@ def lake_gap_repair(
 
 def lake_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase deleted customers, orders and other rows from the lake, which ingestion never does."""
-    shop, store = ShopData(spark, data_dir), Store.fresh(spark, "cleaned_lake")
-    return lake_maintenance.erase_deleted(store, shop.lake_lines(), shop.changes())
+    shop, store = ShopData(spark, data_dir), Store.fresh(spark, "erasure")
+    target = new_folder(spark, "cleaned_lake")
+    return lake_maintenance.erase_deleted(store, shop.lake_lines(), shop.changes(), target)
+
+
+def lake_replacement_publish(
+    spark: SparkSession, data_dir: str, open_from: date = OPEN_FROM
+) -> DataFrame:
+    """Erase, compact and publish a whole lake to take the old one's place; one row per line."""
+    shop, store = ShopData(spark, data_dir), Store.fresh(spark, "upkeep")
+    lines, target = shop.lake_lines(), new_folder(spark, "new_lake")
+    lake_maintenance.publish_replacement(store, lines, shop.changes(), open_from, target)
+    published = committed(read_line_tree(spark, target))
+    return published.select("folder", "ingest_date", "file_path", "line")

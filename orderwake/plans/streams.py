@@ -9,7 +9,8 @@ from orderwake.schemas import CUSTOMER, PRODUCT
 from orderwake.session import new_folder
 from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
-from orderwake.streaming.runtime import StreamJob
+from orderwake.streaming.board import LakeOrderBoard
+from orderwake.streaming.runtime import StreamJob, await_all
 
 RESTART = datetime(2026, 3, 11)
 
@@ -25,7 +26,7 @@ def _run_twice(spark: SparkSession, data_dir: str, kind: type[StreamJob], *input
     folder = new_folder(spark, "stream")
     for log in ShopData(spark, data_dir).log.replay([RESTART]):
         job = kind(spark, folder, *inputs)
-        job.start(log, follow=False).awaitTermination()
+        await_all(job.start(log, follow=False))
     return job.result()
 
 
@@ -39,6 +40,11 @@ def stream_upsert_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_twice(spark, data_dir, tables.UpsertTables, ShopData(spark, data_dir).raw_tables())
 
 
+def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five tables that gain a column whenever the source gains a field, with the added values."""
+    return _run_twice(spark, data_dir, tables.EvolvingTables)
+
+
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and topic: records in, dropped, unrouted and written by operation, and the lag."""
     return _run_twice(spark, data_dir, monitoring.IngestMetrics)
@@ -109,3 +115,12 @@ def stream_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stalled_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for shipments in transit that were not delivered within 72 hours."""
     return _run(spark, data_dir, orders.StalledShipments)
+
+
+def stream_lake_order_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and GMV per day and stage, following a lake's files across a restart."""
+    folder = new_folder(spark, "stream")
+    for lines in ShopData(spark, data_dir).replay_lake(starts=2):
+        board = LakeOrderBoard(spark, folder)
+        await_all(board.start_on(lines, follow=False))
+    return board.result()

@@ -14,23 +14,15 @@ from orderwake.operators.frames import union_of_records
 from orderwake.operators.joins import broadcast_if_small
 from orderwake.schemas import LOG_PARTITION, LOG_SCHEMA
 from orderwake.session import checkpoint
-from orderwake.sources.files import Location
+from orderwake.sources.files import BATCH_BYTES, stream_parquet
 from orderwake.sources.store import Store, Table
 
-# How much one micro-batch takes per core. A backlog is worked off in batches of this size.
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-BATCH_RECORDS_PER_CORE = 1_000_000
-
 # A Kafka partition that holds most of the records is still read by many tasks of this size.
 RECORDS_PER_TASK = 100_000
 
 # From a progress report's entry for the source and the records read so far to those left to read.
 Backlog = Callable[[dict, int], int]
 
-# Spark cuts a file into pieces no smaller than this, though a far smaller one is worth a task.
-_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 512 * 1024
-
 _START_POSITIONS = Table("start_positions")
 
 
@@ -46,7 +38,7 @@ class ChangeLog(Protocol):
     def stream_new(self, topics: Sequence[str], state_folder: str) -> DataFrame:
         """The records that arrive after a job's first start, as a stream."""
 
-    def backlog(self, topics: Sequence[str]) -> Backlog:
+    def backlog(self, topics: Sequence[str], state_folder: str) -> Backlog:
         """A way to tell how many records a job had yet to read at the end of a batch."""
 
 
@@ -62,14 +54,16 @@ class FileLog:
     """A log archived as a Parquet file, or as a folder to which files are added.
 
     `present` makes a moment in an archive's past count as the time of a job's first start.
+    A stream works off a backlog in batches of `batch_bytes`, or of one larger file.
     """
 
     spark: SparkSession
     path: str
     present: datetime | None = None
+    batch_bytes: int = BATCH_BYTES
 
     def scan(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """The records of `topics`, or of all, for work that is too light to be worth spreading."""
+        """The records of `topics`, or of all."""
         records = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
         return records if topics is None else records.where(F.col("topic").isin(*topics))
 
@@ -81,10 +75,10 @@ class FileLog:
             # Knowing the oldest of them, the scan of the values can skip all earlier files.
             oldest = started.agg(F.min("record_ts")).first()[0] or since
             records = started.where(F.col("record_ts") >= timestamp_at(oldest))
-        return self._spread(records.select(*LOG_SCHEMA.fieldNames()))
+        return records.select(*LOG_SCHEMA.fieldNames())
 
     def stream(self, topics: Sequence[str]) -> DataFrame:
-        return self._spread(self._stream(topics))
+        return self._files().where(F.col("topic").isin(*topics))
 
     def stream_new(self, topics: Sequence[str], state_folder: str) -> DataFrame:
         state = Store(self.spark, state_folder)
@@ -94,44 +88,38 @@ class FileLog:
                 old = old.where(F.col("record_ts") < timestamp_at(self.present))
             ends = old.groupBy(*LOG_PARTITION).agg(F.max("offset_no").alias("skip_through"))
             state.replace(_START_POSITIONS, ends)
-        return self._spread(
-            self._stream(topics)
-            .join(broadcast_if_small(state.read(_START_POSITIONS)), list(LOG_PARTITION), "left")
-            .where("skip_through IS NULL OR offset_no > skip_through")
-            .select(*LOG_SCHEMA.fieldNames())
-        )
+        return _after_start(self.stream(topics), state)
+
+    def backlog(self, topics: Sequence[str], state_folder: str) -> Backlog:
+        state, counted, held = Store(self.spark, state_folder), set(), 0
+
+        def unread(source: dict, records_read: int) -> int:
+            """Files never change once they are in the log, so each is counted only once."""
+            nonlocal held
+            if new_files := set(self.scan().inputFiles()) - counted:
+                records = self.scan(topics).where(F.col("_metadata.file_path").isin(new_files))
+                started_late = state.has(_START_POSITIONS)
+                held += (_after_start(records, state) if started_late else records).count()
+                counted.update(new_files)
+            return held - records_read
 
-    def backlog(self, topics: Sequence[str]) -> Backlog:
-        held = self.scan(topics).count()
-        return lambda source, records_read: held - records_read
+        return unread
 
     def replay(self, pauses: Sequence[datetime]) -> Iterator["FileLog"]:
         """The archive as a stream found it at each pause, and then whole. Nothing is copied."""
         for delivered in range(1, len(pauses) + 2):
-            yield _ReplayedLog(self.spark, self.path, pauses=pauses, delivered=delivered)
-
-    def _stream(self, topics: Sequence[str]) -> DataFrame:
-        return self._files().where(F.col("topic").isin(*topics))
+            yield _ReplayedLog(**vars(self), pauses=pauses, delivered=delivered)
 
-    def _files(self, named: str = "*") -> DataFrame:
-        batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
-        reader = self.spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-        # A file stream takes a folder or a pattern, but not a file's name.
-        folder, slash, name = self.path.rpartition("/")
-        single_file = Location(self.spark, self.path).is_file()
-        pattern = f"{folder}{slash}{{{name}}}" if single_file else self.path
-        return reader.parquet(pattern, pathGlobFilter=named)
+    def _files(self, delivered: bool = True) -> DataFrame:
+        return stream_parquet(self.spark, self.path, LOG_SCHEMA, self.batch_bytes, delivered)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        """Deal `records` out to more cores if the log is one file that is too small to split.
 
-        Envelopes compress so well that such a file can still hold seconds of parsing.
-        """
-        file = Location(self.spark, self.path)
-        size = file.size() if file.is_file() else 0
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        splits = size // _SPLIT_BYTES + 1
-        return records.repartition(tasks, "offset_no") if tasks >= 2 * splits else records
+def _after_start(records: DataFrame, state: Store) -> DataFrame:
+    return (
+        records.join(broadcast_if_small(state.read(_START_POSITIONS)), list(LOG_PARTITION), "left")
+        .where("skip_through IS NULL OR offset_no > skip_through")
+        .select(*records.columns)
+    )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -144,10 +132,10 @@ class _ReplayedLog(FileLog):
     pauses: Sequence[datetime]
     delivered: int
 
-    def _stream(self, topics: Sequence[str]) -> DataFrame:
+    def stream(self, topics: Sequence[str]) -> DataFrame:
         periods = []
         for number, (start, end) in enumerate(pairwise([None, *self.pauses, None])):
-            records = self._files("*" if number < self.delivered else "_undelivered")
+            records = self._files(delivered=number < self.delivered)
             if start:
                 records = records.where(F.col("record_ts") >= timestamp_at(start))
             if end:
@@ -158,11 +146,17 @@ class _ReplayedLog(FileLog):
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log in Kafka. Spark needs its `spark-sql-kafka` package; `options` go to that source."""
+    """A log in Kafka. Spark needs its `spark-sql-kafka` package; `options` go to that source.
+
+    Each query joins a consumer group whose name starts with `group`, so that brokers can grant and
+    watch them together. A stream works off a backlog in batches of `batch_records`.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    group: str = "orderwake"
+    batch_records: int = 10_000_000
 
     def read(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.batch_options(topics, since))
@@ -174,12 +168,12 @@ class KafkaLog:
     def stream_new(self, topics: Sequence[str], state_folder: str) -> DataFrame:
         return self._stream(self.stream_options(topics, "latest"))
 
-    def backlog(self, topics: Sequence[str]) -> Backlog:
+    def backlog(self, topics: Sequence[str], state_folder: str) -> Backlog:
         def total(offsets: dict) -> int:
             return sum(sum(offsets.get(topic, {}).values()) for topic in topics)
 
         def unread(source: dict, records_read: int) -> int:
-            end = source["endOffset"]
+            end = source.get("endOffset") or {}
             return total(source.get("latestOffset") or end) - total(end)
 
         return unread
@@ -194,13 +188,14 @@ class KafkaLog:
         )
 
     def stream_options(self, topics: Sequence[str], start: str) -> dict[str, str]:
-        batch_records = self.spark.sparkContext.defaultParallelism * BATCH_RECORDS_PER_CORE
-        return self._options(topics, startingOffsets=start, maxOffsetsPerTrigger=str(batch_records))
+        limit = str(self.batch_records)
+        return self._options(topics, startingOffsets=start, maxOffsetsPerTrigger=limit)
 
     def _options(self, topics: Sequence[str], **position: str) -> dict[str, str]:
         subscription = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": ",".join(topics),
+            "groupIdPrefix": self.group,
             "maxRecordsPerPartition": str(RECORDS_PER_TASK),
         }
         return subscription | position | self.options

@@ -6,6 +6,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# How much of a backlog of files a stream takes per micro-batch, unless it is told otherwise.
+BATCH_BYTES = 2 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,21 @@ def read_lines(reader: DataFrameReader, paths: list[str], columns: Sequence[str]
     return reader.schema(schema).text(paths, lineSep="\n").select(*columns)
 
 
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
+    delivered: bool = True,
+) -> DataFrame:
+    """A Parquet file or folder as a stream. Unless it is `delivered`, no file is found yet."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a folder or a pattern, but not a file's name.
+    folder, slash, name = path.rpartition("/")
+    pattern = f"{folder}{slash}{{{name}}}" if Location(spark, path).is_file() else path
+    return reader.parquet(pattern, pathGlobFilter="*" if delivered else "_undelivered")
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
 
@@ -103,8 +122,12 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. The `target` must not exist yet."""
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
 
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)

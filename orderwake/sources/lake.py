@@ -8,12 +8,17 @@
 Each writer has an area of its own with the same `folder=/ingest_date=` layout, so a backfill can
 replace itself while the streaming job runs, and neither can harm the other's lines.
 
-The maintenance jobs take *numbered lines*: `file_path`, `line_no`, `line` and the `LAYOUT`.
+The maintenance jobs take *numbered lines*: `file_path`, `line_no`, `line` and the `LAYOUT`. They
+publish a *tree*, which is a lake in the plain layout `<folder>/<ingest date>/<folder>-*.json`.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +29,8 @@ from orderwake.functions.rows import id_in
 from orderwake.operators.envelopes import is_kept, lake_line
 from orderwake.operators.frames import union_all, with_parsed
 from orderwake.schemas import ENTITIES, LOG_SCHEMA
-from orderwake.sources.files import JSON_LINES, Location, read_lines
+from orderwake.session import run_together
+from orderwake.sources.files import BATCH_BYTES, JSON_LINES, VERBATIM_LINES, Location, read_lines
 from orderwake.sources.store import Store, Table
 
 LAYOUT = ("folder", "ingest_date")
@@ -136,14 +142,77 @@ def numbered(lines: DataFrame) -> DataFrame:
 
 
 def read_line_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Another writer's `<folder>/<ingest date>/...` files as `file_path`, `line_no` and `line`.
+    """A tree's `<folder>/<ingest date>/...` files as `file_path`, `line_no` and `line`.
 
     Paths are relative to `root`. Pass the result through `committed` to get numbered lines.
     """
     files = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-    up_to_root = rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{Location(spark, root).depth()}}}"
     lines = numbered(files.withColumnRenamed("value", "line"))
-    return lines.withColumn("file_path", F.regexp_replace("file_path", up_to_root, ""))
+    return lines.withColumn("file_path", _below(Location(spark, root), F.col("file_path")))
+
+
+def stream_line_tree(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The numbered lines of a tree's committed files, each file once, whenever it turns up.
+
+    A file is read in one piece, so it must fit in a task's memory.
+    """
+    files = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").text(
+        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json"
+    )
+    path = _below(Location(spark, root), F.col("_metadata.file_path")).alias("file_path")
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
+    placed = with_parsed(files.select(path, "value"), file_path=F.col("file_path")).select(
+        "file_path", lines.alias("line_no", "line")
+    )
+    return committed(placed.withColumn("line_no", F.col("line_no").cast("bigint") + 1))
+
+
+def _below(root: Location, uri: Column) -> Column:
+    path = F.regexp_replace(uri, rf"\A[^:/]+:(//[^/]*)?/([^/]+/){{{root.depth()}}}", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+@contextmanager
+def publishing_tree(lines: DataFrame, root: str) -> Iterator[DataFrame]:
+    """Write each `line` byte for byte into a new tree, which appears at `root` all at once.
+
+    The block gets the numbered lines as read back from a hidden draft, and can raise to hold the
+    tree back. Adaptive execution sizes the files: a small date gets one, a large one several.
+    """
+    spark = lines.sparkSession
+    target = Location(spark, root)
+    if target.exists():
+        raise FileExistsError(root)
+    parent = target.absolute().rpartition("/")[0]
+    written, draft = (Location(spark, f"{parent}/.{uuid.uuid4().hex}") for _ in range(2))
+    tree = draft / "tree"
+    try:
+        writer = lines.select("line", *LAYOUT).hint("rebalance", *LAYOUT).write.partitionBy(*LAYOUT)
+        writer.options(**VERBATIM_LINES.options).save(written.path, VERBATIM_LINES.source)
+        tree.make_folder()
+        moves = [
+            partial(_move_files, written / folder / day, tree, _value_of(folder), _value_of(day))
+            for folder in written.names()
+            if "=" in folder
+            for day in (written / folder).names()
+        ]
+        run_together(spark, moves)
+        yield committed(read_line_tree(spark, tree.path))
+        tree.move_to(target)
+    finally:
+        written.remove()
+        draft.remove()
+
+
+def _value_of(partition_folder: str) -> str:
+    return unquote(partition_folder.partition("=")[2])
+
+
+def _move_files(partition: Location, tree: Location, folder: str, day: str) -> None:
+    place = tree / folder / day
+    place.make_folder()
+    for name in partition.names():
+        (partition / name).move_to(place / f"{folder}-{name.removesuffix('.txt')}.json")
 
 
 def is_committed() -> Column:

@@ -1,15 +1,21 @@
 """A folder with the shop's data, one `<table>.parquet` file or folder per table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderwake.operators.frames import union_all, with_parsed
 from orderwake.operators.versions import current_rows, placed_orders, with_types
 from orderwake.schemas import ENTITIES, ORDERS, Entity, topics_of
 from orderwake.sources.change_log import FileLog
+from orderwake.sources.files import stream_parquet
 from orderwake.sources.lake import committed
 
+_LINE_SCHEMA = "file_path string, line_no bigint, line string"
+
 
 @dataclass(frozen=True)
 class ShopData:
@@ -49,9 +55,19 @@ class ShopData:
 
     def lake_files(self) -> DataFrame:
         """All files of an existing lake, finished or not, one row per line."""
-        schema = "file_path string, line_no bigint, line string"
-        return self.spark.read.schema(schema).parquet(self.path("lake_lines"))
+        return self.spark.read.schema(_LINE_SCHEMA).parquet(self.path("lake_lines"))
 
     def lake_lines(self) -> DataFrame:
         """That lake's committed lines, numbered."""
         return committed(self.lake_files())
+
+    def replay_lake(self, starts: int) -> Iterator[DataFrame]:
+        """That lake's committed lines as a stream that finds more files at each of its `starts`.
+
+        Files turn up in no order, so later ones also lie under old ingest dates.
+        """
+        files = partial(stream_parquet, self.spark, self.path("lake_lines"), _LINE_SCHEMA)
+        turn = F.pmod(F.xxhash64("file_path"), F.lit(starts))
+        for start in range(starts):
+            lines = union_all(files(delivered=n <= start).where(turn == n) for n in range(starts))
+            yield committed(with_parsed(lines, line=F.col("line")))

@@ -226,11 +226,16 @@ class Transaction:
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows`, which need no merging among themselves, and read them back."""
+        """Add `rows`, which need no merging among themselves, and read them back.
+
+        The table gains any column that it lacks; rows without a column read as null there.
+        """
         store = self._store
         empty = {"schema": rows.schema.jsonValue(), "parts": []}
         entry = self._tables.setdefault(table.name, empty)
         schema, parts = entry["schema"], entry["parts"]
+        known = {field["name"] for field in schema["fields"]}
+        schema["fields"] += [field.jsonValue() for field in rows.schema if field.name not in known]
         rebalance = table.clustered and bool(table.partition_by)
         added = store._write(table, rows, self._number, rebalance)
         parts.append(added)

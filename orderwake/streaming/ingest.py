@@ -23,7 +23,7 @@ from orderwake.operators.envelopes import (
 from orderwake.operators.frames import union_of_records
 from orderwake.schemas import Entity, topics_of
 from orderwake.sources.change_log import ChangeLog
-from orderwake.sources.files import JSON_LINES
+from orderwake.sources.files import BATCH_BYTES, JSON_LINES
 from orderwake.sources.lake import LINES, Lake, to_lines
 from orderwake.sources.store import Store
 from orderwake.streaming.runtime import await_all, start_query
@@ -80,6 +80,11 @@ class IngestConfig:
         if self.mode == BACKFILL and (type(self.day) is not date or self.hour not in range(24)):
             raise ValueError("A backfill needs a day and an hour from 0 to 23")
 
+    @property
+    def start_folder(self) -> str:
+        """Where the log's positions at the first start are kept."""
+        return f"{self.checkpoint}/start"
+
 
 def run_ingest(log: ChangeLog, lake: Lake, config: IngestConfig) -> None:
     """Run the job in the configured mode until it ends."""
@@ -119,15 +124,17 @@ def ingest_with_snapshot(
     config: IngestConfig,
     raw_tables: Mapping[Entity, DataFrame],
     taken_at: datetime,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Publish a snapshot of the tables, then stream it and the whole log through the same decoder.
 
-    The snapshot lies beside the checkpoint, so a restart finds it and takes no second one.
+    The snapshot lies beside the checkpoint, so a restart finds it and takes no second one. It is
+    streamed `batch_bytes` at a time, so a failure repeats only that much.
     """
     snapshots = Store(lake.spark, f"{config.checkpoint}/snapshot")
     publish_snapshot(snapshots, raw_tables, taken_at)
-    records = union_of_records([stream_snapshot(snapshots), log.stream(config.topics)])
-    await_all(stream_to_lake(records, lake, config))
+    sources = [stream_snapshot(snapshots, batch_bytes), log.stream(config.topics)]
+    await_all(stream_to_lake(union_of_records(sources), lake, config))
 
 
 def start_ingest(log: ChangeLog, lake: Lake, config: IngestConfig) -> list[StreamingQuery]:
@@ -135,7 +142,7 @@ def start_ingest(log: ChangeLog, lake: Lake, config: IngestConfig) -> list[Strea
     if config.from_start:
         records = log.stream(config.topics)
     else:
-        records = log.stream_new(config.topics, f"{config.checkpoint}/start")
+        records = log.stream_new(config.topics, config.start_folder)
     return stream_to_lake(records, lake, config)
 
 

@@ -1,7 +1,7 @@
 """Watching the ingest job: what becomes of the records, and how each batch went."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from orderwake.functions.times import (
 )
 from orderwake.operators.envelopes import DROP_REASONS, KEPT, UNROUTED, decode, is_kept, is_sound
 from orderwake.schemas import ENTITIES
-from orderwake.sources.change_log import ChangeLog
+from orderwake.sources.change_log import Backlog, ChangeLog
 from orderwake.sources.store import Store, Table, upsert
-from orderwake.streaming.ingest import OBSERVATION
+from orderwake.streaming.ingest import OBSERVATION, IngestConfig
 from orderwake.streaming.runtime import TableStream
 
 PROGRESS = Table("batch_progress")
@@ -37,7 +37,6 @@ class IngestMetrics(TableStream):
     """Per topic and hour: records in, dropped, unrouted and written by operation, and the lag."""
 
     entities = ENTITIES
-    output_mode = "update"
     table = Table("ingest_metrics", merge=upsert("topic", "hour_start"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -58,33 +57,46 @@ class IngestMetrics(TableStream):
 
 
 def record_progress(
-    query: StreamingQuery, log: ChangeLog, topics: tuple[str, ...], store: Store
+    query: StreamingQuery,
+    log: ChangeLog,
+    config: IngestConfig,
+    store: Store,
+    poll_seconds: float = POLL_SECONDS,
 ) -> None:
     """Wait for the ingest query to end, appending one row to `PROGRESS` for each of its batches.
 
-    `unread_records` is what the log held, when the row was written, beyond the batch's end.
-    `checkpoint_age_ms` is how old the previous checkpoint had become when the batch replaced it.
+    `unread_records` is what the log held for the job, when the row was written, beyond the batch's
+    end. `checkpoint_age_ms` is how old the previous checkpoint had become when the batch replaced
+    it. A poll that finds no new batch writes a heartbeat instead: a row without `batch_id`, whose
+    age and unread records both grow if the job hangs.
     """
-    ended = False
+    backlog = log.backlog(config.topics, config.start_folder)
+    watched_since_ms, ended = _now_ms(), False
     while not ended:
-        ended = query.awaitTermination(POLL_SECONDS)
+        ended = query.awaitTermination(poll_seconds)
         reports = [json.loads(progress.json) for progress in query.recentProgress]
         recorded = store.notes.get("batch_id", -1)
         batches = [r for r in reports if r["batchId"] > recorded and "addBatch" in r["durationMs"]]
-        if batches or not store.has(PROGRESS):
-            with store.transaction() as transaction:
-                rows = _progress_rows(batches, log, topics, transaction.notes)
-                table = store.spark.createDataFrame(rows, _PROGRESS_SCHEMA).coalesce(1)
-                transaction.append(
-                    PROGRESS, table.withColumn("started_at", from_epoch_millis(F.col("started_at")))
-                )
-
-
-def _progress_rows(
-    reports: list[dict], log: ChangeLog, topics: tuple[str, ...], notes: dict
-) -> list[tuple]:
+        with store.transaction() as transaction:
+            notes = transaction.notes
+            rows = _progress_rows(batches, backlog, notes)
+            if not rows and not ended:
+                source = reports[-1]["sources"][0] if reports else {}
+                unread = backlog(source, notes.get("records_read", 0))
+                age_ms = _now_ms() - notes.get("committed_ms", watched_since_ms)
+                rows = [(None, _now_ms(), None, 0, 0.0, 0, 0, 0, None, unread, age_ms)]
+            table = store.spark.createDataFrame(rows, _PROGRESS_SCHEMA).coalesce(1)
+            transaction.append(
+                PROGRESS, table.withColumn("started_at", from_epoch_millis(F.col("started_at")))
+            )
+
+
+def _now_ms() -> int:
+    return millis_at(datetime.now(timezone.utc))
+
+
+def _progress_rows(reports: list[dict], backlog: Backlog, notes: dict) -> list[tuple]:
     """One row per report. `notes` carries the running figures over to later calls and runs."""
-    backlog = log.backlog(topics)
     rows = []
     for report in reports:
         counts = report["observedMetrics"][OBSERVATION]

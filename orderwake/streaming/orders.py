@@ -1,301 +1,400 @@
-"""Streams that follow orders across several topics: stages, prices, payments and shipments."""
+"""Streams that follow orders across several topics: stages, prices, payments and shipments.
+
+Events arrive in any order and however late. Each job keeps the few fields that it needs in keyed
+state, and works out anew just the results of the keys that a batch touches.
+"""
+
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.analytics.lifecycle import DELIVERED, IN_TRANSIT, PAYMENT_RECEIVED, with_stage
+from orderwake.analytics.lifecycle import (
+    DELIVERED,
+    IN_TRANSIT,
+    PAYMENT_RECEIVED,
+    is_received,
+    stage_of,
+)
 from orderwake.analytics.payments import match_confirmations
 from orderwake.analytics.timeline import STAGE_INPUTS, OrderHistory
-from orderwake.functions.columns import digest, is_true
+from orderwake.functions.columns import digest, is_true, let
 from orderwake.functions.rows import typed
-from orderwake.functions.times import EARLIEST, HOUR_MS, LATEST, MINUTE_MS, shifted
+from orderwake.functions.times import EARLIEST, HOUR_MS, MINUTE_MS, floor_div, shifted
 from orderwake.operators.events import (
     EVENT_ORDER,
     ROW_KEY,
     change_events,
     ends_row,
     is_event,
-    last_events,
     with_images,
 )
-from orderwake.operators.joins import as_of, broadcast_if_small, having_keys, lookup
-from orderwake.operators.ordered import largest_group, width_for
+from orderwake.operators.joins import as_of, lookup
+from orderwake.operators.ordered import is_hot, largest_group, width_for
 from orderwake.operators.versions import latest
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
 from orderwake.session import checkpoint
-from orderwake.sources.store import Table, distinct_rows, replace_groups, upsert
-from orderwake.streaming.runtime import HistoryStream
+from orderwake.sources.store import Table, Transaction, replace_groups, upsert
+from orderwake.streaming.runtime import RoutedStream, StreamJob
 from orderwake.streaming.sales import is_sale
+from orderwake.streaming.state import gathered, histories
 
 
 def _is_of(entity: Entity) -> Column:
     return F.col("entity") == entity.name
 
 
-def _time_range(events: DataFrame) -> tuple[int, int]:
-    """The first and last `ts_ms`. As literals in a filter, they let a scan skip older files."""
-    first, last = events.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-    return (LATEST, EARLIEST) if first is None else (first, last)
-
+class StageStream(RoutedStream):
+    """Sends the versions of orders, payments and shipments to every order that they ever bore on.
 
-def _stage_inputs(events: DataFrame, *columns: Column | str) -> list[DataFrame]:
-    """A `_StageStream`'s events as three frames: orders, payments and shipments."""
-    return [
-        events.where(_is_of(entity)).select(
-            F.col("row_id").alias(entity.id_column), *inputs, *columns
-        )
-        for entity, inputs in STAGE_INPUTS.items()
-    ]
-
-
-class _StageStream(HistoryStream):
-    """Keeps the events of orders, payments and shipments, with just what the stage depends on."""
+    The first query keeps, per row, its versions and the orders linked to it: an order's own id,
+    the orders that a payment has named, and the orders that have named a shipment. So an order also
+    learns of a payment that leaves it. Routed rows are a `version` with its row's key and the
+    `addressee`.
+    """
 
     entities = tuple(STAGE_INPUTS)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def versions(self, records: DataFrame) -> DataFrame:
+        """Each event's row key and `version`: a struct that sorts in the order of taking effect."""
         fields = [name for inputs in STAGE_INPUTS.values() for name in inputs]
+        version = F.struct(*EVENT_ORDER, "gone", *[F.col("after")[it].alias(it) for it in fields])
         events = change_events(records, self.entities, after=fields)
-        return events.select(*ROW_KEY, *EVENT_ORDER, "gone", *[f"after.{it}" for it in fields])
-
-    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """From the changed rows to their orders, and from those to all rows that bear on them.
-
-        Links count if they were ever made, so an order that loses a payment is included.
-        """
-        events = arrived.unionByName(earlier)
-        order_id = F.when(_is_of(ORDERS), F.col("row_id")).otherwise(F.col("order_id"))
-        shipment = F.struct(
-            F.lit(SHIPPING.name).alias("entity"),
-            F.when(_is_of(ORDERS), F.col("shipping_id")).alias("row_id"),
-        )
-        links = events.where(~_is_of(SHIPPING)).select(
-            order_id.alias("order_id"), F.inline(F.array(F.struct(*ROW_KEY), shipment))
+        return events.select(*ROW_KEY, version.alias("version"))
+
+    @abstractmethod
+    def worth_keeping(self, version: Column) -> Column:
+        """Aggregate: the array of a row's versions that results can depend on."""
+
+    def gather(self, records: DataFrame) -> DataFrame:
+        def entry(entity: Column, row_id: Column, version: Column, order_id: Column) -> Column:
+            fields = zip((entity, row_id, version, order_id), (*ROW_KEY, "version", "linked"))
+            return F.struct(*[value.alias(name) for value, name in fields])
+
+        version, row_id = F.col("version"), F.col("row_id")
+        linked = F.when(_is_of(ORDERS), row_id).when(_is_of(PAYMENTS), version["order_id"])
+        shipment = F.when(_is_of(ORDERS), version["shipping_id"])
+        entries = F.array(
+            entry(F.col("entity"), row_id, version, linked),
+            entry(F.lit(SHIPPING.name), shipment, F.lit(None), row_id),
         )
-        touched_orders = having_keys(links, arrived.select(*ROW_KEY)).select("order_id")
-        return having_keys(events, having_keys(links, touched_orders).select(*ROW_KEY))
+        return gathered(
+            self.versions(records).select(F.inline(entries)).where("row_id IS NOT NULL"),
+            ROW_KEY,
+            self.lanes,
+            versions=self.worth_keeping(F.col("row.version")),
+            linked=F.collect_set("row.linked"),
+        ).where("size(versions) + size(linked) > 0")
+
+    def route(self, batch: DataFrame) -> DataFrame:
+        versions = batch.select(*ROW_KEY, F.explode("versions").alias("version"))
+        links = batch.select(*ROW_KEY, F.explode("linked").alias("addressee"))
+        return versions.join(links, list(ROW_KEY))
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return histories(records, ["addressee"], self.lanes)
 
 
-class OrderStages(_StageStream):
+def current_stages(routed: DataFrame, *per: str) -> DataFrame:
+    """From routed versions, each order's newest `version`, `stage`, `payments`, `shipping_status`.
+
+    With further columns `per`, each of their values is evaluated apart.
+    """
+    version, keys = F.col("version"), ["addressee", *per]
+    newest = routed.groupBy(*keys, *ROW_KEY).agg(F.max(version).alias("version"))
+    rows = newest.select("*", "version.gone", "version.payment_status")
+    pays = _is_of(PAYMENTS) & ~F.col("gone") & (version["order_id"] == F.col("addressee"))
+    ships = _is_of(SHIPPING) & ~F.col("gone")
+    shipment = F.when(ships, F.struct("row_id", "version.shipping_status"))
+    orders = rows.groupBy(*keys).agg(
+        F.max(F.when(_is_of(ORDERS), version)).alias("version"),
+        F.count_if(pays).alias("payments"),
+        F.bool_or(pays & is_received()).alias("paid"),
+        F.map_from_entries(F.collect_list(shipment)).alias("shipments"),
+    )
+    status = F.try_element_at("shipments", version["shipping_id"])
+    return orders.where(version.isNotNull()).select(
+        F.col("addressee").alias("order_id"),
+        *per,
+        "version",
+        stage_of(F.col("paid"), status).alias("stage"),
+        "payments",
+        status.alias("shipping_status"),
+    )
+
+
+class OrderStages(StageStream):
     """Every order's current stage. Stages move back when a payment or shipment is undone."""
 
-    events = Table("row_states", merge=last_events)
     results = Table("order_stages", merge=upsert("order_id"))
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        orders, payments, shipments = _stage_inputs(events, "gone")
-        live = [rows.where("NOT gone").drop("gone") for rows in (payments, shipments)]
-        staged = with_stage(orders, *live)
-        return staged.select("order_id", "stage", "payments", "shipping_status", "gone")
+    def worth_keeping(self, version: Column) -> Column:
+        return F.array_compact(F.array(F.max(version)))
+
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        stages = current_stages(batch).select("*", "version.gone").drop("version")
+        transaction.append(self.results, stages)
 
     def result(self) -> DataFrame:
         return self.store.read(self.results).where("NOT gone").drop("gone")
 
 
-class StageTransitions(_StageStream):
+class StageTransitions(StageStream):
     """Every order's stage changes in event time. A late event rewrites its orders' transitions."""
 
-    events = Table("versions", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms"], EVENT_ORDER))
     results = Table("stage_transitions", merge=replace_groups("order_id"))
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return super().prepare(records).where("ts_ms IS NOT NULL")
+    def versions(self, records: DataFrame) -> DataFrame:
+        return super().versions(records).where("version.ts_ms IS NOT NULL")
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        longest = largest_group(events.select(F.explode(F.array("row_id", "order_id"))))
-        versions = _stage_inputs(events, F.col("ts_ms").alias("at"), "gone")
-        history = OrderHistory(*versions, longest, MINUTE_MS)
+    def worth_keeping(self, version: Column) -> Column:
+        return F.collect_set(version)
+
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        def private(row_id: str) -> Column:
+            """Each order is evaluated on its own copies of the payments and shipments."""
+            return F.when(F.col(row_id).isNotNull(), F.to_json(F.array("addressee", row_id)))
+
+        own = batch.select("addressee", *ROW_KEY, "version.*").withColumns(
+            {
+                "row_id": F.when(_is_of(ORDERS), F.col("row_id")).otherwise(private("row_id")),
+                "shipping_id": private("shipping_id"),
+                "order_id": F.when(F.col("order_id") == F.col("addressee"), F.col("order_id")),
+            }
+        )
+        events = checkpoint(latest(own, [*ROW_KEY, "ts_ms"], EVENT_ORDER))
+        versions = [
+            events.where(_is_of(entity)).select(
+                F.col("row_id").alias(entity.id_column), *inputs, F.col("ts_ms").alias("at"), "gone"
+            )
+            for entity, inputs in STAGE_INPUTS.items()
+        ]
+        history = OrderHistory(*versions, largest_group(events.select("addressee")), MINUTE_MS)
         changes = history.changes().withColumnsRenamed({"at": "ts_ms", "dwell": "dwell_ms"})
         # An order can lose all its transitions to a delete; a blank row then replaces them.
         blanks = history.orders.where("gone").select("order_id")
-        return changes.unionByName(blanks, allowMissingColumns=True)
+        transaction.append(self.results, changes.unionByName(blanks, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         return self.store.read(self.results).where("to_stage IS NOT NULL")
 
 
-class EnrichedSales(HistoryStream):
+def _latest_findings(rows: DataFrame) -> DataFrame:
+    """Merge: of the versions found at or before a sale, the last is the one in force."""
+    newest = [F.max(entity.name).alias(entity.name) for entity in (PRODUCT, CUSTOMER)]
+    return rows.groupBy("sale").agg(*newest)
+
+
+class EnrichedSales(RoutedStream):
     """Each sale with its product and customer as they stood at the sale's time.
 
     A product or customer event that comes late corrects the sales made at or after it.
+
+    Sales and versions are kept per id and block of `block_ms`, so that a busy product's past is not
+    read again. The first query knows just which blocks of an id hold any. It sends a sale also to
+    the last earlier block with versions, and a version also to the blocks of sales that follow it.
     """
 
     entities = (ORDERS, PRODUCT, CUSTOMER)
     details = {PRODUCT: ("category", "base_price"), CUSTOMER: ("city",)}
-    events = Table(
-        "sale_events", merge=lambda rows: latest(rows, [*ROW_KEY, "ts_ms", "sale_id"], EVENT_ORDER)
-    )
-    results = Table("enriched_sales", merge=upsert("sale_id"))
+    block_ms = 10 * MINUTE_MS
+    results = Table("enriched_sales", merge=_latest_findings)
 
-    def prepare(self, records: DataFrame) -> DataFrame:
+    def gather(self, records: DataFrame) -> DataFrame:
         details = [name for names in self.details.values() for name in names]
+        sale = F.struct(digest(F.col("value")).alias("sale_id"), "after.order_id", "ts_ms")
+        values = [F.when(~ends_row(), typed(it, F.col("after")[it])).alias(it) for it in details]
         is_version = ~_is_of(ORDERS) & is_event() & F.col("ts_ms").isNotNull()
-        return (
+
+        def subject(entity: Column, row_id: Column) -> Column:
+            """A sale that lacks the id gets a subject of its own, which has no versions."""
+            return F.coalesce(F.concat(entity, F.lit("/"), row_id), F.hex(sale["sale_id"]))
+
+        wanted = [subject(F.lit(it.name), F.col("after")[it.id_column]) for it in self.details]
+        own = F.array(subject(F.col("entity"), F.col("row_id")))
+        events = (
             with_images(records, self.entities, after=["_op_type", "_is_deleted", *details])
             .where(is_sale() | is_version)
             .select(
-                *ROW_KEY,
-                *EVENT_ORDER,
-                F.when(is_sale(), digest(F.col("value"))).alias("sale_id"),
-                *[F.when(is_sale(), F.col("after")[it]).alias(it) for it in self._sale_ids()],
-                *[F.when(~ends_row(), typed(it, F.col("after")[it])).alias(it) for it in details],
+                F.explode(F.when(is_sale(), F.array(*wanted)).otherwise(own)).alias("subject"),
+                floor_div(F.col("ts_ms"), self.block_ms).alias("block"),
+                F.when(is_sale(), sale).alias("sale"),
+                F.when(is_version, F.struct(*EVENT_ORDER, *values)).alias("version"),
             )
         )
-
-    def compute(self, events: DataFrame) -> DataFrame:
-        links = [entity.id_column for entity in self.details]
-        busiest = largest_group(events.select(F.explode(F.array("row_id", *links))))
-        block_width = width_for(busiest, MINUTE_MS)
-        sales = events.where(_is_of(ORDERS)).select("sale_id", *self._sale_ids(), "ts_ms")
-        for entity, names in self.details.items():
-            versions = events.where(_is_of(entity)).select(
-                F.col("row_id").alias(entity.id_column), F.col("ts_ms").alias("at"), *names
-            )
-            sales = as_of(sales, versions, entity.id_column, F.col("ts_ms"), block_width)
-        return sales.drop(*links)
-
-    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The new sales, the earlier ones that a new version precedes, and the versions of both."""
-        linked = F.explode(F.array(*[entity.id_column for entity in self.details])).alias("id")
-        new_versions = arrived.where(~_is_of(ORDERS)).withColumn("id", F.col("row_id"))
-        outdated = (
-            earlier.where(_is_of(ORDERS) & (F.col("ts_ms") >= _time_range(new_versions)[0]))
-            .select("*", linked)
-            .join(self._first_times(new_versions), "id")
-            .where("ts_ms >= since")
+        blocks = events.groupBy("subject").agg(
+            *[
+                F.collect_set(F.when(F.col(kind).isNotNull(), F.col("block"))).alias(f"{kind}s_in")
+                for kind in ("sale", "version")
+            ]
+        )
+        return events.unionByName(blocks, allowMissingColumns=True)
+
+    def route(self, batch: DataFrame) -> DataFrame:
+        block = F.col("block")
+        events = batch.where(block.isNotNull()).select("subject", "block", "sale", "version")
+        known = batch.where(block.isNull()).select("subject", "sales_in", "versions_in")
+        bounds = lookup(events.select("subject", "block").distinct(), known, "subject").withColumns(
+            {
+                "previous": F.array_max(F.filter("versions_in", lambda other: other < block)),
+                "next": F.array_min(F.filter("versions_in", lambda other: other > block)),
+            }
         )
-        sales = checkpoint(arrived.where(_is_of(ORDERS)).unionByName(outdated.drop("id", "since")))
-        versions = (
-            arrived.unionByName(earlier)
-            .where(~_is_of(ORDERS))
-            .withColumn("id", F.col("row_id"))
-            .join(self._first_times(sales.select("ts_ms", linked)), "id")
+        following = let(
+            F.col("next"),
+            lambda end: F.filter("sales_in", lambda other: (other > block) & ~is_true(other > end)),
         )
-        # Of the versions before an id's first sale only the last matters, however many there are.
-        in_force = latest(
-            versions.withColumn("since", F.greatest("ts_ms", "since")),
-            [*ROW_KEY, "since"],
-            EVENT_ORDER,
+        place = F.concat_ws("@", "subject", "block").alias("place")
+        visits = bounds.select(place, "previous", following.alias("following"))
+        further = F.when(F.col("sale").isNull(), F.col("following")).otherwise(F.array("previous"))
+        return lookup(events.select("*", place), visits, "place").select(
+            "subject",
+            F.explode(F.array_compact(F.array_append(further, block))).alias("block"),
+            "sale",
+            "version",
         )
-        return sales.unionByName(in_force.drop("id", "since"))
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.results).drop("sale_id")
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return histories(records, ["subject", "block"], self.lanes)
 
-    def _sale_ids(self) -> list[str]:
-        return [entity.id_column for entity in self.entities]
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        rows = checkpoint(batch)
+        sales = rows.where("sale IS NOT NULL").select("subject", "sale")
+        versions = rows.groupBy("subject", F.col("version.ts_ms").alias("at")).agg(
+            F.max("version").alias("found")
+        )
+        split = is_hot(largest_group(rows.select("subject")))
+        matched = as_of(sales, versions, "subject", F.col("sale.ts_ms"), split)
+        findings = {
+            entity.name: F.when(F.col("subject").startswith(entity.name), F.col("found"))
+            for entity in self.details
+        }
+        transaction.append(self.results, _latest_findings(matched.withColumns(findings)))
 
-    @staticmethod
-    def _first_times(events: DataFrame) -> DataFrame:
-        times = events.groupBy("id").agg(F.min("ts_ms").alias("since"))
-        return broadcast_if_small(checkpoint(times))
+    def result(self) -> DataFrame:
+        values = [f"{entity.name}.{it}" for entity, names in self.details.items() for it in names]
+        return self.store.read(self.results).select("sale.order_id", "sale.ts_ms", *values)
 
 
-class PaymentMatches(HistoryStream):
+class PaymentMatches(StreamJob):
     """Each sale with the confirmations of its payment, from five minutes before to a day after.
 
-    A sale is `timed_out` for as long as no confirmation in that range has arrived.
+    A sale is `timed_out` for as long as no confirmation in that range has arrived. Events are kept
+    per order and day of sale; a confirmation lies with each day whose sales it can reach.
     """
 
     entities = (ORDERS, PAYMENTS)
     before_ms = 5 * MINUTE_MS
     after_ms = 24 * HOUR_MS
-    events = Table("payment_events", merge=distinct_rows)
     results = Table("payment_matches", merge=upsert("event_id"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
+        def day(distance_ms: int) -> Column:
+            return floor_div(shifted(F.col("ts_ms"), distance_ms), 24 * HOUR_MS)
+
         is_confirmation = (
             _is_of(PAYMENTS)
             & F.expr("op IN ('c', 'u') AND ts_ms IS NOT NULL AND after.order_id IS NOT NULL")
             & (F.col("after.payment_status") == PAYMENT_RECEIVED)
         )
-        return (
+        reached = F.sequence(day(-self.after_ms), day(self.before_ms))
+        # A sale without an order id matches nothing, and is kept by itself.
+        own = F.when(F.col("after.order_id").isNull(), F.xxhash64("value")).otherwise(day(0))
+        events = (
             with_images(records, self.entities, after=["_op_type", "payment_status"])
             .where(is_sale() | is_confirmation)
             .select(
+                "after.order_id",
+                F.explode(F.when(is_confirmation, reached).otherwise(F.array(own))).alias("day"),
                 digest(F.col("value")).alias("event_id"),
                 _is_of(PAYMENTS).alias("is_confirmation"),
-                "after.order_id",
                 "ts_ms",
             )
         )
+        return histories(events, ["order_id", "day"], self.lanes)
 
-    def compute(self, events: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        events = checkpoint(batch.drop("day").distinct())
         block_width = width_for(largest_group(events.select("order_id")), MINUTE_MS)
-        return match_confirmations(events, self.before_ms, self.after_ms, block_width)
-
-    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The batch's orders' sales within its reach, and the confirmations within theirs."""
-        first, last = _time_range(arrived)
-
-        def within(distance: int) -> Column:
-            start, end = max(first - distance, EARLIEST), min(last + distance, LATEST)
-            return F.col("ts_ms").between(start, end)
-
-        reach = self.before_ms + self.after_ms
-        near = earlier.where(within(reach) | (F.col("is_confirmation") & within(2 * reach)))
-        return arrived.unionByName(having_keys(near, arrived.select("order_id")))
+        matches = match_confirmations(events, self.before_ms, self.after_ms, block_width)
+        transaction.append(self.results, matches)
 
     def result(self) -> DataFrame:
         return self.store.read(self.results).drop("event_id")
 
 
-class StalledShipments(HistoryStream):
+def _best_informed(rows: DataFrame) -> DataFrame:
+    """Merge: further events can only move a shipment's departure and delivery to earlier times."""
+    earliest = [F.bitwise_not(name) for name in ("transit_ts_ms", "delivered_ts_ms")]
+    return latest(rows, ["shipping_id"], earliest)
+
+
+class StalledShipments(StreamJob):
     """Alerts for shipments that were not delivered within `allowed_ms` of going into transit.
 
-    The clock is the topic's newest event time. Besides the shipments in a batch, each batch
-    checks those whose deadline the clock has just passed, so a silent shipment is noticed too.
-    A delivery that turns out to have been in time withdraws the alert.
+    The clock is the topic's newest event time. Shipments wait in a table that is laid out by the
+    day of their deadline, of which a batch reads just the stretch that the clock has passed. So a
+    silent shipment is noticed too. A delivery that turns out to have been in time withdraws the
+    alert.
     """
 
     entities = (SHIPPING,)
     allowed_ms = 72 * HOUR_MS
-    events = Table("shipment_events", merge=distinct_rows)
-    results = Table("shipment_checks", merge=upsert("shipping_id"))
+    waiting = Table("waiting_shipments", partition_by=("due_day",))
+    checked = Table("shipment_checks", merge=_best_informed)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return (
+        def times_of(status: str) -> Column:
+            return F.when(F.col("after.shipping_status") == status, F.col("ts_ms"))
+
+        events = (
             change_events(records, self.entities, after=["shipping_status"])
             .where("op <> 'd' AND ts_ms IS NOT NULL")
-            .select(F.col("row_id").alias("shipping_id"), "ts_ms", "after.shipping_status")
+            .select(
+                F.col("row_id").alias("shipping_id"),
+                "ts_ms",
+                times_of(IN_TRANSIT).alias("departed"),
+                times_of(DELIVERED).alias("delivered"),
+            )
         )
+        return gathered(
+            events,
+            ["shipping_id"],
+            self.lanes,
+            newest=F.max("row.ts_ms"),
+            departed=F.min("row.departed"),
+            deliveries=F.collect_set("row.delivered"),
+        ).where("newest IS NOT NULL")
+
+    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
+        lanes = checkpoint(batch)
+        last_clock = transaction.notes.get("clock", EARLIEST)
+        clock = lanes.agg(F.greatest(F.max("newest"), F.lit(last_clock))).first()[0]
+        transaction.notes["clock"] = clock
+
+        shipments, deadline, day_ms = self._shipments(lanes), F.col("deadline_ts_ms"), 24 * HOUR_MS
+        due = shipments.where(deadline < clock)
+        if self.store.has(self.waiting):
+            days = F.col("due_day").between(last_clock // day_ms, clock // day_ms)
+            passed = days & (deadline >= last_clock) & (deadline < clock)
+            due = due.unionByName(self.store.read(self.waiting).where(passed).drop("due_day"))
+        due_day = floor_div(deadline, day_ms).alias("due_day")
+        waiting = shipments.where(deadline >= clock).select("*", due_day)
+        transaction.append_all({self.checked: _best_informed(due), self.waiting: waiting})
 
-    def compute(self, events: DataFrame) -> DataFrame:
-        ts_ms, transit = F.col("ts_ms"), F.col("transit_ts_ms")
-        departures = (
-            events.where(self._has(IN_TRANSIT))
-            .groupBy("shipping_id")
-            .agg(F.min(ts_ms).alias("transit_ts_ms"))
-        )
-        moves = events.where(self._has(IN_TRANSIT) | self._has(DELIVERED))
-        delivered = F.min(F.when(self._has(DELIVERED) & (ts_ms >= transit), ts_ms))
-        deadline = shifted(transit, self.allowed_ms)
-        is_due = deadline < self._clock(events)
+    def result(self) -> DataFrame:
+        in_time = is_true(F.col("delivered_ts_ms") <= F.col("deadline_ts_ms"))
+        return self.store.read(self.checked).where(~in_time)
+
+    def _shipments(self, lanes: DataFrame) -> DataFrame:
+        transit = F.col("transit_ts_ms")
+        departures = lanes.groupBy("shipping_id").agg(F.min("departed").alias("transit_ts_ms"))
+        delivered = F.array_min(F.filter("deliveries", lambda time: time >= transit))
         return (
-            lookup(moves, departures, "shipping_id", "inner")
+            lookup(lanes, departures.dropna(), "shipping_id", "inner")
             .groupBy("shipping_id", transit)
             .agg(
-                deadline.alias("deadline_ts_ms"),
-                delivered.alias("delivered_ts_ms"),
-                (is_due & ~is_true(delivered <= deadline)).alias("stalled"),
+                shifted(transit, self.allowed_ms).alias("deadline_ts_ms"),
+                F.min(delivered).alias("delivered_ts_ms"),
             )
         )
-
-    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The shipments that changed or fell due, and the one that set the clock."""
-        last_clock = self._clock(earlier)
-        deadline = shifted(F.col("ts_ms"), self.allowed_ms)
-        fell_due = self._has(IN_TRANSIT) & deadline.between(last_clock, self._clock(arrived))
-        watched = arrived.unionByName(earlier.where(fell_due | (F.col("ts_ms") == last_clock)))
-        return arrived.unionByName(having_keys(earlier, watched.select("shipping_id")))
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.results).where("stalled").drop("stalled")
-
-    @staticmethod
-    def _has(status: str) -> Column:
-        return F.col("shipping_status") == status
-
-    @staticmethod
-    def _clock(events: DataFrame) -> int:
-        return _time_range(events)[1]

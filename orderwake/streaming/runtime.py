@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Lock
@@ -55,19 +55,29 @@ def _with_state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def _start_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_folder: str, follow: bool
+) -> StreamingQuery:
+    """Start a query that hands the new and changed `rows` of each batch to `write`."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(write)
+    with _with_state_settings(rows.sparkSession):
+        return start_query(writer, checkpoint_folder, follow)
+
+
 class StreamJob(ABC):
     """A stream over the topics of `entities` that keeps stored tables under `folder` up to date.
 
     All tables of a batch are committed together with the batch's number. When Spark repeats a
     batch after a failure, it is recognized and skipped, so each record takes effect exactly once.
 
-    Jobs that recognize redeliveries by their state remember every record, unless `copy_memory`
-    is set, from their first start on, to the longest time that a copy can take to come.
+    Two settings must not change after the first start. Jobs that recognize redeliveries remember
+    every record, unless `copy_memory` is the longest time that a copy can take to come. Jobs that
+    keep a key's events share them among `lanes` tasks; one lane of a key must fit in memory.
     """
 
     entities: tuple[Entity, ...]
-    output_mode = "append"
     copy_memory: timedelta | None = None
+    lanes = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -96,22 +106,26 @@ class StreamJob(ABC):
 
     def start(
         self, log: ChangeLog, database: str = LIVE_DATABASE, follow: bool = True
-    ) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint."""
+    ) -> list[StreamingQuery]:
+        """Start the job on its topics of `database`, or resume it from its checkpoint."""
+        return self.start_on(log.stream(topics_of(self.entities, [database])), follow)
+
+    def start_on(self, records: DataFrame, follow: bool = True) -> list[StreamingQuery]:
+        """Start the job on any stream of its records, or resume it from its checkpoint."""
         resumable = Location(self.spark, self.checkpoint_folder).exists()
         if self.last_batch is not None and not resumable:
             raise RuntimeError(f"The tables {self.store.root} have lost their checkpoint")
         self.set_up()
-        prepared = self.prepare(log.stream(topics_of(self.entities, [database])))
-        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.commit)
-        with _with_state_settings(self.spark):
-            return start_query(writer, self.checkpoint_folder, follow)
+        return self._launch(records, follow)
 
     def catch_up(self, log: ChangeLog, database: str = LIVE_DATABASE) -> DataFrame:
         """Process what the log holds now, stop, and return the result."""
-        self.start(log, database, follow=False).awaitTermination()
+        await_all(self.start(log, database, follow=False))
         return self.result()
 
+    def _launch(self, records: DataFrame, follow: bool) -> list[StreamingQuery]:
+        return [_start_batches(self.prepare(records), self.commit, self.checkpoint_folder, follow)]
+
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         """`merge` a batch in one transaction, unless the tables already have it."""
         if batch_id == self.last_batch:
@@ -139,38 +153,41 @@ class TableStream(StreamJob):
         return self.store.read(self.table)
 
 
-class HistoryStream(StreamJob):
-    """A job that follows several topics whose events arrive in any order, however late.
+class RoutedStream(StreamJob):
+    """A job whose state is keyed in two ways, which takes two queries.
 
-    Spark's stream-stream joins need watermarks and drop what comes later. These jobs instead keep
-    the few fields they need in the table `events`, and `compute` anew the `results` that a batch
-    touches. Such a batch scans the stored events, but shuffles and writes only what it touches.
-    A batch that makes up `rebuild_share` of all events, as after an outage, touches so much that
-    it is cheaper to compute all results again.
+    The first one `gather`s records under their own keys, and `route`s the outcome into a folder of
+    Parquet files. The second is a `StreamJob` over that folder. After a failure, routed rows can
+    come twice, and they can be split over batches, so neither may matter to its result.
     """
 
-    events: Table
-    results: Table
-    rebuild_share = 0.2
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.routed_folder = f"{folder}/routed"
 
     @abstractmethod
-    def compute(self, events: DataFrame) -> DataFrame:
-        """The results for a set of merged events that holds everything they depend on."""
+    def gather(self, records: DataFrame) -> DataFrame:
+        """The streaming part of the first query."""
 
     @abstractmethod
-    def affected(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Of all events, those needed to `compute` every result that the `arrived` ones change."""
+    def route(self, batch: DataFrame) -> DataFrame:
+        """From a batch of the first query, which may be read repeatedly, to rows for `prepare`."""
 
-    def merge(self, batch: DataFrame, transaction: Transaction) -> None:
-        arrived = transaction.append(self.events, self.events.merge(batch))
-        if not self.store.has(self.events):
-            transaction.replace(self.results, self.compute(arrived))
-        elif self._new_share(transaction) > self.rebuild_share:
-            events = transaction.replace(self.events, transaction.read(self.events))
-            transaction.replace(self.results, self.compute(events))
-        else:
-            needed = self.affected(arrived, self.store.unmerged(self.events))
-            transaction.append(self.results, self.compute(checkpoint(self.events.merge(needed))))
-
-    def _new_share(self, transaction: Transaction) -> float:
-        return 1 - self.store.size(self.events) / max(transaction.size(self.events), 1)
+    def _launch(self, records: DataFrame, follow: bool) -> list[StreamingQuery]:
+        def hand_over(batch: DataFrame, batch_id: int) -> None:
+            self.route(checkpoint(batch)).write.mode("append").parquet(self.routed_folder)
+
+        gathered = self.gather(records)
+        schema = self.route(self.spark.createDataFrame([], gathered.schema)).schema
+        Location(self.spark, self.routed_folder).make_folder()
+        prepared = self.prepare(self.spark.readStream.schema(schema).parquet(self.routed_folder))
+
+        router = _start_batches(gathered, hand_over, f"{self.checkpoint_folder}/router", follow)
+        if not follow:
+            router.awaitTermination()
+        try:
+            own_checkpoint = f"{self.checkpoint_folder}/tables"
+            return [router, _start_batches(prepared, self.commit, own_checkpoint, follow)]
+        except Exception:
+            router.stop()
+            raise

@@ -2,6 +2,7 @@
 
 import os
 import shlex
+from inspect import isabstract
 
 import pytest
 
@@ -9,7 +10,7 @@ from orderwake.cli import main
 from orderwake.cli.ingest import STREAM_JOBS
 from orderwake.jobs import bronze, capture, customer_history, lake_maintenance, sales_mart, silver
 from orderwake.schemas import ENTITIES, ORDERS, PRODUCT
-from orderwake.sources.lake import Lake
+from orderwake.sources.lake import Lake, read_line_tree
 from orderwake.sources.store import Store, Table
 from orderwake.streaming import monitoring, orders, sales, tables
 from orderwake.streaming.runtime import StreamJob
@@ -50,15 +51,22 @@ def test_from_generated_orders_to_a_maintained_lake(spark, tmp_path, source, log
     audit = spark.read.parquet(f"{tmp_path}/audit").drop("hour_start")
     assert_same_rows(audit, [(entity.name, 20, 0, 0, 0) for entity in ENTITIES])
 
-    def rows_in(table: Table) -> int:
-        return Store(spark, f"{tmp_path}/store").read(table).count()
+    def lines_in(name: str) -> int:
+        return read_line_tree(spark, f"{tmp_path}/{name}").count()
 
-    run(f"compact-lake {lake} --open-from 9999-01-01 {store}")
-    assert rows_in(lake_maintenance.COMPACTED_LINES) == 102
-    run(f"erase-deleted {lake} {log} {store}")
-    assert rows_in(lake_maintenance.CLEANED_LINES) == 101
+    run(f"compact-lake {lake} --open-from 9999-01-01 {store} --target {tmp_path}/compacted")
+    assert lines_in("compacted") == 102
+    run(f"erase-deleted --tree {tmp_path}/compacted {log} {store} --target {tmp_path}/cleaned")
+    assert lines_in("cleaned") == 101
+    run(f"replace-lake {lake} {log} --open-from 9999-01-01 {store} --target {tmp_path}/new")
+    assert lines_in("new") == 101
+
+    job = f"--folder {tmp_path}/job --checkpoint {tmp_path}/resume --once"
+    run(f"follow-lake --tree {tmp_path}/new {job} --output {tmp_path}/board")
+    assert spark.read.parquet(f"{tmp_path}/board").groupBy().sum("orders").first() == (21,)
     run(f"lake-tables {lake} {store}")
-    assert rows_in(lake_maintenance.current_table(ORDERS)) == 22
+    current = Store(spark, f"{tmp_path}/store").read(lake_maintenance.current_table(ORDERS))
+    assert current.count() == 22
 
 
 def test_table_commands_share_a_store(spark, tmp_path, source, log):
@@ -108,9 +116,9 @@ def test_every_stream_job_has_a_command():
     assert set(STREAM_JOBS.values()) == {
         it
         for module in (monitoring, orders, sales, tables)
-        for name, it in vars(module).items()
+        for it in vars(module).values()
         if isinstance(it, type) and issubclass(it, StreamJob)
-        if it.__module__ == module.__name__ and not name.startswith("_")
+        if it.__module__ == module.__name__ and not isabstract(it)
     }
 
 

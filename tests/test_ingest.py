@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -19,6 +20,7 @@ from orderwake.streaming.ingest import (
     run_ingest,
     start_ingest,
 )
+from orderwake.streaming.monitoring import PROGRESS, record_progress
 from tests.builders import START, bronze_frame, change, deliver, record, version
 from tests.compare import assert_same_rows, query_cases
 
@@ -202,3 +204,30 @@ def test_progress_accounts_for_every_record(result):
         assert batch.rows_per_second == pytest.approx(1000 * batch.records / batch.duration_ms)
     assert unread == 0
     assert batches[0].checkpoint_age_ms is None and batches[1].checkpoint_age_ms > 0
+
+
+def test_records_from_before_a_start_at_latest_are_not_unread(inbox, log, lake, config, store):
+    config = replace(config, from_start=False)
+    for ids in ("abcde", "f"):
+        deliver(inbox, [change(ORDERS, "c", row_id) for row_id in ids])
+        record_progress(start_ingest(log, lake, config)[0], log, config, store)
+    assert_same_rows(store.read(PROGRESS).select("records", "unread_records"), [(0, 0), (1, 0)])
+
+
+def test_a_hanging_batch_shows_as_heartbeats_with_a_growing_age(inbox, log, config, store):
+    def poll(seconds: float) -> bool:
+        deliver(inbox, [change(ORDERS, "c", "waiting")])
+        return len(list(inbox.iterdir())) > 2
+
+    record_progress(SimpleNamespace(awaitTermination=poll, recentProgress=[]), log, config, store)
+    first, second = store.read(PROGRESS).orderBy("started_at").collect()
+    assert (first.batch_id, first.unread_records, second.unread_records) == (None, 1, 2)
+    assert 0 < first.checkpoint_age_ms < second.checkpoint_age_ms
+
+
+def test_a_snapshot_is_streamed_in_bounded_batches(spark, log, lake, config):
+    rows = {entity: [version(entity, "a", date=str(DAY))] for entity in (ORDERS, PRODUCT)}
+    tables = {entity: bronze_frame(spark, entity, rows[entity]) for entity in rows}
+    ingest_with_snapshot(log, lake, config, tables, START, batch_bytes=1)
+    assert len(list(Path(config.checkpoint).glob("lake/commits/[0-9]*"))) == 2
+    assert ids_in(lake) == ["a", "a"]

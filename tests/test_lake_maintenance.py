@@ -1,5 +1,6 @@
 """What the lake jobs write. The corrupt lines here are made up for the tests."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,14 +8,9 @@ import pytest
 
 from orderwake.jobs import lake_maintenance
 from orderwake.jobs.lake_gaps import audit_gaps, repair_gaps
-from orderwake.jobs.lake_maintenance import (
-    CLEANED_LINES,
-    COMPACTED_LINES,
-    CORRUPT_LINES,
-    ERASED_IDS,
-)
+from orderwake.jobs.lake_maintenance import CORRUPT_LINES, ERASED_IDS
 from orderwake.schemas import ORDERS
-from orderwake.sources.lake import Lake, committed, read_line_tree
+from orderwake.sources.lake import Lake, committed, publishing_tree, read_line_tree
 from tests.builders import START, bronze_frame, change, log_frame, version
 from tests.compare import assert_same_rows, query_cases
 
@@ -24,6 +20,8 @@ DELETED = '{"order_id": "deleted"}'
 PAYMENT = '{"payment_id": "p", "order_id": "deleted"}'
 TORN = '{"order_id": "dele'
 
+OPEN_FROM = date(2026, 2, 27)
+
 FILES = {
     "orders/2026-02-22/2026-02-22--01/a.json": [KEPT, TORN, "", MARKED],
     "orders/2026-02-22/2026-02-22--02/b.json": [KEPT, DELETED],
@@ -41,6 +39,17 @@ def lines(spark, tmp_path):
     return committed(read_line_tree(spark, str(tmp_path / "old lake")))
 
 
+@pytest.fixture
+def deletes(spark):
+    return log_frame(spark, [change(ORDERS, "d", "deleted")])
+
+
+def published(root: Path) -> list[str]:
+    """The lines of a tree, as a reader without Spark finds them."""
+    files = (path.read_bytes().decode() for path in root.glob("*/*/[!.]*.json"))
+    return sorted(line for text in files for line in text.removesuffix("\n").split("\n"))
+
+
 def texts(store, table) -> list[str]:
     return sorted(row.line for row in store.read(table).collect())
 
@@ -63,11 +72,11 @@ def test_reading_a_folder_sets_corrupt_lines_aside_with_their_place(store, lines
     assert_same_rows(store.read(CORRUPT_LINES), [(first_file, 2, TORN), (first_file, 3, "")])
 
 
-def test_compaction_writes_each_sound_line_of_closed_dates_once(store, lines):
-    report = lake_maintenance.compact(store, lines, open_from=date(2026, 2, 27))
+def test_compaction_writes_each_sound_line_of_closed_dates_once(store, lines, tmp_path):
+    report = lake_maintenance.compact(store, lines, OPEN_FROM, f"{tmp_path}/new")
     assert_same_rows(report, [("orders", "2026-02-22", 2, 6, 2, 1, 3, 1)])
-    assert texts(store, COMPACTED_LINES) == sorted([KEPT, MARKED, DELETED])
-    assert len(list(Path(*store.paths(COMPACTED_LINES)).glob("*/*/part-*"))) == 1
+    assert published(tmp_path / "new") == sorted([KEPT, MARKED, DELETED])
+    assert len(list(tmp_path.glob("new/orders/2026-02-22/orders*.json"))) == 1
     assert texts(store, CORRUPT_LINES) == ["", TORN]
 
 
@@ -82,12 +91,76 @@ def test_compaction_report(result):
     assert all(row.files_after <= row.files_before for row in result.rows)
 
 
-def test_erasing_leaves_other_lines_unchanged_and_does_not_cascade(spark, store, lines):
-    lake_maintenance.erase_deleted(store, lines, log_frame(spark, [change(ORDERS, "d", "deleted")]))
-    assert texts(store, CLEANED_LINES) == sorted([KEPT, KEPT, TORN, "", PAYMENT])
+def test_erasing_leaves_other_lines_unchanged_and_does_not_cascade(store, lines, deletes, tmp_path):
+    lake_maintenance.erase_deleted(store, lines, deletes, f"{tmp_path}/new")
+    assert published(tmp_path / "new") == sorted([KEPT, KEPT, TORN, "", PAYMENT])
     assert_same_rows(store.read(ERASED_IDS), [("orders", "deleted"), ("orders", "marked")])
 
 
+def test_compaction_erasure_and_the_audit_can_be_chained(spark, store, lines, deletes, tmp_path):
+    def read(name: str):
+        return committed(read_line_tree(spark, f"{tmp_path}/{name}"))
+
+    timed = '{"order_id": "timed", "_ingestion_time": 1772323200000000}'
+    (tmp_path / "old lake/orders/2026-02-22/timed.json").write_text(f"{timed}\n{timed}\n")
+    lake_maintenance.compact(store, read("old lake"), OPEN_FROM, f"{tmp_path}/compacted")
+    lake_maintenance.erase_deleted(store, read("compacted"), deletes, f"{tmp_path}/cleaned")
+    assert published(tmp_path / "cleaned") == [KEPT, timed]
+
+    source = bronze_frame(spark, ORDERS, [version(ORDERS, "timed"), version(ORDERS, "lost")])
+    audit = audit_gaps(read("cleaned"), {ORDERS: source}, START)
+    assert_same_rows(audit, [("orders", START, 2, 1, 0, 0)])
+
+
+def test_a_replacement_lake_is_whole_and_does_not_change_when_it_is_replaced(
+    spark, store, lines, deletes, tmp_path
+):
+    (tmp_path / "old lake/payments/2026-02-27/open.json").write_text(f"{PAYMENT}\n\n{TORN}\n")
+    for old, new in (("old lake", "new"), ("new", "newer")):
+        lines = committed(read_line_tree(spark, f"{tmp_path}/{old}"))
+        target = f"{tmp_path}/{new}"
+        report = lake_maintenance.publish_replacement(store, lines, deletes, OPEN_FROM, target)
+        assert published(tmp_path / new) == sorted([KEPT, PAYMENT, PAYMENT, "", TORN])
+        if old == "old lake":
+            assert texts(store, CORRUPT_LINES) == ["", TORN]
+            assert_same_rows(
+                report.drop("ingest_date"), [("orders", 6, 2, 1, 2, 1), ("payments", 4, 0, 0, 0, 4)]
+            )
+
+
+def test_a_tree_that_fails_its_check_never_appears_and_none_is_overwritten(lines, tmp_path):
+    with pytest.raises(ArithmeticError), publishing_tree(lines, f"{tmp_path}/new") as written:
+        assert written.count() == 7 and not (tmp_path / "new").exists()
+        raise ArithmeticError
+    assert [path.name for path in tmp_path.iterdir()] == ["old lake"]
+    with pytest.raises(FileExistsError), publishing_tree(lines, f"{tmp_path}/old lake"):
+        pass
+
+
+@query_cases(["lake_replacement_publish"], ["small", "tangled", "empty"])
+def test_the_replacement_holds_all_lines_but_the_erased_corrupt_and_repeated(result):
+    remaining = """
+        WITH by_lake AS (
+            SELECT folder, row_id, bool_or(is_deleted) AS gone
+            FROM (
+                FROM committed_lines
+                QUALIFY 1 = rank() OVER (PARTITION BY folder, row_id ORDER BY ingestion_us DESC)
+            )
+            GROUP BY ALL
+        ), by_log AS (SELECT entity AS folder, row_id, gone FROM change_events WHERE age = 1)
+        SELECT folder, ingest_date, line
+        FROM committed_lines
+        LEFT JOIN by_log USING (folder, row_id) LEFT JOIN by_lake USING (folder, row_id)
+        WHERE NOT coalesce(by_log.gone, by_lake.gone, false)
+        QUALIFY ingest_date >= '2026-02-27'
+            OR record IS NOT NULL AND 1 = row_number() OVER (PARTITION BY folder, ingest_date, line)
+    """
+    found = [(row.folder, row.ingest_date, row.line) for row in result.rows]
+    assert_same_rows(found, result.sql(remaining))
+    for folder, day, path, _ in result.rows:
+        assert re.fullmatch(rf"{folder}/{day}/{folder}[^/]*\.json", path)
+
+
 def test_current_tables_have_all_columns_and_lie_under_their_business_day(store, lines):
     lake_maintenance.build_current_tables(store, lines)
     table = lake_maintenance.current_table(ORDERS)

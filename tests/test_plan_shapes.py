@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.operators import joins
+from orderwake.operators.ordered import Ordering
+from orderwake.operators.series import with_range
 from orderwake.plans.catalog import QUERIES
 from orderwake.schemas import topics_of
 from orderwake.sources.change_log import FileLog
-from orderwake.streaming.copies import thinned
+from orderwake.streaming import sales, tables
+from orderwake.streaming.state import without_copies
 from tests.builders import after_minutes, deliver, record
 
 
@@ -50,10 +53,49 @@ def test_only_measured_small_rows_are_broadcast(spark, settings, monkeypatch, pl
     assert "Broadcast" not in plan_of(joins.having_keys(rows, keys))
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, plan_of):
-    copies = spark.range(0, 3000, 1, 3).select(F.lit(None).cast("string").alias("key"), "id")
-    assert thinned(copies, ["key"]).count() == 3
-    assert "Exchange" not in plan_of(thinned(copies, ["key"]))
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, plan_of):
+    copies = spark.range(0, 3000, 1, 3).selectExpr("if(id < 0, 'a', NULL) AS key", "id")
+    firsts = without_copies(copies, ["key"])
+    assert firsts.collect() == [(None, 0)]
+    assert re.search(r"partial_min.*\) Exchange", plan_of(firsts), re.DOTALL)
+
+
+@pytest.mark.parametrize(
+    "kind", [tables.DistinctEvents, sales.HourlySales, sales.SlidingSales, sales.ProvisionalGmv]
+)
+def test_removing_copies_needs_no_python(spark, tmp_path, plan_of, kind):
+    records = FileLog(spark, str(tmp_path)).stream(topics_of())
+    prepared = kind(spark, f"{tmp_path}/job").prepare(records)
+    assert not re.search("Python|Pandas|Arrow", plan_of(prepared))
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    placed = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    return placed.groupby("task").size().tolist()
+
+
+def test_one_very_long_range_is_expanded_by_several_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "8"})
+    one_buyer = spark.range(1).select(F.lit(100_000).alias("owned"))
+    sizes = rows_per_task(with_range(one_buyer, "place", F.lit(1), F.col("owned")))
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
+
+
+def test_the_orders_of_one_product_at_one_moment_are_priced_by_several_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    orders = spark.range(6400).selectExpr("'hot' AS key", "id")
+    prices = spark.range(10).selectExpr("'hot' AS key", "id AS at", "100 + id AS price")
+    priced = joins.as_of(orders, prices, "key", F.lit(5).cast("long"), split=True)
+    assert priced.groupBy("price").count().collect() == [(105, 6400)]
+    assert max(rows_per_task(priced)) < 6400 / 4
+
+    ranged, _ = Ordering(["key"], ["id"]).balanced(orders)
+    assert max(rows_per_task(ranged)) < 6400 / 16
 
 
 def test_decoding_stays_in_the_jvm_and_reads_only_its_topics(spark, shops, plan_of):

@@ -58,9 +58,26 @@ def test_kafka_start_positions(spark):
     assert normal["maxRecordsPerPartition"] == str(RECORDS_PER_TASK)
 
 
+def test_kafka_consumers_have_a_named_group_and_a_stated_batch_size(spark):
+    usual = KafkaLog(spark, "broker.invalid:9092").stream_options(["a"], "latest")
+    assert (usual["groupIdPrefix"], usual["maxOffsetsPerTrigger"]) == ("orderwake", "10000000")
+    chosen = KafkaLog(spark, "broker.invalid:9092", group="lake", batch_records=7)
+    options = chosen.stream_options(["a"], "latest")
+    assert (options["groupIdPrefix"], options["maxOffsetsPerTrigger"]) == ("lake", "7")
+
+
+def test_a_file_log_comes_in_batches_of_the_stated_size(spark, tmp_path):
+    for value in "abc":
+        deliver(tmp_path / "log", [record(value)])
+    records = FileLog(spark, f"{tmp_path}/log", batch_bytes=1).stream([ORDERS.topic()])
+    query = start_query(records.writeStream.format("noop"), f"{tmp_path}/checkpoint", follow=False)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+
+
 def test_kafka_backlog_is_the_distance_to_the_latest_offsets(spark):
     source = {"endOffset": {"a": {"0": 5, "1": 5}}, "latestOffset": {"a": {"0": 9, "1": 6}}}
-    assert KafkaLog(spark, "broker.invalid:9092").backlog(["a"])(source, 10) == 5
+    assert KafkaLog(spark, "broker.invalid:9092").backlog(["a"], "unused")(source, 10) == 5
 
 
 def test_page_ranges_cover_a_database_table_without_overlap():

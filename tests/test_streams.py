@@ -1,8 +1,11 @@
 """Streaming jobs give the same results wherever batches are cut. All records here are made up."""
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import timedelta
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,10 +13,12 @@ import pytest
 
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING
 from orderwake.sources.change_log import FileLog
+from orderwake.sources.lake import stream_line_tree
 from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
-from orderwake.streaming.runtime import StreamJob
-from tests.builders import TangledShop, after_minutes, change, deliver, sale
+from orderwake.streaming.board import LakeOrderBoard
+from orderwake.streaming.runtime import StreamJob, await_all
+from tests.builders import TangledShop, after_minutes, change, deliver, record, sale
 from tests.compare import STATEMENTS, assert_same_rows, query_cases, rows_of, run_statement
 
 # Each job under the name of the SQL that states its result.
@@ -25,6 +30,7 @@ JOBS = {
     "stream_stalled_shipments": orders.StalledShipments,
     "stream_dedup_events": tables.DistinctEvents,
     "stream_upsert_tables": tables.UpsertTables,
+    "stream_schema_evolution": tables.EvolvingTables,
     "stream_ingest_metrics": monitoring.IngestMetrics,
     "stream_gmv_live": sales.LiveGmv,
     "stream_sales_tumbling": sales.HourlySales,
@@ -45,8 +51,6 @@ class Runner:
     def feed(self, *records: dict):
         deliver(self.folder / "log", records)
         self.job = self.new_job()
-        # However large the batch, take the path that updates only what it touches.
-        self.job.rebuild_share = 1
         return self.job.catch_up(FileLog(self.job.spark, str(self.folder / "log")))
 
 
@@ -196,3 +200,142 @@ def test_an_order_falls_back_when_its_payment_moves_to_another(spark, tmp_path):
     assert_same_rows(stages.select("order_id", "stage"), [("a", "PAID"), ("b", "NEW")])
     stages = runner.feed(paid("b", 2))
     assert_same_rows(stages.select("order_id", "stage"), [("a", "NEW"), ("b", "PAID")])
+
+
+@pytest.mark.parametrize(
+    "kind, windows",
+    [(sales.HourlySales, 1), (sales.SlidingSales, 4), (sales.TopProducts, 1), (sales.GmvAlerts, 1)],
+)
+def test_every_sale_is_in_a_window_or_in_the_side_table(spark, tmp_path, kind, windows):
+    def stamped(order_id: str, ts_ms: int) -> dict:
+        envelope = json.loads(sale(order_id, 0, price=7, product_id="p")["value"])
+        envelope["payload"]["ts_ms"] = ts_ms
+        return record(json.dumps(envelope))
+
+    runner = Runner(spark, tmp_path, kind)
+    microseconds, ancient = stamped("micros", 1772323200000000), stamped("ancient", -(2**63))
+    totals = runner.feed(sale("a", 0, price=100, product_id="p"), *[microseconds, ancient] * 2)
+    assert rows_of(totals.select("gmv")) == [(100,)] * windows
+    aside = runner.job.store.read(kind.unplaced)
+    assert_same_rows(aside.select("order_id", "item_price"), [("micros", 7), ("ancient", 7)])
+    assert runner.job.store.notes["unplaced_sales"] == 2
+
+
+@contextmanager
+def counting_rows(spark, folder: Path) -> Iterator[Counter]:
+    """Afterwards, per run of a query, the rows that its tasks read from files and from shuffles."""
+    context, java, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    folder.mkdir()
+    event_log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "test",
+        java.scala.Option.empty(),
+        java.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false"),
+    )
+    event_log.start()
+    context.addSparkListener(event_log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(event_log)
+        event_log.stop()
+
+    run_of = {}
+    for line in (line for file in sorted(folder.rglob("events_*")) for line in file.open()):
+        event = json.loads(line)
+        if event["Event"] == "SparkListenerJobStart":
+            run = event["Properties"].get("spark.jobGroup.id")
+            run_of |= dict.fromkeys(event["Stage IDs"], run)
+        elif metrics := event.get("Task Metrics"):
+            scanned, shuffled = metrics["Input Metrics"], metrics["Shuffle Read Metrics"]
+            rows = scanned["Records Read"] + shuffled["Total Records Read"]
+            counts[run_of.get(event["Stage ID"])] += rows
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        sales.LiveGmv,
+        orders.OrderStages,
+        orders.StageTransitions,
+        orders.EnrichedSales,
+        orders.PaymentMatches,
+        orders.StalledShipments,
+    ],
+)
+def test_a_small_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, kind):
+    def life(number: int) -> list[dict]:
+        """An order of the one product, which is repriced before each."""
+        name, minute = str(number), 60 * number
+        return [
+            change(PRODUCT, "u", "hot", minute, base_price=name),
+            sale(name, minute + 1, price=1, product_id="hot", customer_id=name, shipping_id=name),
+            change(PAYMENTS, "c", name, minute + 2, order_id=name, payment_status="PAID"),
+            change(SHIPPING, "c", name, minute + 3, shipping_status="IN_TRANSIT"),
+        ]
+
+    def runs_after(history: int) -> list[str]:
+        runner = Runner(spark, tmp_path / str(history), kind)
+        runner.feed(*(it for number in range(history) for it in life(number)))
+        deliver(runner.folder / "log", life(history))
+        queries = runner.new_job().start(FileLog(spark, f"{runner.folder}/log"), follow=False)
+        await_all(queries)
+        return [query.runId for query in queries]
+
+    with counting_rows(spark, tmp_path / "events") as rows, ThreadPoolExecutor() as pool:
+        small_batches = list(pool.map(runs_after, (96, 960)))
+    young, old = (sum(rows[run] for run in runs) for runs in small_batches)
+    assert 0 < old < 1.5 * young
+
+
+def test_tables_gain_columns_for_any_field_and_keep_values_as_written(spark, tmp_path):
+    def image(members: str) -> dict:
+        return record(f'{{"payload":{{"op":"u","after":{{{members}}}}}}}')
+
+    runner = Runner(spark, tmp_path, tables.EvolvingTables)
+    runner.feed(image('"order_id":"old","_is_deleted":"perhaps"'))
+    nested = r'{ "n": [1.50, 1e400, -0], "s": "\u00e9\/ \\u \n" }'
+    fields = rf'"order_id":7,"Date":"\u00e9","a.`b":{nested},"topic":true,'
+    fields += '"x":1,"x":2.50,"none":null'
+    added = runner.feed(image(fields)).select("row_id", "column_name", "column_value")
+    assert_same_rows(
+        added,
+        [
+            ("old", None, None),
+            (None, "Date", "é"),
+            (None, "a.`b", r'{"n":[1.50,1e400,-0],"s":"\u00e9\/ \\u \n"}'),
+            (None, "topic", "true"),
+            (None, "x", "2.50"),
+        ],
+    )
+    stored = runner.job.read(ORDERS).select("order_id", "_is_deleted", "x", "none")
+    assert_same_rows(stored, [("old", "perhaps", None, None), ("7", None, "2.50", None)])
+
+
+def test_the_board_follows_the_files_of_a_lake_and_loads_each_once(spark, tmp_path):
+    def commit(path: str, *lines: dict | str) -> None:
+        file = tmp_path / "the lake" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        texts = [line if isinstance(line, str) else json.dumps(line) for line in lines]
+        file.write_text("".join(f"{text}\n" for text in texts))
+
+    def follow() -> LakeOrderBoard:
+        board = LakeOrderBoard(spark, f"{tmp_path}/job")
+        await_all(board.start_on(stream_line_tree(spark, f"{tmp_path}/the lake"), follow=False))
+        return board
+
+    order = {"order_id": "a", "date": "2026-02-23", "quantity": 2, "item_price": 5.25}
+    undated = {"order_id": "b"}
+    payment = {"payment_id": "p", "order_id": "a", "payment_status": "PAID"}
+    commit("orders/2026-02-23/a b.json", order | {"quantity": 9}, order, '{"torn', undated)
+    commit("payments/2026-02-23/.p.json.inprogress.1", payment)
+    day = date(2026, 2, 23)
+    assert_same_rows(follow().result(), [(day, "NEW", 1, 10.5), (None, "NEW", 1, 0)])
+
+    commit("payments/2026-02-01/late.json", payment)
+    commit("orders/2026-02-01/late.json", undated | {"_ingestion_time": 1, "_is_deleted": True})
+    board = follow()
+    assert_same_rows(board.result(), [(day, "PAID", 1, 10.5)])
+    corrupt = board.store.read(board.corrupt_lines)
+    assert_same_rows(corrupt, [("orders/2026-02-23/a b.json", 3, '{"torn')])
