@@ -3,9 +3,10 @@
 A log partition can be far too long for one task, so scans along it work in blocks of offsets.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest, sum_or_zero
@@ -19,15 +20,21 @@ from orderwake.functions.times import (
     timestamp_at,
 )
 from orderwake.operators.events import with_header
-from orderwake.operators.ordered import Ordering, running_max, running_sum
+from orderwake.operators.ordered import Ordering, last_known, running_max
 from orderwake.operators.ranking import quantile_sketch, sketched_quantile
 from orderwake.schemas import DATABASES, LOG_PARTITION, LOG_POSITION, topics_of
+from orderwake.session import checkpoint
 from orderwake.sources.change_log import with_start_offsets
 
 OFFSETS_PER_BLOCK = 100_000
 
-# Counters in the summary of frequent keys. Its counts are off by under 0.05% of a topic.
-TRACKED_KEYS = 10_000
+# A summary of frequent keys has this many counters for each key that can reach the share asked
+# for, which keeps its error below a twentieth of that share. Spark allows a million counters.
+_COUNTERS_PER_KEY = 100
+_MOST_COUNTERS = 1_000_000
+
+# A silence is a stall only if ordinary lateness would explain it less often than this.
+_COINCIDENCE = 1e-6
 
 
 def _along_partitions(block_width: int) -> Ordering:
@@ -137,44 +144,64 @@ def lag_percentiles(records: DataFrame) -> DataFrame:
     ).drop("sketch")
 
 
-def stalls(records: DataFrame, min_minutes: int) -> DataFrame:
-    """Runs of at least `min_minutes` clock minutes in which a topic got nothing while rows changed.
+def stalls(records: DataFrame, min_minutes: int, release_minutes: int = 30) -> DataFrame:
+    """Runs of at least `min_minutes` clock minutes in which a topic's connector held changes back.
 
-    `held_records` counts the records, delivered at another time, of changes made in the silence.
-    That tells a stalled connector from a quiet night. The scan sees one row per topic and minute.
+    `held_records` counts the records of changes made in the silence, and `released_records` those
+    that came within `release_minutes` of its end. A quiet night has a straggler or two as well. So
+    it is a stall only if at least half were released together, and more of them than the topic's
+    usual share of late records can explain. The scan sees one row per topic and minute.
     """
-
-    def mark(millis: Column, is_arrival: bool) -> Column:
-        minute = floor_div(millis, MINUTE_MS).alias("minute")
-        return F.struct(minute, F.lit(is_arrival).alias("is_arrival"))
-
-    marks = F.array(mark(epoch_millis(F.col("record_ts")), True), mark(F.col("ts_ms"), False))
-    minutes = (
+    made, arrived, count = F.col("made"), F.col("arrived"), F.col("count")
+    lags = checkpoint(
         with_header(records)
-        .select("topic", F.inline(marks))
-        .groupBy("topic", "minute")
-        .agg(F.bool_or("is_arrival").alias("alive"), F.count_if(~F.col("is_arrival")).alias("made"))
+        .groupBy(
+            "topic",
+            floor_div(F.col("ts_ms"), MINUTE_MS).alias("made"),
+            floor_div(epoch_millis(F.col("record_ts")), MINUTE_MS).alias("arrived"),
+        )
+        .count()
+    )
+    late_share = (sum_or_zero(F.when(arrived > made + 1, count)) + 1) / (F.sum(count) + 2)
+    usual = lags.groupBy("topic").agg(late_share.alias("late_share"))
+
+    marks = lags.selectExpr("topic", "stack(2, made, NULL, arrived, arrived) AS (minute, alive)")
+    minutes = marks.groupBy("topic", "minute").agg(F.max("alive").alias("alive"))
+    for end, order in (("last_alive", F.asc("minute")), ("next_alive", F.desc("minute"))):
+        minutes = Ordering(["topic"], [order]).running(minutes, **{end: last_known(F.col("alive"))})
+    start, end = F.col("last_alive") + 1, F.col("next_alive")
+    silent = minutes.where(F.col("alive").isNull() & (end - start >= min_minutes))
+
+    released = F.col("released_records")
+    on_release = F.when(arrived.between(end, end + release_minutes - 1), count)
+    return (
+        lags.join(silent.withColumnRenamed("minute", "made"), ["topic", "made"])
+        .groupBy(
+            "topic",
+            from_epoch_millis(start * MINUTE_MS).alias("silent_from"),
+            from_epoch_millis(end * MINUTE_MS).alias("silent_until"),
+            (end - start).alias("silent_minutes"),
+        )
+        .agg(F.sum(count).alias("held_records"), sum_or_zero(on_release).alias("released_records"))
+        .join(usual, "topic")
+        .where(2 * released >= F.col("held_records"))
+        .where(F.pow("late_share", released) < _COINCIDENCE)
+        .drop("late_share")
     )
-    in_time = Ordering(["topic"], ["minute"])
-    alive = in_time.running(minutes, made_so_far=running_sum(F.col("made"))).where("alive")
-    gaps = in_time.previous(alive, start=F.col("minute") + 1, made_before=F.col("made_so_far"))
-    return gaps.select(
-        "topic",
-        from_epoch_millis(F.col("start") * MINUTE_MS).alias("silent_from"),
-        from_epoch_millis(F.col("minute") * MINUTE_MS).alias("silent_until"),
-        (F.col("minute") - F.col("start")).alias("silent_minutes"),
-        (F.col("made_so_far") - F.col("made") - F.col("made_before")).alias("held_records"),
-    ).where((F.col("silent_minutes") >= min_minutes) & (F.col("held_records") > 0))
 
 
 def hot_keys(records: DataFrame, share: float) -> DataFrame:
-    """The keys that hold at least `share` of their topic, from a fixed-size summary per topic.
+    """The keys that hold at least `share` of their topic, from a summary sized for that share.
 
-    Counts are estimates, so keys down to three quarters of the share are listed too.
+    Counts are estimates, so keys down to three quarters of the share are listed too. Shares below
+    0.002% are too fine for the largest summary.
     """
+    if not 20 / _MOST_COUNTERS <= share <= 1:
+        raise ValueError(f"The share must lie between {20 / _MOST_COUNTERS} and 1")
     listed_share = 0.75 * share
+    counters = min(math.ceil(_COUNTERS_PER_KEY / share), _MOST_COUNTERS)
     frequent = F.call_function(
-        "approx_top_k", F.col("record_key"), F.lit(int(2 / listed_share)), F.lit(TRACKED_KEYS)
+        "approx_top_k", F.col("record_key"), F.lit(int(2 / listed_share)), F.lit(counters)
     )
     return (
         records.where("record_key IS NOT NULL")

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.columns import case_of, sum_or_zero
+from orderwake.functions.columns import case_of, digest, sum_or_zero
 from orderwake.functions.dates import written_day
 from orderwake.functions.money import MONEY_TOTAL, gross_value
-from orderwake.functions.rows import NUMBER_PARSERS, row_hash, unreadable
+from orderwake.functions.rows import NUMBER_PARSERS, row_hash, to_image, unreadable
 from orderwake.operators.frames import union_all
 from orderwake.operators.versions import current_rows, is_deleted, last_versions
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
@@ -25,7 +25,7 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def _table_scores(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Copies are counted first, so that each distinct row is hashed and parsed only once."""
+    """Rows are compared by a digest, so that no long value is shuffled."""
     row_id = F.col(entity.id_column)
     flaws = {
         "bad_dates": written_day(F.col("date")).isNull(),
@@ -33,13 +33,14 @@ def _table_scores(raw: DataFrame, entity: Entity) -> DataFrame:
         "hash_mismatches": ~F.col("_row_hash").eqNullSafe(row_hash(entity)),
     }
     per_id = (
-        raw.groupBy(*entity.columns)
+        raw.withColumns({"digest": digest(F.to_json(to_image(entity))), **flaws})
+        .groupBy(row_id, "digest", *flaws)
         .count()
         .groupBy(row_id)
         .agg(
             F.sum("count").alias("rows"),
             F.count("*").alias("distinct_rows"),
-            *[F.sum(F.when(flawed, F.col("count"))).alias(name) for name, flawed in flaws.items()],
+            *[F.sum(F.when(F.col(name), F.col("count"))).alias(name) for name in flaws],
         )
     )
     rows = F.col("rows")

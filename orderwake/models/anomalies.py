@@ -33,7 +33,8 @@ MIN_SPREAD = {
 # What a finding that is simply true or false adds to the score.
 FINDING_SCORE = 5.0
 
-REVIEW_THRESHOLD = 4.0
+# One finding alone is common, so by default a review takes a gross deviation or several signs.
+REVIEW_THRESHOLD = 10.0
 
 # The distance between the quartiles of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -45,9 +46,15 @@ def _log_gap(value: Column, expected: Column) -> Column:
 
 
 def anomaly_scores(
-    priced_orders: DataFrame, payments: DataFrame, shipments: DataFrame
+    priced_orders: DataFrame,
+    payments: DataFrame,
+    shipments: DataFrame,
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
-    """Score `orders_with_list_price`: `score`, its `main_signal`, and each signal's part."""
+    """Score `orders_with_list_price`: `score`, its `main_signal`, and each signal's part.
+
+    An order `needs_review` from a score of `threshold` on.
+    """
     total = F.col("total_amount")
     signals = {
         "price": _log_gap(F.col("item_price"), F.col("base_price")),
@@ -88,7 +95,7 @@ def anomaly_scores(
     return measured.withColumns(parts).select(
         "order_id",
         score.alias("score"),
-        (score >= REVIEW_THRESHOLD).alias("needs_review"),
+        (score >= threshold).alias("needs_review"),
         F.when(score > 0, largest["name"]).alias("main_signal"),
         *[F.col(name).alias(f"{name}_score") for name in parts],
     )

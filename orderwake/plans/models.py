@@ -90,8 +90,11 @@ def product_recommendations(
     return recommendations.recommend(store, purchases, train_before, size)
 
 
-def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_anomaly_scores(
+    spark: SparkSession, data_dir: str, threshold: float = anomalies.REVIEW_THRESHOLD
+) -> DataFrame:
     """Every order scored by how unusual its price, discount, payments and shipment are."""
     shop = ShopData(spark, data_dir)
     orders = orders_with_list_price(shop.raw(ORDERS), shop.raw(PRODUCT), *anomalies.ORDER_COLUMNS)
-    return anomalies.anomaly_scores(orders, shop.current(PAYMENTS), shop.current(SHIPPING))
+    payments, shipments = shop.current(PAYMENTS), shop.current(SHIPPING)
+    return anomalies.anomaly_scores(orders, payments, shipments, threshold)

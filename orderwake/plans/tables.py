@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,27 @@ from orderwake.schemas import (
     Entity,
 )
 from orderwake.session import new_folder, run_together
+from orderwake.sources.files import Location
 from orderwake.sources.shop import ShopData
 from orderwake.sources.store import Store, stored
 
+# Runs in one session share the namespaces, so they take turns.
+_NAMESPACES = Lock()
+
 
 def _new_database(spark: SparkSession, name: str) -> bronze.BronzeDatabase:
-    """Empty bronze tables in a namespace of their own, so that runs in one session don't mix."""
-    location = new_folder(spark, name)
-    database = bronze.BronzeDatabase(spark, location.rpartition("/")[2], location)
+    """Empty bronze tables in the namespace `name`, in place of those of an earlier run.
+
+    That run's files stay where they are. A namespace that no such run made is never touched.
+    """
+    location = Location(spark, new_folder(spark, name)).absolute()
+    database = bronze.BronzeDatabase(spark, name, location)
+    if spark.catalog.databaseExists(name):
+        earlier = Location(spark, spark.catalog.getDatabase(name).locationUri).absolute()
+        if earlier.rpartition("/")[0] != location.rpartition("/")[0]:
+            raise RuntimeError(f"The namespace {name} is in use, at {earlier}")
+        for entity in ENTITIES:
+            spark.sql(f"DROP TABLE IF EXISTS {database.table(entity)}")
     database.create()
     return database
 
@@ -38,20 +52,21 @@ def _new_database(spark: SparkSession, name: str) -> bronze.BronzeDatabase:
 def bronze_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the bronze tables of both databases, repeat the set-up, and profile them."""
     shop = ShopData(spark, data_dir)
-    databases = {name: _new_database(spark, name) for name in DATABASES}
 
     def load(database: str, entity: Entity, table: str) -> None:
         databases[database].load(entity, shop.as_stored(table))
 
     loads = [partial(load, LIVE_DATABASE, entity, entity.table) for entity in ENTITIES]
-    run_together(spark, [*loads, partial(load, STAGING_DATABASE, ORDERS, shop.STAGING_ORDERS)])
-    for database in databases.values():
-        database.create()
-    return union_all(
-        database.profile(entity).select(F.lit(name).alias("db_name"), "*")
-        for name, database in databases.items()
-        for entity in ENTITIES
-    )
+    with _NAMESPACES:
+        databases = {name: _new_database(spark, name) for name in DATABASES}
+        run_together(spark, [*loads, partial(load, STAGING_DATABASE, ORDERS, shop.STAGING_ORDERS)])
+        for database in databases.values():
+            database.create()
+        return union_all(
+            database.profile(entity).select(F.lit(database.name).alias("db_name"), "*")
+            for database in databases.values()
+            for entity in ENTITIES
+        )
 
 
 def bronze_orders_insert(
@@ -60,9 +75,11 @@ def bronze_orders_insert(
     """Insert new orders as the shop does: derive the amounts, hash the row, fill the defaults."""
     requests = ShopData(spark, data_dir).raw(ORDERS).where("_op_type = 'I'")
     requests = requests.select(*ORDERS.business_columns).drop("subtotal", "total_amount")
-    database = _new_database(spark, LIVE_DATABASE)
-    stored(bronze.insert_orders(database, requests, source_system), "refused_orders")
-    return database.read(ORDERS).select(
+    with _NAMESPACES:
+        database = _new_database(spark, LIVE_DATABASE)
+        stored(bronze.insert_orders(database, requests, source_system), "refused_orders")
+        inserted = database.read(ORDERS)
+    return inserted.select(
         "order_id",
         "subtotal",
         "total_amount",

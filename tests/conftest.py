@@ -34,16 +34,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Shops(dict):
+    """Data folders by name. Only tests that ask for a realistic one need TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        scale = {"tiny": "sf0.001", "small": "sf0.01", "large": "sf0.1"}[name]
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+        return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def shops(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders: two sizes of a realistic shop, one full of odd rows, and one without rows."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "tangled": write_shop(tmp_path_factory.mktemp("tangled"), TangledShop(seed=1).tables()),
-        "empty": write_shop(tmp_path_factory.mktemp("empty"), {}),
-    }
+def shops(tmp_path_factory: pytest.TempPathFactory) -> Shops:
+    """Data folders: three sizes of a realistic shop, one full of odd rows, and one without rows."""
+    return Shops(
+        tangled=write_shop(tmp_path_factory.mktemp("tangled"), TangledShop(seed=1).tables()),
+        empty=write_shop(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(scope="module")

@@ -220,12 +220,17 @@ def test_planted_anomalies_are_sent_to_review_with_their_reason(spark, tmp_path)
         PRODUCT.table: [version(PRODUCT, "p", base_price="100")],
         SHIPPING.table: [version(SHIPPING, "unpaid_shipment", shipping_status="DELIVERED")],
     }
-    scores = models.order_anomaly_scores(spark, write_shop(tmp_path, tables))
+    scores = models.order_anomaly_scores(spark, write_shop(tmp_path, tables), threshold=4)
     queue = scores.where("needs_review").select("order_id", "main_signal")
     assert scores.count() == 43
     assert_same_rows(queue, [(it["order_id"], it["order_id"]) for it in planted])
 
 
+@query_cases(["order_anomaly_scores"], ["large"])
+def test_the_default_review_queue_is_short_enough_to_work_through(result):
+    assert 0.002 < sum(row.needs_review for row in result.rows) / len(result.rows) < 0.03
+
+
 @query_cases(["order_anomaly_scores"], ["tangled", "empty"])
 def test_every_order_gets_a_finite_anomaly_score(result):
     current = result.sql("SELECT order_id FROM current_orders")
