@@ -224,24 +224,29 @@ def _sampled_suffixes(
             continue
         anchors, firsts = _anchors(texts, sampling.stretch)
         lasts = np.append(firsts[1:] - 1, anchors[-1])
-        text = np.searchsorted(texts.starts, anchors, "right") - 1
-        fits = anchors + sampling.seed <= texts.ends[text]
-
-        anchor, text = anchors[fits], text[fits]
-        partner = anchors[np.searchsorted(firsts, anchor + sampling.last_stretch, "right") - 1]
-        seeds = np.lib.stride_tricks.sliding_window_view(texts.data, sampling.seed)[anchor]
-        yield pa.record_batch(
-            {
-                "text_no": batch["text_no"].take(text),
-                "start": anchor - texts.starts[text],
-                "before": anchor - np.maximum(firsts[fits], texts.starts[text]),
-                "after": np.minimum(lasts[fits], texts.ends[text] - sampling.width) - anchor,
-                "hop": partner - anchor,
-                "seed": pa.Array.from_buffers(
-                    pa.binary(sampling.seed), len(anchor), [None, pa.py_buffer(seeds.tobytes())]
-                ).cast(pa.binary()),
-            }
-        )
+        owners = np.searchsorted(texts.starts, anchors, "right") - 1
+        fitting = np.flatnonzero(anchors + sampling.seed <= texts.ends[owners])
+
+        # Periodic text has an anchor in every period, so seeds are copied a block at a time.
+        for some in np.split(fitting, range(_BLOCK, len(fitting), _BLOCK)):
+            anchor, text = anchors[some], owners[some]
+            partner = anchors[np.searchsorted(firsts, anchor + sampling.last_stretch, "right") - 1]
+            yield pa.record_batch(
+                {
+                    "text_no": batch["text_no"].take(text),
+                    "start": anchor - texts.starts[text],
+                    "before": anchor - np.maximum(firsts[some], texts.starts[text]),
+                    "after": np.minimum(lasts[some], texts.ends[text] - sampling.width) - anchor,
+                    "hop": partner - anchor,
+                    "seed": _strings_at(texts, anchor, sampling.seed),
+                }
+            )
+
+
+def _strings_at(texts: Texts, starts: np.ndarray, size: int) -> pa.Array:
+    strings = np.lib.stride_tricks.sliding_window_view(texts.data, size)[starts]
+    buffers = [None, pa.py_buffer(strings.tobytes())]
+    return pa.Array.from_buffers(pa.binary(size), len(starts), buffers).cast(pa.binary())
 
 
 def _byte_layout(contents: list[bytes]) -> tuple[bytes, Callable]:

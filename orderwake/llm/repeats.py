@@ -25,6 +25,9 @@ RUN = "text_no long, anchor long, first long, last long, group long"
 SPANS = "array<struct<start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
+# The runs of a very long text are gathered in several rows of at most this many.
+_RUNS_PER_ROW = 1 << 19
+
 Span = tuple[int, int]
 
 # For some texts: their comparable bytes, and a map from (text, unit) to the offset in those bytes.
@@ -43,7 +46,7 @@ def verified_spans(
     """
     spans = []
     for step in sorted({longest_run, isqrt(longest_run), 1}, reverse=True):
-        by_text = runs.groupBy("text_no").agg(
+        by_text = runs.groupBy("text_no", F.floor(F.col("first") / _RUNS_PER_ROW)).agg(
             F.collect_list(F.struct("anchor", "first", "last", "group")).alias("runs")
         )
         parts = work.store(
