@@ -139,14 +139,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
-def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `documents`, with a checksum in place of their ids.
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `token_pieces` of `documents`, each with the checksum `ids_crc32`.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, path, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
