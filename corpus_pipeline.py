@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from orderwake.llm.decontamination import drop_contaminated
 from orderwake.llm.near_duplicates import drop_near_duplicates
+from orderwake.llm.packing import pack
 from orderwake.llm.prefix_doubling import remove_repeated_bytes
 from orderwake.llm.quality_rules import drop_low_quality
-from orderwake.llm.queries import read_table, sequence_layout
+from orderwake.llm.queries import SEQUENCE_LENGTH, read_table, training_pieces
 from orderwake.llm.workspace import Workspace
 
 # Short enough for any passage of more than 50 words that have three letters on average.
@@ -54,8 +55,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its place in a training sequence."""
-    return sequence_layout(docs)
+    """Tokenize the documents, and give each piece's `ids` their place in a training sequence."""
+    packed = pack(training_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
