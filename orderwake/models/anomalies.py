@@ -33,8 +33,8 @@ MIN_SPREAD = {
 # What a finding that is simply true or false adds to the score.
 FINDING_SCORE = 5.0
 
-# One finding alone is common, so by default a review takes a gross deviation or several signs.
-REVIEW_THRESHOLD = 10.0
+# One finding alone is common, so by default a review takes a gross deviation.
+REVIEW_THRESHOLD = 15.0
 
 # The distance between the quartiles of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ class FileLog:
             """Files never change once they are in the log, so each is counted only once."""
             nonlocal held
             if new_files := set(self.scan().inputFiles()) - counted:
-                records = self.scan(topics).where(F.col("_metadata.file_path").isin(new_files))
+                added = self.spark.read.schema(LOG_SCHEMA).parquet(*map(unquote, new_files))
+                records = added.where(F.col("topic").isin(*topics))
                 started_late = state.has(_START_POSITIONS)
                 held += (_after_start(records, state) if started_late else records).count()
                 counted.update(new_files)
