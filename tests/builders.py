@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderwake.functions.times import millis_at
-from orderwake.schemas import ENTITIES, LOG_SCHEMA, ORDERS, Entity
+from orderwake.schemas import ENTITIES, LOG_SCHEMA, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
 
 START = datetime(2026, 3, 1)
 EPOCH = datetime(1970, 1, 1)
@@ -55,6 +55,17 @@ def sale(order_id: str, minute: float, price: int, **values) -> dict:
     return change(ORDERS, "c", order_id, minute, _op_type="I", **amounts, **values)
 
 
+def order_life(number: int) -> list[dict]:
+    """The events of an hourly order of the one product, which is repriced before each."""
+    name, minute = str(number), 60 * number
+    return [
+        change(PRODUCT, "u", "hot", minute, base_price=name),
+        sale(name, minute + 1, price=1, product_id="hot", customer_id=name, shipping_id=name),
+        change(PAYMENTS, "c", name, minute + 2, order_id=name, payment_status="PAID"),
+        change(SHIPPING, "c", name, minute + 3, shipping_status="IN_TRANSIT"),
+    ]
+
+
 def record(value: str | None, entity: Entity = ORDERS, arrived: datetime = START) -> dict:
     return {"topic": entity.topic(), "partition_no": 0, "record_ts": arrived, "value": value}
 

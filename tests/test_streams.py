@@ -18,7 +18,7 @@ from orderwake.sources.shop import ShopData
 from orderwake.streaming import monitoring, orders, sales, tables
 from orderwake.streaming.board import LakeOrderBoard
 from orderwake.streaming.runtime import StreamJob, await_all
-from tests.builders import TangledShop, after_minutes, change, deliver, record, sale
+from tests.builders import TangledShop, after_minutes, change, deliver, order_life, record, sale
 from tests.compare import STATEMENTS, assert_same_rows, query_cases, rows_of, run_statement
 
 # Each job under the name of the SQL that states its result.
@@ -265,20 +265,10 @@ def counting_rows(spark, folder: Path) -> Iterator[Counter]:
     ],
 )
 def test_a_small_batch_costs_no_more_after_ten_times_the_history(spark, tmp_path, kind):
-    def life(number: int) -> list[dict]:
-        """An order of the one product, which is repriced before each."""
-        name, minute = str(number), 60 * number
-        return [
-            change(PRODUCT, "u", "hot", minute, base_price=name),
-            sale(name, minute + 1, price=1, product_id="hot", customer_id=name, shipping_id=name),
-            change(PAYMENTS, "c", name, minute + 2, order_id=name, payment_status="PAID"),
-            change(SHIPPING, "c", name, minute + 3, shipping_status="IN_TRANSIT"),
-        ]
-
     def runs_after(history: int) -> list[str]:
         runner = Runner(spark, tmp_path / str(history), kind)
-        runner.feed(*(it for number in range(history) for it in life(number)))
-        deliver(runner.folder / "log", life(history))
+        runner.feed(*(it for number in range(history) for it in order_life(number)))
+        deliver(runner.folder / "log", order_life(history))
         queries = runner.new_job().start(FileLog(spark, f"{runner.folder}/log"), follow=False)
         await_all(queries)
         return [query.runId for query in queries]
