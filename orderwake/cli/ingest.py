@@ -94,6 +94,7 @@ def _add_ingest_options(parser: ArgumentParser) -> None:
     parser.add_argument("--zone", type=_zone, default=timezone.utc, help="time zone of --hour")
     parser.add_argument("--ingest-date", type=date.fromisoformat, help="by default today, in UTC")
     parser.add_argument("--once", action="store_true", help="end once the log is read")
+    parser.add_argument("--write-tasks", type=int, help="most files per folder and batch")
     for name, purpose in _SWITCHES.items():
         parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
 
@@ -126,6 +127,7 @@ def _config(args: Namespace, now: datetime) -> IngestConfig:
             day=args.day,
             hour=args.hour,
             zone=args.zone,
+            write_tasks=args.write_tasks,
             **{name: getattr(args, name) for name in _SWITCHES},
         )
     except ValueError as error:

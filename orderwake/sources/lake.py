@@ -40,6 +40,9 @@ LINES = Table("lines", partition_by=LAYOUT, format=JSON_LINES)
 DEAD_LETTER_FOLDER = "_dead_letters"
 DEAD_LETTER_SCHEMA = StructType(list(LOG_SCHEMA)).add("outcome", "string")
 
+# What Spark calls the folder for an empty partition value.
+_NAMELESS_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -78,6 +81,13 @@ class Lake:
         areas = [lines.withColumn("origin", F.lit(origin)) for origin, lines in self._areas()]
         return union_all(areas or [self._nothing("line", *LAYOUT, "origin")])
 
+    def read_with(self, compacted_tree: str, open_from: date) -> DataFrame:
+        """Like `read`, with the ingest dates before `open_from` taken from their compacted tree."""
+        is_open = F.col("ingest_date") >= open_from.isoformat()
+        closed = committed(read_line_tree(self.spark, compacted_tree)).where(~is_open)
+        origin = F.lit("compacted").alias("origin")
+        return self.read().where(is_open).unionByName(closed.select("line", *LAYOUT, origin))
+
     def numbered_lines(self) -> DataFrame:
         """Every line with its place in its file, for the maintenance jobs."""
         areas = [numbered(lines) for _, lines in self._areas()]
@@ -224,7 +234,8 @@ def is_committed() -> Column:
 def with_layout(lines: DataFrame) -> DataFrame:
     """Add `folder` and `ingest_date`, the first two segments of `file_path`."""
     segments = F.split("file_path", "/", len(LAYOUT) + 1)
-    return lines.withColumns({name: F.get(segments, place) for place, name in enumerate(LAYOUT)})
+    placed = lines.withColumns({name: F.get(segments, at) for at, name in enumerate(LAYOUT)})
+    return placed.replace(_NAMELESS_FOLDER, "", list(LAYOUT))
 
 
 def committed(lines: DataFrame) -> DataFrame:

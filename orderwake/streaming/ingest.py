@@ -48,7 +48,8 @@ class IngestConfig:
     day of the start, for as long as the job runs. Without `follow`, the job ends once it has
     caught up. `roll_over` takes each batch's own day as the ingest date instead, and
     `hourly_folders` adds a folder for the hour of writing below it. `debug` also prints every
-    sound record, unrouted ones included, to the executors' logs.
+    sound record, unrouted ones included, to the executors' logs. With `write_tasks`, a batch's
+    lines are shuffled to that many tasks, and so make at most that many files per folder.
 
     In backfill mode, the log is read from `hour` on `day` in `zone`, and only that business day
     is written.
@@ -66,6 +67,7 @@ class IngestConfig:
     roll_over: bool = False
     hourly_folders: bool = False
     accept_bare: bool = False
+    write_tasks: int | None = None
     day: date | None = None
     hour: int = 0
     zone: tzinfo = timezone.utc
@@ -160,6 +162,8 @@ def stream_to_lake(records: DataFrame, lake: Lake, config: IngestConfig) -> list
     if config.hourly_folders:
         hour = F.format_string("%s--%02d", now.cast("date").cast("string"), F.hour(now))
         lines = lines.withColumn("hour", hour)
+    if config.write_tasks:
+        lines = lines.repartition(config.write_tasks)
     writer = (
         lines.writeStream.format(JSON_LINES.source)
         .options(path=lake.stream_path, **JSON_LINES.options)

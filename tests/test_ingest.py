@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderwake.jobs.dead_letters import STILL_DEAD, replay_dead_letters
+from orderwake.jobs.lake_maintenance import compact
 from orderwake.schemas import ORDERS, PRODUCT
 from orderwake.sources.change_log import FileLog
 from orderwake.sources.lake import Lake, with_line_fields
@@ -231,3 +232,20 @@ def test_a_snapshot_is_streamed_in_bounded_batches(spark, log, lake, config):
     ingest_with_snapshot(log, lake, config, tables, START, batch_bytes=1)
     assert len(list(Path(config.checkpoint).glob("lake/commits/[0-9]*"))) == 2
     assert ids_in(lake) == ["a", "a"]
+
+
+def test_few_files_are_written_and_closed_dates_are_read_compacted(
+    inbox, log, lake, config, store, tmp_path
+):
+    for _ in range(3):
+        deliver(inbox, [change(ORDERS, "c", "repeated")])
+    run_ingest(log, lake, replace(config, write_tasks=1))
+    assert len(list(Path(lake.stream_path).glob("*/*/*.json"))) == 1
+
+    next_day = DAY + timedelta(days=1)
+    deliver(inbox, [change(ORDERS, "c", "new")])
+    run_ingest(log, lake, replace(config, ingest_date=next_day))
+    compact(store, lake.numbered_lines(), next_day, f"{tmp_path}/tree")
+    lines = with_line_fields(lake.read_with(f"{tmp_path}/tree", next_day))
+    expected = [("compacted", "repeated"), ("normal", "new")]
+    assert_same_rows(lines.select("origin", "row_id"), expected)
