@@ -55,7 +55,7 @@ def measure(spark, shops):
     def run(query, sql: str) -> tuple:
         with tables_of(shops["small"]) as tables:
             tables.register("report", query(spark, shops["small"]).toArrow())
-            return tables.sql(sql).fetchone()
+            return tables.sql(sql).fetchall()[0]
 
     return run
 
