@@ -23,8 +23,7 @@ from orderwake.schemas import (
     STAGING_DATABASE,
     Entity,
 )
-from orderwake.session import new_folder, run_together
-from orderwake.sources.files import Location
+from orderwake.session import is_run_folder, new_folder, run_together
 from orderwake.sources.shop import ShopData
 from orderwake.sources.store import Store, stored
 
@@ -37,11 +36,10 @@ def _new_database(spark: SparkSession, name: str) -> bronze.BronzeDatabase:
 
     That run's files stay where they are. A namespace that no such run made is never touched.
     """
-    location = Location(spark, new_folder(spark, name)).absolute()
-    database = bronze.BronzeDatabase(spark, name, location)
+    database = bronze.BronzeDatabase(spark, name, new_folder(spark, name))
     if spark.catalog.databaseExists(name):
-        earlier = Location(spark, spark.catalog.getDatabase(name).locationUri).absolute()
-        if earlier.rpartition("/")[0] != location.rpartition("/")[0]:
+        earlier = spark.catalog.getDatabase(name).locationUri
+        if not is_run_folder(earlier, name):
             raise RuntimeError(f"The namespace {name} is in use, at {earlier}")
         for entity in ENTITIES:
             spark.sql(f"DROP TABLE IF EXISTS {database.table(entity)}")

@@ -1,5 +1,6 @@
 """Spark session settings, the cluster's shared working folder and concurrent actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -67,6 +68,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/orderwake/{label}_{uuid.uuid4().hex[:12]}"
 
 
+def is_run_folder(path: str, label: str) -> bool:
+    """Whether `path` is one that `new_folder` gives for `label`."""
+    return bool(re.search(rf"/orderwake/{re.escape(label)}_[0-9a-f]{{12}}/?\Z", path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from lost executors."""
     spark = rows.sparkSession

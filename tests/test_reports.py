@@ -229,3 +229,13 @@ def test_bronze_tables_have_their_real_namespaces_and_can_be_set_up_again(spark,
     assert spark.table("data_lake.bronze_orders_raw").count() == 1
     names = [database.name for database in spark.catalog.listDatabases("data_*")]
     assert names == ["data_lake", "data_staging"]
+
+
+def test_a_namespace_of_someone_else_is_left_alone(spark, report, tmp_path):
+    spark.sql("DROP DATABASE IF EXISTS data_lake CASCADE")
+    spark.sql(f"CREATE DATABASE data_lake LOCATION '{tmp_path}/theirs'")
+    try:
+        with pytest.raises(RuntimeError, match="in use"):
+            report("bronze_tables_create")
+    finally:
+        spark.sql("DROP DATABASE data_lake")
