@@ -7,7 +7,9 @@ keyword lists and menus, which lack function words, in the second.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +21,17 @@ from orderwake.operators.frames import with_parsed
 from orderwake.operators.joins import broadcast_if_small
 from orderwake.operators.ranking import top_per_group
 
-_SPACE = r"\x20\x09-\x0D"
-_WORD = f"[^{_SPACE}]+"
+# ASCII white space other than the space itself.
+_BREAKS = "\t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 
 # Function words are short and consist of letters.
-_FUNCTION_WORD = rf"(?:^|[{_SPACE}])(\p{{L}}{{1,5}}+)(?![^{_SPACE}])"
+_FUNCTION_WORD_LENGTH = 5
 
-# Small or caseless letters, white space, capitals, punctuation of prose, and digits. All other
-# characters form a last class.
+# Small or caseless letters, capitals, punctuation of prose, and digits. White space comes before
+# these classes, and all other characters form a last one.
 _CHARACTER_CLASSES = (
-    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
-    _SPACE,
+    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     r"\p{Lu}\p{Lt}",
     r".,;:?!'\"()\p{Pd}\p{Pi}\p{Pf}¿¡、。，",
     r"\p{N}",
@@ -113,39 +114,47 @@ def _shares(counts: Column) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
+def _spaced() -> Column:
+    """`text` with spaces for all white space. Plain replacing and splitting beat a pattern."""
+    return reduce(lambda text, it: F.replace(text, F.lit(it), F.lit(" ")), _BREAKS, F.col("text"))
+
+
 def _common_words(texts: DataFrame, size: int) -> DataFrame:
-    """Per language, the `vocabulary` of function words that most documents use."""
-    used = F.array_distinct(F.regexp_extract_all("text", F.lit(_FUNCTION_WORD), 1))
-    counts = texts.select("lang", F.explode(used).alias("word")).groupBy("lang", "word").count()
+    """Per language, the `vocabulary` of the most widely used function words, joined by commas."""
+    used = texts.select("lang", F.explode(F.array_distinct(F.split(_spaced(), " "))).alias("word"))
+    short = used.where(F.length("word") <= _FUNCTION_WORD_LENGTH)
+    counts = short.where(F.col("word").rlike(r"\A\p{L}+\z")).groupBy("lang", "word").count()
     top = top_per_group(counts, ["lang"], [F.desc("count"), "word"], size)
     ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
-    return top.groupBy("lang").agg(ranked["word"].alias("vocabulary"))
+    return top.groupBy("lang").agg(F.array_join(ranked["word"], ",").alias("vocabulary"))
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The base counts of each text, and its `characters` and `common` words as histograms."""
     # Each class is counted by taking it out, so later ones search ever less text.
-    rests = {"rest0": F.col("text")}
-    for at, members in enumerate(_CHARACTER_CLASSES):
+    rests = {"rest0": _spaced(), "rest1": F.replace("rest0", F.lit(" "))}
+    for at, members in enumerate(_CHARACTER_CLASSES, start=1):
         rests[f"rest{at + 1}"] = F.regexp_replace(f"rest{at}", f"[{members}]+", "")
     left = [*map(F.length, rests), F.lit(0)]
     unclassified = list(rests)[-1]
 
-    parsed = with_parsed(texts, words=F.regexp_extract_all("text", F.lit(_WORD), 0), **rests)
-    places = F.transform("words", lambda word: F.array_position("vocabulary", word))
-    parsed = with_parsed(parsed, places=F.array_remove(places, 0))
+    places = F.transform("words", lambda word: F.find_in_set(word, "vocabulary"))
+    parsed = with_parsed(
+        with_parsed(texts, **rests, words=F.array_remove(F.split("rest0", " "), "")),
+        places=F.array_remove(places, 0),
+        triples=_hashed_triples(F.col("words")),
+    )
 
     n_words, n_common = F.size("words"), F.size("places")
-    common = [
-        n_common - F.size(F.array_remove("places", place + 1)) for place in range(rules.common_words)
-    ]
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+    ranks = range(1, rules.common_words + 1)
+    common = [n_common - F.size(F.array_remove("places", rank)) for rank in ranks]
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     counts = {
         "n_words": n_words,
-        "word_chars": left[0] - (left[1] - left[2]),
+        "word_chars": left[1],
         "n_symbols": F.length(unclassified) - F.length(F.translate(unclassified, _SYMBOLS, "")),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("triples")),
     }
     measures = {
         **{name: count.cast("long") for name, count in counts.items()},
@@ -160,24 +169,40 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of words in any 3-word sequence that occurs twice; sorting brings those together."""
-    count = F.size(words) - 2
-    parts = [F.slice(words, at + 1, count).alias(name) for at, name in enumerate("abc")]
-    sequences = F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), count).alias("at")))
+def _triple(words: Column, at: Column) -> list[Column]:
+    return [words[at], words[at + 1], words[at + 2]]
+
+
+def _hashed_triples(words: Column) -> Column:
+    """Sorted numbers with a 3-word sequence's hash in their high half, and its place in the low."""
+
+    def packed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_triple(words, at)), 32).bitwiseOR(at)
+
+    places = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    return F.sort_array(F.transform(places, packed))
+
+
+def _repeated_words(words: Column, hashed_triples: Column) -> Column:
+    """The number of words in any 3-word sequence that occurs twice.
+
+    Only the few sequences that share their hash are sorted and compared by their words.
+    """
+
+    def twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    def same(one: Column, other: Column) -> Column:
-        return (one["c"] == other["c"]) & (one["b"] == other["b"]) & (one["a"] == other["a"])
+        return F.filter(ordered, has_twin)
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda one, at: same(one, F.get(ordered, at - 1)) | same(one, F.get(ordered, at + 1)),
-        )
-        places = F.transform(repeated, lambda one: F.array(*[one["at"] + n for n in range(3)]))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *_triple(words, at))
+        return F.struct(text.alias("text"), F.array(at, at + 1, at + 2).alias("places"))
 
-    return F.when(count > 1, let(sequences, covered)).otherwise(0)
+    suspects = F.transform(twins(hashed_triples, lambda it: F.shiftright(it, 32)), spelled)
+    repeated = let(F.sort_array(suspects), lambda ordered: twins(ordered, lambda it: it["text"]))
+    return F.size(F.array_distinct(F.flatten(repeated["places"])))
 
 
 def _typical_histograms(profiles: DataFrame, rules: QualityRules) -> DataFrame:
@@ -194,7 +219,7 @@ def _typical_histograms(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         characters=_shares(F.col("characters")),
         common=_shares(F.col("common")),
     )
-    characters = map(F.median, parts("characters", len(_CHARACTER_CLASSES) + 1))
+    characters = map(F.median, parts("characters", len(_CHARACTER_CLASSES) + 2))
     typical = shares.rollup("lang").agg(
         F.count("*").alias("texts"),
         F.array(*characters).alias("typical_characters"),
@@ -214,8 +239,10 @@ def _verdicts(profiles: DataFrame, typical: DataFrame, rules: QualityRules) -> D
     )
     measured = with_parsed(
         measured,
-        character_distance=jensen_shannon_distance(F.col("characters"), F.col("typical_characters")),
-        word_distance=jensen_shannon_distance(F.col("common"), F.col("typical_common")),
+        **{
+            distance: jensen_shannon_distance(F.col(own), F.col(f"typical_{own}"))
+            for distance, own in (("character_distance", "characters"), ("word_distance", "common"))
+        },
     )
 
     def too_far(distance: str, histogram: str, limit: float) -> Column:
