@@ -68,11 +68,16 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
         members = _shared_buckets(work, sketches)
         homes = members.groupBy("text_no", "weight").agg(F.min("pivot").alias("home"))
         blocks = _in_blocks(work, homes, similarity)
-        first_groups = _united(work, _tiles_around_homes(blocks), texts, similarity)
+
+        # The candidates grow with the corpus, so they are fetched by one shuffle at any size.
+        fetched = texts.select("text_no", "text").join(blocks.hint("merge"), "text_no", "left_semi")
+        candidates = work.store(fetched)
+        work.release(texts)
+        first_groups = _united(work, _tiles_around_homes(blocks), candidates, similarity)
 
         placed = regrouped(blocks.withColumn("group", F.col("text_no")), first_groups)
         stray_tiles = _tiles_of_strays(work, members, placed, similarity)
-        merged_groups = _united(work, stray_tiles, texts, similarity)
+        merged_groups = _united(work, stray_tiles, candidates, similarity)
 
         grouped = sketches.selectExpr("digest", "n_shingles", "lowest_id", "text_no AS group")
         grouped = work.store(regrouped(regrouped(grouped, first_groups), merged_groups))
@@ -123,14 +128,13 @@ def _shared_buckets(work: Workspace, sketches: DataFrame) -> DataFrame:
 
 
 def _in_blocks(work: Workspace, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each text a `block` among those with its `home`, of which there are as many as needed."""
+    """Give each text a `block` among those with its `home`, which gets as many as it needs."""
     rows = work.store(rows)
     needed = F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks")
     counts = work.store(rows.groupBy("home").agg(needed).where("blocks > 1"))
     part = F.pmod(F.xxhash64("text_no"), F.nvl("blocks", F.lit(1)))
-    return work.store(
-        rows.join(counts, "home", "left").select(*rows.columns, F.xxhash64("home", part).alias("block"))
-    )
+    block = F.xxhash64("home", part).alias("block")
+    return work.store(rows.join(counts, "home", "left").select(*rows.columns, block))
 
 
 def _tiles_around_homes(blocks: DataFrame) -> DataFrame:
