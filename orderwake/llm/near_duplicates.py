@@ -43,7 +43,7 @@ class Similarity:
     percent: int = 80
     bands: int = 40
     band_rows: int = 6
-    block_bytes: int = 4 << 20
+    block_bytes: int = 1 << 20
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -176,7 +176,8 @@ def _tiles_of_strays(
 def _united(work: Workspace, tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The groups that verified links within `tiles` merge, each with the group it ends up in."""
     filled = tiles.join(texts, "text_no").select("tile", "group", "text")
-    ordered = filled.repartition("tile").sortWithinPartitions("tile")
+    # Ranges keep tasks even, where hashing would now and then give one of them several full tiles.
+    ordered = filled.repartitionByRange("tile").sortWithinPartitions("tile")
     return groups_of(work, work.store(ordered.mapInArrow(partial(_tile_links, rule=rule), LINK)))
 
 
