@@ -1,8 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import cycle
 from pathlib import Path
 from struct import pack
 
@@ -17,10 +19,15 @@ from orderwake.llm.frames import text_or_empty
 ID_BYTES = 4
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 64
 _ENCODED_AT_ONCE = 256
 
+# A plain word has letters of Latin-1, and then perhaps some punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_TAIL = ".,;:!?#$%&*)"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_TAIL}]*)")
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, max_length: int, end_id: int, by_word: bool = False
@@ -55,8 +62,21 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
 
+        # A byte-level model knows a letter outside ASCII under other characters.
+        split = self._tokenizer.pre_tokenizer
+        self._spelling = {
+            ord(letter): "".join(part for part, _ in split.pre_tokenize_str(letter))
+            for letter in (_LETTERS if split else "")
+        }
+        self._splits_plainly = True
+        samples = [f"{it}n{it}{tail}" for it, tail in zip(_LETTERS, cycle(["", _TAIL, *_TAIL]))]
+        samples += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if list(map(self._learned, samples)) != self.whole(samples):
+            self._splits_plainly, self._known = False, {}
+
     def whole(self, texts: list[str]) -> list[bytes]:
         encoded = []
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
@@ -68,19 +88,32 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         numbered = split.flatten().dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        ids = list(map(self._known.get, words))
-        missing = [at for at, known in enumerate(ids) if known is None]
-        for at, encoded in zip(missing, self.whole([words[at] for at in missing])):
-            ids[at] = encoded
-            if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[at]] = encoded
+        words, known = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), self._known.get
+        ids = [known(word) or self._learned(word) for word in words]
 
         in_order = pa.array(ids, pa.large_binary()).take(numbered.indices)
         per_text = pa.ListArray.from_arrays(split.offsets, in_order)
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
+    def _learned(self, word: str) -> bytes:
+        """A new word's ids. Normalising and splitting take most of the tokenizer's time, so a word
+        of plain letters and punctuation goes straight to its model, if samples show that this is
+        all that those steps would do."""
+        plain = self._splits_plainly and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self.whole([word])[0]
+        elif (stem := plain[1].lower()) == word:
+            tokens = self._tokenize(word if word.isascii() else word.translate(self._spelling))
+            ids = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            known, tail = self._known.get, plain[2]
+            ids = known(stem) or self._learned(stem)
+            if tail:
+                ids += known(tail) or self._learned(tail)
+        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+            self._known[word] = ids
+        return ids
+
 
 def _pieces(
     batches: Iterable[pa.RecordBatch], definition: str, max_length: int, end_id: int, by_word: bool

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -31,6 +32,8 @@ def sequences_of(pieces: list, capacity: int) -> dict[int, list]:
 def test_the_sequences_give_back_every_documents_ids(spark, file, by_word):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(it, 3 * it, "bb") for it in range(40))]
     texts += ["It's ΟΔΟΣ e\u0301 \u0301x İ\x1c1,5", "a<|endoftext|>b <|endof text|>", "x " * 127]
+    letters = [*map(chr, range(0x20, 0x100)), *"aeT.,!' " * 30]
+    texts += ["".join(Random(seed).choices(letters, k=2000)) for seed in range(10)]
     path = str(Path(os.environ["TOKENIZER_DIR"]) / file)
     pieces = token_pieces(awkward(documents(spark, texts), "ids"), path, 64, 0, by_word)
 
