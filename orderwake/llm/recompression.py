@@ -65,9 +65,10 @@ def remove_repeated_words(documents: DataFrame, width: int = 35) -> DataFrame:
         )
         symbols = runs.where("counts").groupBy("group").count()
         shared = work.store(symbols.where("count > 1").select("group"))
-        candidates = runs.join(shared, "group", "left_semi")
-        spans = verified_spans(work, texts, candidates, width, width, _word_layout)
-        spans = spans.union(covered_by(runs.where("group IS NULL"), width))
+        candidates = work.store(runs.join(shared, "group", "left_semi"))
+        streaks = work.store(covered_by(runs.where("group IS NULL"), width))
+        work.release(runs, shared)
+        spans = verified_spans(work, texts, candidates, width, width, _word_layout).union(streaks)
         return cut_out(work, documents, texts, spans, partial(_cut, width=width), _RESULT)
 
 
