@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderwake.analytics.lifecycle import is_received, received_total
 from orderwake.functions.money import MONEY_TOTAL, money_total, ratio
-from orderwake.functions.times import floor_div, shifted
+from orderwake.functions.times import shifted
 from orderwake.operators.ordered import Ordering, running_min, running_sum
 
 
@@ -53,14 +53,14 @@ def method_mix(payments: DataFrame) -> DataFrame:
 
 
 def match_confirmations(
-    events: DataFrame, before_ms: int, after_ms: int, block_width: int | None = None
+    events: DataFrame, before_ms: int, after_ms: int, split: bool = False
 ) -> DataFrame:
     """Per sale, the number of its order's confirmations around it and the time of the first.
 
     `events` holds distinct sales and confirmations: `event_id`, `is_confirmation`, `order_id` and
     `ts_ms`. Each order's confirmations are counted backwards in time, and a sale reads the count
-    at both ends of its range, so sales and confirmations are never paired. With `block_width`,
-    an order's scan is split into stretches of that many milliseconds.
+    at both ends of its range, so sales and confirmations are never paired. With `split`, an
+    order's scan is shared among tasks, also where its events all have the same time.
     """
     ts_ms, is_confirmation = F.col("ts_ms"), F.col("is_confirmation")
 
@@ -74,8 +74,9 @@ def match_confirmations(
         # A sale without an order id matches nothing and is scanned alone.
         F.when(F.col("order_id").isNull(), F.col("event_id")).alias("alone"),
     )
-    block = None if block_width is None else -floor_div(F.col("at"), block_width)
-    counted = Ordering(["order_id", "alone"], [F.desc("at"), "side"], block).running(
+    backwards = Ordering(["order_id", "alone"], [F.desc("at"), "side", "event_id"])
+    marks, backwards = backwards.balanced(marks, split)
+    counted = backwards.running(
         marks,
         later=running_sum(is_confirmation.cast("int")),
         next_ms=running_min(F.when(is_confirmation, ts_ms)),

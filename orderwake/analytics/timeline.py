@@ -12,23 +12,9 @@ from pyspark.sql import functions as F
 
 from orderwake.analytics.lifecycle import has_left, is_received, stage_number, stage_of
 from orderwake.functions.money import money_total, ratio
-from orderwake.functions.times import (
-    EARLIEST,
-    LATEST,
-    MINUTE_US,
-    SECOND_US,
-    epoch_micros,
-    from_epoch_days,
-)
+from orderwake.functions.times import EARLIEST, LATEST, SECOND_US, epoch_micros, from_epoch_days
 from orderwake.operators.joins import locate, split_by_intervals
-from orderwake.operators.ordered import (
-    Ordering,
-    blocks,
-    largest_group,
-    last_known,
-    running_sum,
-    width_for,
-)
+from orderwake.operators.ordered import Ordering, is_hot, largest_group, last_known, running_sum
 from orderwake.operators.series import with_range
 from orderwake.operators.versions import is_deleted, last_versions, with_types
 from orderwake.schemas import ORDERS, PAYMENTS, SHIPPING, Entity
@@ -47,15 +33,13 @@ class OrderHistory:
     """Versions with the id, `at`, `gone` and the `STAGE_INPUTS`; one per id and `at`.
 
     Further columns of `orders` are carried along. `longest` is the most versions that bear on
-    any one id, unless the calendar bounds that. `minute` is the length of one in units of `at`,
-    from which the blocks of long histories are sized.
+    any one id, unless the calendar bounds that. Long histories are shared evenly among tasks.
     """
 
     orders: DataFrame
     payments: DataFrame
     shipments: DataFrame
     longest: int = 0
-    minute: int = 1
 
     def spans(self) -> DataFrame:
         """Each order's `stage` from `at` up to `until`; null while the order does not exist."""
@@ -82,7 +66,7 @@ class OrderHistory:
         # In between it counts as gone, and its moves are credited to the intervals.
         spans, intervals = self._located()
         first, last = F.col("first"), F.col("last")
-        spans = checkpoint(spans.withColumn("skip_at", F.when(last > first + 2, first + 2)))
+        spans = spans.withColumn("skip_at", F.when(last > first + 2, first + 2))
         followed = F.array_union(F.sequence(first, F.least(first + 2, last)), F.array(last))
         own = spans.withColumn("number", F.explode(followed))
         own = own.withColumn("gone", F.expr("gone OR number <=> skip_at"))
@@ -93,12 +77,12 @@ class OrderHistory:
 
     def _located(self) -> tuple[DataFrame, DataFrame]:
         spans = checkpoint(self._order_spans())
-        width = width_for(self.longest + largest_group(spans.select("shipping_id")), self.minute)
-        return locate(spans, self._shipment_intervals(), "shipping_id", width)
+        split = is_hot(self.longest + largest_group(spans.select("shipping_id")))
+        return locate(spans, self._shipment_intervals(), "shipping_id", split)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
-        in_time = self._in_time("order_id")
         spans = spans.select("order_id", "at", F.col("stage").alias("to_stage"))
+        spans, in_time = self._in_time(spans, "order_id")
         moves = in_time.previous(spans, from_stage=F.col("to_stage"))
         moves = in_time.previous(moves.where("NOT from_stage <=> to_stage"), entered=F.col("at"))
         dwell = F.when(F.col("from_stage").isNotNull(), F.try_subtract("at", "entered"))
@@ -116,7 +100,7 @@ class OrderHistory:
         joining = spans.select("shipping_id", F.inline(steps)).groupBy(*keys)
         intervals = intervals.join(joining.agg(F.sum("step").alias("step")), keys, "left")
 
-        in_time = self._in_time("shipping_id")
+        intervals, in_time = self._in_time(intervals, "shipping_id")
         stage = stage_of(F.lit(True), F.col("shipping_status"))
         counted = in_time.running(
             in_time.following(intervals, to_stage=stage), orders=running_sum(F.col("step"))
@@ -125,21 +109,20 @@ class OrderHistory:
             {"from_stage": stage, "dwell": F.try_subtract("until", "at")}
         )
 
-    def _in_time(self, key: str) -> Ordering:
-        width = width_for(self.longest, self.minute)
-        return Ordering([key], ["at"], blocks(F.col("at"), width))
+    def _in_time(self, rows: DataFrame, key: str) -> tuple[DataFrame, Ordering]:
+        return Ordering([key], ["at"]).balanced(rows, is_hot(self.longest))
 
     def _payment_steps(self) -> DataFrame:
         """+1 when a payment starts to count for an order, and -1 when it stops."""
         pays_for = F.when(~F.col("gone") & is_received(), F.col("order_id"))
         versions = self.payments.select("payment_id", "at", pays_for.alias("pays_for"))
+        versions, in_time = self._in_time(versions, "payment_id")
         steps = F.array(
             F.struct(F.col("pays_for").alias("order_id"), F.lit(1).alias("step")),
             F.struct(F.col("paid_for").alias("order_id"), F.lit(-1).alias("step")),
         )
         return (
-            self._in_time("payment_id")
-            .previous(versions, paid_for=F.col("pays_for"))
+            in_time.previous(versions, paid_for=F.col("pays_for"))
             .where("NOT pays_for <=> paid_for")
             .select("at", F.inline(steps))
             .where("order_id IS NOT NULL")
@@ -154,7 +137,7 @@ class OrderHistory:
             .groupBy("order_id", "at")
             .agg(F.first("state", ignorenulls=True).alias("state"), F.sum("step").alias("step"))
         )
-        in_time = self._in_time("order_id")
+        moments, in_time = self._in_time(moments, "order_id")
         known = in_time.running(
             in_time.following(moments, until=F.col("at")),
             row=last_known(F.col("state")),
@@ -170,11 +153,10 @@ class OrderHistory:
     def _shipment_intervals(self) -> DataFrame:
         """Each shipment's status over all time: in transit, delivered, or else null."""
         status = F.when(~F.col("gone") & has_left(), F.col("shipping_status"))
-        in_time = self._in_time("shipping_id")
+        versions = self.shipments.select("shipping_id", "at", status.alias("shipping_status"))
+        versions, in_time = self._in_time(versions, "shipping_id")
         versions = in_time.previous(
-            self.shipments.select("shipping_id", "at", status.alias("shipping_status")),
-            earlier_at=F.col("at"),
-            earlier_status=F.col("shipping_status"),
+            versions, earlier_at=F.col("at"), earlier_status=F.col("shipping_status")
         )
         unborn = F.struct(
             F.lit(EARLIEST).alias("at"), F.lit(None).cast("string").alias("shipping_status")
@@ -185,6 +167,7 @@ class OrderHistory:
             F.when(moved, F.struct("at", "shipping_status")),
         )
         changes = versions.select("shipping_id", F.inline(starts)).where("at IS NOT NULL")
+        changes, in_time = self._in_time(changes, "shipping_id")
         intervals = in_time.following(changes, until=F.col("at"))
         return intervals.withColumn("until", _open_ended("until"))
 
@@ -219,7 +202,6 @@ def bronze_history(orders: DataFrame, payments: DataFrame, shipments: DataFrame)
         _bronze_versions(payments, PAYMENTS, at),
         _bronze_versions(shipments, SHIPPING, at),
         longest,
-        MINUTE_US,
     )
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import digest
-from orderwake.functions.times import MINUTE_US, epoch_micros
 from orderwake.operators.joins import having_keys
-from orderwake.operators.ordered import Ordering, blocks, largest_group, running_sum, width_for
+from orderwake.operators.ordered import Ordering, is_hot, largest_group, running_sum
 from orderwake.operators.versions import is_deleted, last_versions
 from orderwake.schemas import CUSTOMER
 from orderwake.sources.store import Store, Table, replace_groups
@@ -29,16 +28,16 @@ OBSERVATIONS = Table("customer_observations", merge=_one_per_moment)
 HISTORY = Table("customer_history", merge=replace_groups("customer_id"))
 
 
-def build_history(raw: DataFrame, block_width: int | None = None) -> DataFrame:
-    """The versions in raw customer rows. `block_width`, in microseconds, splits long histories."""
+def build_history(raw: DataFrame, split: bool = False) -> DataFrame:
+    """The versions in raw customer rows. With `split`, a long history is shared among tasks."""
     valid_from = F.col("valid_from")
-    in_time = Ordering(["customer_id"], [valid_from], blocks(epoch_micros(valid_from), block_width))
     states = (
         _one_per_moment(raw)
         .withColumn("deleted", is_deleted())
         .select("customer_id", F.col("_ingestion_time").alias("valid_from"), *TRACKED_COLUMNS)
         .withColumn("state", digest(F.to_json(F.struct(*TRACKED_COLUMNS))))
     )
+    states, in_time = Ordering(["customer_id"], [valid_from]).balanced(states, split)
     openings = in_time.previous(states, earlier=F.col("state")).where("NOT state <=> earlier")
     versions = in_time.running(
         in_time.following(openings, valid_to=valid_from), version_no=running_sum(F.lit(1))
@@ -55,5 +54,5 @@ def merge_customer_load(store: Store, raw: DataFrame) -> None:
         if store.has(OBSERVATIONS):
             earlier = having_keys(store.unmerged(OBSERVATIONS), rows.select("customer_id"))
             rows = rows.unionByName(earlier)
-        block_width = width_for(largest_group(rows.select("customer_id")), MINUTE_US)
-        transaction.append(HISTORY, build_history(rows, block_width))
+        split = is_hot(largest_group(rows.select("customer_id")))
+        transaction.append(HISTORY, build_history(rows, split))

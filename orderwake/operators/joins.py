@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.columns import sum_or_zero
-from orderwake.operators.ordered import Ordering, blocks, last_known, running_sum
+from orderwake.operators.ordered import Ordering, last_known, running_sum
 from orderwake.session import checkpoint
 
 # Rows up to this size, counted with a hash table's overhead, are sent to every executor.
@@ -70,8 +70,7 @@ def as_of(
         "scatter", F.when(unmatchable, F.xxhash64("probe"))
     )
     scan = Ordering([key, "scatter"], ["at", F.col("probe").isNotNull(), F.xxhash64("probe")])
-    if split:
-        merged, scan = scan.balanced(merged)
+    merged, scan = scan.balanced(merged, split)
     return (
         scan.running(merged, in_force=last_known(F.col("version")))
         .where(F.col("probe").isNotNull())
@@ -103,15 +102,30 @@ def split_by_intervals(
 
 
 def locate(
-    spans: DataFrame, intervals: DataFrame, key: str, block_width: int | None = None
+    spans: DataFrame, intervals: DataFrame, key: str, split: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Give each key's intervals a `number` from 1, and each span the `first` and `last` it meets.
 
-    A key's intervals cover all time without overlap. Both numbers are 0 if the key has none.
+    A key's intervals cover all time without overlap. Both numbers are 0 if the key has none. All
+    three count the intervals that have begun by some moment, so they share one shuffle. With
+    `split`, a key's count is shared among tasks. Both results are stored.
     """
-    in_time = Ordering([key], ["at"], blocks(F.col("at"), block_width))
-    intervals = checkpoint(in_time.running(intervals, number=running_sum(F.lit(1))))
-    for name, moment in (("first", F.col("at")), ("last", F.col("until") - 1)):
-        starts = intervals.select(key, "at", F.col("number").alias(name))
-        spans = as_of(spans, starts, key, moment, split=block_width is not None)
-    return spans.fillna(0, ["first", "last"]), intervals
+    begins, is_span = F.col("at"), F.col("span").isNotNull()
+
+    def marks(rows: DataFrame, name: str, ends: Column) -> DataFrame:
+        return rows.select(key, begins, ends.alias("ends"), F.struct(*rows.columns).alias(name))
+
+    merged = (
+        marks(intervals, "interval", begins)
+        .unionByName(marks(spans, "span", F.col("until") - 1), allowMissingColumns=True)
+        .withColumn("scatter", F.when(F.col(key).isNull(), F.xxhash64("span")))
+    )
+    for name, moment in (("first", "at"), ("last", "ends")):
+        scan = Ordering([key, "scatter"], [moment, is_span, F.xxhash64("span")])
+        merged, scan = scan.balanced(merged, split)
+        merged = scan.running(merged, **{name: running_sum((~is_span).cast("int"))})
+    located = checkpoint(merged.select("span", "interval", "first", "last"))
+    return (
+        located.where(is_span).select("span.*", "first", "last"),
+        located.where(~is_span).select("interval.*", F.col("first").alias("number")),
+    )

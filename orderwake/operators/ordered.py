@@ -86,12 +86,15 @@ class Ordering:
     order: Sequence[Column | str]
     block: Column | None = None
 
-    def balanced(self, rows: DataFrame) -> tuple[DataFrame, "Ordering"]:
+    def balanced(self, rows: DataFrame, split: bool = True) -> tuple[DataFrame, "Ordering"]:
         """`rows` with the column `_range`, and this ordering with that as its block.
 
         The blocks are the partitions of a range sort. They are of even size even if most of a key's
-        rows fall into one moment, as in a flash sale or a bulk load.
+        rows fall into one moment, as in a flash sale or a bulk load. Without `split`, both come
+        back as they are.
         """
+        if not split:
+            return rows, self
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         stored = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
         return stored, replace(self, block=F.col("_range"))

@@ -30,7 +30,7 @@ from orderwake.operators.events import (
     with_images,
 )
 from orderwake.operators.joins import as_of, lookup
-from orderwake.operators.ordered import is_hot, largest_group, width_for
+from orderwake.operators.ordered import is_hot, largest_group
 from orderwake.operators.versions import latest
 from orderwake.schemas import CUSTOMER, ORDERS, PAYMENTS, PRODUCT, SHIPPING, Entity
 from orderwake.session import checkpoint
@@ -169,7 +169,7 @@ class StageTransitions(StageStream):
             )
             for entity, inputs in STAGE_INPUTS.items()
         ]
-        history = OrderHistory(*versions, largest_group(events.select("addressee")), MINUTE_MS)
+        history = OrderHistory(*versions, largest_group(events.select("addressee")))
         changes = history.changes().withColumnsRenamed({"at": "ts_ms", "dwell": "dwell_ms"})
         # An order can lose all its transitions to a delete; a blank row then replaces them.
         blanks = history.orders.where("gone").select("order_id")
@@ -315,8 +315,8 @@ class PaymentMatches(StreamJob):
 
     def merge(self, batch: DataFrame, transaction: Transaction) -> None:
         events = checkpoint(batch.drop("day").distinct())
-        block_width = width_for(largest_group(events.select("order_id")), MINUTE_MS)
-        matches = match_confirmations(events, self.before_ms, self.after_ms, block_width)
+        split = is_hot(largest_group(events.select("order_id")))
+        matches = match_confirmations(events, self.before_ms, self.after_ms, split)
         transaction.append(self.results, matches)
 
     def result(self) -> DataFrame:

@@ -85,8 +85,14 @@ def test_as_of_takes_the_last_version_even_if_its_value_is_null(spark, settings,
     assert_same_rows(found, [(*probe, in_force(*probe)) for probe in probes])
 
 
-@pytest.mark.parametrize("located, width", [(False, None), (True, None), (True, 7)])
-def test_spans_are_cut_at_every_change_of_interval(spark, located, width):
+@pytest.mark.parametrize("located, tasks", [(False, 1), (True, 1), (True, 9)])
+def test_spans_are_cut_at_every_change_of_interval(spark, settings, located, tasks):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     cuts = {"hot": range(-30, 30, 2), "a": [0]}
     intervals = [
         (key, at, until, number)
@@ -106,7 +112,7 @@ def test_spans_are_cut_at_every_change_of_interval(spark, located, width):
     right = frame(spark, intervals, "key string, at bigint, until bigint, label int")
     keys = ["key"]
     if located:
-        left, right = joins.locate(left, right, "key", width)
+        left, right = joins.locate(left, right, "key", split=tasks > 1)
         left, keys = with_range(left, "number", F.col("first"), F.col("last")), ["key", "number"]
     found = joins.split_by_intervals(left, right, *keys)
     assert_same_rows(found.select("key", "at", "until", "label"), expected)

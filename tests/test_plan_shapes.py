@@ -1,20 +1,23 @@
 """Properties of the physical plans that matter only on large data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.analytics.payments import match_confirmations
+from orderwake.jobs.customer_history import build_history
 from orderwake.operators import joins
 from orderwake.operators.ordered import Ordering
 from orderwake.operators.series import with_range
 from orderwake.plans.catalog import QUERIES
-from orderwake.schemas import topics_of
+from orderwake.schemas import CUSTOMER, topics_of
 from orderwake.sources.change_log import FileLog
 from orderwake.streaming import sales, tables
 from orderwake.streaming.state import without_copies
-from tests.builders import after_minutes, deliver, record
+from tests.builders import START, after_minutes, bronze_frame, deliver, record, version
 
 
 @pytest.fixture
@@ -98,6 +101,45 @@ def test_the_orders_of_one_product_at_one_moment_are_priced_by_several_tasks(spa
     assert max(rows_per_task(ranged)) < 6400 / 16
 
 
+@pytest.fixture
+def largest_blocks(settings, monkeypatch) -> list[float]:
+    """Fills up with the share of all rows that the largest block of each split scan holds."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    shares, balanced = [], Ordering.balanced
+
+    def measured(*arguments):
+        rows, scan = balanced(*arguments)
+        sizes = [size for _, size in rows.groupBy(scan.block).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return rows, scan
+
+    monkeypatch.setattr(Ordering, "balanced", measured)
+    return shares
+
+
+def test_the_events_of_one_order_at_one_moment_are_matched_by_several_tasks(spark, largest_blocks):
+    events = spark.range(900).selectExpr(
+        "id AS event_id", "id % 3 = 0 AS is_confirmation", "'hot' AS order_id", "5L AS ts_ms"
+    )
+    matches = match_confirmations(events, before_ms=0, after_ms=0, split=True)
+    assert matches.groupBy("confirmations", "first_paid_ts_ms").count().collect() == [(300, 5, 600)]
+    assert max(largest_blocks) < 1 / 4
+
+
+def test_a_customers_burst_of_changes_is_numbered_by_several_tasks(spark, largest_blocks):
+    moments = [START + timedelta(microseconds=number) for number in range(400)]
+    rows = [version(CUSTOMER, "hot", at, city=str(n // 2)) for n, at in enumerate(moments)]
+    history = build_history(bronze_frame(spark, CUSTOMER, rows), split=True)
+    found = sorted(history.select("version_no", "valid_from", "valid_to").collect())
+    assert found == list(zip(range(1, 201), moments[::2], [*moments[2::2], None]))
+    assert max(largest_blocks) < 1 / 4
+
+
 def test_decoding_stays_in_the_jvm_and_reads_only_its_topics(spark, shops, plan_of):
     plan = plan_of(QUERIES["route_counts"](spark, shops["small"]))
     assert not re.search("Python|Pandas|Arrow", plan)
