@@ -6,16 +6,20 @@ Every stage also accepts those when it runs alone, as well as nulls in other col
 columns of any name, and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.llm.decontamination import drop_contaminated
 from orderwake.llm.near_duplicates import drop_near_duplicates
-from orderwake.llm.packing import pack
+from orderwake.llm.packing import assemble_sequences, pack
 from orderwake.llm.prefix_doubling import remove_repeated_bytes
 from orderwake.llm.quality_rules import drop_low_quality
 from orderwake.llm.queries import SEQUENCE_LENGTH, read_table, training_pieces
 from orderwake.llm.workspace import Workspace
+from orderwake.session import build_session
+from orderwake.sources.store import Store, Table
 
 # Short enough for any passage of more than 50 words that have three letters on average.
 REPEAT_BYTES = 200
@@ -79,3 +83,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 work.release(rows)
             rows = result
     return rows
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    """Like `run`, but each stage's result stays in `store`, as a table of the stage's name.
+
+    A table appears only once it is whole, and its number of rows is the store's note of that name.
+    A second call goes on after the last finished stage, so a failed application loses one stage at
+    most. A store serves one data folder, whose tables must not change between the calls.
+    """
+    source = sf_dir.rstrip("/")
+    if store.notes.get("source", source) != source:
+        raise ValueError(f"{store.root} holds the stages of {store.notes['source']}")
+    rows = read_table(spark, source, "documents")
+    for name, stage in STAGES:
+        table = Table(name)
+        if not store.has(table):
+            with store.transaction() as transaction:
+                written = transaction.replace(table, stage(spark, rows, source))
+                transaction.notes.update({"source": source, name: written.count()})
+        rows = store.read(table)
+    return rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--store", required=True, help="folder for the stages; reuse it to resume")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+
+    spark = build_session()
+    store = Store(spark, options.store)
+    assemble_sequences(run_resumably(spark, options.data, store)).write.parquet(options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.notes[name]} rows")
+
+
+if __name__ == "__main__":
+    main()

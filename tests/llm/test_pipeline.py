@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderwake.sources.store import Store
 from tests.builders import frame
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -47,6 +48,34 @@ def test_only_the_clean_documents_are_packed(spark, folder):
     assert sorted(NAMES[row.doc_id] for row in packed) == sorted([*NAMES[:20], "with boilerplate"])
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, folder, store, monkeypatch):
+    started = []
+
+    def first_five(spark, docs, sf_dir):
+        started.append("first_five")
+        return docs.where("doc_id < 5")
+
+    def even_ids(spark, docs, sf_dir):
+        started.append("even_ids")
+        fails = F.lit(started.count("even_ids") == 1) & (F.col("doc_id") == 4)
+        return docs.where(F.assert_true(~fails, "made-up failure").isNull()).where("doc_id % 2 = 0")
+
+    stages = [(stage.__name__, stage) for stage in (first_five, even_ids)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    def resumed(data_dir: str) -> list[int]:
+        rows = corpus_pipeline.run_resumably(spark, data_dir, Store(spark, store.root))
+        return sorted(row.doc_id for row in rows.collect())
+
+    with pytest.raises(Exception, match="made-up failure"):
+        resumed(folder)
+    assert resumed(folder) == resumed(f"{folder}/") == [0, 2, 4]
+    assert started == ["first_five", "even_ids", "even_ids"]
+    assert Store(spark, store.root).notes == {"source": folder, "first_five": 5, "even_ids": 3}
+    with pytest.raises(ValueError, match="holds the stages of"):
+        resumed(f"{folder}/other")
+
+
 def run_alone(spark, docs, folder: str) -> dict[str, list]:
     def rows(stage) -> list:
         result = stage(spark, docs, folder)
