@@ -16,8 +16,9 @@ from orderwake.llm.workspace import Workspace
 from orderwake.operators.frames import with_parsed
 from orderwake.operators.joins import broadcast_if_small
 
-# ASCII without its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# ASCII without its letters and digits, listed one by one. Java looks single characters up in a
+# table, but tries ranges through a chain of calls, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 # A position is looked up by its first few words, which rules most out before a window is hashed.

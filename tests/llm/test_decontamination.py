@@ -85,6 +85,18 @@ def test_spans_or_whole_documents_can_be_removed(spark):
     assert sorted(drop_contaminated(rows, benchmark).collect()) == sorted(rows.collect())[2:]
 
 
+def test_words_end_at_each_ascii_separator_without_slow_character_ranges(spark, capsys):
+    texts = [f"lonely{chr(code)}x" for code in (*range(0x101), 0x212A, 0x1F600)]
+    found = cut_contamination(documents(spark, texts), frame(spark, ITEMS, BENCHMARK))
+    assert {row.text: (row.n_words, row.n_hit, row.kept_text) for row in found.collect()} == {
+        text: (2, 1, "x") if len(words(text)) == 2 else (1, 0, text) for text in texts
+    }
+
+    found.explain()
+    classes = re.findall(r"\[\^?\\x[^\]]*\]", capsys.readouterr().out)
+    assert classes and not [it for it in classes if "-" in it]
+
+
 def test_either_table_can_be_empty(spark):
     clean = find_contamination(documents(spark, ["lonely"]), frame(spark, [], BENCHMARK)).first()
     assert (clean.n_words, clean.n_hit, clean.item_ids, clean.contaminated) == (1, 0, [], False)
