@@ -39,8 +39,10 @@ def replay_dead_letters(lake: Lake, letters: DataFrame, ingest_date: date) -> Da
     recovered are committed together. The other letters are listed in `STILL_DEAD`.
     """
     repaired = F.col("outcome") == KEPT
+    decoded = decode(with_wrappers(letters.withColumn("original", F.col("value"))))
+    # The line comes first: within one select, its lambdas would read the new alias `value`.
     retried = checkpoint(
-        decode(with_wrappers(letters.withColumn("original", F.col("value")))).select(
+        decoded.withColumn("line", F.when(repaired, lake_line(ingest_date))).select(
             *LOG_POSITION,
             "record_ts",
             "record_key",
@@ -48,7 +50,7 @@ def replay_dead_letters(lake: Lake, letters: DataFrame, ingest_date: date) -> Da
             "outcome",
             "payload.op",
             "folder",
-            F.when(repaired, lake_line(ingest_date)).alias("line"),
+            "line",
         )
     )
     found = retried.where(repaired).select(

@@ -152,6 +152,17 @@ def test_replaying_dead_letters_recovers_each_once(inbox, log, lake, config):
     assert_same_rows(lake.replay_store().read(STILL_DEAD).select("value"), [("junk",)])
 
 
+def test_a_replayed_row_with_a_fraction_gets_the_main_jobs_line(inbox, log, lake, config):
+    wrapped, unwanted = (change(ORDERS, op, "a", item_price=19.5) for op in "ct")
+    bare = [json.dumps(json.loads(it["value"])["payload"]) for it in (wrapped, unwanted)]
+    deliver(inbox, [wrapped, *map(record, bare)])
+    run_ingest(log, lake, config)
+    (written,) = lake.read().select("line").collect()
+    replay_dead_letters(lake, lake.dead_letters(), DAY)
+    assert lake.read().select("line").collect() == [written] * 2
+    assert_same_rows(lake.replay_store().read(STILL_DEAD).select("value"), [(bare[1],)])
+
+
 def test_a_backfill_reads_from_its_hour_in_its_zone_and_replaces_the_last(inbox, log, lake):
     deliver(
         inbox,
