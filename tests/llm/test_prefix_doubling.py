@@ -57,6 +57,16 @@ def test_exactly_the_bytes_of_repeated_strings_are_removed(spark, width):
     assert [(len(row.kept_bytes), row.kept_text) for row in found[-2:]] == [(2, "")] * 2
 
 
+def test_overlapping_windows_are_joined_before_a_texts_spans_are_gathered(spark):
+    passage = prose(7, 300)
+    found = remove_repeated_bytes(documents(spark, ["f" * 40_000, f"<{passage}>", f"[{passage}]"]))
+    expected = [[(0, 40_000)], *[[(1, len(passage) + 1)]] * 2]
+    assert sorted(row.spans for row in found.collect()) == expected
+
+    gathered = spark.read.parquet(*found.inputFiles()).collect()
+    assert [len(row.spans) for row in gathered] == [1, 1, 1]
+
+
 def test_an_empty_table_stays_empty_and_short_widths_are_refused(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least"):
